@@ -1,0 +1,59 @@
+"""Silver and gold rows planned straight from an archive, with no files or tables in between.
+
+Catalyst then sees each question whole and reads only the columns that it needs.
+"""
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from opsgauge.gold.status import ingestion_status
+from opsgauge.operators.documents import union_all
+from opsgauge.plans.families import FAMILIES, INGESTION_STATUS, Family
+from opsgauge.session import run_together
+from opsgauge.settings import Settings
+from opsgauge.silver.steps import SILVER_STEPS
+from opsgauge.sources.archive import ARCHIVE_SETTINGS, Archive
+from opsgauge.sources.feeds import FEEDS
+from opsgauge.sources.warehouse import GOLD, Warehouse
+
+
+class ArchiveLayers:
+    """The layers that a refresh over the whole archive would store, as lazy DataFrames."""
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = ARCHIVE_SETTINGS):
+        self.spark = spark
+        self.archive = Archive(spark, folder)
+        self.settings = settings
+
+    def landed(self, feed: str) -> DataFrame:
+        return self.archive.landed(FEEDS[feed])
+
+    def history(self, feed: str) -> DataFrame:
+        """All cleaned rows, before a merged feed keeps only the newest per key."""
+        return SILVER_STEPS[feed].clean(self.landed(feed), self.settings)
+
+    def silver(self, feed: str) -> DataFrame:
+        return SILVER_STEPS[feed].rows(self.landed(feed), self.settings)
+
+    def gold(self, family: Family, name: str) -> DataFrame:
+        if name == INGESTION_STATUS:
+            return ingestion_status(self.spark, family.feeds, self.archive.landed, self.settings)
+        step = family.gold[name]
+        return step.build(*(self.silver(feed) for feed in (step.feed, step.enriched_by) if feed), self.settings)
+
+    def store_gold(self, family: Family, names: Iterable[str]) -> Warehouse:
+        """Write some of a family's gold tables to a new warehouse in the shared folder."""
+        warehouse = Warehouse.scratch(self.spark)
+        run_together(self.spark, lambda name: warehouse.table(GOLD, name).overwrite(self.gold(family, name)), names)
+        return warehouse
+
+
+def per_family(spark: SparkSession, result: Callable[[Family], DataFrame]) -> DataFrame:
+    """Both families' results, told apart by a leading ``family`` column."""
+
+    def labelled(family: Family) -> DataFrame:
+        return result(family).select(F.lit(family.label).alias("family"), "*")
+
+    return union_all(run_together(spark, labelled, FAMILIES.values()))
