@@ -61,13 +61,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the Parquet files
     let later steps prune columns and tell Spark their true size when it chooses a join strategy.
+    Passing ``spark`` brings a streaming batch over to that session, where adaptive execution is available.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

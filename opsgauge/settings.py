@@ -103,6 +103,13 @@ class Settings:
     compliance_status: Ladder = Ladder("<", ((70, "CRITICAL"), (90, "DEGRADED")), "HEALTHY")
     sprawl_status: Ladder = Ladder(">", ((5, "SPRAWL"),), "CONTROLLED")
 
+    # Employees, by yearly salary.
+    salary_band: Ladder = Ladder(
+        ">=",
+        ((180_000, "BAND_5_EXEC"), (120_000, "BAND_4_LEAD"), (80_000, "BAND_3_SENIOR"), (50_000, "BAND_2_MID")),
+        "BAND_1_ENTRY",
+    )
+
     # Nominal figures per feed for the status table. They are configured, not measured.
     nominal_quality: Ladder = lookup({"dns_queries": 94.8}, 98.5)
     nominal_latency_ms: Ladder = lookup({"dns_queries": 380}, 120)

@@ -21,6 +21,11 @@ def recency(*order: ColumnOrName) -> Column:
     return F.struct(*order, ARRIVAL).alias(RECENCY)
 
 
+def record_number() -> Column:
+    """The collector's running number of a cleaned row, for the merged feeds that carry one."""
+    return F.col(f"{RECENCY}.record_no").alias("record_no")
+
+
 def content(silver: DataFrame) -> DataFrame:
     """A silver table without its bookkeeping."""
     return silver.drop(BATCH_DATE, PROCESSED_AT, RECENCY)

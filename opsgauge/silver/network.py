@@ -43,6 +43,13 @@ def clean_network_events(landed: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def alarm_updates(landed: DataFrame) -> DataFrame:
+    """Every alarm update that has a time and a device, whose name is upper-cased so that spellings agree."""
+    device = F.upper(F.coalesce("node", "host.hostname")).alias("device_name")
+    updates = landed.select(device, event_timestamp("network_events"), "alert_key", "event_id", "severity")
+    return updates.dropna(subset=["device_name", "event_timestamp"])
+
+
 def clean_device_metrics(landed: DataFrame, settings: Settings) -> DataFrame:
     """Flat device polls with one utilization figure: the general one, or else the processor's."""
     utilization = F.coalesce("metrics.utilization", "metrics.cpu_utilization_last_min").cast("double")

@@ -45,9 +45,7 @@ class Archive:
         rows = self._delivered(feed)
         if _is_unparsed(feed):
             return parse_feed_lines(rows.withColumnRenamed("record_no", ARRIVAL), feed)
-        if feed.format in (Format.CSV, Format.MULTILINE_CSV):
-            rows = rows.replace("", None)
-        return rows.withColumn(ARRIVAL, F.lit(0))
+        return as_landed(rows, feed)
 
     def replay(self, feed: Feed, raw_root: str) -> None:
         """Write the feed's rows, unchanged, to ``<raw_root>/<feed>/batch=<yyyyMMdd>/`` in its own format."""
@@ -70,5 +68,12 @@ class Archive:
         return rows.select(*names, BATCH_DATE)
 
 
+def as_landed(records: DataFrame, feed: Feed) -> DataFrame:
+    """Typed records as they would come out of the feed's files: CSV cannot tell empty text from null."""
+    if feed.format in (Format.CSV, Format.MULTILINE_CSV):
+        records = records.replace("", None)
+    return records.withColumn(ARRIVAL, F.lit(0))
+
+
 def _is_unparsed(feed: Feed) -> bool:
     return SHARED_TABLES.get(feed.name) == UNPARSED_LINES

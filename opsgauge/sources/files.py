@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from opsgauge.functions.times import parse_compact_date
@@ -75,16 +75,17 @@ class Deliveries:
                 "_ingested_at": F.lit(ingested_at),
                 "_source_file": path,
                 # A retried task reads the same block in the same order, so the row counter is stable.
-                ARRIVAL: F.struct(
-                    delivery.alias("file"),
-                    F.col("_metadata.file_block_start").alias("block"),
-                    F.monotonically_increasing_id().alias("row"),
-                ),
+                ARRIVAL: arrival(delivery, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
                 BATCH_DATE: parse_compact_date(F.regexp_extract(F.url_decode(delivery), _DATE_IN_NAME, 1)),
             }
         )
 
 
+def arrival(file: Column, block: Column, row: Column) -> Column:
+    """A record's place among those of its day."""
+    return F.struct(file.alias("file"), block.cast("long").alias("block"), row.alias("row"))
+
+
 def _date_in_name(name: str) -> date | None:
     found = re.search(_DATE_IN_NAME, name)
     try:

@@ -57,6 +57,11 @@ def parse_json_lines(lines: DataFrame, schema: StructType, file_keys: Mapping[st
     return parsed.select("_record.*", F.isnotnull("_record").alias(IS_OBJECT), *_other_columns(lines))
 
 
+def well_formed(records: DataFrame) -> DataFrame:
+    """Parsed records without the empty ones that stand for broken JSON lines."""
+    return records.where(IS_OBJECT) if IS_OBJECT in records.columns else records
+
+
 def json_object(line: ColumnOrName, schema: StructType) -> Column:
     """The line as a struct, or null unless it is exactly one valid JSON object.
 
