@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from opsgauge.functions.numbers import total
 from opsgauge.functions.times import DAY, MICROS, period_number, utc_date
 from opsgauge.operators.graph import connected_components
+from opsgauge.operators.groups import with_group_figures
 from opsgauge.operators.itemsets import frequent_itemsets
 from opsgauge.operators.ordered import running_max, running_sum, with_running
 from opsgauge.session import materialize
@@ -65,7 +66,7 @@ def alarm_incident_groups(alarms: DataFrame, settings: Settings) -> DataFrame:
         F.count("*").alias("incident_size"),
         F.sum("own_alarms").alias("incident_alarms"),
     )
-    return members.join(incidents, "component").select(
+    return with_group_figures(members, incidents, "component").select(
         F.col("node").alias("address"), "incident_id", "incident_size", "own_alarms", "incident_alarms"
     )
 

@@ -31,7 +31,8 @@ def suspicious_dns_followup_flows(queries: DataFrame, ip_flows: DataFrame, span:
 
     sent = ip_flows.where("is_public").withColumnsRenamed({"src_ip": "client_ip", "event_timestamp": "sent_at"})
     sent = sent.select("client_ip", period_number("sent_at", span).alias("cell"), "sent_at", "dst_ip", "network_bytes")
-    sent = materialize(sent.join(cover.select(*_CELL).distinct(), _CELL, "left_semi"))
+    # Stored, the watched cells have a known size: Spark broadcasts few of them, and otherwise splits a hot one.
+    sent = materialize(sent.join(materialize(cover.select(*_CELL).distinct()), _CELL, "left_semi"))
 
     seconds = sent.groupBy(*_CELL, "sent_at").agg(F.count("*").alias("flows"), total("network_bytes").alias("bytes"))
     volumes = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opsgauge.functions.ladders import lookup
 from opsgauge.functions.numbers import percentiles
+from opsgauge.operators.groups import with_group_figures
 from opsgauge.sources.files import BATCH_DATE
 
 _ROLLUP_LEVEL = lookup({0: "server_day", 1: "server"}, "all")
@@ -19,8 +20,8 @@ def top_talkers(flows: DataFrame, min_share: Decimal = Decimal("0.005")) -> Data
     """
     sent = flows.where(F.isnotnull("src_ip") & (F.col("bytes_out") > 0))
     volumes = sent.groupBy("segment_type", "src_ip").agg(F.sum("bytes_out").alias("estimated_bytes"))
-    totals = volumes.groupBy(F.col("segment_type").alias("total_of")).agg(F.sum("estimated_bytes").alias("total_bytes"))
-    shares = volumes.join(totals, F.col("segment_type").eqNullSafe(F.col("total_of"))).drop("total_of")
+    totals = volumes.groupBy("segment_type").agg(F.sum("estimated_bytes").alias("total_bytes"))
+    shares = with_group_figures(volumes, totals, "segment_type")
     return shares.where(F.col("estimated_bytes") >= F.col("total_bytes") * min_share)
 
 

@@ -4,16 +4,11 @@ Every pass is joins and aggregations whose result is written to the shared folde
 gathered in one row, and a lost executor costs at most the pass under way.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsgauge.session import materialize
 
-# The nodes reached so far are rewritten as one table this often, which keeps the plan of a long search small.
-_HOPS_PER_TABLE = 16
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` linked to another, with a ``component`` that all nodes connected to it share.
@@ -24,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, merges = _simple(edges), []
     while not edges.isEmpty():
-        merged_into = materialize(_least_neighbours(edges, seed=len(merges)))
+        merged_into = materialize(_least_neighbours(edges, seed=f"pass {len(merges)}"))
         merges.append(merged_into)
         for end in ("source", "target"):
             edges = edges.join(merged_into.toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")
@@ -45,17 +40,16 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     A breadth-first search from all origins at once. Each pass moves only the nodes first reached in the last.
     """
     edges = materialize(edges.where("source <> target").select("source", "target").distinct())
-    starts = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")).distinct()
-    reached = frontier = materialize(starts)
-    for hops in count(1):
-        stepped = frontier.join(edges, F.col("node") == F.col("source")).groupBy(F.col("target").alias("node"))
-        arrivals = stepped.agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-        frontier = materialize(arrivals.join(reached, "node", "left_anti"))
-        if frontier.isEmpty():
-            return reached
-        reached = reached.unionByName(frontier)
-        if hops % _HOPS_PER_TABLE == 0:
-            reached = materialize(reached)
+    route = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    reached = materialize(origins.select("node", route.alias("route"), F.lit(True).alias("is_new")).distinct())
+    longer = F.struct((F.col("route.hops") + 1).alias("hops"), "route.origin")
+    while True:
+        stepped = reached.where("is_new").join(edges, F.col("node") == F.col("source"))
+        routes = reached.withColumn("is_new", F.lit(False)).union(stepped.select("target", longer, "is_new"))
+        best = routes.groupBy("node").agg(F.min("route").alias("route"), F.bool_and("is_new").alias("is_new"))
+        reached = materialize(best)
+        if reached.where("is_new").isEmpty():
+            return reached.select("node", "route.*")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -64,7 +58,7 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("source <> target").select(*ends).distinct())
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _least_neighbours(edges: DataFrame, seed: str) -> DataFrame:
     def drawn(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsgauge.operators.groups import with_group_figures
 from opsgauge.operators.ordered import running_sum, with_running
 
 
@@ -14,7 +15,6 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     """
     counts = rows.dropna(subset=value).groupBy(key, value).agg(F.count("*").alias("copies"))
     placed = with_running(counts, [key], [value], {"up_to": running_sum("copies")})
-    sizes = placed.groupBy(F.col(key).alias("sized_key")).agg(F.sum("copies").alias("size"))
-    sized = placed.join(sizes, F.col(key).eqNullSafe(F.col("sized_key")))
+    sized = with_group_figures(placed, placed.groupBy(key).agg(F.sum("copies").alias("size")), key)
     middle = sized.where("size BETWEEN 2 * (up_to - copies) AND 2 * up_to")
     return middle.groupBy(key).agg(F.avg(value).alias("median"))

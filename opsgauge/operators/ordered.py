@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgauge.functions.columns import ColumnOrName, column
+from opsgauge.operators.groups import with_group_figures
 from opsgauge.session import materialize
 
 RANK = "rank_no"
@@ -54,17 +55,19 @@ def top(rows: DataFrame, order: Sequence[ColumnOrName], limit: int, offset: int
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """All rows with their place in the order, from 1, in ``rank_no``."""
     sliced = _sliced(rows, order)
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("_size"), F.max(_PLACE).alias("_last"))
-    shifts = sizes.select(_SLICE, (F.sum("_size").over(Window.orderBy(_SLICE)) - F.col("_last")).alias("_shift"))
-    placed = sliced.join(F.broadcast(shifts), _SLICE)
-    return placed.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(RANK))
+    if not _is_cut(sliced):
+        return sliced.select(*rows.columns, F.col(_PLACE).alias(RANK))
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("_size"))
+    offsets = sizes.select(_SLICE, (F.sum("_size").over(Window.orderBy(_SLICE)) - F.col("_size")).alias("_before"))
+    placed = sliced.join(F.broadcast(offsets), _SLICE)
+    return placed.select(*rows.columns, (F.col("_before") + F.col(_PLACE)).alias(RANK))
 
 
 def numbered_within(rows: DataFrame, key: str, order: Sequence[ColumnOrName], size_column: str) -> DataFrame:
     """All rows with their place among those of the same key in ``rank_no``, and the number of such rows."""
     overall = numbered(rows, [key, *order])
-    groups = overall.groupBy(F.col(key).alias(_KEY)).agg(F.min(RANK).alias("_first"), F.count("*").alias(size_column))
-    placed = overall.join(groups, F.col(key).eqNullSafe(F.col(_KEY)))
+    groups = overall.groupBy(key).agg(F.min(RANK).alias("_first"), F.count("*").alias(size_column))
+    placed = with_group_figures(overall, groups, key)
     return placed.select(*rows.columns, (F.col(RANK) - F.col("_first") + 1).alias(RANK), size_column)
 
 
@@ -83,7 +86,7 @@ def with_running(
     so_far = Window.partitionBy(_SLICE, *keys).orderBy(_PLACE)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     result = sliced.withColumns({name: measure.aggregate(name).over(so_far) for name, measure in measures.items()})
-    if len(sliced.inputFiles()) > 1:
+    if _is_cut(sliced):
         carried = _carried_into_slices(sliced.withColumn(_KEY, F.struct(*keys)), measures)
         result = result.withColumn(_KEY, F.struct(*keys)).join(F.broadcast(carried), [_SLICE, _KEY], "left")
         result = result.withColumns({name: m.combine(name, f"_carried_{name}") for name, m in measures.items()})
@@ -92,8 +95,14 @@ def with_running(
 
 def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sorted rows with their slice and place. They are stored, because a second sort may cut elsewhere."""
-    position = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*order).withColumns(position))
+    # The lower 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+    return materialize(rows.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
+
+
+def _is_cut(sliced: DataFrame) -> bool:
+    """False if the rows were few enough to form a single slice, which leaves nothing to carry."""
+    return len(sliced.inputFiles()) > 1
 
 
 def _carried_into_slices(sliced: DataFrame, measures: Mapping[str, Running]) -> DataFrame:

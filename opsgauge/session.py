@@ -27,14 +27,21 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh runs dozens of plans, and a stream the same ones again and again. These let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# On one machine, a Spark job to list a table's folders only adds delay.
+_LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
 _folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. They give the same results on any other Spark 4 session."""
-    builder = SparkSession.builder.appName("opsgauge").config(map={**_SESSION_DEFAULTS, **(options or {})})
+    defaults = _SESSION_DEFAULTS | (_LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("opsgauge").config(map={**defaults, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

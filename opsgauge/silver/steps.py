@@ -36,8 +36,9 @@ class SilverStep:
         """
         landed, done = bronze.version(), silver.version()
         pending = landed.days_after(done.progress)
-        if not self.key and (self.ages or not incremental):
-            silver.overwrite(self.clean(bronze.read(), settings), BATCH_DATE, landed.number)
+        by_day = incremental and not self.ages
+        if not self.key and not (by_day and done.day_column):
+            silver.overwrite(self.clean(bronze.read(), settings), BATCH_DATE if by_day else None, landed.number)
         elif pending or not done.number:
             cleaned = self.clean(bronze.read(days=pending), settings)
             if self.key:

@@ -29,6 +29,9 @@ SHARED_TABLES = {
     "interface_throughput": "probe_counters",
 }
 
+# A line does not carry its number. Where a merge breaks ties by it, its place in the day's files has to stand in.
+_REPLAYED_IN_ORDER = ("infra_alerts",)
+
 
 class Archive:
     """A folder with one ``<table>.parquet`` file or folder per table."""
@@ -52,8 +55,8 @@ class Archive:
         rows = self._delivered(feed).withColumn("batch", compact_date(BATCH_DATE)).drop(BATCH_DATE)
         folder = f"{raw_root.rstrip('/')}/{feed.name}"
         if _is_unparsed(feed):
-            # A line does not carry its number, so its place in the day's part files has to stand for it.
-            rows.orderBy("batch", "record_no").select("batch", "line").write.partitionBy("batch").text(folder)
+            lines = rows.orderBy("batch", "record_no") if feed.name in _REPLAYED_IN_ORDER else rows
+            lines.select("batch", "line").write.partitionBy("batch").text(folder)
         elif feed.format is Format.JSON_LINES:
             rows.write.partitionBy("batch").json(folder)
         else:

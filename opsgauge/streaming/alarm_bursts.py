@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsgauge.functions.times import MINUTE, period_number, shifted, utc_date
+from opsgauge.operators.groups import with_group_figures
 from opsgauge.operators.merge import clustered_by_day, days_in
 from opsgauge.silver.network import alarm_updates
 from opsgauge.sources.feeds import NETWORK_EVENTS
@@ -81,6 +82,6 @@ def _rebuild_changed_bursts(cells: Table, bursts: Table) -> None:
         open_days = [day for day in all_days if day >= horizon]
         reach = bursts.read(open_days).groupBy("device_name").agg(F.min("burst_start").alias("since"))
         earliest = min([horizon, *days_in(reach, utc_date("since"))])
-        candidates = cells.read([day for day in all_days if day >= earliest]).join(reach, "device_name", "left")
+        candidates = with_group_figures(cells.read([day for day in all_days if day >= earliest]), reach, "device_name")
         needed = candidates.where((F.col(EVENT_DATE) >= horizon) | (F.col("first_at") >= F.col("since")))
         bursts.replace_days(clustered_by_day(bursts_of(needed), EVENT_DATE), EVENT_DATE, open_days, latest.number)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from opsgauge.functions.numbers import total
 from opsgauge.operators.documents import document, union_all
+from opsgauge.operators.groups import with_group_figures
 from opsgauge.operators.medians import exact_medians
 from opsgauge.operators.ordered import RANK, numbered
 from opsgauge.session import run_together
@@ -27,8 +28,7 @@ def dept_salary_summary(employees: DataFrame, departments: DataFrame) -> DataFra
         F.max("salary").alias("max_salary"),
         F.min("salary").alias("min_salary"),
     )
-    medians = exact_medians(staff, "department", "salary").toDF("median_of", "median")
-    with_median = pay.join(medians, F.col("department").eqNullSafe(F.col("median_of")), "left")
+    with_median = with_group_figures(pay, exact_medians(staff, "department", "salary"), "department")
     summary = with_median.join(departments, "department", "left").select(
         "department",
         "dept_name",
@@ -93,8 +93,8 @@ def summary_outline(summary: DataFrame, employees: DataFrame) -> DataFrame:
         heading = F.lit(section).alias("section"), RANK, label.alias("label")
         return rows.select(*heading, "headcount", "total_payroll", "avg_salary", *extra)
 
-    payrolls = active_staff(employees).groupBy(F.col("location").alias("paid_at")).agg(_payroll())
-    locations = summary.select(F.inline("locations")).join(payrolls, F.col("location").eqNullSafe(F.col("paid_at")))
+    payrolls = active_staff(employees).groupBy("location").agg(_payroll())
+    locations = with_group_figures(summary.select(F.inline("locations")), payrolls, "location")
     bands = summary.select(F.inline("bands")).withColumnRenamed("employee_count", "headcount")
     totals = summary.select("totals.*", F.lit(1).cast("long").alias(RANK))
     sections = (

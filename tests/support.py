@@ -1,7 +1,9 @@
-"""Helpers for building small tables and comparing results."""
+"""Helpers for reading and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -45,6 +47,18 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in picked] if len(columns) == 1 else picked
 
 
+def in_order(rows: DataFrame, name: str) -> list:
+    """One column's values in the order in which the rows come."""
+    return [_from_spark(row[0]) for row in rows.select(name).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it. After an action on the same DataFrame, that is the final adaptive plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def only_row(rows: DataFrame) -> Mapping[str, Any]:
     (row,) = values(rows)
     return dict(zip(rows.columns, row, strict=True))
