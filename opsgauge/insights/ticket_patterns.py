@@ -38,7 +38,8 @@ def _clustered(worded: DataFrame, patterns: int, seed: int) -> DataFrame:
         HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS, binary=True),
         IDF(inputCol="present", outputCol="weighted", minDocFreq=2),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=patterns, seed=seed, maxIter=10, predictionCol="pattern_no"),
+        # The row solver suits sparse vectors and, unlike the block solver, copes with fewer texts than patterns.
+        KMeans(k=patterns, seed=seed, maxIter=10, solver="row", predictionCol="pattern_no"),
     ]
     return Pipeline(stages=stages).fit(worded).transform(worded)
 
