@@ -16,6 +16,7 @@ from opsgauge.plans.families import CORE_TABLES, FAMILIES
 from opsgauge.plans.refresh import StepFailed, refresh, row_counts
 from opsgauge.session import build_session, run_together
 from opsgauge.settings import Settings
+from opsgauge.silver.steps import Scope
 from opsgauge.sources.archive import Archive
 from opsgauge.sources.warehouse import GOLD, LAYERS, Warehouse
 from opsgauge.streaming.alarm_bursts import keep_alarm_bursts
@@ -66,7 +67,7 @@ class Invocation:
                 batch_dates=args.dates,
                 feeds=args.feeds,
                 stages=args.stages,
-                incremental=args.incremental,
+                scope=args.scope or Scope.STANDARD,
                 extra_tables=args.extra_tables,
             )
         except StepFailed:
@@ -151,7 +152,9 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="batch dates to land; default: all")
     options.add_argument("--feeds", nargs="+", help="default: all of the family")
     options.add_argument("--stages", nargs="+", choices=LAYERS, default=LAYERS)
-    options.add_argument("--incremental", action="store_true", help="clean only the days landed since the last run")
+    scopes = options.add_mutually_exclusive_group()
+    for scope in (Scope.INCREMENTAL, Scope.REBUILD):
+        scopes.add_argument(f"--{scope.name.lower()}", action="store_const", dest="scope", const=scope, help=scope.value)
     options.add_argument("--extra-tables", action="store_true", help="also write the trend and traffic tables")
 
     options = command("replay", has_warehouse=False)

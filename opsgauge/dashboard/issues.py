@@ -53,7 +53,7 @@ def recurring_issue_trends(issues: DataFrame, settings: Settings, limit: int = T
 def critical_open_issues(issues: DataFrame, settings: Settings, limit: int = 10) -> DataFrame:
     """The most urgent open issues of any age, oldest first within a priority."""
     urgent = issues.where(F.col("severity").isin(*settings.urgent_priorities) & ~_is_resolved())
-    shown = urgent.drop("source", "assigned_team", "sla_breached", "snapshot_date")
+    shown = urgent.drop("source", "assigned_team", "sla_breached", "snapshot_date", "last_updated")
     return top(shown, ["severity", "opened_at", "issue_id"], limit)
 
 

@@ -1,6 +1,7 @@
 """The dashboard's questions answered from a whole archive, for both families where both have the data."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,12 @@ def list_segments(spark: SparkSession, archive: str) -> DataFrame:
     return _both_families(spark, archive, families.NETWORK_PERFORMANCE, lists)
 
 
+def list_dns_servers(spark: SparkSession, archive: str) -> DataFrame:
+    """All DNS servers, or the probes that stand in for them, slowest first."""
+    slowest_first = partial(network.list_dns_servers, worst_by="avg_response_ms")
+    return _both_families(spark, archive, families.DNS_METRICS, slowest_first)
+
+
 def issue_kpis(spark: SparkSession, archive: str) -> DataFrame:
     """The issue headline figures of the last 30 days."""
     return _both_families(spark, archive, families.ISSUES, issues.issue_kpis)

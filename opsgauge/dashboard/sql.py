@@ -138,6 +138,12 @@ LIST_SEGMENTS = ranked(
     200,
 )
 
+LIST_DNS_SERVERS = ranked(
+    f"SELECT * EXCLUDE (rank_no) FROM ({gold.families(gold.DNS_SERVER_METRICS, gold.SENSOR_HEALTH)})",
+    "avg_response_ms DESC, server",
+    "family",
+)
+
 _OPEN_BY_PRIORITY = ", ".join(count_where(f"{_OPEN} AND severity = 'P{n}'") + f" AS p{n}_open" for n in range(1, 5))
 
 ISSUE_KPIS = _indicators(

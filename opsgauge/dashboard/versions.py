@@ -48,7 +48,7 @@ def os_version_share(sprawl: DataFrame, settings: Settings, software_type: str =
 
 def list_versions(sprawl: DataFrame, settings: Settings) -> DataFrame:
     """All versions in use, most common first."""
-    return numbered(current(sprawl, settings).drop("snapshot_date"), _most_common_first())
+    return numbered(current(sprawl, settings).drop("snapshot_date", "last_updated"), _most_common_first())
 
 
 def _products(condition: Column) -> Column:

@@ -29,5 +29,6 @@ def code(name: str) -> Column:
 
 
 def is_blank_line(line: ColumnOrName) -> Column:
-    """Whether a line is empty or holds only ASCII white space."""
-    return F.btrim(line, F.lit(ASCII_WHITE_SPACE)) == ""
+    """Whether a line is empty or holds only ASCII white space. The first character settles it for most lines."""
+    starts_blank = F.ascii(line) <= ord(" ")
+    return starts_blank & (F.btrim(line, F.lit(ASCII_WHITE_SPACE)) == "")

@@ -28,13 +28,11 @@ def exact_sum(value: ColumnOrName) -> Column:
 
 
 def quotient(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
-    """Divide two integers or decimals and round half-up; null if the denominator is 0.
+    """Divide an integer or decimal sum by a count and round half-up; null if the denominator is 0.
 
-    Cutting the quotient off one digit beyond ``places`` keeps all that rounding needs to know.
+    The division keeps 18 decimals, enough to tell a tie from a near miss in a mean over trillions of rows.
     """
-    step = F.nullifzero(denominator) * Decimal(1).scaleb(-places - 1)
-    digits = F.call_function("div", column(numerator), step)
-    return F.round(digits, -1) / 10 ** (places + 1)
+    return F.round(F.try_divide(column(numerator).try_cast("decimal(38,18)"), denominator), places).cast("double")
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
@@ -47,9 +45,8 @@ def percent_of_doubles(part: Column, whole: Column, places: int) -> Column:
 
     Beyond the fixed-point range a double has no digits left to round exactly, and plain division is used.
     """
-    plain = F.try_divide(part * 100, whole)
-    exact = percent(part.try_cast(_FIXED_POINT), whole.try_cast(_FIXED_POINT), places)
-    return F.coalesce(F.when(F.abs(plain) < 1e12, exact), F.round(plain, places))
+    exact = F.try_divide(part.try_cast("decimal(24,12)") * 100, whole.try_cast("decimal(24,12)"))
+    return F.coalesce(F.round(exact, places).cast("double"), F.round(F.try_divide(part * 100, whole), places))
 
 
 def mean(value: ColumnOrName, places: int) -> Column:

@@ -12,13 +12,16 @@ from opsgauge.settings import Settings
 def app_health_from_sessions(sessions: DataFrame, settings: Settings) -> DataFrame:
     """Per application: score, response times, crash and error rates, users and a likely cause."""
     session_count = F.count("*")
+    # With a filter, Spark counts the users apart from the other measures. Without one it would build a percentile
+    # sketch per user and merge them all, which takes ten times as long.
+    user_count = F.expr("count(DISTINCT user_email) FILTER (WHERE user_email IS NOT NULL)")
     measures = sessions.groupBy("app_name").agg(
         mean("experience_score", 1).alias("experience_score"),
         quotient(F.sum("response_time_ms"), session_count, 0).alias("avg_response_time_ms"),
         percentiles("response_time_ms", 0.95, 0.99).alias("tail_times"),
         percent(F.count_if("is_crash"), session_count, 2).alias("crash_rate"),
         percent(F.count_if("has_error"), session_count, 2).alias("error_rate"),
-        F.count_distinct("user_email").alias("active_user_count"),
+        user_count.alias("active_user_count"),
         session_count.alias("total_session_count"),
     )
     categorised = measures.withColumn("app_category", settings.app_category("app_name"))

@@ -81,12 +81,12 @@ def sensor_health(spark: SparkSession, archive: str) -> DataFrame:
 
 def issues_from_tickets(spark: SparkSession, archive: str) -> DataFrame:
     """One issue per service desk case."""
-    return _stored(spark, archive, ENDPOINT, families.ISSUES)
+    return _stored(spark, archive, ENDPOINT, families.ISSUES).drop("last_updated")
 
 
 def issues_from_events(spark: SparkSession, archive: str) -> DataFrame:
     """One issue per current network alarm of minor severity or worse."""
-    return _stored(spark, archive, NETWORK, families.ISSUES).drop("snapshot_date")
+    return _stored(spark, archive, NETWORK, families.ISSUES).drop("snapshot_date", "last_updated")
 
 
 def issue_patterns(spark: SparkSession, archive: str) -> DataFrame:

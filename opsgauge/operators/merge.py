@@ -17,7 +17,8 @@ def latest_per_key(rows: DataFrame, key: str, recency: ColumnOrName, null_is_key
     key with a third of all rows costs the shuffle one row per task. Keyless rows spread by their recency.
     """
     groups = [F.col(key)] if null_is_key else [F.col(key), F.when(F.isnull(key), column(recency))]
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc(recency)))
+    # Ids tend to share their first bytes, so a leading hash spares the sort most of its comparisons.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(key), *groups).orderBy(F.desc(recency)))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

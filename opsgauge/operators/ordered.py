@@ -82,15 +82,18 @@ def with_running(
 
     ``keys`` and ``order`` together should tell rows apart, since equal rows cannot be cut into slices.
     """
-    sliced = _sliced(rows.withColumns({name: measure.value for name, measure in measures.items()}), [*keys, *order])
-    so_far = Window.partitionBy(_SLICE, *keys).orderBy(_PLACE)
+    rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
+    # A key's rows only have to be adjacent, and a leading hash is much cheaper to sort by than text.
+    hashed, keys = rows.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
+    sliced = _sliced(hashed, [*keys, *order])
+    so_far = Window.partitionBy(*keys, _SLICE).orderBy(_PLACE)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     result = sliced.withColumns({name: measure.aggregate(name).over(so_far) for name, measure in measures.items()})
     if _is_cut(sliced):
         carried = _carried_into_slices(sliced.withColumn(_KEY, F.struct(*keys)), measures)
         result = result.withColumn(_KEY, F.struct(*keys)).join(F.broadcast(carried), [_SLICE, _KEY], "left")
         result = result.withColumns({name: m.combine(name, f"_carried_{name}") for name, m in measures.items()})
-    return result.select(*sliced.drop(_SLICE, _PLACE).columns)
+    return result.select(*rows.columns)
 
 
 def _sliced(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -14,6 +14,7 @@ from opsgauge.operators.documents import union_all
 from opsgauge.plans.families import CORE_TABLES, INGESTION_STATUS, Family
 from opsgauge.session import run_together
 from opsgauge.settings import Settings
+from opsgauge.silver.steps import Scope
 from opsgauge.sources.feeds import Feed
 from opsgauge.sources.files import BATCH_DATE, Deliveries
 from opsgauge.sources.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
@@ -38,14 +39,14 @@ def refresh(
     batch_dates: Collection[date] | None = None,
     feeds: Collection[str] | None = None,
     stages: Collection[str] = LAYERS,
-    incremental: bool = False,
+    scope: Scope = Scope.STANDARD,
     extra_tables: bool = False,
 ) -> Warehouse:
     """Carry a family's daily files through to its gold tables and return the warehouse.
 
     ``batch_dates`` and ``feeds`` default to all. Any of the ``stages`` can run alone, from what the one before it
-    has stored. ``incremental`` cleans only newly landed days even for feeds that are not merged by key, and
-    ``extra_tables`` adds the trend and traffic tables to the eight core ones.
+    has stored. ``scope`` says how much of bronze the silver stage reads, and ``extra_tables`` adds the trend and
+    traffic tables to the eight core ones.
 
     The first error stops the run with ``StepFailed``. Finished tables stay, and running again is always safe.
     """
@@ -56,7 +57,7 @@ def refresh(
     if BRONZE in stages:
         job.land(raw_root, batch_dates)
     if SILVER in stages:
-        job.clean(incremental)
+        job.clean(scope)
     if GOLD in stages:
         job.aggregate(extra_tables)
     return job.warehouse
@@ -90,12 +91,12 @@ class Refresh:
 
         self._write_tables(BRONZE, land_feed, self.feeds)
 
-    def clean(self, incremental: bool = False) -> None:
+    def clean(self, scope: Scope = Scope.STANDARD) -> None:
         """Bring the silver tables up to date with bronze."""
 
         def clean_feed(name: str) -> None:
             bronze, silver = self.warehouse.table(BRONZE, name), self.warehouse.table(SILVER, name)
-            self.family.silver[name].update(bronze, silver, self.settings, incremental)
+            self.family.silver[name].update(bronze, silver, self.settings, scope)
 
         self._write_tables(SILVER, clean_feed, self.feeds)
 

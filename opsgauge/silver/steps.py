@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from opsgauge.operators.merge import latest_per_key, merge_latest
+from opsgauge.operators.merge import clustered_by_day, latest_per_key, merge_latest
 from opsgauge.settings import Settings
 from opsgauge.silver import endpoint, network
 from opsgauge.silver.bookkeeping import RECENCY
@@ -13,6 +14,14 @@ from opsgauge.sources.files import BATCH_DATE
 from opsgauge.sources.tables import Table
 
 
+class Scope(Enum):
+    """How much of bronze an update of silver reads."""
+
+    STANDARD = "merge the newly landed days of keyed feeds, and rebuild the others"
+    INCREMENTAL = "take only the newly landed days of every feed"
+    REBUILD = "rebuild every feed, after rules have changed or records were withdrawn"
+
+
 @dataclass(frozen=True)
 class SilverStep:
     """A cleaning function and, for feeds that report on the same thing repeatedly, the key to merge by."""
@@ -28,18 +37,19 @@ class SilverStep:
         cleaned = self.clean(landed, settings)
         return latest_per_key(cleaned, self.key, RECENCY, self.null_is_key) if self.key else cleaned
 
-    def update(self, bronze: Table, silver: Table, settings: Settings, incremental: bool = False) -> None:
+    def update(self, bronze: Table, silver: Table, settings: Settings, scope: Scope = Scope.STANDARD) -> None:
         """Bring the silver table up to date with bronze.
 
         Silver remembers the bronze version that it reflects, so the days still to do are known after any stop.
-        A keyed feed merges those days. Any other is rebuilt whole, or, if ``incremental``, only for those days.
         """
         landed, done = bronze.version(), silver.version()
         pending = landed.days_after(done.progress)
-        by_day = incremental and not self.ages
-        if not self.key and not (by_day and done.day_column):
-            silver.overwrite(self.clean(bronze.read(), settings), BATCH_DATE if by_day else None, landed.number)
-        elif pending or not done.number:
+        by_day = bool(self.key) or (scope is Scope.INCREMENTAL and not self.ages)
+        if scope is Scope.REBUILD or not (by_day and done.day_column):
+            rows = self.rows(bronze.read(), settings)
+            rows = clustered_by_day(rows, BATCH_DATE) if self.key else rows
+            silver.overwrite(rows, BATCH_DATE if by_day else None, landed.number)
+        elif pending:
             cleaned = self.clean(bronze.read(days=pending), settings)
             if self.key:
                 merge_latest(silver, cleaned, self.key, RECENCY, BATCH_DATE, pending, self.null_is_key, landed.number)

@@ -41,14 +41,15 @@ def land_drifting(deliveries: Deliveries, table: Table, ingested_at: datetime) -
 
 def field_profile(landed: DataFrame) -> DataFrame:
     """Per key that ever had a value: its widest kind, the day it first came, and how many rows have and lack it."""
-    cells = [F.struct(F.lit(f.metadata[_KEY]), _kind(F.col(quoted(f.name)))) for f in _key_columns(landed.schema)]
-    kinds = F.array(*cells).cast("array<struct<field string, kind string>>")
-    fields = landed.select(BATCH_DATE, F.inline(kinds)).groupBy("field", "kind")
-    per_kind = fields.agg(F.min(BATCH_DATE).alias("since"), F.count("*").alias("row_count"))
+    cells = [F.struct(F.lit(f.metadata[_KEY]), _type_name(f.name)) for f in _key_columns(landed.schema)]
+    typed_cells = F.array(*cells).cast("array<struct<field string, type string>>")
+    fields = landed.select(BATCH_DATE, F.inline(typed_cells)).groupBy("field", "type")
+    per_type = fields.agg(F.min(BATCH_DATE).alias("since"), F.count("*").alias("row_count"))
     filled, seen = F.isnotnull("kind"), F.sort_array(F.collect_set("kind"))
     only_numbers = seen == F.lit(["decimal", "integer"])
     return (
-        per_kind.groupBy("field")
+        per_type.withColumn("kind", _kind(F.col("type")))
+        .groupBy("field")
         .agg(
             F.when(F.size(seen) == 1, F.get(seen, 0)).when(only_numbers, "decimal").otherwise("text").alias("kind"),
             F.min(F.when(filled, F.col("since"))).alias("first_batch"),
@@ -94,15 +95,16 @@ def _without_json_null(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), value)
 
 
-def _kind(value: Column) -> Column:
-    """A value's JSON kind. Whole numbers are held as decimals only beyond 64 bits, so ``1.0`` is no integer."""
+def _type_name(name: str) -> Column:
+    """A value's Spark type, without the inner types of a list or object."""
+    return F.substring_index(F.schema_of_variant(quoted(name)), "<", 1)
 
-    def named(type_name: Column) -> Column:
-        return (
-            F.when(type_name.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"), "integer")
-            .when(type_name.rlike("^(DECIMAL|DOUBLE)"), "decimal")
-            .when(type_name == "STRING", "text")
-            .otherwise(F.lower(F.substring_index(type_name, "<", 1)))
-        )
 
-    return F.transform(F.array(F.schema_of_variant(value)), named)[0]
+def _kind(type_name: Column) -> Column:
+    """A type's JSON kind. Whole numbers are held as decimals only beyond 64 bits, so ``1.0`` is no integer."""
+    return (
+        F.when(type_name.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"), "integer")
+        .when(type_name.rlike("^(DECIMAL|DOUBLE)"), "decimal")
+        .when(type_name == "STRING", "text")
+        .otherwise(F.lower(type_name))
+    )

@@ -12,7 +12,6 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from opsgauge.functions.times import parse_compact_date
 from opsgauge.sources.feeds import Feed, Format
 from opsgauge.sources.filesystem import Folder
 from opsgauge.sources.lines import parse_feed_lines
@@ -24,7 +23,7 @@ ARRIVAL = "_arrival"
 # A quote inside a quoted cell is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
-_DATE_IN_NAME = r"(?<![0-9])([0-9]{8})(?![0-9])"
+_DATE_IN_NAME = r"^.*?(?<![0-9])([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9]).*"
 
 
 @dataclass(frozen=True)
@@ -70,13 +69,14 @@ class Deliveries:
     def _with_lineage(self, rows: DataFrame, ingested_at: datetime) -> DataFrame:
         path = F.col("_metadata.file_path")
         delivery = F.substring_index(path, f"/{self.feed_name}/", -1)
+        named_date = F.regexp_replace(F.url_decode(delivery), _DATE_IN_NAME, "$1-$2-$3").cast("date")
         return rows.withColumns(
             {
                 "_ingested_at": F.lit(ingested_at),
                 "_source_file": path,
                 # A retried task reads the same block in the same order, so the row counter is stable.
                 ARRIVAL: arrival(delivery, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
-                BATCH_DATE: parse_compact_date(F.regexp_extract(F.url_decode(delivery), _DATE_IN_NAME, 1)),
+                BATCH_DATE: F.lit(self.days[0]) if len(self.days) == 1 else named_date,
             }
         )
 
@@ -89,6 +89,6 @@ def arrival(file: Column, block: Column, row: Column) -> Column:
 def _date_in_name(name: str) -> date | None:
     found = re.search(_DATE_IN_NAME, name)
     try:
-        return date.fromisoformat(found[1]) if found else None
+        return date(*map(int, found.groups())) if found else None
     except ValueError:
         return None

@@ -16,14 +16,14 @@ IS_OBJECT = "_is_object"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 # What Spark puts into a text field for an object, a list or a number that it does not keep as written.
-_RENDERED_VALUE = r"^(?:[\[{]|-?\d+\.\d+(?:E-?\d+)?\z)"
+_RENDERED_VALUE = r"\n(?:[\[{]|-?\d++\.\d++(?:E-?\d++)?\n)"
 
 
 def parse_feed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The records that a feed's lines hold. Columns other than ``line`` are kept."""
     schema = StructType.fromDDL(feed.schema)
     if feed.format is Format.SYSLOG:
-        return parse_log_lines(lines, feed.pattern, schema)
+        return parse_log_lines(lines, feed.pattern, schema).withColumn("data_source", F.lit("SYSLOG"))
     return parse_json_lines(lines, schema, feed.file_keys)
 
 
@@ -50,7 +50,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType, file_keys: Mapping[st
     paths = list(_field_paths(file_schema))
     texts = ", ".join(".".join(map(quoted, ("_first", *path))) for path, kind in paths if kind == StringType())
     # Nearly every line is right after one parse. Only one with a doubtful text value is repaired and parsed again.
-    doubtful = F.exists(F.expr(f"array({texts})"), lambda text: text.rlike(_RENDERED_VALUE))
+    doubtful = F.expr(f"concat_ws(char(10), '', {texts}, '')").rlike(_RENDERED_VALUE)
     record = F.when(doubtful, json_object(_repair_text_values(paths), file_schema)).otherwise(F.col("_first"))
     parsed = computed_once(lines.where(~is_blank_line("line")), "_first", json_object("line", file_schema))
     parsed = computed_once(parsed, "_record", record.cast(schema))

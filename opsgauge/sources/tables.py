@@ -81,6 +81,15 @@ class Table:
         stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return stored.selectExpr(*map(quoted, schema.names))
 
+    def as_sql(self) -> str:
+        """A query for the current rows that needs nothing of this library, to define a catalog view by."""
+        version, schema = self.version(), self.read(days=()).schema
+        if not version.folders:
+            return f"SELECT inline(CAST(array() AS array<struct<{schema.toDDL()}>>))"
+        files = quoted(f"{self.path}/{{{','.join(version.folders)}}}")
+        options = f"basePath = {self.path!r}, mergeSchema = 'true'"
+        return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{files} WITH ({options})"
+
     def overwrite(
         self, rows: DataFrame, day_column: str | None = None, progress: int | None = None, replace_schema: bool = True
     ) -> None:

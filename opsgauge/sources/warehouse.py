@@ -41,10 +41,16 @@ class Warehouse:
     def register(self, layer: str, prefix: str | None = None) -> list[str]:
         """Make the layer's tables, as they are now, available to SQL as ``<prefix><name>``.
 
-        The prefix defaults to the layer and an underscore. Returns the names of the views.
+        A prefix with a dot, such as ``gold.``, names a database and gives catalog views that other sessions see.
+        Any other gives temporary views; the default is the layer and an underscore. Returns the views' names.
         """
         prefix = f"{layer}_" if prefix is None else prefix
-        names = self.names(layer)
+        database, names = prefix.rpartition(".")[0], self.names(layer)
+        if database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         for name in names:
-            self.read(layer, name).createOrReplaceTempView(prefix + name)
+            if database:
+                self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {self.table(layer, name).as_sql()}")
+            else:
+                self.read(layer, name).createOrReplaceTempView(prefix + name)
         return [prefix + name for name in names]

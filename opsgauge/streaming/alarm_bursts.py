@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsgauge.functions.times import MINUTE, period_number, shifted, utc_date
+from opsgauge.functions.times import MINUTE, period_number, shifted
 from opsgauge.operators.groups import with_group_figures
 from opsgauge.operators.merge import clustered_by_day, days_in
 from opsgauge.silver.network import alarm_updates
 from opsgauge.sources.feeds import NETWORK_EVENTS
 from opsgauge.sources.tables import Table
 from opsgauge.sources.warehouse import GOLD, SILVER
-from opsgauge.streaming.runner import EVENT_DATE, FileStream, accumulate
+from opsgauge.streaming.runner import EVENT_DATE, FileStream, accumulate, event_date
 
 BURSTS_TABLE = "alarm_bursts"
 
@@ -41,8 +41,8 @@ def keep_alarm_bursts(stream: FileStream) -> StreamingQuery:
 
 def alarm_cells(updates: DataFrame) -> DataFrame:
     """Updates summed per device, cell and alarm."""
-    cell, day = period_number("event_timestamp", MAX_GAP), utc_date("event_timestamp")
-    return updates.groupBy("device_name", cell.alias("cell"), "alert_key", day.alias(EVENT_DATE)).agg(
+    cell = period_number("event_timestamp", MAX_GAP).alias("cell")
+    return updates.groupBy("device_name", cell, "alert_key", event_date("event_timestamp")).agg(
         F.min("event_timestamp").alias("first_at"),
         F.max("event_timestamp").alias("last_at"),
         F.count("*").alias("events"),
@@ -66,7 +66,7 @@ def bursts_of(cells: DataFrame) -> DataFrame:
             F.sum("events").alias("event_count"),
             F.count_distinct("alert_key").alias("alarm_count"),
             F.max("severity").alias("max_severity"),
-            utc_date(F.max("last_at")).alias(EVENT_DATE),
+            event_date(F.max("last_at")),
         )
     )
 
@@ -81,7 +81,7 @@ def _rebuild_changed_bursts(cells: Table, bursts: Table) -> None:
         horizon, all_days = changed[0] - timedelta(days=1), latest.days_after(0)
         open_days = [day for day in all_days if day >= horizon]
         reach = bursts.read(open_days).groupBy("device_name").agg(F.min("burst_start").alias("since"))
-        earliest = min([horizon, *days_in(reach, utc_date("since"))])
+        earliest = min([horizon, *days_in(reach, event_date("since"))])
         candidates = with_group_figures(cells.read([day for day in all_days if day >= earliest]), reach, "device_name")
         needed = candidates.where((F.col(EVENT_DATE) >= horizon) | (F.col("first_at") >= F.col("since")))
         bursts.replace_days(clustered_by_day(bursts_of(needed), EVENT_DATE), EVENT_DATE, open_days, latest.number)

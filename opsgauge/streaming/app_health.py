@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsgauge.functions.columns import trimmed
 from opsgauge.functions.numbers import exact_sum, quotient
-from opsgauge.functions.times import HOUR, period_start, utc_date
+from opsgauge.functions.times import HOUR, period_start
 from opsgauge.operators.merge import clustered_by_day, days_in
 from opsgauge.session import materialize
 from opsgauge.settings import Settings
@@ -15,7 +15,7 @@ from opsgauge.sources.feeds import APP_SESSIONS
 from opsgauge.sources.files import ARRIVAL, BATCH_DATE
 from opsgauge.sources.tables import Table
 from opsgauge.sources.warehouse import GOLD, SILVER
-from opsgauge.streaming.runner import EVENT_DATE, FileStream, accumulate
+from opsgauge.streaming.runner import EVENT_DATE, FileStream, accumulate, event_date
 
 HOURLY_TABLE = "live_app_health"
 
@@ -55,9 +55,9 @@ def _reports(landed: DataFrame) -> DataFrame:
         "response_time_ms",
         "crash_flag",
         "error_code",
-        utc_date(happened).alias(EVENT_DATE),
+        event_date(happened),
     )
-    return reports.dropna(subset=EVENT_DATE)
+    return reports.dropna(subset="hour_start")
 
 
 def _append_unseen(seen: Table, batch: DataFrame, batch_id: int) -> None:

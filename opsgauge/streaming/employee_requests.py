@@ -16,10 +16,10 @@ def keep_employees_current(stream: FileStream, employees: DataFrame, departments
     ``employees`` is the table to start from. A batch applies after all earlier ones, in ``request_no`` order, and
     a request that is replayed or delivered again is answered only once.
     """
-    store = StaffStore(stream.warehouse, stream.settings)
-    store.start_from(employees)
+    StaffStore(stream.warehouse, stream.settings).start_from(employees)
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
+        store = StaffStore(stream.warehouse, stream.batch_settings())
         store.apply(materialize(batch.dropDuplicates(["request_no"]), stream.warehouse.spark))
         publish_report_tables(stream.warehouse, store.employees.read(), departments)
 

@@ -6,7 +6,7 @@ The table reaches the job's inbox in several deliveries. The job stops after eac
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,22 +62,26 @@ def stream_employee_requests(spark: SparkSession, archive: str) -> DataFrame:
     warehouse = _streamed(
         tables.table("employee_requests"),
         lambda stream: keep_employees_current(stream, employees, departments),
-        sequence=F.col("request_no"),
+        sequence="request_no",
     )
     outcomes = StaffStore(warehouse, ARCHIVE_SETTINGS).outcomes.read()
     return outcomes.select("request_no", "request_type", "employee_id", "outcome")
 
 
-def _streamed(
-    rows: DataFrame, job: Callable[[FileStream], StreamingQuery], sequence: Column | None = None
-) -> Warehouse:
-    """Deliver all rows in ascending ranges of a whole number, by default their batch date, running the job on each."""
+def _streamed(rows: DataFrame, job: Callable[[FileStream], StreamingQuery], sequence: str = BATCH_DATE) -> Warehouse:
+    """Deliver all rows in ascending ranges of a date or number, running the job after each delivery."""
     spark = rows.sparkSession
-    sequence = F.unix_date(BATCH_DATE) if sequence is None else sequence
-    first, last = rows.agg(F.zeroifnull(F.min(sequence)), F.zeroifnull(F.max(sequence))).first()
-    cuts = sorted({first + (last + 1 - first) * n // DELIVERIES for n in range(DELIVERIES + 1)})
     stream = FileStream(scratch_folder(spark, "inbox"), Warehouse.scratch(spark), ARCHIVE_SETTINGS)
-    for start, end in pairwise(cuts):
-        rows.where(sequence.between(start, end - 1)).write.mode("append").parquet(stream.inbox)
+    for delivery in _ranges(rows, sequence):
+        delivery.write.mode("append").parquet(stream.inbox)
         job(stream).awaitTermination()
     return stream.warehouse
+
+
+def _ranges(rows: DataFrame, sequence: str) -> list[DataFrame]:
+    first, last = rows.agg(F.min(sequence), F.max(sequence)).first()
+    if first == last:
+        return [rows]
+    place, cuts = F.col(sequence), sorted({first + (last - first) * n // DELIVERIES for n in range(1, DELIVERIES)})
+    inner = [(place > start) & (place <= end) for start, end in pairwise(cuts)]
+    return [rows.where(test) for test in (place <= cuts[0], *inner, place > cuts[-1])]

@@ -6,11 +6,15 @@ table records its progress with its rows, so a batch that is replayed after a st
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsgauge.functions.columns import ColumnOrName
+from opsgauge.functions.times import utc_date
 from opsgauge.operators.merge import clustered_by_day, days_in
 from opsgauge.session import materialize
 from opsgauge.settings import Settings
@@ -33,6 +37,10 @@ class FileStream:
     interval: str | None = None
     max_files_per_batch: int | None = None
 
+    def batch_settings(self) -> Settings:
+        """The settings for one batch. A job that keeps running takes its time from the wall clock."""
+        return replace(self.settings, as_of=datetime.now(UTC)) if self.interval else self.settings
+
     def read(self, schema: str) -> DataFrame:
         reader = self.warehouse.spark.readStream.schema(schema)
         if self.max_files_per_batch:
@@ -52,6 +60,11 @@ class FileStream:
         return writer.option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}").start()
 
 
+def event_date(time: ColumnOrName) -> Column:
+    """The day under which state is stored. Clocks that were never set share the first day of the epoch."""
+    return F.least(F.greatest(utc_date(time), F.lit(date(1970, 1, 1))), F.lit(date.max)).alias(EVENT_DATE)
+
+
 def accumulate(
     table: Table,
     partials: DataFrame,

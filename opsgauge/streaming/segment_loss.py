@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsgauge.functions.numbers import exact_sum, quotient
-from opsgauge.functions.times import HOUR, MINUTE, period_start, utc_date
+from opsgauge.functions.times import HOUR, MINUTE, period_start
 from opsgauge.settings import Settings
 from opsgauge.silver.endpoint import clean_segment_flows
 from opsgauge.sources.feeds import SEGMENT_FLOWS
 from opsgauge.sources.warehouse import GOLD, SILVER
-from opsgauge.streaming.runner import EVENT_DATE, FileStream, accumulate, derive_days
+from opsgauge.streaming.runner import EVENT_DATE, FileStream, accumulate, derive_days, event_date
 
 ALERTS_TABLE = "segment_loss_alerts"
 
@@ -45,7 +45,7 @@ def _window_partials(samples: DataFrame) -> DataFrame:
         "segment_id",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        utc_date("window.start").alias(EVENT_DATE),
+        event_date("window.start"),
         *_COMBINE,
     )
 

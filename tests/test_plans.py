@@ -27,6 +27,10 @@ def test_each_task_drops_superseded_rows_before_the_shuffle(layers):
     assert re.search(r"row_number\(\), 1, Partial", physical_plan(layers.silver("app_sessions")))
 
 
+def test_distinct_users_are_counted_apart_from_the_percentile_sketch(layers):
+    assert "merge_percentile_approx" not in physical_plan(layers.gold(ENDPOINT, "app_health_summary"))
+
+
 def test_filters_reach_the_scan_and_unused_columns_are_not_read(layers):
     plan = physical_plan(layers.gold(ENDPOINT, ROOT_CAUSES))
     assert re.search(r"PushedFilters: .*GreaterThan\(latency_ms,0\.0\)", plan)

@@ -9,7 +9,7 @@ from opsgauge.plans.backfill import replay_feeds
 from opsgauge.plans.families import ENDPOINT, NETWORK, GoldStep
 from opsgauge.plans.refresh import StepFailed, refresh
 from opsgauge.silver.bookkeeping import content
-from opsgauge.silver.steps import SilverStep
+from opsgauge.silver.steps import Scope, SilverStep
 from opsgauge.sources.feeds import APP_SESSIONS, NETWORK_INVENTORY, SEGMENT_FLOWS
 from opsgauge.sources.tables import SchemaChanged
 from opsgauge.sources.warehouse import BRONZE, GOLD, SILVER
@@ -51,23 +51,35 @@ def assert_all_days_loaded_once(warehouse):
 
 
 @pytest.mark.parametrize(
-    ("loads", "incremental"),
-    [([DAYS, DAYS], False), ([[day] for day in reversed(DAYS)], False), ([DAYS[:2], DAYS[1:]], True)],
+    ("loads", "scope"),
+    [
+        ([DAYS, DAYS], Scope.STANDARD),
+        ([[day] for day in reversed(DAYS)], Scope.STANDARD),
+        ([DAYS[:2], DAYS[1:]], Scope.INCREMENTAL),
+    ],
     ids=["twice", "backwards", "overlapping-incremental"],
 )
-def test_the_grouping_and_order_of_loads_do_not_matter(run, warehouse, loads, incremental):
+def test_the_grouping_and_order_of_loads_do_not_matter(run, warehouse, loads, scope):
     for days in loads:
-        run(days, stages=[BRONZE, SILVER], incremental=incremental)
+        run(days, stages=[BRONZE, SILVER], scope=scope)
     assert_all_days_loaded_once(warehouse)
 
 
 def test_an_incremental_run_leaves_earlier_days_files_alone(run, warehouse):
-    run(DAYS[:1], stages=[BRONZE, SILVER], incremental=True)
+    run(DAYS[:1], stages=[BRONZE, SILVER], scope=Scope.INCREMENTAL)
     first_day = set(warehouse.read(SILVER, "segment_flows").inputFiles())
-    run(DAYS[1:], stages=[BRONZE, SILVER], incremental=True)
+    run(DAYS[1:], stages=[BRONZE, SILVER], scope=Scope.INCREMENTAL)
     assert first_day < set(warehouse.read(SILVER, "segment_flows").inputFiles())
 
 
+def test_a_rebuild_takes_back_records_that_a_redelivery_withdrew(spark, run, warehouse, tmp_path):
+    run(stages=[BRONZE, SILVER])
+    (tmp_path / "app_sessions").mkdir()
+    (tmp_path / "app_sessions" / "corrected_20240130.jsonl").write_text("\n")
+    refresh(spark, ENDPOINT, str(tmp_path), warehouse.root, SETTINGS, feeds=["app_sessions"], scope=Scope.REBUILD)
+    assert values(warehouse.read(SILVER, "app_sessions").where("session_id = 'renewed'"), "experience_score") == [1]
+
+
 def test_a_stopped_run_keeps_finished_tables_and_a_restart_needs_no_dates(run, warehouse):
     def breaking(landed, _settings):
         return landed.withColumn("segment_id", F.raise_error("segment_id").cast("string"))

@@ -73,10 +73,16 @@ def test_replacing_days_keeps_the_others_and_can_empty_a_day(spark, table):
     assert table.version().days_after(1) == [january(2), january(3)]
 
 
-def test_tables_are_available_to_sql_under_a_prefix(spark, warehouse):
+@pytest.mark.parametrize("prefix", ["ops_", "ops."])
+def test_tables_are_available_to_sql_under_a_prefix(spark, warehouse, prefix):
     warehouse.publish("numbers", spark.range(4))
-    assert warehouse.register("gold", "ops_") == ["ops_numbers"]
-    assert spark.sql("SELECT sum(id) FROM ops_numbers").first()[0] == 6
+    warehouse.table("gold", "nothing").overwrite(reports(spark), "day")
+    for day in (1, 2):
+        warehouse.table("gold", "daily").append(reports(spark, ("a", 1, day)), "day")
+    assert warehouse.register("gold", prefix) == [prefix + name for name in ("daily", "nothing", "numbers")]
+    assert spark.sql(f"SELECT sum(id) FROM {prefix}numbers").first()[0] == 6
+    assert values(spark.table(f"{prefix}daily")) == [("a", 1, january(1)), ("a", 1, january(2))]
+    assert values(spark.table(f"{prefix}nothing"), "key") == []
 
 
 def test_keyless_rows_all_stay_unless_null_is_a_key(spark):
