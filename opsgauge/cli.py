@@ -10,9 +10,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsgauge.catalog import LAYER_PACKAGES, queries_in
 from opsgauge.dashboard.summary import domain_scorecard, publish_summary
 from opsgauge.gold.status import table_readiness
 from opsgauge.plans.families import CORE_TABLES, FAMILIES
+from opsgauge.plans.layers import ArchiveLayers, StoredLayers
 from opsgauge.plans.refresh import StepFailed, refresh, row_counts
 from opsgauge.session import build_session, run_together
 from opsgauge.settings import Settings
@@ -94,6 +96,19 @@ class Invocation:
         gold = {name: self.warehouse.read(GOLD, name) for name in CORE_TABLES}
         return self._show(domain_scorecard(self.spark, gold, self.settings))
 
+    def query(self) -> int:
+        """Answer a dashboard question or run an analysis by name."""
+        args = self.args
+        if args.root:
+            layers = StoredLayers(self.spark, args.root, self.settings)
+        else:
+            layers = ArchiveLayers(self.spark, args.archive, self.settings)
+        result = queries_in(LAYER_PACKAGES)[args.name](self.spark, layers)
+        if not args.out:
+            return self._show(result)
+        result.write.parquet(args.out)
+        return 0
+
     def sql(self) -> int:
         """Run a query over the stored tables, named like gold_app_health_summary."""
         for layer in LAYERS:
@@ -154,7 +169,8 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--stages", nargs="+", choices=LAYERS, default=LAYERS)
     scopes = options.add_mutually_exclusive_group()
     for scope in (Scope.INCREMENTAL, Scope.REBUILD):
-        scopes.add_argument(f"--{scope.name.lower()}", action="store_const", dest="scope", const=scope, help=scope.value)
+        flag = f"--{scope.name.lower()}"
+        scopes.add_argument(flag, action="store_const", dest="scope", const=scope, help=scope.value)
     options.add_argument("--extra-tables", action="store_true", help="also write the trend and traffic tables")
 
     options = command("replay", has_warehouse=False)
@@ -166,6 +182,13 @@ def parser() -> argparse.ArgumentParser:
     command("dashboard")
     command("sql").add_argument("query")
 
+    options = command("query", has_warehouse=False)
+    options.add_argument("name", choices=queries_in(LAYER_PACKAGES), metavar="name", help="one of: %(choices)s")
+    sources = options.add_mutually_exclusive_group(required=True)
+    sources.add_argument("--root", help="the folder that holds the warehouses 'endpoint' and 'network'")
+    sources.add_argument("--archive", help="a folder of Parquet tables to query in place")
+    options.add_argument("--out", help="a new folder for the whole result as Parquet; default: print it")
+
     every = "keep running and look for new files this often, such as '1 minute'"
     options = command("staff")
     options.add_argument("--employees", required=True, help="Parquet: the table that a new warehouse starts from")

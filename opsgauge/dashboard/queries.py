@@ -1,4 +1,4 @@
-"""The dashboard's questions answered from a whole archive, for both families where both have the data."""
+"""The dashboard's questions answered from an archive or stored layers, for both families where both have the data."""
 
 from collections.abc import Callable
 from functools import partial
@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from opsgauge.dashboard import applications, devices, issues, network, summary, versions
 from opsgauge.operators.documents import union_all
 from opsgauge.plans import families
-from opsgauge.plans.direct import ArchiveLayers, per_family
 from opsgauge.plans.families import ENDPOINT, Family
+from opsgauge.plans.layers import Source, layers_of, per_family
 from opsgauge.session import materialize, run_together
 from opsgauge.settings import Settings
 
 Report = Callable[[DataFrame, Settings], DataFrame]
 
 
-def dashboard_summary(spark: SparkSession, archive: str) -> DataFrame:
+def dashboard_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each family's gold tables composed into its stored dashboard document, shown as an outline."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     shown = {section.table for section in summary.SECTIONS.values()}
 
     def outlined(family: Family) -> DataFrame:
@@ -29,9 +29,9 @@ def dashboard_summary(spark: SparkSession, archive: str) -> DataFrame:
     return per_family(spark, outlined)
 
 
-def domain_scorecard(spark: SparkSession, archive: str) -> DataFrame:
+def domain_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """One traffic light each for applications, devices, network, issues and versions."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     with_indicators = [section.table for section in summary.SECTIONS.values() if not section.label]
 
     def scorecard(family: Family) -> DataFrame:
@@ -41,128 +41,128 @@ def domain_scorecard(spark: SparkSession, archive: str) -> DataFrame:
     return per_family(spark, scorecard)
 
 
-def app_kpis(spark: SparkSession, archive: str) -> DataFrame:
+def app_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The application headline figures."""
-    return _both_families(spark, archive, families.APP_HEALTH, applications.app_kpis)
+    return _both_families(spark, source, families.APP_HEALTH, applications.app_kpis)
 
 
-def top_degraded_apps(spark: SparkSession, archive: str) -> DataFrame:
+def top_degraded_apps(spark: SparkSession, source: Source) -> DataFrame:
     """The five worst degraded applications, with how badly and why."""
-    return _both_families(spark, archive, families.APP_HEALTH, applications.top_degraded_apps)
+    return _both_families(spark, source, families.APP_HEALTH, applications.top_degraded_apps)
 
 
-def list_apps(spark: SparkSession, archive: str) -> DataFrame:
+def list_apps(spark: SparkSession, source: Source) -> DataFrame:
     """The hundred lowest-scoring applications."""
-    return _both_families(spark, archive, families.APP_HEALTH, applications.list_apps)
+    return _both_families(spark, source, families.APP_HEALTH, applications.list_apps)
 
 
-def app_trend(spark: SparkSession, archive: str) -> DataFrame:
+def app_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Every application's hourly points of the last day."""
-    return _endpoint_family(spark, archive, families.APP_TREND, applications.app_trend)
+    return _endpoint_family(spark, source, families.APP_TREND, applications.app_trend)
 
 
-def device_kpis(spark: SparkSession, archive: str) -> DataFrame:
+def device_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The device headline figures."""
-    return _both_families(spark, archive, families.DEVICE_HEALTH, devices.device_kpis)
+    return _both_families(spark, source, families.DEVICE_HEALTH, devices.device_kpis)
 
 
-def compliance_by_type(spark: SparkSession, archive: str) -> DataFrame:
+def compliance_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """Compliance per device type."""
-    return _both_families(spark, archive, families.DEVICE_HEALTH, devices.compliance_by_type)
+    return _both_families(spark, source, families.DEVICE_HEALTH, devices.compliance_by_type)
 
 
-def os_distribution(spark: SparkSession, archive: str) -> DataFrame:
+def os_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """The twenty most common operating system versions."""
-    return _both_families(spark, archive, families.DEVICE_HEALTH, devices.os_distribution)
+    return _both_families(spark, source, families.DEVICE_HEALTH, devices.os_distribution)
 
 
-def device_pages(spark: SparkSession, archive: str) -> DataFrame:
+def device_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Every page of all devices, and of the non-compliant ones."""
     lists = _whole_and_filtered(devices.device_pages, "compliance_filter", "NON_COMPLIANT")
-    return _both_families(spark, archive, families.DEVICE_HEALTH, lists)
+    return _both_families(spark, source, families.DEVICE_HEALTH, lists)
 
 
-def stale_noncompliant_devices(spark: SparkSession, archive: str) -> DataFrame:
+def stale_noncompliant_devices(spark: SparkSession, source: Source) -> DataFrame:
     """The ten non-compliant devices that have been silent longest."""
-    return _both_families(spark, archive, families.DEVICE_HEALTH, devices.stale_noncompliant_devices)
+    return _both_families(spark, source, families.DEVICE_HEALTH, devices.stale_noncompliant_devices)
 
 
-def network_kpis(spark: SparkSession, archive: str) -> DataFrame:
+def network_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The network headline figures."""
-    return _both_families(spark, archive, families.NETWORK_PERFORMANCE, network.network_kpis)
+    return _both_families(spark, source, families.NETWORK_PERFORMANCE, network.network_kpis)
 
 
-def network_time_of_day(spark: SparkSession, archive: str) -> DataFrame:
+def network_time_of_day(spark: SparkSession, source: Source) -> DataFrame:
     """Loss, latency and utilization by hour of the day."""
-    return _endpoint_family(spark, archive, families.NETWORK_TREND, network.network_time_of_day)
+    return _endpoint_family(spark, source, families.NETWORK_TREND, network.network_time_of_day)
 
 
-def top_root_causes(spark: SparkSession, archive: str) -> DataFrame:
+def top_root_causes(spark: SparkSession, source: Source) -> DataFrame:
     """The ten worst packet-loss findings."""
-    return _both_families(spark, archive, families.ROOT_CAUSES, network.top_root_causes)
+    return _both_families(spark, source, families.ROOT_CAUSES, network.top_root_causes)
 
 
-def list_segments(spark: SparkSession, archive: str) -> DataFrame:
+def list_segments(spark: SparkSession, source: Source) -> DataFrame:
     """The 200 lossiest segments overall, and among wide-area links."""
     lists = _whole_and_filtered(network.list_segments, "type_filter", "WAN")
-    return _both_families(spark, archive, families.NETWORK_PERFORMANCE, lists)
+    return _both_families(spark, source, families.NETWORK_PERFORMANCE, lists)
 
 
-def list_dns_servers(spark: SparkSession, archive: str) -> DataFrame:
+def list_dns_servers(spark: SparkSession, source: Source) -> DataFrame:
     """All DNS servers, or the probes that stand in for them, slowest first."""
     slowest_first = partial(network.list_dns_servers, worst_by="avg_response_ms")
-    return _both_families(spark, archive, families.DNS_METRICS, slowest_first)
+    return _both_families(spark, source, families.DNS_METRICS, slowest_first)
 
 
-def issue_kpis(spark: SparkSession, archive: str) -> DataFrame:
+def issue_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The issue headline figures of the last 30 days."""
-    return _both_families(spark, archive, families.ISSUES, issues.issue_kpis)
+    return _both_families(spark, source, families.ISSUES, issues.issue_kpis)
 
 
-def issues_by_category(spark: SparkSession, archive: str) -> DataFrame:
+def issues_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The last 30 days' issues per category."""
-    return _both_families(spark, archive, families.ISSUES, issues.issues_by_category)
+    return _both_families(spark, source, families.ISSUES, issues.issues_by_category)
 
 
-def recurring_issue_trends(spark: SparkSession, archive: str) -> DataFrame:
+def recurring_issue_trends(spark: SparkSession, source: Source) -> DataFrame:
     """The five categories with the most recurring issues."""
-    return _both_families(spark, archive, families.ISSUES, issues.recurring_issue_trends)
+    return _both_families(spark, source, families.ISSUES, issues.recurring_issue_trends)
 
 
-def top_issue_patterns(spark: SparkSession, archive: str) -> DataFrame:
+def top_issue_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """The five most frequent pairs of root cause and component among recurring issues."""
-    return _both_families(spark, archive, families.ISSUE_TRENDS, issues.top_issue_patterns)
+    return _both_families(spark, source, families.ISSUE_TRENDS, issues.top_issue_patterns)
 
 
-def critical_open_issues(spark: SparkSession, archive: str) -> DataFrame:
+def critical_open_issues(spark: SparkSession, source: Source) -> DataFrame:
     """The ten most urgent open issues."""
-    return _both_families(spark, archive, families.ISSUES, issues.critical_open_issues)
+    return _both_families(spark, source, families.ISSUES, issues.critical_open_issues)
 
 
-def sprawl_kpis(spark: SparkSession, archive: str) -> DataFrame:
+def sprawl_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The version headline figures."""
-    return _both_families(spark, archive, families.VERSION_SPRAWL, versions.sprawl_kpis)
+    return _both_families(spark, source, families.VERSION_SPRAWL, versions.sprawl_kpis)
 
 
-def worst_sprawl(spark: SparkSession, archive: str) -> DataFrame:
+def worst_sprawl(spark: SparkSession, source: Source) -> DataFrame:
     """The ten products with the most versions in use."""
-    return _both_families(spark, archive, families.VERSION_SPRAWL, versions.worst_sprawl)
+    return _both_families(spark, source, families.VERSION_SPRAWL, versions.worst_sprawl)
 
 
-def os_version_share(spark: SparkSession, archive: str) -> DataFrame:
+def os_version_share(spark: SparkSession, source: Source) -> DataFrame:
     """The fleet share of the fifteen most common operating system versions. Only managed devices report one."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     sprawl = materialize(layers.gold(ENDPOINT, families.VERSION_SPRAWL))
     return versions.os_version_share(sprawl, layers.settings).select(F.lit(ENDPOINT.label).alias("family"), "*")
 
 
-def _both_families(spark: SparkSession, archive: str, table: str, report: Report) -> DataFrame:
-    layers = ArchiveLayers(spark, archive)
+def _both_families(spark: SparkSession, source: Source, table: str, report: Report) -> DataFrame:
+    layers = layers_of(spark, source)
     return per_family(spark, lambda family: report(layers.gold(family, table), layers.settings))
 
 
-def _endpoint_family(spark: SparkSession, archive: str, table: str, report: Report) -> DataFrame:
-    layers = ArchiveLayers(spark, archive)
+def _endpoint_family(spark: SparkSession, source: Source, table: str, report: Report) -> DataFrame:
+    layers = layers_of(spark, source)
     return report(layers.gold(ENDPOINT, table), layers.settings)
 
 

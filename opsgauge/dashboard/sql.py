@@ -10,7 +10,8 @@ _CAUSES = gold.families(gold.SEGMENT_ROOT_CAUSES, gold.INTERFACE_ROOT_CAUSES)
 _VERSIONS = gold.families(gold.OS_VERSION_SPRAWL, gold.INVENTORY_VERSION_SPRAWL)
 
 _HEALTH_COUNTS = ", ".join(
-    count_where(f"health_status = '{status.upper()}'") + f" AS {status}" for status in ("healthy", "degraded", "critical")
+    count_where(f"health_status = '{status.upper()}'") + f" AS {status}"
+    for status in ("healthy", "degraded", "critical")
 )
 _COMPLIANT, _NON_COMPLIANT = "compliance_state = 'COMPLIANT'", "compliance_state = 'NON_COMPLIANT'"
 _OPEN, _RESOLVED = "status <> 'RESOLVED'", "status = 'RESOLVED'"

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from opsgauge.functions.columns import ColumnOrName, column
 
-_FIXED_POINT = "decimal(28,12)"
+# Holds any 64-bit counter, and fractions far finer than any feed reports.
+_FIXED_POINT = "decimal(32,12)"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
@@ -30,9 +31,9 @@ def exact_sum(value: ColumnOrName) -> Column:
 def quotient(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """Divide an integer or decimal sum by a count and round half-up; null if the denominator is 0.
 
-    The division keeps 18 decimals, enough to tell a tie from a near miss in a mean over trillions of rows.
+    The division keeps a dozen decimals or more, enough to tell a tie from a near miss over billions of rows.
     """
-    return F.round(F.try_divide(column(numerator).try_cast("decimal(38,18)"), denominator), places).cast("double")
+    return F.round(F.try_divide(column(numerator).try_cast("decimal(38,14)"), denominator), places).cast("double")
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
@@ -54,7 +55,7 @@ def mean(value: ColumnOrName, places: int) -> Column:
     return quotient(exact_sum(value), F.count(value), places)
 
 
-def percentiles(value: ColumnOrName, *fractions: float, accuracy: int = 10_000) -> Column:
+def percentiles(value: ColumnOrName, *fractions: float, accuracy: int = 20_000) -> Column:
     """Aggregate: a value of the group per fraction, each within n / ``accuracy`` ranks of the true one.
 
     All come from one mergeable sketch, so a large group is summarised before the shuffle.

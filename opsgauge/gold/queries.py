@@ -1,4 +1,4 @@
-"""Each gold table built from a whole archive, written with its stamps and read back."""
+"""Each gold table built from all of a source's rows, written with its stamps and read back."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,105 +8,105 @@ from opsgauge.dashboard.network import list_dns_servers
 from opsgauge.dashboard.versions import list_versions
 from opsgauge.operators.ordered import RANK
 from opsgauge.plans import families
-from opsgauge.plans.direct import ArchiveLayers, per_family
 from opsgauge.plans.families import ENDPOINT, NETWORK, Family
+from opsgauge.plans.layers import Source, layers_of, per_family
 from opsgauge.sources.archive import ARCHIVE_SETTINGS
 from opsgauge.sources.warehouse import GOLD
 
 
-def app_health_from_sessions(spark: SparkSession, archive: str) -> DataFrame:
+def app_health_from_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Health per application, from user sessions."""
-    return _stored(spark, archive, ENDPOINT, families.APP_HEALTH).drop("snapshot_date", "last_updated")
+    return _stored(spark, source, ENDPOINT, families.APP_HEALTH).drop("snapshot_date", "last_updated")
 
 
-def app_health_from_transactions(spark: SparkSession, archive: str) -> DataFrame:
+def app_health_from_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Health per application and group, from probe counters."""
-    return _stored(spark, archive, NETWORK, families.APP_HEALTH).drop("snapshot_date", "last_updated")
+    return _stored(spark, source, NETWORK, families.APP_HEALTH).drop("snapshot_date", "last_updated")
 
 
-def app_health_hourly(spark: SparkSession, archive: str) -> DataFrame:
+def app_health_hourly(spark: SparkSession, source: Source) -> DataFrame:
     """Score, response time and errors per application and hour."""
-    return _stored(spark, archive, ENDPOINT, families.APP_TREND).drop("last_updated")
+    return _stored(spark, source, ENDPOINT, families.APP_TREND).drop("last_updated")
 
 
-def segment_performance(spark: SparkSession, archive: str) -> DataFrame:
+def segment_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Loss, latency, jitter, utilization and availability per segment."""
-    return _stored(spark, archive, ENDPOINT, families.NETWORK_PERFORMANCE).drop("snapshot_hour", "last_updated")
+    return _stored(spark, source, ENDPOINT, families.NETWORK_PERFORMANCE).drop("snapshot_hour", "last_updated")
 
 
-def interface_performance(spark: SparkSession, archive: str) -> DataFrame:
+def interface_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Utilization per probe interface, with estimates of its loss and latency."""
-    return _stored(spark, archive, NETWORK, families.NETWORK_PERFORMANCE).drop("snapshot_hour", "last_updated")
+    return _stored(spark, source, NETWORK, families.NETWORK_PERFORMANCE).drop("snapshot_hour", "last_updated")
 
 
-def network_hourly(spark: SparkSession, archive: str) -> DataFrame:
+def network_hourly(spark: SparkSession, source: Source) -> DataFrame:
     """Performance per segment and hour."""
-    return _stored(spark, archive, ENDPOINT, families.NETWORK_TREND).drop("last_updated")
+    return _stored(spark, source, ENDPOINT, families.NETWORK_TREND).drop("last_updated")
 
 
-def segment_root_causes(spark: SparkSession, archive: str) -> DataFrame:
+def segment_root_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Packet loss per segment and cause, with confidence, severity and advice."""
-    return _stored(spark, archive, ENDPOINT, families.ROOT_CAUSES).drop("analysis_timestamp")
+    return _stored(spark, source, ENDPOINT, families.ROOT_CAUSES).drop("analysis_timestamp")
 
 
-def interface_root_causes(spark: SparkSession, archive: str) -> DataFrame:
+def interface_root_causes(spark: SparkSession, source: Source) -> DataFrame:
     """The likely cause of loss on each congested interface."""
-    return _stored(spark, archive, NETWORK, families.ROOT_CAUSES).drop("analysis_timestamp")
+    return _stored(spark, source, NETWORK, families.ROOT_CAUSES).drop("analysis_timestamp")
 
 
-def host_flow_summary(spark: SparkSession, archive: str) -> DataFrame:
+def host_flow_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Traffic per flow exporter and direction."""
-    return _stored(spark, archive, NETWORK, families.HOST_FLOWS).drop("last_updated")
+    return _stored(spark, source, NETWORK, families.HOST_FLOWS).drop("last_updated")
 
 
-def endpoint_health(spark: SparkSession, archive: str) -> DataFrame:
+def endpoint_health(spark: SparkSession, source: Source) -> DataFrame:
     """Compliance, protection and check-in risk per managed device."""
-    return _stored(spark, archive, ENDPOINT, families.DEVICE_HEALTH)
+    return _stored(spark, source, ENDPOINT, families.DEVICE_HEALTH)
 
 
-def network_device_health(spark: SparkSession, archive: str) -> DataFrame:
+def network_device_health(spark: SparkSession, source: Source) -> DataFrame:
     """State, age and polled load per network device."""
-    return _stored(spark, archive, NETWORK, families.DEVICE_HEALTH).drop("snapshot_date", "last_updated")
+    return _stored(spark, source, NETWORK, families.DEVICE_HEALTH).drop("snapshot_date", "last_updated")
 
 
-def dns_server_metrics(spark: SparkSession, archive: str) -> DataFrame:
+def dns_server_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Lookups and failures per DNS server, worst first."""
-    return list_dns_servers(_stored(spark, archive, ENDPOINT, families.DNS_METRICS), ARCHIVE_SETTINGS)
+    return list_dns_servers(_stored(spark, source, ENDPOINT, families.DNS_METRICS), ARCHIVE_SETTINGS)
 
 
-def sensor_health(spark: SparkSession, archive: str) -> DataFrame:
+def sensor_health(spark: SparkSession, source: Source) -> DataFrame:
     """Samples and congestion per probe, worst first."""
-    return list_dns_servers(_stored(spark, archive, NETWORK, families.DNS_METRICS), ARCHIVE_SETTINGS)
+    return list_dns_servers(_stored(spark, source, NETWORK, families.DNS_METRICS), ARCHIVE_SETTINGS)
 
 
-def issues_from_tickets(spark: SparkSession, archive: str) -> DataFrame:
+def issues_from_tickets(spark: SparkSession, source: Source) -> DataFrame:
     """One issue per service desk case."""
-    return _stored(spark, archive, ENDPOINT, families.ISSUES).drop("last_updated")
+    return _stored(spark, source, ENDPOINT, families.ISSUES).drop("last_updated")
 
 
-def issues_from_events(spark: SparkSession, archive: str) -> DataFrame:
+def issues_from_events(spark: SparkSession, source: Source) -> DataFrame:
     """One issue per current network alarm of minor severity or worse."""
-    return _stored(spark, archive, NETWORK, families.ISSUES).drop("snapshot_date", "last_updated")
+    return _stored(spark, source, NETWORK, families.ISSUES).drop("snapshot_date", "last_updated")
 
 
-def issue_patterns(spark: SparkSession, archive: str) -> DataFrame:
+def issue_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """Each family's recurring issues per root cause and component, with the most frequent marked."""
 
     def ranked(family: Family) -> DataFrame:
-        return list_issue_patterns(_stored(spark, archive, family, families.ISSUE_TRENDS), ARCHIVE_SETTINGS)
+        return list_issue_patterns(_stored(spark, source, family, families.ISSUE_TRENDS), ARCHIVE_SETTINGS)
 
     return per_family(spark, ranked).withColumn("is_top", F.col(RANK) <= TOP_PATTERNS)
 
 
-def os_version_sprawl(spark: SparkSession, archive: str) -> DataFrame:
+def os_version_sprawl(spark: SparkSession, source: Source) -> DataFrame:
     """Managed devices per operating system version, most common first."""
-    return list_versions(_stored(spark, archive, ENDPOINT, families.VERSION_SPRAWL), ARCHIVE_SETTINGS)
+    return list_versions(_stored(spark, source, ENDPOINT, families.VERSION_SPRAWL), ARCHIVE_SETTINGS)
 
 
-def inventory_version_sprawl(spark: SparkSession, archive: str) -> DataFrame:
+def inventory_version_sprawl(spark: SparkSession, source: Source) -> DataFrame:
     """Firmware versions and hardware revisions in use, most common first."""
-    return list_versions(_stored(spark, archive, NETWORK, families.VERSION_SPRAWL), ARCHIVE_SETTINGS)
+    return list_versions(_stored(spark, source, NETWORK, families.VERSION_SPRAWL), ARCHIVE_SETTINGS)
 
 
-def _stored(spark: SparkSession, archive: str, family: Family, name: str) -> DataFrame:
-    return ArchiveLayers(spark, archive).store_gold(family, [name]).read(GOLD, name)
+def _stored(spark: SparkSession, source: Source, family: Family, name: str) -> DataFrame:
+    return layers_of(spark, source).store_gold(family, [name]).read(GOLD, name)

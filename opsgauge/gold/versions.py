@@ -1,9 +1,10 @@
 """Version sprawl: how many versions of each product are in use, and on how many devices."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsgauge.gold.stamps import date_stamp, time_stamp
+from opsgauge.operators.groups import with_group_figures
 from opsgauge.settings import Settings
 
 
@@ -12,12 +13,12 @@ def os_version_sprawl(devices: DataFrame, settings: Settings) -> DataFrame:
     supported, latest = F.col("is_os_supported"), F.col("is_os_latest")
     named = devices.withColumnsRenamed({"os_name": "software_name", "os_version": "version"})
     versions = named.groupBy("software_name", "version", supported, latest).agg(F.count("*").alias("device_count"))
-    return versions.select(
+    return _with_version_count(versions).select(
         "software_name",
         "version",
         F.lit("OS").alias("software_type"),
         "device_count",
-        _versions_of_product().alias("version_count"),
+        "version_count",
         latest.alias("is_latest"),
         supported.alias("is_supported"),
         (~supported).alias("has_vulnerabilities"),
@@ -48,8 +49,7 @@ def inventory_versions(inventory: DataFrame, settings: Settings) -> DataFrame:
 
 def inventory_version_sprawl(inventory: DataFrame, settings: Settings) -> DataFrame:
     """The version table for network gear. Nothing is known of vendor support, so urgency follows the sprawl."""
-    versions = inventory_versions(inventory, settings).withColumn("version_count", _versions_of_product())
-    return versions.select(
+    return _with_version_count(inventory_versions(inventory, settings)).select(
         "*",
         F.lit(False).alias("is_latest"),
         F.lit(True).alias("is_supported"),
@@ -60,6 +60,6 @@ def inventory_version_sprawl(inventory: DataFrame, settings: Settings) -> DataFr
     )
 
 
-def _versions_of_product() -> Column:
-    """A window over aggregated rows: a product has one per version, however many devices run it."""
-    return F.count("version").over(Window.partitionBy("software_name"))
+def _with_version_count(versions: DataFrame) -> DataFrame:
+    products = versions.groupBy("software_name").agg(F.count("version").alias("version_count"))
+    return with_group_figures(versions, products, "software_name")

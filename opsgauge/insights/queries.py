@@ -1,4 +1,4 @@
-"""The cross-feed analyses run over a whole archive."""
+"""The cross-feed analyses run over an archive or stored layers."""
 
 from datetime import UTC, datetime, time, timedelta
 
@@ -17,7 +17,7 @@ from opsgauge.insights import (
 )
 from opsgauge.insights.quality import feed_quality
 from opsgauge.operators.documents import union_all
-from opsgauge.plans.direct import ArchiveLayers
+from opsgauge.plans.layers import Source, layers_of
 from opsgauge.session import run_together
 from opsgauge.sources.feeds import FEEDS
 
@@ -25,108 +25,108 @@ from opsgauge.sources.feeds import FEEDS
 SCORED_DAYS = 7
 
 
-def feed_quality_report(spark: SparkSession, archive: str) -> DataFrame:
+def feed_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per feed and day, how many landed rows are valid, lack a readable time or came late."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     return union_all(run_together(spark, lambda feed: feed_quality(layers.landed(feed), feed), FEEDS))
 
 
-def app_impact_of_packet_loss(spark: SparkSession, archive: str) -> DataFrame:
+def app_impact_of_packet_loss(spark: SparkSession, source: Source) -> DataFrame:
     """Each application's experience by the packet loss on the user's segment in that hour."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     sessions, flows = layers.silver("app_sessions"), layers.silver("segment_flows")
     return experience.app_impact_of_packet_loss(sessions, flows, layers.settings)
 
 
-def sessions_by_device_state(spark: SparkSession, archive: str) -> DataFrame:
+def sessions_by_device_state(spark: SparkSession, source: Source) -> DataFrame:
     """Session quality by the operating system and compliance state that the device had at the time."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     return experience.sessions_by_device_state(layers.silver("app_sessions"), layers.history("endpoint_snapshots"))
 
 
-def active_users_rolling(spark: SparkSession, archive: str) -> DataFrame:
+def active_users_rolling(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated daily, weekly and monthly active users per application."""
-    return experience.active_users_rolling(ArchiveLayers(spark, archive).silver("app_sessions"))
+    return experience.active_users_rolling(layers_of(spark, source).silver("app_sessions"))
 
 
-def endpoint_compliance_history(spark: SparkSession, archive: str) -> DataFrame:
+def endpoint_compliance_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each device's periods of unchanged compliance and OS version."""
-    return devices.endpoint_compliance_history(ArchiveLayers(spark, archive).history("endpoint_snapshots"))
+    return devices.endpoint_compliance_history(layers_of(spark, source).history("endpoint_snapshots"))
 
 
-def utilization_forecast(spark: SparkSession, archive: str) -> DataFrame:
+def utilization_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each device's utilization trend and its level 30 days ahead."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     return devices.utilization_forecast(layers.silver("device_metrics"), layers.settings)
 
 
-def issue_alert_rollup(spark: SparkSession, archive: str) -> DataFrame:
+def issue_alert_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The infrastructure alerts behind each ticket, and those that name an unknown one."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     return tickets.issue_alert_rollup(layers.silver("tickets"), layers.silver("infra_alerts"))
 
 
-def ticket_sla_audit(spark: SparkSession, archive: str) -> DataFrame:
+def ticket_sla_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The service desk's SLA flags checked against the limits, per team and priority."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     return tickets.ticket_sla_audit(layers.silver("tickets"), layers.settings)
 
 
-def issue_text_clusters(spark: SparkSession, archive: str) -> DataFrame:
+def issue_text_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Tickets grouped into patterns by their wording."""
-    return ticket_patterns.issue_text_clusters(ArchiveLayers(spark, archive).silver("tickets"))
+    return ticket_patterns.issue_text_clusters(layers_of(spark, source).silver("tickets"))
 
 
-def suspicious_dns_followup_flows(spark: SparkSession, archive: str) -> DataFrame:
+def suspicious_dns_followup_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Public traffic sent within five minutes after looking up a suspicious domain."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     return security.suspicious_dns_followup_flows(layers.silver("dns_queries"), layers.silver("ip_flows"))
 
 
-def suspicious_host_reach(spark: SparkSession, archive: str) -> DataFrame:
+def suspicious_host_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Every host that traffic leads to from a client that looked up a suspicious domain."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     return security.suspicious_host_reach(layers.silver("dns_queries"), layers.silver("segment_flows"))
 
 
-def alarm_utilization_context(spark: SparkSession, archive: str) -> DataFrame:
+def alarm_utilization_context(spark: SparkSession, source: Source) -> DataFrame:
     """How loaded each current alarm's device was in the day before."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     current, metrics = layers.silver("network_events"), layers.silver("device_metrics")
     return alarms.alarm_utilization_context(current, metrics, layers.settings)
 
 
-def alarm_incident_groups(spark: SparkSession, archive: str) -> DataFrame:
+def alarm_incident_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Devices grouped into incidents by the serious link alarms between them."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     return alarms.alarm_incident_groups(layers.silver("network_events"), layers.settings)
 
 
-def alarm_cooccurrence_patterns(spark: SparkSession, archive: str) -> DataFrame:
+def alarm_cooccurrence_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """Kinds of alarm that often hit the same device on the same day."""
-    return alarms.alarm_cooccurrence_patterns(ArchiveLayers(spark, archive).landed("network_events"))
+    return alarms.alarm_cooccurrence_patterns(layers_of(spark, source).landed("network_events"))
 
 
-def top_talkers(spark: SparkSession, archive: str) -> DataFrame:
+def top_talkers(spark: SparkSession, source: Source) -> DataFrame:
     """The addresses that send at least half a percent of a segment type's bytes."""
-    return traffic.top_talkers(ArchiveLayers(spark, archive).silver("segment_flows"))
+    return traffic.top_talkers(layers_of(spark, source).silver("segment_flows"))
 
 
-def dns_latency_percentiles(spark: SparkSession, archive: str) -> DataFrame:
+def dns_latency_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Median and tail DNS response times per server and day, per server and overall."""
-    return traffic.dns_latency_percentiles(ArchiveLayers(spark, archive).silver("dns_queries"))
+    return traffic.dns_latency_percentiles(layers_of(spark, source).silver("dns_queries"))
 
 
-def packet_loss_cause_model(spark: SparkSession, archive: str) -> DataFrame:
+def packet_loss_cause_model(spark: SparkSession, source: Source) -> DataFrame:
     """A learned cause, with its confidence, for each anomalous flow of the last week."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     cutoff = datetime.combine(layers.settings.today - timedelta(days=SCORED_DAYS - 1), time.min, UTC)
     return loss_model.packet_loss_cause_model(layers.silver("segment_flows"), cutoff)
 
 
-def incident_cause_ranking(spark: SparkSession, archive: str) -> DataFrame:
+def incident_cause_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """For each drop in an application's experience, its likely causes across five feeds, ranked."""
-    layers = ArchiveLayers(spark, archive)
+    layers = layers_of(spark, source)
     flows, settings = layers.silver("segment_flows"), layers.settings
     signals = (
         incident_causes.segment_loss_signals(flows, settings),

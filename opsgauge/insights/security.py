@@ -10,46 +10,29 @@ from opsgauge.session import materialize
 from opsgauge.sources.files import BATCH_DATE
 
 _PAIR = ["client_ip", "query_domain"]
+_WATCH = ["client_ip", "watch"]
 _CELL = ["client_ip", "cell"]
 
 
 def suspicious_dns_followup_flows(queries: DataFrame, ip_flows: DataFrame, span: int = 5 * MINUTE) -> DataFrame:
     """Per client and suspicious domain, the public traffic sent within ``span`` seconds after a lookup.
 
-    Time is cut into cells one span long. However many lookups a cell has, they cover it from the first one on and
-    cover the next cell until one span after the last. That is one row per cell to join, so a flow counts once and
-    a chatty client is spread over its cells. Flows are reduced first too: per second, and per destination.
+    Lookups are never paired with flows. Time is cut into cells one span long, which spreads a chatty client over
+    many tasks. Lookups are reduced to the part of each cell that they cover, and flows to one row per second and
+    one per destination.
     """
-    asked_at = parse_syslog_time("syslog_timestamp", BATCH_DATE).alias("asked_at")
-    lookups = queries.where("is_suspicious").select(*_PAIR, asked_at).dropna(subset="asked_at")
-    lookups = materialize(
-        lookups.groupBy(*_PAIR, period_number("asked_at", span).alias("cell")).agg(
-            F.count("*").alias("lookups"), F.min("asked_at").alias("first"), F.max("asked_at").alias("last")
-        )
-    )
-    cover = _covered_cells(lookups, span)
+    lookups = materialize(_lookups_per_cell(queries, span))
+    asked = _with_watch(lookups, span)
+    watched_cells = lookups.join(asked.select(*_PAIR, "watch"), _PAIR)
+    cover = materialize(_covered_cells(watched_cells, span))
 
     sent = ip_flows.where("is_public").withColumnsRenamed({"src_ip": "client_ip", "event_timestamp": "sent_at"})
     sent = sent.select("client_ip", period_number("sent_at", span).alias("cell"), "sent_at", "dst_ip", "network_bytes")
-    # Stored, the watched cells have a known size: Spark broadcasts few of them, and otherwise splits a hot one.
-    sent = materialize(sent.join(materialize(cover.select(*_CELL).distinct()), _CELL, "left_semi"))
+    sent = materialize(sent.join(cover, _CELL, "left_semi"))
 
-    seconds = sent.groupBy(*_CELL, "sent_at").agg(F.count("*").alias("flows"), total("network_bytes").alias("bytes"))
-    volumes = (
-        cover.join(seconds, _CELL)
-        .where("sent_at >= covered_from OR sent_at <= covered_until")
-        .groupBy(*_PAIR)
-        .agg(F.sum("flows").alias("flow_count"), F.sum("bytes").alias("total_bytes"))
-    )
-    contacts = sent.groupBy(*_CELL, "dst_ip").agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
-    destinations = (
-        cover.join(contacts, _CELL)
-        .where("last >= covered_from OR first <= covered_until")
-        .groupBy(*_PAIR)
-        .agg(F.count_distinct("dst_ip").alias("destination_count"))
-    )
-    asked = lookups.groupBy(*_PAIR).agg(F.sum("lookups").alias("lookup_count"), F.min("first").alias("first_lookup"))
-    return asked.join(volumes, _PAIR, "left").join(destinations, _PAIR, "left").fillna(0)
+    followed = asked.join(_volumes(cover, sent), _WATCH, "left").join(_destinations(cover, sent), _WATCH, "left")
+    counts = (F.zeroifnull(name).alias(name) for name in ("flow_count", "total_bytes", "destination_count"))
+    return followed.select(*_PAIR, "lookup_count", "first_lookup", *counts)
 
 
 def suspicious_host_reach(queries: DataFrame, flows: DataFrame) -> DataFrame:
@@ -59,8 +42,42 @@ def suspicious_host_reach(queries: DataFrame, flows: DataFrame) -> DataFrame:
     return nearest_origins(steps, origins).withColumnsRenamed({"node": "address", "origin": "nearest_origin"})
 
 
+def _lookups_per_cell(queries: DataFrame, span: int) -> DataFrame:
+    asked_at = parse_syslog_time("syslog_timestamp", BATCH_DATE).alias("asked_at")
+    lookups = queries.where("is_suspicious").select(*_PAIR, asked_at).dropna(subset="asked_at")
+    return lookups.groupBy(*_PAIR, period_number("asked_at", span).alias("cell")).agg(
+        F.count("*").alias("lookups"), F.min("asked_at").alias("first"), F.max("asked_at").alias("last")
+    )
+
+
+def _with_watch(lookups: DataFrame, span: int) -> DataFrame:
+    """Each client and domain with a ``watch``, which stands for the time that its lookups cover.
+
+    Lookups within one span cover a single stretch, which their first and last time describe. Domains with the same
+    stretch share a watch, so malware that generates thousands of names a second is followed only once.
+    """
+    asked = lookups.groupBy(*_PAIR).agg(
+        F.sum("lookups").alias("lookup_count"), F.min("first").alias("first_lookup"), F.max("last").alias("last_lookup")
+    )
+    own_domain = F.when(F.col("last_lookup") > shifted("first_lookup", span), F.col("query_domain")).alias("domain")
+    return asked.withColumn("watch", F.struct("first_lookup", "last_lookup", own_domain))
+
+
 def _covered_cells(lookups: DataFrame, span: int) -> DataFrame:
-    own = lookups.select(*_PAIR, "cell", F.col("first").alias("covered_from"))
-    following = lookups.select(*_PAIR, (F.col("cell") + 1).alias("cell"), shifted("last", span).alias("covered_until"))
-    cells = own.unionByName(following, allowMissingColumns=True).groupBy(*_PAIR, "cell")
+    """One row per watch and cell, which is covered from its own first lookup and until the last cell's runs out."""
+    own = lookups.select(*_WATCH, "cell", F.col("first").alias("covered_from"))
+    following = lookups.select(*_WATCH, (F.col("cell") + 1).alias("cell"), shifted("last", span).alias("covered_until"))
+    cells = own.unionByName(following, allowMissingColumns=True).groupBy(*_WATCH, "cell")
     return cells.agg(F.min("covered_from").alias("covered_from"), F.max("covered_until").alias("covered_until"))
+
+
+def _volumes(cover: DataFrame, sent: DataFrame) -> DataFrame:
+    seconds = sent.groupBy(*_CELL, "sent_at").agg(F.count("*").alias("flows"), total("network_bytes").alias("bytes"))
+    covered = cover.join(seconds, _CELL).where("sent_at >= covered_from OR sent_at <= covered_until")
+    return covered.groupBy(*_WATCH).agg(F.sum("flows").alias("flow_count"), F.sum("bytes").alias("total_bytes"))
+
+
+def _destinations(cover: DataFrame, sent: DataFrame) -> DataFrame:
+    contacts = sent.groupBy(*_CELL, "dst_ip").agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
+    covered = cover.join(contacts, _CELL).where("last >= covered_from OR first <= covered_until")
+    return covered.groupBy(*_WATCH).agg(F.count_distinct("dst_ip").alias("destination_count"))

@@ -1,8 +1,6 @@
-"""Silver and gold rows planned straight from an archive, with no files or tables in between.
-
-Catalyst then sees each question whole and reads only the columns that it needs.
-"""
+"""Bronze, silver and gold rows by name, from refreshed warehouses or planned straight from an archive."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +14,19 @@ from opsgauge.settings import Settings
 from opsgauge.silver.steps import SILVER_STEPS
 from opsgauge.sources.archive import ARCHIVE_SETTINGS, Archive
 from opsgauge.sources.feeds import FEEDS
-from opsgauge.sources.warehouse import GOLD, Warehouse
+from opsgauge.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
-class ArchiveLayers:
-    """The layers that a refresh over the whole archive would store, as lazy DataFrames."""
+class Layers(ABC):
+    """What dashboards and analyses read, wherever it comes from."""
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = ARCHIVE_SETTINGS):
+    def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
-        self.archive = Archive(spark, folder)
         self.settings = settings
 
+    @abstractmethod
     def landed(self, feed: str) -> DataFrame:
-        return self.archive.landed(FEEDS[feed])
+        """A feed's bronze rows."""
 
     def history(self, feed: str) -> DataFrame:
         """All cleaned rows, before a merged feed keeps only the newest per key."""
@@ -39,7 +37,7 @@ class ArchiveLayers:
 
     def gold(self, family: Family, name: str) -> DataFrame:
         if name == INGESTION_STATUS:
-            return ingestion_status(self.spark, family.feeds, self.archive.landed, self.settings)
+            return ingestion_status(self.spark, family.feeds, lambda feed: self.landed(feed.name), self.settings)
         step = family.gold[name]
         return step.build(*(self.silver(feed) for feed in (step.feed, step.enriched_by) if feed), self.settings)
 
@@ -50,6 +48,44 @@ class ArchiveLayers:
         return warehouse
 
 
+class ArchiveLayers(Layers):
+    """What a refresh over a whole archive would store. Catalyst sees each question whole and prunes it."""
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = ARCHIVE_SETTINGS):
+        super().__init__(spark, settings)
+        self.archive = Archive(spark, folder)
+
+    def landed(self, feed: str) -> DataFrame:
+        return self.archive.landed(FEEDS[feed])
+
+
+class StoredLayers(Layers):
+    """The warehouses ``<root>/endpoint`` and ``<root>/network``. A gold table that is not stored is computed."""
+
+    def __init__(self, spark: SparkSession, root: str, settings: Settings):
+        super().__init__(spark, settings)
+        self._by_family = {family.label: Warehouse(spark, f"{root}/{name}") for name, family in FAMILIES.items()}
+        self._by_feed = {feed.name: self._by_family[f.label] for f in FAMILIES.values() for feed in f.feeds}
+
+    def landed(self, feed: str) -> DataFrame:
+        return self._by_feed[feed].read(BRONZE, feed)
+
+    def silver(self, feed: str) -> DataFrame:
+        return self._by_feed[feed].read(SILVER, feed)
+
+    def gold(self, family: Family, name: str) -> DataFrame:
+        table = self._by_family[family.label].table(GOLD, name)
+        return table.read() if table.exists() else super().gold(family, name)
+
+
+# An archive's folder, or any layers.
+Source = str | Layers
+
+
+def layers_of(spark: SparkSession, source: Source) -> Layers:
+    return source if isinstance(source, Layers) else ArchiveLayers(spark, source)
+
+
 def per_family(spark: SparkSession, result: Callable[[Family], DataFrame]) -> DataFrame:
     """Both families' results, told apart by a leading ``family`` column."""
 

@@ -15,7 +15,7 @@ from opsgauge.sources.feeds import Feed, Format
 from opsgauge.sources.files import ARRIVAL, BATCH_DATE, CSV_DIALECT
 from opsgauge.sources.lines import parse_feed_lines
 
-# Queries judge an archive as of the end of its last day, unless they are given other settings.
+# What a query uses when it is given only an archive's folder: the end of the sample archives' last day.
 ARCHIVE_SETTINGS = Settings(as_of=datetime(2024, 1, 30, 23, 59, 59, tzinfo=UTC))
 
 UNPARSED_LINES = "feed_lines"

@@ -7,6 +7,7 @@ file names the folders that make up the table. A table has one writer at a time
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -52,13 +53,25 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._known = Version()
+        self._listed: dict[int, DataFrame] = {}
 
     def version(self) -> Version:
-        names = self._versions.names()
-        return Version(**json.loads(self._versions.read_text(names[-1]))) if names else Version()
+        """The current version. Numbers have no gaps, so a few probes find it however long the history is."""
+
+        def is_unwritten(number: int) -> bool:
+            return not self._versions.holds(_version_file(number))
+
+        known, ahead = self._known, 1
+        while not is_unwritten(known.number + ahead):
+            ahead *= 2
+        if ahead > 1:
+            latest = known.number + bisect_left(range(known.number + 1, known.number + ahead), True, key=is_unwritten)
+            known = self._known = Version(**json.loads(self._versions.read_text(_version_file(latest))))
+        return known
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self.version().number > 0
 
     def has_reached(self, progress: int) -> bool:
         """Whether a write with that progress, or a later one, has taken effect."""
@@ -69,17 +82,18 @@ class Table:
         version = self.version()
         if not version.number:
             raise TableNotFound(f"No table has been written to {self.path}")
-        schema = StructType.fromJson(version.schema)
-        paths = [
-            f"{self.path}/{folder}"
+        folders = [
+            folder
             for folder, written in version.folders.items()
             if written > after and (days is None or _day_of(folder) in days)
         ]
-        if not paths:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
-            return self.spark.range(0).select(nulls)
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return stored.selectExpr(*map(quoted, schema.names))
+        if len(folders) < len(version.folders):
+            return self._scan(version, folders)
+        # A version never changes, so its files are listed only once.
+        listed = self._listed
+        if version.number not in listed:
+            listed = self._listed = {version.number: self._scan(version, folders)}
+        return listed[version.number]
 
     def as_sql(self) -> str:
         """A query for the current rows that needs nothing of this library, to define a catalog view by."""
@@ -123,6 +137,14 @@ class Table:
         earlier = (name for name in Folder(self.spark, self.path).names() if name < _write_prefix(version.number + 1))
         return [f"{self.path}/{name}" for name in earlier if name.startswith("write_id=") and name not in live]
 
+    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
+            return self.spark.range(0).select(nulls)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*map(quoted, schema.names))
+
     def _commit(
         self,
         current: Version,
@@ -151,7 +173,12 @@ class Table:
             current.days | dict.fromkeys(changed_days, number),
             current.progress if progress is None else progress,
         )
-        self._versions.publish_text(f"{number:012d}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(_version_file(number), json.dumps(asdict(version)))
+        self._known = version
+
+
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
 
 
 def _write_prefix(number: int) -> str:

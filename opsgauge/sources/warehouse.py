@@ -15,6 +15,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -22,7 +23,9 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        if (layer, name) not in self._tables:
+            self._tables[layer, name] = Table(self.spark, f"{self.root}/{layer}/{name}")
+        return self._tables[layer, name]
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()

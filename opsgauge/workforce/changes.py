@@ -76,7 +76,10 @@ def apply_resolved(employees: DataFrame, resolved: DataFrame, settings: Settings
         last_writes.append(F.max_by(F.struct(*columns), F.when(condition, number)).alias(last))
         merged |= {name: F.when(F.isnull(last), F.col(name)).otherwise(F.col(last)[name]) for name in columns}
     changes = writes.groupBy(F.col("target_id").alias("employee_id")).agg(*last_writes)
-    return employees.join(changes, "employee_id", "full").withColumns(merged).select(*employees.columns)
+    # New employees start as empty rows. Unlike a full join, a left join need not shuffle the table for a few changes.
+    newcomers = writes.where(inserted).select(F.col("target_id").alias("employee_id"))
+    everyone = employees.unionByName(newcomers, allowMissingColumns=True)
+    return everyone.join(changes, "employee_id", "left").withColumns(merged).select(*employees.columns)
 
 
 def merge_employees(employees: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
@@ -86,7 +89,8 @@ def merge_employees(employees: DataFrame, requests: DataFrame, settings: Setting
 
 def with_provenance(employees: DataFrame) -> DataFrame:
     """The table with the provenance columns, null where it had none."""
-    return employees.withColumns({name: F.lit(None).cast("long") for name in PROVENANCE if name not in employees.columns})
+    missing = [name for name in PROVENANCE if name not in employees.columns]
+    return employees.withColumns(dict.fromkeys(missing, F.lit(None).cast("long")))
 
 
 def transfer_audit(resolved: DataFrame, settings: Settings) -> DataFrame:
@@ -147,10 +151,10 @@ def _with_prior_state(employees: DataFrame, requests: DataFrame, may_insert: Col
     stored = employees.select(F.col("employee_id").alias("target_id"), "department", "status")
     stored = stored.join(requests.select("target_id").distinct(), "target_id", "left_semi")
     kind, is_stored = F.col("request_type"), F.isnull("request_no")
-    leaves_active = F.col("status").eqNullSafe(model.ACTIVE) & ~kind.eqNullSafe(DEACTIVATE)
+    leaves_active = (F.col("status").eqNullSafe(model.ACTIVE) & ~kind.eqNullSafe(DEACTIVATE)).alias("active")
     earlier = {
         "origin": running_min(F.when(is_stored | may_insert, F.struct("request_no", "department"))),
-        "latest": running_max(F.when(~kind.eqNullSafe(TRANSFER), F.struct("request_no", leaves_active.alias("active")))),
+        "latest": running_max(F.when(~kind.eqNullSafe(TRANSFER), F.struct("request_no", leaves_active))),
     }
     timeline = requests.unionByName(stored, allowMissingColumns=True)
     timeline = with_running(timeline, ["target_id"], ["request_no"], earlier, include_current=False)

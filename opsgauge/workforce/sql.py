@@ -14,7 +14,8 @@ _FAILED_FIELDS = f"""CASE
     WHEN request_type IN ('CREATE', 'UPDATE') THEN concat_ws(',',
         {_blank("department")}, {_blank("first_name")}, if(hire_date IS NULL, 'hire_date', NULL), {_blank("job_title")},
         {_blank("last_name")}, {_blank("location")}, if(salary >= 0, NULL, 'salary'))
-    WHEN request_type = 'TRANSFER' THEN concat_ws(',', {_blank("employee_id")}, {_blank("from_dept")}, {_blank("to_dept")})
+    WHEN request_type = 'TRANSFER' THEN concat_ws(',',
+        {_blank("employee_id")}, {_blank("from_dept")}, {_blank("to_dept")})
     END"""
 
 VALIDATE_EMPLOYEE_REQUESTS = f"""

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from opsgauge.session import run_together
 from opsgauge.settings import Settings
@@ -35,7 +36,9 @@ class StaffStore:
         """Apply, in ``request_no`` order, the requests that no earlier run has answered."""
         if self.outcomes.exists():
             self._follow_outcomes()
-            requests = requests.join(self.outcomes.read().select("request_no"), "request_no", "left_anti")
+            # Numbers mostly rise, so this bound lets the scan skip nearly all of the log.
+            answered = self.outcomes.read().where(F.col("request_no") >= requests.agg(F.min("request_no")).scalar())
+            requests = requests.join(answered.select("request_no"), "request_no", "left_anti")
         self.outcomes.append(changes.resolve_requests(self.employees.read(), requests, self.settings))
         self._follow_outcomes()
 

@@ -2,7 +2,7 @@ import json
 from pathlib import Path
 
 from opsgauge.cli import main
-from opsgauge.sources.warehouse import GOLD
+from opsgauge.sources.warehouse import GOLD, Warehouse
 from tests.support import only_row, values
 
 
@@ -10,7 +10,8 @@ def run(*arguments):
     return main(["--as-of", "2024-01-30T23:59:59", *map(str, arguments)])
 
 
-def test_from_an_archive_to_a_served_dashboard(tiny_archive, warehouse, tmp_path, capsys):
+def test_from_an_archive_to_a_served_dashboard(spark, tiny_archive, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path / "network"))
     raw, tables = ("--raw", tmp_path / "raw"), ("--warehouse", warehouse.root)
     assert run("check", *tables, "--prefix", "unfilled_") == 1
     assert run("replay", "network", "--archive", tiny_archive, *raw) == 0
@@ -26,6 +27,10 @@ def test_from_an_archive_to_a_served_dashboard(tiny_archive, warehouse, tmp_path
     assert run("sql", *tables, "SELECT min(batch_date) FROM bronze_ip_flows") == 0
     assert "2024-01-29" in capsys.readouterr().out
 
+    assert run("query", "host_flow_summary", "--root", tmp_path, "--out", tmp_path / "traffic") == 0
+    traffic = spark.read.parquet(str(tmp_path / "traffic"))
+    assert sum(values(traffic, "total_flows")) == warehouse.read("silver", "ip_flows").count() > 0
+
 
 def test_a_config_file_adapts_to_a_collectors_own_spelling(warehouse, tmp_path, capsys):
     (tmp_path / "network_inventory").mkdir()

@@ -34,7 +34,8 @@ def test_files_are_picked_by_the_date_in_their_name(spark, tmp_path):
 
 
 def test_csv_binds_by_position_and_bad_cells_are_null(spark, tmp_path):
-    deliver(tmp_path, "segment_flows", "f_20240101.csv", "any,header\r\nt, S1 ,WAN,,a,b,TCP,many,5,0.5,x,1,2,True,N,tap\r\n")
+    text = "any,header\r\nt, S1 ,WAN,,a,b,TCP,many,5,0.5,x,1,2,True,N,tap\r\n"
+    deliver(tmp_path, "segment_flows", "f_20240101.csv", text)
     flows = Deliveries.find(spark, str(tmp_path), "segment_flows").records(SEGMENT_FLOWS, SETTINGS.as_of)
     columns = ("segment_id", "location", "bytes_in", "bytes_out", "latency_ms", "anomaly_flag", "data_source")
     assert values(flows, *columns) == [(" S1 ", None, None, 5, None, True, "tap")]
@@ -62,7 +63,8 @@ def test_the_last_of_a_days_tied_alert_lines_wins_across_files_and_blocks(spark,
     numbers = [number * 37 % 600 for number in range(600)]
     alerts = [{"alert_id": f"a{n % 40}", "timestamp": iso(0), "metric_value": n} for n in numbers]
     lines = [{"feed": "infra_alerts", "record_no": a["metric_value"], "line": json.dumps(a)} for a in alerts]
-    assert values(load_infra_alerts(spark, write_archive(tmp_path, feed_lines=lines)), "metric_value") == [*range(560, 600)]
+    merged = load_infra_alerts(spark, write_archive(tmp_path, feed_lines=lines))
+    assert values(merged, "metric_value") == [*range(560, 600)]
 
 
 def test_a_new_feed_can_be_read_with_an_inferred_schema(spark, tmp_path):
@@ -78,7 +80,8 @@ def test_days_are_split_into_loads_without_loss():
 
 @pytest.mark.parametrize("days", [(1, 2, 3), (3, 2, 1)])
 def test_drifting_feeds_widen_in_any_order_without_losing_values(spark, tmp_path, warehouse, days):
-    deliver(tmp_path, "f", "f_20240101.jsonl", '{"a.b": 1, "n": 7, "mixed": 5, "never": null, "flag": true}\n{"cut": \n')
+    narrow = '{"a.b": 1, "n": 7, "mixed": 5, "never": null, "flag": true}\n{"cut": \n'
+    deliver(tmp_path, "f", "f_20240101.jsonl", narrow)
     deliver(tmp_path, "f", "f_20240102.jsonl", "\n{}\n")
     wider = '{"a.b": 1.0, "n": 99999999999999999999, "N": {"x": 1}, "mixed": "5", "tags": [], "batch_date": "x"}'
     deliver(tmp_path, "f", "f_20240103.jsonl", wider)

@@ -63,7 +63,8 @@ def test_syslog_time_takes_its_year_from_the_day_received(spark, any_session):
     expected = {
         "Jan  2 03:04:05": datetime(2024, 1, 2, 3, 4, 5),
         "Dec 31 23:59:59": datetime(2023, 12, 31, 23, 59, 59),
-        **dict.fromkeys(["jan 02 03:04:05", "Jan 32 03:04:05", "Feb 29 03:04:05", "Jan 02 3:04:05", "xJan 02 03:04:05"]),
+        **dict.fromkeys(["jan 02 03:04:05", "Jan 32 03:04:05", "Feb 29 03:04:05"]),
+        **dict.fromkeys(["Jan 02 3:04:05", "xJan 02 03:04:05"]),
     }
     assert_maps(spark, lambda x: times.parse_syslog_time(x, F.lit(date(2024, 1, 2))), "string", expected)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from opsgauge.insights import loss_model, queries, sql
 from opsgauge.insights.experience import active_users_rolling
 from opsgauge.insights.ticket_patterns import issue_text_clusters
-from opsgauge.plans.direct import ArchiveLayers
+from opsgauge.plans.layers import ArchiveLayers
 from tests.builders import cleaned, dns_line, iso, moment, write_archive
 from tests.support import assert_matches_sql, run_sql, values
 
@@ -44,8 +44,9 @@ def crowded_archive(spark, tmp_path_factory):
     def near_cell_edge():
         return pick.randrange(30) * 150 + pick.choice([-1, 0, 0, 1])
 
-    def lookup():
-        when, domain = f"{moment(near_cell_edge()):%b %d %H:%M:%S}", f"c2-{pick.randrange(9)}.example"
+    def lookup(names):
+        # A few domains are asked for again and again, and many only once or twice.
+        when, domain = f"{moment(near_cell_edge()):%b %d %H:%M:%S}", f"c2-{pick.randrange(names)}.example"
         return {"feed": "dns_queries", "line": dns_line(when, pick.choice(["hot", "hot", "cold"]), domain)}
 
     def flow():
@@ -55,6 +56,9 @@ def crowded_archive(spark, tmp_path_factory):
     def state():
         return {"os_version": pick.choice(["1", "1", "1 ", None]), "compliance_state": pick.choice(["ok", "OK", None])}
 
+    def alarm():
+        return {"severity": 3, "node": device()}
+
     def poll():
         return {"host": {"hostname": device()}, "metrics": {"utilization": pick.choice([None, *range(60, 100)])}}
 
@@ -63,14 +67,19 @@ def crowded_archive(spark, tmp_path_factory):
         app_sessions=[session(0, pick.randrange(100), device_id=device()) | {"event_time": grid()} for _ in range(300)],
         endpoint_snapshots=[{"device_id": device(), "event_time": grid(), **state()} for _ in range(120)],
         device_metrics=[{"event_time": grid(), **poll()} for _ in range(200)],
-        network_events=[{"alert_key": str(n), "event_time": grid(), "severity": 3, "node": device()} for n in range(150)],
-        feed_lines=[lookup() for _ in range(60)] + [flow() for _ in range(200)],
+        network_events=[{"alert_key": str(n), "event_time": grid(), **alarm()} for n in range(150)],
+        feed_lines=[lookup(names) for names in [9] * 60 + [200] * 500] + [flow() for _ in range(200)],
     )
 
 
 @pytest.mark.parametrize(
     "name",
-    ["sessions_by_device_state", "endpoint_compliance_history", "alarm_utilization_context", "suspicious_dns_followup_flows"],
+    [
+        "sessions_by_device_state",
+        "endpoint_compliance_history",
+        "alarm_utilization_context",
+        "suspicious_dns_followup_flows",
+    ],
 )
 def test_time_joins_match_pairing_every_row(spark, crowded_archive, many_slices, configure, name):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
@@ -170,8 +179,8 @@ def test_a_planted_outage_is_blamed_on_its_segment_rather_than_on_constant_alarm
             for n in range(5)
         ],
         segment_flows=[
-            {"event_time": iso(hour * HOUR), "segment_id": "S1", "latency_ms": 1, "packet_loss_pct": 4 * (hour == lossy_hour)}
-            for hour in hours
+            {"event_time": iso(hour * HOUR), "segment_id": "S1", "latency_ms": 1, "packet_loss_pct": loss}
+            for hour, loss in (dict.fromkeys(hours, 0) | {lossy_hour: 4}).items()
         ],
         network_events=[
             {"event_time": iso(hour * HOUR), "severity": 5, "event_action": "update", "location": "North"}

@@ -82,7 +82,11 @@ def test_shallow_and_deep_pages_agree(spark, monkeypatch, max_top_rows):
 
 def test_a_document_keeps_order_and_empty_lists(spark):
     numbers = spark.range(5)
-    sections = {"best": top(numbers, [F.desc("id")], 2), "none": top(numbers, ["id"], 0), "all": numbers.groupBy().count()}
+    sections = {
+        "best": top(numbers, [F.desc("id")], 2),
+        "none": top(numbers, ["id"], 0),
+        "all": numbers.groupBy().count(),
+    }
     assert only_row(document(sections)) == {"best": [(1, 4), (2, 3)], "none": [], "all": (5,)}
 
 
@@ -106,7 +110,8 @@ def test_moves_take_effect_as_if_made_one_by_one(spark, many_slices, max_moves_p
 
 def test_components_follow_long_chains_and_hubs(spark):
     chain, spokes = [f"c{n:03d}" for n in range(150)], [f"s{n}" for n in range(80)]
-    edges = [*pairwise(chain), *(("hub", spoke) for spoke in spokes), ("x", "y"), ("y", "x"), ("loop", "loop"), ("x", None)]
+    edges = [*pairwise(chain), *(("hub", spoke) for spoke in spokes)]
+    edges += [("x", "y"), ("y", "x"), ("loop", "loop"), ("x", None)]
     members = defaultdict(set)
     for node, component in values(connected_components(edge_table(spark, edges))):
         members[component].add(node)
@@ -114,7 +119,8 @@ def test_components_follow_long_chains_and_hubs(spark):
 
 
 def test_reach_is_directed_and_prefers_few_hops_and_then_the_least_origin(spark):
-    edges = [("b", "m"), ("a", "m"), ("a", "x"), ("x", "y"), ("b", "y"), ("y", "z"), ("z", "a"), ("in", "a"), ("z", None)]
+    edges = [("b", "m"), ("a", "m"), ("a", "x"), ("x", "y"), ("b", "y")]
+    edges += [("y", "z"), ("z", "a"), ("in", "a"), ("z", None)]
     origins = local_rows(spark, [{"node": node} for node in ("b", "a", "a", "alone")], "node string")
     assert values(nearest_origins(edge_table(spark, edges), origins)) == [
         ("a", 0, "a"),
@@ -131,7 +137,8 @@ def test_frequent_itemsets_match_counting_every_subset(spark):
     pick = random.Random(9)
     baskets = [pick.choices("abcdefgh", [9, 7, 5, 4, 3, 2, 1, 0.2], k=pick.randint(1, 6)) for _ in range(100)]
     counts = Counter(s for basket in baskets for size in (1, 2, 3) for s in combinations(sorted(set(basket)), size))
-    rows = local_rows(spark, [{"b": n, "i": item} for n, items in enumerate(baskets) for item in items], "b int, i string")
+    members = [{"b": n, "i": item} for n, items in enumerate(baskets) for item in items]
+    rows = local_rows(spark, members, "b int, i string")
     found = {tuple(r.items): r for r in frequent_itemsets(rows, ["b"], "i", support=0.07, max_size=3).collect()}
     assert {s: r.baskets for s, r in found.items()} == {s: n for s, n in counts.items() if len(s) > 1 and n >= 7}
     for items, row in found.items():

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from opsgauge.dashboard import queries as dashboard
 from opsgauge.operators.groups import with_group_figures
-from opsgauge.plans.direct import ArchiveLayers
 from opsgauge.plans.families import ENDPOINT, FAMILIES, NETWORK, ROOT_CAUSES
+from opsgauge.plans.layers import ArchiveLayers
 from tests.support import physical_plan
 
 

@@ -4,16 +4,15 @@ from importlib import import_module
 
 import pytest
 
+from opsgauge.catalog import PACKAGES, queries_in
 from tests.support import assert_matches_sql
 
-PACKAGES = ("silver", "gold", "dashboard", "plans", "workforce", "insights", "streaming")
-
 
 def stated_queries():
     for package in PACKAGES:
-        queries, sql = import_module(f"opsgauge.{package}.queries"), import_module(f"opsgauge.{package}.sql")
-        for name, query in vars(queries).items():
-            if callable(query) and not name.startswith("_") and hasattr(sql, name.upper()):
+        sql = import_module(f"{package}.sql")
+        for name, query in queries_in([package]).items():
+            if hasattr(sql, name.upper()):
                 yield pytest.param(query, getattr(sql, name.upper()), id=name)
 
 

@@ -25,8 +25,8 @@ def raw_root(spark, tmp_path_factory):
     # Session "late" gets an older report on a later day, and "renewed" a newer one.
     reports = [("late", 9, 28), ("renewed", 1, 28), (None, 1, 28), (None, 1, 29), ("late", 2, 30), ("renewed", 5, 30)]
     sessions = [
-        {"session_id": s, "event_time": iso(t), "batch_date": january(day), "experience_score": t, "response_time_ms": 1}
-        for s, t, day in reports
+        {"session_id": s, "event_time": iso(t), "batch_date": january(d), "experience_score": t, "response_time_ms": 1}
+        for s, t, d in reports
     ]
     flows = [{"segment_id": "S", "packet_loss_pct": 1, "latency_ms": day.day, "batch_date": day} for day in DAYS * 2]
     inventory = [{"device_name": "RTR", "data_source": "SYSTEM"}]

@@ -44,7 +44,8 @@ def test_check_in_risk_and_version_support(spark):
 
 def test_suspicious_words_match_anywhere_but_only_in_lower_case(spark):
     lookups = (("sync2.example", 50), ("MALWARE.example", 200), ("my-botnet.example", 201), ("shop.example", None))
-    queries = cleaned(spark, "dns_queries", [{"dns_server": "s", "query_domain": d, "response_ms": t} for d, t in lookups])
+    rows = [{"dns_server": "s", "query_domain": domain, "response_ms": time} for domain, time in lookups]
+    queries = cleaned(spark, "dns_queries", rows)
     assert in_order(queries, "is_suspicious") == [True, False, True, False]
     assert in_order(queries, "server_health") == ["HEALTHY", "SLOW", "DEGRADED", "HEALTHY"]
 

@@ -79,7 +79,7 @@ def test_every_line_lands_exactly_once_and_silver_can_follow(deliver, warehouse)
 
 @pytest.mark.parametrize("stop_after", ["session_reports", HOURLY_TABLE])
 def test_a_redelivered_report_counts_once_but_a_differing_one_counts(deliver, warehouse, stop_after):
-    report = {"session_id": "s", "app_name": "Mail", "event_time": iso(5), "experience_score": 40, "response_time_ms": 9}
+    report = {"session_id": "s", "event_time": iso(5), "experience_score": 40, "response_time_ms": 9}
     deliver(keep_app_health_hourly, "app_sessions", [report, report])
     again = [report | {"record_no": 77}, report | {"experience_score": 80}, report | {"event_time": "unknown"}]
     deliver(keep_app_health_hourly, "app_sessions", again, stop_after)
@@ -129,7 +129,8 @@ def test_requests_build_on_earlier_batches_and_reports_follow(spark, deliver, wa
     def job(stream):
         return keep_employees_current(stream, table(spark, "employees", []), table(spark, "departments", []))
 
-    upload = {"request_type": "BATCH", "employee_id": "e", "first_name": "Ada", "salary": Decimal(1), "department": "D1"}
+    upload = {"request_type": "BATCH", "employee_id": "e", "first_name": "Ada", "department": "D1"}
+    upload["salary"] = Decimal(1)
     transfer = {"request_type": "TRANSFER", "employee_id": "e", "from_dept": "D1", "to_dept": "D2"}
     deliver(job, "employee_requests", [upload])
     deliver(job, "employee_requests", [upload, transfer], stop_after="employees")
