@@ -149,6 +149,7 @@ class Invocation:
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser("opsgauge", description="Operational and workforce analytics on Apache Spark.")
     root.add_argument("--master", help="Spark master, such as local[8]; default: that of spark-submit")
+    root.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable")
     root.add_argument("--as-of", type=datetime.fromisoformat, help="the time of the run in ISO form; default: now")
     root.add_argument("--config", type=Path, help="a JSON file with 'settings' and 'file_keys' to override")
     root.add_argument("--show", type=int, default=50, help="how many rows of a result to print")
@@ -211,5 +212,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     config = json.loads(args.config.read_text()) if args.config else {}
     settings = Settings.from_overrides(args.as_of or datetime.now(UTC), config.get("settings", {}))
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(c.split("=", 1) for c in args.conf))
     return getattr(Invocation(spark, args, settings, config.get("file_keys", {})), args.command)()

@@ -11,7 +11,7 @@ from opsgauge.functions.columns import ColumnOrName, is_blank_line, quoted
 from opsgauge.functions.numbers import parse_decimal
 from opsgauge.sources.feeds import Feed, Format
 
-IS_OBJECT = "_is_object"
+MALFORMED_LINE = "_malformed_line"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
@@ -41,7 +41,7 @@ def parse_log_lines(lines: DataFrame, pattern: str, schema: StructType) -> DataF
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType, file_keys: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per non-blank line. A line that is no JSON object has every field null and ``_is_object`` false.
+    """One row per non-blank line. One that is no JSON object has null fields and its text in ``_malformed_line``.
 
     Unknown keys are ignored. A text field takes a number or boolean as written; any other value of the wrong
     kind makes only its own field null.
@@ -54,12 +54,13 @@ def parse_json_lines(lines: DataFrame, schema: StructType, file_keys: Mapping[st
     record = F.when(doubtful, json_object(_repair_text_values(paths), file_schema)).otherwise(F.col("_first"))
     parsed = computed_once(lines.where(~is_blank_line("line")), "_first", json_object("line", file_schema))
     parsed = computed_once(parsed, "_record", record.cast(schema))
-    return parsed.select("_record.*", F.isnotnull("_record").alias(IS_OBJECT), *_other_columns(lines))
+    malformed = F.when(F.isnull("_record"), F.col("line")).alias(MALFORMED_LINE)
+    return parsed.select("_record.*", malformed, *_other_columns(lines))
 
 
 def well_formed(records: DataFrame) -> DataFrame:
     """Parsed records without the empty ones that stand for broken JSON lines."""
-    return records.where(IS_OBJECT) if IS_OBJECT in records.columns else records
+    return records.where(F.isnull(MALFORMED_LINE)) if MALFORMED_LINE in records.columns else records
 
 
 def json_object(line: ColumnOrName, schema: StructType) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql.types import StructType
 
 from opsgauge.session import local_rows
 from opsgauge.sources.feeds import DNS_QUERIES
-from opsgauge.sources.lines import parse_feed_lines, parse_json_lines
+from opsgauge.sources.lines import parse_feed_lines, parse_json_lines, well_formed
 from tests.builders import dns_line
 from tests.support import in_order, only_row, values
 
@@ -57,8 +57,9 @@ def test_only_whole_json_objects_count_and_blank_lines_vanish(spark):
         "collector restarted",
     ]
     parsed = parse(spark, *broken, "", " \t\r", ' {"text": "a"}\r', "{}")
-    assert values(parsed.where("NOT _is_object"), "text", "whole", "real") == [(None, None, None)] * len(broken)
-    assert values(parsed.where("_is_object"), "text") == [None, "a"]
+    kept = values(parsed.dropna(subset="_malformed_line"), "_malformed_line", "text", "whole", "real")
+    assert kept == [(line, None, None, None) for line in sorted(broken)]
+    assert values(well_formed(parsed), "text") == [None, "a"]
 
 
 def test_dotted_keys_and_nested_objects_stay_apart(spark):

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,15 +8,28 @@ import pytest
 from opsgauge.catalog import PACKAGES, queries_in
 from tests.support import assert_matches_sql
 
+STATED = {
+    name: (query, statement)
+    for package in PACKAGES
+    for name, query in queries_in([package]).items()
+    if (statement := getattr(import_module(f"{package}.sql"), name.upper(), None))
+}
 
-def stated_queries():
-    for package in PACKAGES:
-        sql = import_module(f"{package}.sql")
-        for name, query in queries_in([package]).items():
-            if hasattr(sql, name.upper()):
-                yield pytest.param(query, getattr(sql, name.upper()), id=name)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_archive):
+    """The selected comparisons, run several at a time, since one small query leaves most cores idle."""
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, sample_archive, query, sql):
-    assert_matches_sql(query(spark, sample_archive), sql, sample_archive)
+    def compare(name):
+        query, statement = STATED[name]
+        assert_matches_sql(query(spark, sample_archive), statement, sample_archive)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
