@@ -4,11 +4,20 @@ Every pass is joins and aggregations whose result is written to the shared folde
 gathered in one row, and a lost executor costs at most the pass under way.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsgauge.session import materialize
 
+# A frontier of up to this measured size is broadcast, which spares the edges a shuffle.
+_MAX_BROADCAST_BYTES = 32 * 2**20
+_ROW_BYTES = 64
+
+# The longest shortcut stands for about a million hops.
+_MAX_DOUBLINGS = 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` linked to another, with a ``component`` that all nodes connected to it share.
@@ -34,22 +43,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def nearest_origins(edges: DataFrame, origins: DataFrame, plain_passes: int = 16) -> DataFrame:
     """Each ``node`` reachable from the nodes in ``origins``, its fewest ``hops``, and the least such ``origin``.
 
-    A breadth-first search from all origins at once. Each pass moves only the nodes first reached in the last.
+    A breadth-first search from all origins at once: each pass extends only the routes that the last one improved.
+    A search that outlasts ``plain_passes`` is following long chains, and gets shortcuts of doubling length along
+    them. A shortcut counts all the hops that it stands for, so it saves passes and never changes the answer.
     """
-    edges = materialize(edges.where("source <> target").select("source", "target").distinct())
+    edges = materialize(edges.where("source <> target").select("source", "target", F.lit(1).alias("length")).distinct())
     route = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    reached = materialize(origins.select("node", route.alias("route"), F.lit(True).alias("is_new")).distinct())
-    longer = F.struct((F.col("route.hops") + 1).alias("hops"), "route.origin")
-    while True:
-        stepped = reached.where("is_new").join(edges, F.col("node") == F.col("source"))
-        routes = reached.withColumn("is_new", F.lit(False)).union(stepped.select("target", longer, "is_new"))
-        best = routes.groupBy("node").agg(F.min("route").alias("route"), F.bool_and("is_new").alias("is_new"))
-        reached = materialize(best)
-        if reached.where("is_new").isEmpty():
+    reached = materialize(origins.select("node", route.alias("route"), F.lit(True).alias("improved")).distinct())
+    strides = edges.groupBy("source").agg(F.min("target").alias("target"), F.lit(1).alias("length"))
+    for passes in count():
+        frontier = reached.where("improved")
+        size = frontier.agg(F.sum(F.octet_length("node") + F.octet_length("route.origin") + _ROW_BYTES)).first()[0]
+        if not size:
             return reached.select("node", "route.*")
+        if plain_passes <= passes < plain_passes + _MAX_DOUBLINGS:
+            strides = materialize(_doubled(strides))
+            edges = edges.unionByName(strides)
+        reached = _extended(reached, F.broadcast(frontier) if size <= _MAX_BROADCAST_BYTES else frontier, edges)
+
+
+def _extended(reached: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """The best route to each node after one more edge. A route that only equals the known one is no improvement."""
+    longer = F.struct((F.col("route.hops") + F.col("length")).alias("hops"), "route.origin")
+    stepped = frontier.join(edges, F.col("node") == F.col("source")).select("target", longer, "improved")
+    routes = reached.withColumn("improved", F.lit(False)).union(stepped)
+    best = routes.groupBy("node").agg(F.min(F.struct("route", "improved")).alias("best"))
+    return materialize(best.select("node", "best.*"))
+
+
+def _doubled(strides: DataFrame) -> DataFrame:
+    """Two strides as one. Each node has a single stride, so their number cannot grow."""
+    both = strides.toDF("source", "via", "first").join(strides.toDF("via", "target", "second"), "via")
+    return both.where("source <> target").selectExpr("source", "target", "first + second AS length")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -92,4 +92,4 @@ def derive_days(source: Table, target: Table, derive: Callable[[DataFrame], Data
     latest, done = source.version(), target.version().progress
     if done < latest.number:
         days = latest.days_after(done)
-        target.replace_days(derive(source.read(days)), EVENT_DATE, days, latest.number)
+        target.replace_days(clustered_by_day(derive(source.read(days)), EVENT_DATE), EVENT_DATE, days, latest.number)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from opsgauge.functions.numbers import exact_sum, quotient
-from opsgauge.functions.times import HOUR, MINUTE, period_start
+from opsgauge.functions.times import HOUR, MINUTE, period_start, shifted
 from opsgauge.settings import Settings
 from opsgauge.silver.endpoint import clean_segment_flows
 from opsgauge.sources.feeds import SEGMENT_FLOWS
@@ -16,49 +16,50 @@ ALERTS_TABLE = "segment_loss_alerts"
 
 WINDOW, SLIDE = HOUR, 15 * MINUTE
 
-_KEYS = ("segment_id", "window_start", "window_end")
-_COMBINE = {"loss_sum": F.sum, "total_flows": F.sum, "anomaly_count": F.sum, "max_latency_ms": F.max}
+_COMBINE = {"loss_sum": F.sum, "flows": F.sum, "anomalies": F.sum, "latency": F.max}
 
 
 def keep_segment_loss_alerts(stream: FileStream) -> StreamingQuery:
-    """Maintain the windows whose mean loss is not healthy. Late samples can raise an alert or withdraw one."""
-    windows, alerts = stream.warehouse.table(SILVER, "segment_loss_windows"), stream.warehouse.table(GOLD, ALERTS_TABLE)
+    """Maintain the windows whose mean loss is not healthy. Late samples can raise an alert or withdraw one.
+
+    The stored state is one sum per segment and slide. Only those sums, not the samples, are repeated per window.
+    """
+    slides, alerts = stream.warehouse.table(SILVER, "segment_loss_sums"), stream.warehouse.table(GOLD, ALERTS_TABLE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        accumulate(windows, _window_partials(batch), _KEYS, _COMBINE, batch_id)
-        derive_days(windows, alerts, lambda changed: _unhealthy(changed, stream.settings))
+        accumulate(slides, _slide_sums(batch), ["segment_id", "slide"], _COMBINE, batch_id)
+        derive_days(slides, alerts, lambda changed: _unhealthy_windows(changed, stream.settings))
 
     flows = clean_segment_flows(stream.read_feed(SEGMENT_FLOWS), stream.settings)
     samples = flows.select("segment_id", "event_timestamp", "packet_loss_pct", "anomaly_flag", "latency_ms")
     return stream.start("segment_loss_alerts", samples.dropna(subset=["segment_id", "event_timestamp"]), update)
 
 
-def _window_partials(samples: DataFrame) -> DataFrame:
-    """Samples are summed per slide first, so only those sums are repeated for each window that holds them."""
-    slides = samples.groupBy("segment_id", period_start("event_timestamp", SLIDE).alias("slide")).agg(
+def _slide_sums(samples: DataFrame) -> DataFrame:
+    """A sum is stored under each day on which one of its windows starts, so that a day can be judged alone."""
+    sums = samples.groupBy("segment_id", period_start("event_timestamp", SLIDE).alias("slide")).agg(
         exact_sum("packet_loss_pct").alias("loss_sum"),
-        F.count("*").alias("total_flows"),
-        F.count_if("anomaly_flag").alias("anomaly_count"),
-        F.max("latency_ms").alias("max_latency_ms"),
-    )
-    return slides.withColumn("window", F.window("slide", f"{WINDOW} seconds", f"{SLIDE} seconds")).select(
-        "segment_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        event_date("window.start"),
-        *_COMBINE,
+        F.count("*").alias("flows"),
+        F.count_if("anomaly_flag").alias("anomalies"),
+        F.max("latency_ms").alias("latency"),
     )
+    days = F.array(event_date(shifted("slide", SLIDE - WINDOW)), event_date("slide"))
+    return sums.withColumn(EVENT_DATE, F.explode(F.array_distinct(days)))
 
 
-def _unhealthy(windows: DataFrame, settings: Settings) -> DataFrame:
-    loss = quotient("loss_sum", "total_flows", 3)
-    judged = windows.select(
-        *_KEYS,
-        loss.alias("packet_loss_rate"),
-        settings.loss_health(loss).alias("health_status"),
-        "total_flows",
-        "anomaly_count",
-        "max_latency_ms",
-        EVENT_DATE,
+def _unhealthy_windows(sums: DataFrame, settings: Settings) -> DataFrame:
+    windowed = sums.withColumn("window", F.window("slide", f"{WINDOW} seconds", f"{SLIDE} seconds"))
+    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    loss = quotient(F.sum("loss_sum"), F.sum("flows"), 3)
+    return (
+        windowed.where(event_date("window.start") == F.col(EVENT_DATE))
+        .groupBy("segment_id", *bounds, EVENT_DATE)
+        .agg(
+            loss.alias("packet_loss_rate"),
+            settings.loss_health(loss).alias("health_status"),
+            F.sum("flows").alias("total_flows"),
+            F.sum("anomalies").alias("anomaly_count"),
+            F.max("latency").alias("max_latency_ms"),
+        )
+        .where(F.col("health_status") != settings.loss_health.otherwise)
     )
-    return judged.where(F.col("health_status") != settings.loss_health.otherwise)

@@ -133,6 +133,19 @@ def test_reach_is_directed_and_prefers_few_hops_and_then_the_least_origin(spark)
     ]
 
 
+def test_shortcuts_along_a_long_chain_do_not_change_any_route(spark):
+    chain = [f"n{n:04d}" for n in range(1000)]
+    # The bypass is shorter than the chain, which the shortcuts follow, and the chain ends in a cycle.
+    edges = [*pairwise(chain), *pairwise(["n0003", "x1", "x2", "x3", "x4", "n0400"]), ("n0999", "n0500")]
+    expected = {node: (0, node) for node in ("n0000", "n0700")}
+    for hops in range(1, len(chain)):
+        routes = [(expected[a][1], b) for a, b in edges if a in expected and b not in expected]
+        expected |= {node: (hops, origin) for origin, node in sorted(routes, reverse=True)}
+    origins = local_rows(spark, [{"node": "n0000"}, {"node": "n0700"}], "node string")
+    found = nearest_origins(edge_table(spark, edges), origins, plain_passes=1)
+    assert {node: (hops, origin) for node, hops, origin in values(found)} == expected
+
+
 def test_frequent_itemsets_match_counting_every_subset(spark):
     pick = random.Random(9)
     baskets = [pick.choices("abcdefgh", [9, 7, 5, 4, 3, 2, 1, 0.2], k=pick.randint(1, 6)) for _ in range(100)]

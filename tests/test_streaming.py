@@ -93,7 +93,7 @@ def test_a_late_sample_withdraws_the_alerts_of_its_windows(deliver, warehouse):
 
     deliver(keep_segment_loss_alerts, "segment_flows", sample(0, 2))
     assert warehouse.read(GOLD, ALERTS_TABLE).count() == 4
-    deliver(keep_segment_loss_alerts, "segment_flows", sample(-15, 0), stop_after="segment_loss_windows")
+    deliver(keep_segment_loss_alerts, "segment_flows", sample(-15, 0), stop_after="segment_loss_sums")
     assert values(warehouse.read(GOLD, ALERTS_TABLE), "window_start", "total_flows") == [(moment(0), 1)]
 
 
