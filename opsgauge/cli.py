@@ -20,6 +20,7 @@ from opsgauge.session import build_session, run_together
 from opsgauge.settings import Settings
 from opsgauge.silver.steps import Scope
 from opsgauge.sources.archive import Archive
+from opsgauge.sources.tables import TableNotFound
 from opsgauge.sources.warehouse import GOLD, LAYERS, Warehouse
 from opsgauge.streaming.alarm_bursts import keep_alarm_bursts
 from opsgauge.streaming.app_health import keep_app_health_hourly
@@ -213,4 +214,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     config = json.loads(args.config.read_text()) if args.config else {}
     settings = Settings.from_overrides(args.as_of or datetime.now(UTC), config.get("settings", {}))
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(c.split("=", 1) for c in args.conf))
-    return getattr(Invocation(spark, args, settings, config.get("file_keys", {})), args.command)()
+    try:
+        return getattr(Invocation(spark, args, settings, config.get("file_keys", {})), args.command)()
+    except TableNotFound as missing:
+        log.error("%s", missing)
+        return 1

@@ -10,7 +10,7 @@ from opsgauge.dashboard import applications, devices, issues, network, summary,
 from opsgauge.operators.documents import union_all
 from opsgauge.plans import families
 from opsgauge.plans.families import ENDPOINT, Family
-from opsgauge.plans.layers import Source, layers_of, per_family
+from opsgauge.plans.layers import Source, layers_of
 from opsgauge.session import materialize, run_together
 from opsgauge.settings import Settings
 
@@ -26,7 +26,7 @@ def dashboard_summary(spark: SparkSession, source: Source) -> DataFrame:
         warehouse = layers.store_gold(family, sorted(shown & {*family.gold, families.INGESTION_STATUS}))
         return summary.outline(summary.publish_summary(warehouse, layers.settings))
 
-    return per_family(spark, outlined)
+    return layers.per_family(outlined)
 
 
 def domain_scorecard(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,7 +38,7 @@ def domain_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         gold = {name: layers.gold(family, name) for name in with_indicators}
         return summary.domain_scorecard(spark, gold, layers.settings)
 
-    return per_family(spark, scorecard)
+    return layers.per_family(scorecard)
 
 
 def app_kpis(spark: SparkSession, source: Source) -> DataFrame:
@@ -158,7 +158,7 @@ def os_version_share(spark: SparkSession, source: Source) -> DataFrame:
 
 def _both_families(spark: SparkSession, source: Source, table: str, report: Report) -> DataFrame:
     layers = layers_of(spark, source)
-    return per_family(spark, lambda family: report(layers.gold(family, table), layers.settings))
+    return layers.per_family(lambda family: report(layers.gold(family, table), layers.settings))
 
 
 def _endpoint_family(spark: SparkSession, source: Source, table: str, report: Report) -> DataFrame:

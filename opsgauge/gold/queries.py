@@ -9,7 +9,7 @@ from opsgauge.dashboard.versions import list_versions
 from opsgauge.operators.ordered import RANK
 from opsgauge.plans import families
 from opsgauge.plans.families import ENDPOINT, NETWORK, Family
-from opsgauge.plans.layers import Source, layers_of, per_family
+from opsgauge.plans.layers import Source, layers_of
 from opsgauge.sources.archive import ARCHIVE_SETTINGS
 from opsgauge.sources.warehouse import GOLD
 
@@ -95,7 +95,7 @@ def issue_patterns(spark: SparkSession, source: Source) -> DataFrame:
     def ranked(family: Family) -> DataFrame:
         return list_issue_patterns(_stored(spark, source, family, families.ISSUE_TRENDS), ARCHIVE_SETTINGS)
 
-    return per_family(spark, ranked).withColumn("is_top", F.col(RANK) <= TOP_PATTERNS)
+    return layers_of(spark, source).per_family(ranked).withColumn("is_top", F.col(RANK) <= TOP_PATTERNS)
 
 
 def os_version_sprawl(spark: SparkSession, source: Source) -> DataFrame:

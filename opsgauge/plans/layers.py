@@ -14,15 +14,17 @@ from opsgauge.settings import Settings
 from opsgauge.silver.steps import SILVER_STEPS
 from opsgauge.sources.archive import ARCHIVE_SETTINGS, Archive
 from opsgauge.sources.feeds import FEEDS
+from opsgauge.sources.tables import TableNotFound
 from opsgauge.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
 class Layers(ABC):
     """What dashboards and analyses read, wherever it comes from."""
 
-    def __init__(self, spark: SparkSession, settings: Settings):
+    def __init__(self, spark: SparkSession, settings: Settings, families: Iterable[Family]):
         self.spark = spark
         self.settings = settings
+        self.families = tuple(families)
 
     @abstractmethod
     def landed(self, feed: str) -> DataFrame:
@@ -47,12 +49,20 @@ class Layers(ABC):
         run_together(self.spark, lambda name: warehouse.table(GOLD, name).overwrite(self.gold(family, name)), names)
         return warehouse
 
+    def per_family(self, result: Callable[[Family], DataFrame]) -> DataFrame:
+        """Each family's result, told apart by a leading ``family`` column."""
+
+        def labelled(family: Family) -> DataFrame:
+            return result(family).select(F.lit(family.label).alias("family"), "*")
+
+        return union_all(run_together(self.spark, labelled, self.families))
+
 
 class ArchiveLayers(Layers):
     """What a refresh over a whole archive would store. Catalyst sees each question whole and prunes it."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = ARCHIVE_SETTINGS):
-        super().__init__(spark, settings)
+        super().__init__(spark, settings, FAMILIES.values())
         self.archive = Archive(spark, folder)
 
     def landed(self, feed: str) -> DataFrame:
@@ -60,12 +70,15 @@ class ArchiveLayers(Layers):
 
 
 class StoredLayers(Layers):
-    """The warehouses ``<root>/endpoint`` and ``<root>/network``. A gold table that is not stored is computed."""
+    """The warehouse ``<root>/endpoint``, ``<root>/network`` or both. A gold table that is not stored is computed."""
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings):
-        super().__init__(spark, settings)
         self._by_family = {family.label: Warehouse(spark, f"{root}/{name}") for name, family in FAMILIES.items()}
         self._by_feed = {feed.name: self._by_family[f.label] for f in FAMILIES.values() for feed in f.feeds}
+        refreshed = [family for family in FAMILIES.values() if self._by_family[family.label].names(SILVER)]
+        if not refreshed:
+            raise TableNotFound(f"{root} holds no warehouse named {' or '.join(FAMILIES)}")
+        super().__init__(spark, settings, refreshed)
 
     def landed(self, feed: str) -> DataFrame:
         return self._by_feed[feed].read(BRONZE, feed)
@@ -84,12 +97,3 @@ Source = str | Layers
 
 def layers_of(spark: SparkSession, source: Source) -> Layers:
     return source if isinstance(source, Layers) else ArchiveLayers(spark, source)
-
-
-def per_family(spark: SparkSession, result: Callable[[Family], DataFrame]) -> DataFrame:
-    """Both families' results, told apart by a leading ``family`` column."""
-
-    def labelled(family: Family) -> DataFrame:
-        return result(family).select(F.lit(family.label).alias("family"), "*")
-
-    return union_all(run_together(spark, labelled, FAMILIES.values()))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from opsgauge.functions.columns import quoted
 from opsgauge.sources.files import BATCH_DATE, Deliveries
-from opsgauge.sources.lines import computed_once, is_json_object, json_object
+from opsgauge.sources.lines import computed_once, json_object
 from opsgauge.sources.tables import SchemaChanged, Table
 
 # A feed with more keys than this uses them as data, and needs a map rather than columns.
@@ -29,12 +29,9 @@ def land_drifting(deliveries: Deliveries, table: Table, ingested_at: datetime) -
     lines = deliveries.lines(ingested_at)
     stored = table.read().schema if table.exists() else StructType()
     columns = _columns_for(_keys_in(lines), stored, reserved=[*lines.columns, "write_id"])
-    if columns.names:
-        as_written = StructType([StructField(f.metadata[_KEY], VariantType()) for f in columns])
-        parsed = computed_once(lines, "_record", json_object("line", as_written).cast(columns))
-        objects = parsed.where(F.isnotnull("_record"))
-    else:
-        objects = lines.where(is_json_object("line"))
+    as_written = StructType([StructField(f.metadata[_KEY], VariantType()) for f in columns])
+    parsed = computed_once(lines, "_record", json_object("line", as_written).cast(columns))
+    objects = parsed.where(F.isnotnull("_record"))
     values = [_without_json_null(F.col("_record")[f.name]).alias(f.name, metadata=f.metadata) for f in columns]
     table.replace_days(objects.select(*values, *lines.drop("line").columns), BATCH_DATE, deliveries.days)
 

@@ -13,6 +13,10 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The absolute address, which means the same to any other session."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The visible entries in name order; none if the folder does not exist."""
         if not self._fs.exists(self._path):

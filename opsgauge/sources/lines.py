@@ -13,7 +13,11 @@ from opsgauge.sources.feeds import Feed, Format
 
 MALFORMED_LINE = "_malformed_line"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "complaint",
+}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 # What Spark puts into a text field for an object, a list or a number that it does not keep as written.
 _RENDERED_VALUE = r"\n(?:[\[{]|-?\d++\.\d++(?:E-?\d++)?\n)"
@@ -66,19 +70,26 @@ def well_formed(records: DataFrame) -> DataFrame:
 def json_object(line: ColumnOrName, schema: StructType) -> Column:
     """The line as a struct, or null unless it is exactly one valid JSON object.
 
-    Spark's parser stops after the first value and cannot tell a broken line from a mistyped field. Inside an
-    envelope it reaches the closing flag only if the whole line is well formed.
+    Spark's parser stops after the first value, so the line goes into an envelope whose closing flag it has to
+    reach. The parser also takes a syntax error inside a field for a mistyped value, so a line with any complaint
+    is checked once more without fields.
     """
-    envelope = F.concat(F.lit('{"values":['), line, F.lit('],"complete":true}'))
-    parsed = F.from_json(envelope, f"values array<struct<{schema.toDDL()}>>, complete boolean", _STRICT_JSON)
-    return F.transform(
-        F.array(parsed), lambda e: F.when(e["complete"] & (F.size(e["values"]) == 1), F.get(e["values"], 0))
-    )[0]
+
+    def unwrapped(envelope: Column) -> Column:
+        is_whole = envelope["complete"] & (F.size(envelope["values"]) == 1)
+        if schema.names:
+            is_whole &= envelope["complaint"].isNull() | is_json_object(line)
+        return F.when(is_whole, F.get(envelope["values"], 0))
+
+    wrapped = F.concat(F.lit('{"values":['), line, F.lit('],"complete":true}'))
+    layout = f"values array<struct<{schema.toDDL()}>>, complete boolean, complaint string"
+    # As a function's argument, the parse happens once however often it is looked at.
+    return F.transform(F.array(F.from_json(wrapped, layout, _STRICT_JSON)), unwrapped)[0]
 
 
 def is_json_object(line: ColumnOrName) -> Column:
     """Whether the line is exactly one valid JSON object."""
-    return json_object(line, StructType([StructField("unused", StringType())])).isNotNull()
+    return json_object(line, StructType()).isNotNull()
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

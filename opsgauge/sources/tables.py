@@ -100,8 +100,9 @@ class Table:
         version, schema = self.version(), self.read(days=()).schema
         if not version.folders:
             return f"SELECT inline(CAST(array() AS array<struct<{schema.toDDL()}>>))"
-        files = quoted(f"{self.path}/{{{','.join(version.folders)}}}")
-        options = f"basePath = {self.path!r}, mergeSchema = 'true'"
+        root, folders = Folder(self.spark, self.path).uri(), ",".join(version.folders)
+        files = quoted(f"{root}/{folders}" if len(version.folders) == 1 else f"{root}/{{{folders}}}")
+        options = f"basePath = {root!r}, mergeSchema = 'true'"
         return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{files} WITH ({options})"
 
     def overwrite(
@@ -131,11 +132,17 @@ class Table:
         self._commit(current, rows, schema, day_column, kept, [day.isoformat() for day in days], progress)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier writes that hold no current row, for a retention job to remove."""
-        version = self.version()
-        live = {folder.split("/")[0] for folder in version.folders}
-        earlier = (name for name in Folder(self.spark, self.path).names() if name < _write_prefix(version.number + 1))
-        return [f"{self.path}/{name}" for name in earlier if name.startswith("write_id=") and name not in live]
+        """Whole writes, and days of writes, that hold no current row, for a retention job to remove."""
+        version, unused = self.version(), []
+        live_writes = {folder.split("/")[0] for folder in version.folders}
+        for name in Folder(self.spark, self.path).names():
+            if name in live_writes and version.day_column:
+                days = (f"{name}/{day}" for day in Folder(self.spark, f"{self.path}/{name}").names())
+                unused += [folder for folder in days if folder not in version.folders]
+            # A write with a higher number may still be under way.
+            elif name not in live_writes and _write_prefix(1) <= name < _write_prefix(version.number + 1):
+                unused.append(name)
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)

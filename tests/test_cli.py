@@ -14,6 +14,7 @@ def test_from_an_archive_to_a_served_dashboard(spark, tiny_archive, tmp_path, ca
     warehouse = Warehouse(spark, str(tmp_path / "network"))
     raw, tables = ("--raw", tmp_path / "raw"), ("--warehouse", warehouse.root)
     assert run("check", *tables, "--prefix", "unfilled_") == 1
+    assert run("query", "app_kpis", "--root", tmp_path) == 1
     assert run("replay", "network", "--archive", tiny_archive, *raw) == 0
     assert run("refresh", "network", *raw, *tables, "--dates", "2024-01-29", "2024-01-30") == 0
     assert run("check", *tables) == 0
@@ -27,6 +28,8 @@ def test_from_an_archive_to_a_served_dashboard(spark, tiny_archive, tmp_path, ca
     assert run("sql", *tables, "SELECT min(batch_date) FROM bronze_ip_flows") == 0
     assert "2024-01-29" in capsys.readouterr().out
 
+    assert run("query", "app_kpis", "--root", tmp_path) == 0
+    assert "|B " in capsys.readouterr().out
     assert run("query", "host_flow_summary", "--root", tmp_path, "--out", tmp_path / "traffic") == 0
     traffic = spark.read.parquet(str(tmp_path / "traffic"))
     assert sum(values(traffic, "total_flows")) == warehouse.read("silver", "ip_flows").count() > 0

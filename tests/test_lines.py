@@ -1,5 +1,8 @@
 """The broken and mistyped lines in this file are made up for the tests."""
 
+import json
+import random
+
 from pyspark.sql.types import StructType
 
 from opsgauge.session import local_rows
@@ -62,6 +65,28 @@ def test_only_whole_json_objects_count_and_blank_lines_vanish(spark):
     assert values(well_formed(parsed), "text") == [None, "a"]
 
 
+def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark):
+    intact = '{"text": "a\\"b", "extra": [1, {"x": null}], "whole": -12, "nested": {"flag": true}, "real": 1.5e2}'
+    pick, damaged = random.Random(4), set()
+    while len(damaged) < 4000:
+        start = pick.randrange(len(intact))
+        noise = "".join(pick.choices('{}[],:"\\ 0-.etn\t', k=pick.randrange(3)))
+        damaged.add(intact[:start] + noise + intact[start + pick.choice([0, 1, 2, 5, 14, 200]) :])
+
+    def expected(line):
+        try:
+            record = json.loads(line)
+        except ValueError:
+            return None
+        if isinstance(record, dict):
+            return (record.get("whole") if type(record.get("whole")) is int else None,)
+        return None
+
+    parsed = parse(spark, *damaged, schema="text string, whole bigint, nested struct<flag boolean>, real double")
+    accepted = {row.original: (row.whole,) for row in well_formed(parsed).collect()}
+    assert accepted == {line: expected(line) for line in damaged if expected(line)}
+
+
 def test_dotted_keys_and_nested_objects_stay_apart(spark):
     line = '{"host.ip": "flat", "host": {"ip": "nested"}}'
     row = only_row(parse(spark, line, schema="`host.ip` string, host struct<ip string>"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from opsgauge.operators.merge import latest_per_key, merge_latest, upsert
 from opsgauge.session import local_rows
-from opsgauge.sources.tables import SchemaChanged, TableNotFound
+from opsgauge.sources.tables import SchemaChanged, Table, TableNotFound
 from tests.builders import january
 from tests.support import values
 
@@ -71,6 +71,16 @@ def test_replacing_days_keeps_the_others_and_can_empty_a_day(spark, table):
     table.replace_days(reports(spark, ("d", 1, 2)), "day", [january(2), january(3)])
     assert values(table.read(), "key") == ["a", "d"]
     assert table.version().days_after(1) == [january(2), january(3)]
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["day=2024-01-02", "day=2024-01-03"]
+
+
+def test_another_reader_finds_the_latest_of_many_versions(spark, table):
+    watcher = Table(spark, table.path)
+    for number in range(1, 10):
+        table.overwrite(spark.range(number, numPartitions=1))
+        assert Table(spark, table.path).version().number == number
+        if number % 3 == 0:
+            assert watcher.read().count() == number
 
 
 @pytest.mark.parametrize("prefix", ["ops_", "ops."])
