@@ -129,9 +129,10 @@ class Invocation:
         return self._show(store.outcomes.read().groupBy("outcome").count().orderBy("outcome"))
 
     def stream(self) -> int:
-        """Run a streaming job on a folder of arriving Parquet files."""
-        stream = FileStream(self.args.inbox, self.warehouse, self.settings, self.args.every)
-        FEED_STREAMS[self.args.job](stream).awaitTermination()
+        """Run a streaming job on a folder of arriving files."""
+        args = self.args
+        stream = FileStream(args.inbox, self.warehouse, self.settings, args.every, args.max_files, args.raw_files)
+        FEED_STREAMS[args.job](stream).awaitTermination()
         return 0
 
     def superseded(self) -> int:
@@ -201,6 +202,8 @@ def parser() -> argparse.ArgumentParser:
     options = command("stream")
     options.add_argument("job", choices=FEED_STREAMS)
     options.add_argument("--inbox", required=True, help="the folder in which files arrive")
+    options.add_argument("--raw-files", action="store_true", help="read the feed's own JSON or CSV, not Parquet")
+    options.add_argument("--max-files", type=int, help="how many files a batch takes at most")
     options.add_argument("--every", help=every)
 
     command("superseded")

@@ -31,8 +31,8 @@ def frequent_itemsets(rows: DataFrame, basket: Sequence[str], item: str, support
     growing = _extended(distinct_baskets.withColumn("chosen", F.slice("rest", 1, 0)))
 
     found = []
-    for _ in range(2, max_size + 1):
-        candidates = materialize(_extended(growing))
+    for size in range(2, max_size + 1):
+        candidates = materialize(_extended(growing, is_final=size == max_size))
         found.append(candidates.groupBy("chosen").agg(F.sum("baskets").alias("baskets")).where(is_frequent))
         growing = candidates.join(found[-1], "chosen", "left_semi")
 
@@ -43,9 +43,12 @@ def frequent_itemsets(rows: DataFrame, basket: Sequence[str], item: str, support
     )
 
 
-def _extended(sets: DataFrame) -> DataFrame:
-    """Each set with one more item from the rest of its basket, merged with others that now look the same."""
+def _extended(sets: DataFrame, is_final: bool = False) -> DataFrame:
+    """Each set with one more item from the rest of its basket, merged with others that now look the same.
+
+    Sets of the final size forget their rest, so each task passes on only one row per set.
+    """
     choices = sets.select("*", F.posexplode("rest").alias("position", "next"))
     chosen = F.array_append("chosen", F.col("next")).alias("chosen")
-    rest = F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest")
+    rest = F.slice("rest", F.col("position") + 2, 0 if is_final else F.size("rest")).alias("rest")
     return choices.groupBy(chosen, rest).agg(F.sum("baskets").alias("baskets"))

@@ -73,7 +73,7 @@ class Archive:
 
 def as_landed(records: DataFrame, feed: Feed) -> DataFrame:
     """Typed records as they would come out of the feed's files: CSV cannot tell empty text from null."""
-    if feed.format in (Format.CSV, Format.MULTILINE_CSV):
+    if feed.format.is_csv:
         records = records.replace("", None)
     return records.withColumn(ARRIVAL, F.lit(0))
 

@@ -14,6 +14,10 @@ class Format(Enum):
     MULTILINE_CSV = "CSV with multi-line cells"
     SYSLOG = "syslog"
 
+    @property
+    def is_csv(self) -> bool:
+        return self in (Format.CSV, Format.MULTILINE_CSV)
+
 
 @dataclass(frozen=True)
 class Feed:

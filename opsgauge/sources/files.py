@@ -8,14 +8,18 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from opsgauge.sources.feeds import Feed, Format
 from opsgauge.sources.filesystem import Folder
 from opsgauge.sources.lines import parse_feed_lines
 
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+
 BATCH_DATE = "batch_date"
 # Sorts a day's records in the order in which they were delivered.
 ARRIVAL = "_arrival"
@@ -47,17 +51,12 @@ class Deliveries:
 
     def records(self, feed: Feed, ingested_at: datetime) -> DataFrame:
         """The typed records with their lineage."""
-        if feed.format in (Format.JSON_LINES, Format.SYSLOG):
-            return parse_feed_lines(self.lines(ingested_at), feed)
-        # A file with multi-line cells cannot be split between tasks, so only feeds that need it are read so.
-        reader = self._reader().schema(feed.schema).options(**CSV_DIALECT)
-        cells = reader.csv(list(self.paths), multiLine=feed.format is Format.MULTILINE_CSV)
-        return self._with_lineage(cells, ingested_at)
+        rows = self._with_lineage(in_feed_format(self._reader(), feed).load(list(self.paths)), ingested_at)
+        return rows if feed.format.is_csv else parse_feed_lines(rows, feed)
 
     def lines(self, ingested_at: datetime) -> DataFrame:
         """The unparsed lines, in column ``line``, with their lineage."""
-        text = self._reader().schema("line string").text(list(self.paths), lineSep="\n")
-        return self._with_lineage(text, ingested_at)
+        return self._with_lineage(_as_lines(self._reader()).load(list(self.paths)), ingested_at)
 
     def inferred_records(self, ingested_at: datetime) -> DataFrame:
         """JSON lines under the schema that Spark infers in an extra pass, for a first look at a new feed."""
@@ -81,11 +80,24 @@ class Deliveries:
         )
 
 
+def in_feed_format(reader: Reader, feed: Feed) -> Reader:
+    """A batch or stream reader that gives a CSV feed's typed cells, or any other feed's lines."""
+    if not feed.format.is_csv:
+        return _as_lines(reader)
+    # A file with multi-line cells cannot be split between tasks, so only feeds that need it are read so.
+    multiline = feed.format is Format.MULTILINE_CSV
+    return reader.format("csv").schema(feed.schema).options(**CSV_DIALECT, multiLine=multiline)
+
+
 def arrival(file: Column, block: Column, row: Column) -> Column:
     """A record's place among those of its day."""
     return F.struct(file.alias("file"), block.cast("long").alias("block"), row.alias("row"))
 
 
+def _as_lines(reader: Reader) -> Reader:
+    return reader.format("text").schema("line string").option("lineSep", "\n")
+
+
 def _date_in_name(name: str) -> date | None:
     found = re.search(_DATE_IN_NAME, name)
     try:

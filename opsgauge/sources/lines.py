@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from opsgauge.functions.columns import ColumnOrName, is_blank_line, quoted
 from opsgauge.functions.numbers import parse_decimal

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a folder of arriving Parquet files, a warehouse and a trigger.
+"""What all streaming jobs share: a folder of arriving files, a warehouse and a trigger.
 
 Late rows always count, so no job sets a watermark. State that grows with time is therefore kept in tables
 partitioned by day rather than in Spark's state store, and a batch rewrites only the days that it touches. Each
@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from opsgauge.functions.columns import ColumnOrName
 from opsgauge.functions.times import utc_date
@@ -20,7 +20,8 @@ from opsgauge.session import materialize
 from opsgauge.settings import Settings
 from opsgauge.sources.archive import as_landed
 from opsgauge.sources.feeds import Feed
-from opsgauge.sources.files import BATCH_DATE
+from opsgauge.sources.files import BATCH_DATE, in_feed_format
+from opsgauge.sources.lines import parse_feed_lines
 from opsgauge.sources.tables import Table
 from opsgauge.sources.warehouse import Warehouse
 
@@ -29,27 +30,33 @@ EVENT_DATE = "event_date"
 
 @dataclass(frozen=True)
 class FileStream:
-    """Where a job reads and writes. Without an ``interval`` it handles the files that are there and stops."""
+    """Where a job reads and writes. Without an ``interval`` it handles the files that are there and stops.
+
+    Files are Parquet, shaped like the archive's tables. With ``raw_files``, a job on a single feed reads that feed's
+    own JSON or CSV files instead.
+    """
 
     inbox: str
     warehouse: Warehouse
     settings: Settings
     interval: str | None = None
     max_files_per_batch: int | None = None
+    raw_files: bool = False
 
     def batch_settings(self) -> Settings:
         """The settings for one batch. A job that keeps running takes its time from the wall clock."""
         return replace(self.settings, as_of=datetime.now(UTC)) if self.interval else self.settings
 
     def read(self, schema: str) -> DataFrame:
-        reader = self.warehouse.spark.readStream.schema(schema)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.inbox)
+        return self._reader().schema(schema).parquet(self.inbox)
 
     def read_feed(self, feed: Feed) -> DataFrame:
         """A feed's arriving records, shaped like its bronze rows so that the batch cleaning applies."""
-        return as_landed(self.read(f"{feed.schema}, {BATCH_DATE} date"), feed)
+        if not self.raw_files:
+            return as_landed(self.read(f"{feed.schema}, {BATCH_DATE} date"), feed)
+        rows = in_feed_format(self._reader(), feed).load(self.inbox, recursiveFileLookup=True)
+        rows = rows.withColumn(BATCH_DATE, utc_date("_metadata.file_modification_time"))
+        return as_landed(rows if feed.format.is_csv else parse_feed_lines(rows, feed), feed)
 
     def start(
         self, name: str, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
@@ -59,6 +66,10 @@ class FileStream:
         writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}").start()
 
+    def _reader(self) -> DataStreamReader:
+        reader = self.warehouse.spark.readStream
+        return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
+
 
 def event_date(time: ColumnOrName) -> Column:
     """The day under which state is stored. Clocks that were never set share the first day of the epoch."""

@@ -1,9 +1,14 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from opsgauge.cli import main
+from opsgauge.plans.backfill import replay_feeds
+from opsgauge.sources.feeds import ENDPOINT_SNAPSHOTS, SEGMENT_FLOWS
 from opsgauge.sources.warehouse import GOLD, Warehouse
-from tests.support import only_row, values
+from opsgauge.streaming.sql import STREAM_ENDPOINT_STATE, STREAM_SEGMENT_LOSS_ALERTS
+from tests.support import assert_matches_sql, only_row, values
 
 
 def run(*arguments):
@@ -61,3 +66,18 @@ def test_staff_requests_are_applied_and_reported(tiny_archive, warehouse, capsys
     assert run("staff", "--warehouse", warehouse.root, *inputs) == 0
     assert "INSERTED" in capsys.readouterr().out
     assert only_row(warehouse.read(GOLD, "workforce_summary"))["totals"].headcount > 0
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "table", "statement"),
+    [
+        ("segment-loss", SEGMENT_FLOWS, "segment_loss_alerts", STREAM_SEGMENT_LOSS_ALERTS),
+        ("endpoint-state", ENDPOINT_SNAPSHOTS, "endpoint_state", STREAM_ENDPOINT_STATE),
+    ],
+    ids=["csv", "json"],
+)
+def test_a_stream_reads_a_feeds_own_files_in_batches(spark, tiny_archive, warehouse, job, feed, table, statement):
+    inbox = f"{replay_feeds(spark, tiny_archive, [feed])}/{feed.name}"
+    assert run("stream", job, "--inbox", inbox, "--raw-files", "--max-files", 20, "--warehouse", warehouse.root) == 0
+    assert warehouse.table(GOLD, table).version().number == 2
+    assert_matches_sql(warehouse.read(GOLD, table).drop("event_date"), statement, tiny_archive)
