@@ -24,8 +24,16 @@ def finite(value: ColumnOrName) -> Column:
 
 
 def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum to twelve decimals, the same in whatever order rows are added."""
-    return F.sum(column(value).try_cast(_FIXED_POINT))
+    """Aggregate: the sum to twelve decimals, the same in whatever order rows are added.
+
+    Spark turns a double into a decimal by way of text. Most measures have at most six decimals, and go by way of a
+    whole number instead, which is twice as fast.
+    """
+    value = column(value)
+    millionths = F.rint(value * 1e6)
+    is_short = (millionths / 1e6 == value) & (F.abs(value) < 1e9)
+    short = (millionths.cast("long") * Decimal("0.000001")).cast(_FIXED_POINT)
+    return F.sum(F.when(is_short, short).otherwise(value.try_cast(_FIXED_POINT)))
 
 
 def quotient(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:

@@ -8,6 +8,7 @@ from opsgauge.functions.numbers import exact_sum, mean, percent, percentiles, qu
 from opsgauge.functions.times import HOUR, period_start
 from opsgauge.gold.stamps import time_stamp
 from opsgauge.settings import Settings
+from opsgauge.silver.validity import timed
 
 _SEGMENT = ("segment_id", "segment_type", "location")
 
@@ -19,14 +20,14 @@ _JITTER_PER_LATENCY = 0.15
 
 def segment_performance(flows: DataFrame, settings: Settings) -> DataFrame:
     """Per segment: loss, latency, jitter, utilization and availability."""
-    measures = flows.groupBy(*_SEGMENT).agg(*_flow_measures())
+    measures = _flow_measures(flows, *_SEGMENT)
     return measures.select("*", _health(settings), time_stamp(settings, "snapshot_hour"), time_stamp(settings))
 
 
 def network_hourly(flows: DataFrame, settings: Settings) -> DataFrame:
     """The same figures per segment and UTC hour, for the network trend."""
-    hour = period_start("event_timestamp", HOUR).alias("snapshot_hour")
-    measures = flows.dropna(subset="event_timestamp").groupBy(*_SEGMENT, hour).agg(*_flow_measures())
+    hours = timed(flows).withColumn("snapshot_hour", period_start("event_timestamp", HOUR))
+    measures = _flow_measures(hours, *_SEGMENT, "snapshot_hour")
     return measures.select("*", _health(settings), time_stamp(settings))
 
 
@@ -101,9 +102,10 @@ def host_flow_summary(ip_flows: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _flow_measures() -> list[Column]:
+def _flow_measures(flows: DataFrame, *keys: str) -> DataFrame:
     flow_count, loss_sum = F.count("*"), exact_sum("packet_loss_pct")
-    return [
+    # Spark sorts the input of an aggregate with many sketches, and a leading hash is cheaper to sort by than text.
+    measures = flows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(
         quotient(loss_sum, flow_count, 3).alias("packet_loss_rate"),
         mean("latency_ms", 1).alias("avg_latency_ms"),
         percentiles("latency_ms", 0.95)[0].alias("p95_latency_ms"),
@@ -112,7 +114,8 @@ def _flow_measures() -> list[Column]:
         quotient(flow_count * 100 - loss_sum, flow_count, 2).alias("availability_rate"),
         flow_count.alias("total_flows"),
         F.count_if("anomaly_flag").alias("anomaly_count"),
-    ]
+    )
+    return measures.drop("_hash")
 
 
 def _health(settings: Settings) -> Column:

@@ -12,6 +12,7 @@ from opsgauge.operators.ordered import running_max, running_sum, with_running
 from opsgauge.session import materialize
 from opsgauge.settings import Settings
 from opsgauge.silver.network import alarm_updates
+from opsgauge.silver.validity import timed
 
 _ALARM = ("alert_key", "node", "event_id", "event_timestamp")
 
@@ -23,7 +24,7 @@ def alarm_utilization_context(alarms: DataFrame, metrics: DataFrame, settings: S
     blocks one span long. The span before an alarm is the head of the alarm's block plus the tail of the block
     before, so running totals from both ends of each block answer every alarm with two lookups.
     """
-    polled = metrics.dropna(subset=["device_name", "event_timestamp", "utilization"])
+    polled = timed(metrics).dropna(subset=["device_name", "utilization"])
     polls = polled.groupBy(_device("device_name"), "event_timestamp").agg(
         F.count("*").alias("polls"),
         F.count_if(F.col("health_status") == "CRITICAL").alias("critical"),

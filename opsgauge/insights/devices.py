@@ -7,6 +7,7 @@ from opsgauge.functions.times import DAY, MICROS, utc_date
 from opsgauge.operators.ordered import running_max, running_min, running_sum, with_running
 from opsgauge.settings import Settings
 from opsgauge.silver.bookkeeping import record_number
+from opsgauge.silver.validity import timed
 
 FORECAST_DAYS = 30
 MIN_POLLED_DAYS = 3
@@ -18,7 +19,7 @@ def state_sequence(snapshots: DataFrame) -> DataFrame:
     ``position`` counts the device's instants from 0, and ``is_new`` says that the state differs from the last.
     """
     reported = F.struct(record_number(), F.struct("compliance_state", "os_version").alias("state"))
-    instants = snapshots.dropna(subset="event_timestamp").groupBy("device_id", "event_timestamp")
+    instants = timed(snapshots).groupBy("device_id", "event_timestamp")
     states = instants.agg(F.max(reported)["state"].alias("state"))
     earlier = {"previous": running_max(F.struct("event_timestamp", "state")), "position": running_sum(F.lit(1))}
     return with_running(states, ["device_id"], ["event_timestamp"], earlier, include_current=False).select(
@@ -51,7 +52,7 @@ def endpoint_compliance_history(snapshots: DataFrame) -> DataFrame:
 
 def utilization_forecast(metrics: DataFrame, settings: Settings) -> DataFrame:
     """Per device and metric family polled on enough days: the least-squares trend and where it leads."""
-    polls = metrics.dropna(subset=["device_name", "metric_family", "event_timestamp", "utilization"])
+    polls = timed(metrics).dropna(subset=["device_name", "metric_family", "utilization"])
     days_from_now = (F.unix_micros("event_timestamp") - F.unix_micros(F.lit(settings.as_of))) / (DAY * MICROS)
     trends = polls.groupBy("device_name", "metric_family").agg(
         F.count("*").alias("poll_count"),

@@ -10,6 +10,7 @@ from opsgauge.functions.times import HOUR, period_number, utc_date
 from opsgauge.operators.ordered import running_max, with_running
 from opsgauge.settings import Settings
 from opsgauge.silver.bookkeeping import record_number
+from opsgauge.silver.validity import timed
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% lies six deviations out.
 _SKETCH_BITS = 14
@@ -53,7 +54,7 @@ def sessions_by_device_state(sessions: DataFrame, snapshots: DataFrame) -> DataF
     forward, so no session is ever paired with several snapshots.
     """
     state = F.struct("event_timestamp", record_number(), "os_name", "os_version", "compliance_state").alias("state")
-    states = snapshots.dropna(subset="event_timestamp").select("device_id", "event_timestamp", record_number(), state)
+    states = timed(snapshots).select("device_id", "event_timestamp", record_number(), state)
     uses = sessions.select("device_id", "event_timestamp", "record_no", "is_crash", "experience_score")
     timeline = states.unionByName(uses, allowMissingColumns=True).withColumn("is_session", F.isnull("state"))
     order = ["event_timestamp", "is_session", "record_no"]

@@ -8,7 +8,7 @@ from opsgauge.functions.numbers import finite, parse_decimal
 from opsgauge.functions.times import from_epoch_millis, parse_compact_date, parse_iso_time
 from opsgauge.settings import Settings
 from opsgauge.silver.bookkeeping import recency, stamps
-from opsgauge.silver.validity import event_timestamp, is_valid
+from opsgauge.silver.validity import event_timestamp, is_valid, timed
 from opsgauge.sources.files import BATCH_DATE
 
 
@@ -47,7 +47,7 @@ def alarm_updates(landed: DataFrame) -> DataFrame:
     """Every alarm update that has a time and a device, whose name is upper-cased so that spellings agree."""
     device = F.upper(F.coalesce("node", "host.hostname")).alias("device_name")
     updates = landed.select(device, event_timestamp("network_events"), "alert_key", "event_id", "severity")
-    return updates.dropna(subset=["device_name", "event_timestamp"])
+    return timed(updates).dropna(subset="device_name")
 
 
 def clean_device_metrics(landed: DataFrame, settings: Settings) -> DataFrame:

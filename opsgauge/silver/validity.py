@@ -1,8 +1,9 @@
 """Which landed rows are fit for silver, and when they happened."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsgauge.functions.columns import computed_once
 from opsgauge.functions.times import from_epoch_millis, parse_iso_time, parse_probe_time
 
 # Spark sorts NaN above infinity, so "below infinity" rules out both.
@@ -47,3 +48,8 @@ def event_timestamp(feed: str) -> Column:
     """The time of a landed row of the feed, null if unreadable."""
     parse, source = _EVENT_TIMES[feed]
     return parse(source).alias("event_timestamp")
+
+
+def timed(cleaned: DataFrame) -> DataFrame:
+    """The rows with a readable ``event_timestamp``, which is parsed once however many filters follow."""
+    return computed_once(cleaned, "event_timestamp", F.col("event_timestamp")).where(F.isnotnull("event_timestamp"))

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from opsgauge.functions.columns import quoted
+from opsgauge.functions.columns import computed_once, quoted
 from opsgauge.sources.files import BATCH_DATE, Deliveries
-from opsgauge.sources.lines import computed_once, json_object
+from opsgauge.sources.lines import json_object
 from opsgauge.sources.tables import SchemaChanged, Table
 
 # A feed with more keys than this uses them as data, and needs a map rather than columns.

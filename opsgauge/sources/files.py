@@ -68,7 +68,8 @@ class Deliveries:
     def _with_lineage(self, rows: DataFrame, ingested_at: datetime) -> DataFrame:
         path = F.col("_metadata.file_path")
         delivery = F.substring_index(path, f"/{self.feed_name}/", -1)
-        named_date = F.regexp_replace(F.url_decode(delivery), _DATE_IN_NAME, "$1-$2-$3").cast("date")
+        name = F.url_decode(F.substring_index(delivery, "/", 1))
+        named_date = F.regexp_replace(name, _DATE_IN_NAME, "$1-$2-$3").cast("date")
         return rows.withColumns(
             {
                 "_ingested_at": F.lit(ingested_at),

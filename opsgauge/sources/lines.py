@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-from opsgauge.functions.columns import ColumnOrName, is_blank_line, quoted
+from opsgauge.functions.columns import ColumnOrName, computed_once, is_blank_line, quoted
 from opsgauge.functions.numbers import parse_decimal
 from opsgauge.sources.feeds import Feed, Format
 
@@ -92,11 +92,6 @@ def is_json_object(line: ColumnOrName) -> Column:
     return json_object(line, StructType()).isNotNull()
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column as a generator, which keeps Catalyst from copying it into every filter on it."""
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
-
-
 def _other_columns(lines: DataFrame) -> list[str]:
     return [quoted(name) for name in lines.columns if name != "line"]
 

@@ -10,7 +10,7 @@ from opsgauge.functions.times import HOUR, period_start
 from opsgauge.operators.merge import clustered_by_day, days_in
 from opsgauge.session import materialize
 from opsgauge.settings import Settings
-from opsgauge.silver.validity import event_timestamp, is_valid
+from opsgauge.silver.validity import event_timestamp, is_valid, timed
 from opsgauge.sources.feeds import APP_SESSIONS
 from opsgauge.sources.files import ARRIVAL, BATCH_DATE
 from opsgauge.sources.tables import Table
@@ -46,18 +46,17 @@ def keep_app_health_hourly(stream: FileStream) -> StreamingQuery:
 def _reports(landed: DataFrame) -> DataFrame:
     """Valid, timed reports, reduced to their measures and a digest of everything that they said."""
     said = landed.drop("record_no", BATCH_DATE, ARRIVAL).columns
-    happened = event_timestamp(APP_SESSIONS.name)
-    reports = landed.where(is_valid(APP_SESSIONS.name)).select(
+    valid = landed.where(is_valid(APP_SESSIONS.name)).select("*", event_timestamp(APP_SESSIONS.name))
+    return timed(valid).select(
         F.unhex(F.sha2(F.to_json(F.struct(*said)), 256)).alias("digest"),
         trimmed("app_name"),
-        period_start(happened, HOUR).alias("hour_start"),
+        period_start("event_timestamp", HOUR).alias("hour_start"),
         "experience_score",
         "response_time_ms",
         "crash_flag",
         "error_code",
-        event_date(happened),
+        event_date("event_timestamp"),
     )
-    return reports.dropna(subset="hour_start")
 
 
 def _append_unseen(seen: Table, batch: DataFrame, batch_id: int) -> None:

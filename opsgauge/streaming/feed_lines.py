@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsgauge.functions.columns import is_blank_line
+from opsgauge.functions.columns import computed_once, is_blank_line
 from opsgauge.operators.documents import union_all
 from opsgauge.session import run_together
 from opsgauge.sources.feeds import DNS_QUERIES, INFRA_ALERTS, IP_FLOWS
 from opsgauge.sources.files import ARRIVAL, BATCH_DATE, arrival
-from opsgauge.sources.lines import computed_once, is_json_object, parse_feed_lines, well_formed
+from opsgauge.sources.lines import is_json_object, parse_feed_lines, well_formed
 from opsgauge.sources.warehouse import BRONZE, Warehouse
 from opsgauge.streaming.runner import FileStream
 

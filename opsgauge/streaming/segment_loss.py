@@ -8,6 +8,7 @@ from opsgauge.functions.numbers import exact_sum, quotient
 from opsgauge.functions.times import HOUR, MINUTE, period_start, shifted
 from opsgauge.settings import Settings
 from opsgauge.silver.endpoint import clean_segment_flows
+from opsgauge.silver.validity import timed
 from opsgauge.sources.feeds import SEGMENT_FLOWS
 from opsgauge.sources.warehouse import GOLD, SILVER
 from opsgauge.streaming.runner import EVENT_DATE, FileStream, accumulate, derive_days, event_date
@@ -32,7 +33,7 @@ def keep_segment_loss_alerts(stream: FileStream) -> StreamingQuery:
 
     flows = clean_segment_flows(stream.read_feed(SEGMENT_FLOWS), stream.settings)
     samples = flows.select("segment_id", "event_timestamp", "packet_loss_pct", "anomaly_flag", "latency_ms")
-    return stream.start("segment_loss_alerts", samples.dropna(subset=["segment_id", "event_timestamp"]), update)
+    return stream.start("segment_loss_alerts", timed(samples).dropna(subset="segment_id"), update)
 
 
 def _slide_sums(samples: DataFrame) -> DataFrame:

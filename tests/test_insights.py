@@ -193,3 +193,32 @@ def test_a_planted_outage_is_blamed_on_its_segment_rather_than_on_constant_alarm
         (moment(lossy_hour * HOUR), 2, "NETWORK_ALARM"),
         (moment(mysterious_hour * HOUR), 1, "UNEXPLAINED"),
     ]
+
+
+def test_dns_trouble_alerts_and_device_changes_are_each_found_among_odd_rows(spark, tmp_path):
+    dns_hour, alert_hour, change_hour = 5, 12, 39
+    place = {"app_name": "Mail", "network_segment": "S1", "location": " North ", "device_id": "d"}
+    sessions = [
+        session(hour * HOUR, (40 if hour in (dns_hour, alert_hour, change_hour) else 90) + n, **place)
+        for hour in range(40)
+        for n in range(5)
+    ]
+    odd_sessions = [session(0), session(0, None, **place), session(0, **place) | {"event_time": "unknown"}]
+    slow_lookup = {"feed": "dns_queries", "line": dns_line(f"Jan 10 {dns_hour:02d}:10:00", "client", ms="900")}
+    alert = {"alert_id": "a", "timestamp": iso(alert_hour * HOUR), "severity": "high", "location": "North"}
+    flow = {"segment_id": "S1", "src_ip": "client", "latency_ms": 1, "packet_loss_pct": 9}
+    archive = write_archive(
+        tmp_path,
+        app_sessions=sessions + odd_sessions,
+        segment_flows=[flow, flow, {}],
+        feed_lines=[slow_lookup, slow_lookup, {"feed": "infra_alerts", "line": json.dumps(alert)}],
+        endpoint_snapshots=[
+            {"device_id": "d", "event_time": iso(hour * HOUR), "os_version": version}
+            for hour, version in ((0, "1"), (2, "1 "), (change_hour, "2"), (change_hour, "2"))
+        ],
+    )
+    assert values(queries.incident_cause_ranking(spark, archive), "hour_start", "cause", "exposed_sessions") == [
+        (moment(dns_hour * HOUR), "DNS", 5),
+        (moment(alert_hour * HOUR), "INFRA_ALERT", 5),
+        (moment(change_hour * HOUR), "DEVICE_CHANGE", 5),
+    ]

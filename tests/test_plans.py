@@ -52,6 +52,10 @@ def test_a_line_is_not_parsed_again_for_each_filter_and_field(layers):
     assert physical_plan(layers.silver("dns_queries").where("is_suspicious")).count("regexp_replace(") == 1
 
 
+def test_a_time_is_not_parsed_again_for_each_filter(spark, tiny_archive):
+    assert physical_plan(dashboard.network_time_of_day(spark, tiny_archive)).count("RLIKE(") == 1
+
+
 def test_a_hot_key_is_split_when_its_figures_are_too_many_to_broadcast(spark, configure):
     configure(
         {

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from opsgauge.sources.archive import Archive
-from opsgauge.workforce import changes, directory, reports, sql
+from opsgauge.workforce import changes, directory, queries, reports, sql
 from opsgauge.workforce.model import EMPLOYEE_COLUMNS, REQUEST_TYPES
 from opsgauge.workforce.store import StaffStore, apply_requests
 from opsgauge.workforce.validation import normalize_employees, validation_report
@@ -116,6 +116,15 @@ def test_a_tangled_log_with_a_hot_employee_matches_one_by_one_replay(spark, tmp_
     assert_matches_sql(outcomes, sql.replay("SELECT request_no, outcome FROM answers"), archive)
 
 
+def test_the_error_table_lists_exactly_the_requests_that_changed_nothing(spark, sample_archive):
+    refused = queries.refused_employee_requests(spark, sample_archive)
+    expected = """
+        SELECT request_no, request_type, batch_reference, employee_id, outcome FROM answers
+        WHERE outcome IN ('INVALID', 'REJECTED', 'NOT_FOUND', 'NOT_APPLIED')"""
+    assert_matches_sql(refused.drop("message"), sql.replay(expected), sample_archive)
+    assert all(values(refused, "message"))
+
+
 def test_a_rerun_after_a_stop_applies_nothing_twice(spark, warehouse, monkeypatch):
     # Applied a second time, the first transfer would succeed.
     requests = [
