@@ -165,7 +165,8 @@ class _Encoder:
 
         symbols = alphabet[characters]
         suffixes, prefixes = _suffix_array(symbols, self._depth), strings_at(symbols, self._depth)
-        firsts, lasts = (_bisect(prefixes, suffixes, np.where(within, spelled, fill)) for fill in (0, 2**32 - 1))
+        firsts = _bisect(prefixes, suffixes, spelled, np.less)
+        lasts = _bisect(prefixes, suffixes, np.where(within, spelled, 2**32 - 1), np.less_equal)
         starts, ids = suffixes[spread(firsts, lasts - firsts)], np.repeat(self._ids[possible], lasts - firsts)
         fits = starts + self._sizes[ids] <= np.repeat(bounds[1:], np.diff(bounds))[starts]
         strange = np.ones(len(symbols), bool)
@@ -236,11 +237,11 @@ def _suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
         ranks = dense_ranks(keys)
 
 
-def _bisect(prefixes: np.ndarray, suffixes: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-    """For each row of symbols, how many suffixes sort before it."""
+def _bisect(prefixes: np.ndarray, suffixes: np.ndarray, patterns: np.ndarray, precedes: np.ufunc) -> np.ndarray:
+    """For each row of symbols, how many suffixes precede it."""
     wanted = patterns.astype(">u4").view(prefixes.dtype).ravel()
     counts = np.zeros(len(wanted), np.int64)
     for bit in reversed(range(len(suffixes).bit_length())):
         tried = np.minimum(counts + (1 << bit), len(suffixes))
-        counts = np.where(prefixes[suffixes[tried - 1]] < wanted, tried, counts)
+        counts = np.where(precedes(prefixes[suffixes[tried - 1]], wanted), tried, counts)
     return counts
