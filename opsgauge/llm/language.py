@@ -57,10 +57,9 @@ class LanguageModel:
         blame = errors @ self.output.T * (features > 0)
         # Pooling passes the gradient only to the bytes under each filter's strongest response.
         seen = windows[examples[:, None, None], responses.argmax(axis=0)[:, :, None] + np.arange(_WIDEST)]
-        embedding = np.zeros_like(self.embedding)
-        np.add.at(embedding, seen, (blame[:, :, None] * self.filters.T).reshape(*seen.shape, EMBEDDING_SIZE))
+        pulls = (blame[:, :, None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
         return {
-            "embedding": embedding,
+            "embedding": np.stack([np.bincount(seen.ravel(), pull, len(self.embedding)) for pull in pulls.T], axis=1),
             "filters": np.einsum("wf,wfi->if", blame, self.embedding[seen].reshape(*blame.shape, -1)),
             "filter_bias": blame.sum(axis=0),
             "output": features.T @ errors,
@@ -71,7 +70,7 @@ class LanguageModel:
         """Indexed by position, window and filter."""
         embedded = self.embedding.take(windows, axis=0).reshape(len(windows), -1)
         patches = sliding_window_view(embedded, len(self.filters), axis=1)[:, ::EMBEDDING_SIZE].swapaxes(0, 1)
-        return (patches.reshape(-1, len(self.filters)) @ self.filters).reshape(WINDOW_BYTES, len(windows), -1)
+        return patches @ self.filters
 
     def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(pooled + self.filter_bias, 0)
