@@ -111,7 +111,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, anchor_size: int) -> It
         data, bounds = flat_bytes(texts["content"])
         if len(data) < length:
             continue
-        turns, least = _anchor_runs(data, length, anchor_size)
+        turns, least, anchored = _anchor_runs(data, length, anchor_size)
         limits = np.maximum(bounds[1:] - length + 1, bounds[:-1])
         cuts = np.union1d(turns, np.append(bounds, limits))
         rows = np.searchsorted(bounds, cuts[:-1], side="right") - 1
@@ -124,8 +124,8 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, anchor_size: int) -> It
         starts, ends, rows, anchors = starts[order], ends[order], rows[order], anchors[order]
         copies, view = texts["copies"].to_numpy()[rows], data.data
         fingerprints = (xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.data, ends.data, strict=True))
-        # A fragment that is longer than one anchor can serve holds that anchor more than once.
-        holds_two = ends - starts > 2 * length - anchor_size
+        # A fragment that goes on after a suffix that starts with the anchor holds that anchor a second time.
+        holds_two = np.searchsorted(anchored, starts) < np.searchsorted(anchored, ends - length)
         yield pa.record_batch({
             "doc": texts["doc"].take(rows),
             "start": (starts - bounds[rows]).astype(np.int32),
@@ -138,21 +138,21 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, anchor_size: int) -> It
         })
 
 
-def _anchor_runs(data: np.ndarray, length: int, anchor_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which the suffixes' anchor changes, and the anchor's hash from there on."""
-    turns, anchors = [], []
+def _anchor_runs(data: np.ndarray, length: int, anchor_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the suffixes' anchor changes, its hash from there on, and which suffixes start with their anchor."""
+    parts = []
     for first in range(0, len(data) - length + 1, _HASHED_AT_ONCE):
-        values = data[first : first + _HASHED_AT_ONCE + length - 1].astype(np.uint64)
+        hashes = data[first : first + _HASHED_AT_ONCE + length - 1].astype(np.uint64)
         for step in _doubling_steps(anchor_size):
-            mixed = (values[:-step] + np.uint64(step)) * _ODD_MULTIPLIER
-            values = mixed ^ mixed >> np.uint64(32) ^ values[step:]
+            mixed = (hashes[:-step] + np.uint64(step)) * _ODD_MULTIPLIER
+            hashes = mixed ^ mixed >> np.uint64(32) ^ hashes[step:]
+        least = hashes
         for step in _doubling_steps(length - anchor_size + 1):
-            values = np.minimum(values[:-step], values[step:])
-        places = run_starts(values)
-        turns.append(first + places)
-        anchors.append(values[places])
-    turns, anchors = np.concatenate(turns), np.concatenate(anchors)
-    return turns[changes(anchors)], anchors[changes(anchors)]
+            least = np.minimum(least[:-step], least[step:])
+        turns = run_starts(least)
+        parts.append((first + turns, least[turns], first + np.flatnonzero(hashes[: len(least)] == least)))
+    turns, anchors, anchored = map(np.concatenate, zip(*parts, strict=True))
+    return turns[changes(anchors)], anchors[changes(anchors)], anchored
 
 
 def _doubling_steps(span: int) -> Iterator[int]:
