@@ -24,7 +24,7 @@ CORPUS = [
     "zw@post.example is the address of the office in Harbrook",
     "Oneoff appears beside 10.0.0.1 in a copied text",
     "Oneoff appears beside 10.0.0.1 in a copied text",
-    *["Write to the office in the harbour today, or ask at the address of it"] * 20,
+    *["Write to the office in the harbours today, or ask at the address of it"] * 20,
 ]
 
 
