@@ -32,10 +32,10 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 30
 
     # A longer run is covered by its runs of min_lines, so no deeper interval is needed to find all its lines.
     matched = F.when(F.col("position") > F.col("first"), F.col("length")).otherwise(F.col("earlier_match"))
-    chars_ahead = (F.when(matched > n, F.lead("chars", n).over(along_sequence())).otherwise(0) for n in range(min_lines))
-    run_end = F.when((matched >= min_lines) | (sum(chars_ahead) >= min_chars), F.col("position") + matched)
-    reach = F.max("run_end").over(along_sequence())
-    marked = placed.withColumn("run_end", run_end).withColumn("removed", F.when(reach > F.col("position"), F.col("line_no")))
+    chars = sum(F.when(matched > n, F.lead("chars", n).over(along_sequence())).otherwise(0) for n in range(min_lines))
+    run_end = F.when((matched >= min_lines) | (chars >= min_chars), F.col("position") + matched)
+    covered = F.max("run_end").over(along_sequence()) > F.col("position")
+    marked = placed.withColumn("run_end", run_end).withColumn("removed", F.when(covered, F.col("line_no")))
     findings = marked.groupBy("doc").agg(F.collect_list("removed").alias("removed"), F.max(_repeat()).alias("longest"))
 
     def columns(found: Column) -> dict[str, Column]:
@@ -65,10 +65,12 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     worded = F.filter(numbered, lambda item: item["line"].rlike(WORD))
     keyed = docs.select(document_key().alias("doc"), "text")
     lines = keyed.select("doc", F.posexplode(worded).alias("nth", "item"))
-    lines = materialize(lines.selectExpr("doc", "nth", "item.line_no", "md5(item.line) symbol", "length(item.line) chars"))
-    repeated = lines.join(lines.groupBy("symbol").count().where("count > 1"), "symbol", "left_semi")
+    digest, chars = F.unhex(F.md5("item.line")).alias("digest"), F.length("item.line").alias("chars")
+    lines = materialize(lines.select("doc", "nth", "item.line_no", digest, chars))
+    repeated = lines.groupBy("digest").count().where("count > 1")
+    ids = materialize(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
 
-    in_order = repeated.repartitionByRange("doc").distinct()
+    in_order = lines.join(ids, "digest").drop("digest").repartitionByRange("doc").distinct()
     gaps = F.col("nth") - F.row_number().over(Window.partitionBy("doc").orderBy("nth"))
     remaining = F.max("nth").over(Window.partitionBy("doc", "gaps")) - F.col("nth") + 1
     in_order = in_order.withColumn("gaps", gaps).withColumn("remaining", remaining).sortWithinPartitions("doc", "nth")
@@ -76,11 +78,11 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _with_earlier_match(array: DataFrame, max_depth: int) -> DataFrame:
-    """Add ``earlier_match``: how many lines, up to ``max_depth``, a suffix's first copy shares with an earlier suffix."""
+    """Add ``earlier_match``: the lines, up to ``max_depth``, that a suffix's first copy shares with an earlier one."""
     depths = range(1, max_depth + 1)
     openings = {f"opening_{depth}": running_max(F.when(F.col("lcp") < depth, F.col("rank"))) for depth in depths}
-    opened = with_running(array.select("rank", "lcp", "first", F.lit(0).alias("all")), ["all"], ["rank"], openings)
-    members = materialize(opened).select("rank", "first", F.posexplode(F.array(*openings)).alias("level", "interval"))
+    array = materialize(with_running(array.withColumn("all", F.lit(0)), ["all"], ["rank"], openings))
+    members = array.select("rank", "first", F.posexplode(F.array(*openings)).alias("level", "interval"))
     originals = members.groupBy("level", "interval").agg(F.min("first").alias("original"))
     later = members.join(originals, ["level", "interval"]).where("first > original")
     matches = later.groupBy("rank").agg((F.max("level") + 1).alias("earlier_match"))

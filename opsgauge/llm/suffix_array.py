@@ -1,11 +1,12 @@
 """A distributed suffix array with its longest-common-prefix array, in DataFrame operations only.
 
-The input has one row per symbol: its ``position``, a hex digest ``symbol``, and the number of symbols ``remaining``
-in its sequence, itself included. Positions are consecutive within a sequence.
+The input has one row per symbol: its ``position``, the ``symbol`` as a number, and how many symbols are
+``remaining`` in its sequence, itself included. Positions are consecutive within a sequence.
 
-Prefix doubling (Manber and Myers, 1993) ranks the suffixes by their first 1, 2, 4, ... symbols. A rank is the number
-of smaller suffixes. So it stays valid once its ties are settled, and a sequence without open ties leaves the
-computation. Equal prefixes are counted before they are sorted, which keeps large groups of copies off any one task.
+Prefix doubling (Manber and Myers, 1993) sorts the suffixes by a few leading symbols, and then by twice as many with
+each pass. A rank is the number of smaller suffixes. So it stays valid once its ties are settled, and a sequence
+without open ties leaves the computation. Equal prefixes are counted before they are sorted, which keeps large groups
+of copies off any one task.
 """
 
 from functools import reduce
@@ -13,79 +14,70 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from opsgauge.operators.ordered import running_sum, with_running
 from opsgauge.session import materialize
 
-# Common prefixes are measured on every third level of ranks, one octal digit of their length at a time.
-_LEVELS_PER_DIGIT = 3
 
-
-def suffix_array(symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
+def suffix_array(symbols: DataFrame, first_span_bits: int = 4) -> tuple[DataFrame, DataFrame]:
     """The ``rank`` of the suffix at each ``position``, and the array itself with one row per distinct suffix.
 
     A row of the array has its ``rank``, the number of ``copies``, the ``first`` position among them, its ``length``,
-    and the symbols that it shares with the row before (``lcp``) and with the row after (``next_lcp``).
+    and the symbols that it shares with the row before (``lcp``) and with the row after (``next_lcp``). The first
+    pass sorts by ``2 ** first_span_bits`` symbols.
     """
-    levels = _doubled(symbols)
-    ranks = reduce(DataFrame.union, (level.where("NOT open") for level in levels))
+    width = 2**first_span_bits
+    prefixes = symbols.select("position", "remaining", _ahead("symbol", 1, width))
+    levels = _doubled(prefixes, width)
+    ranks = reduce(DataFrame.union, (level.where("NOT open") for level in levels.values()))
     figures = F.count("*").alias("copies"), F.min("position").alias("first"), F.max("remaining").alias("length")
     suffixes = materialize(ranks.groupBy("rank").agg(*figures))
 
-    before = suffixes.selectExpr("rank + copies AS rank", "rank AS rank_before", "first AS first_before")
-    neighbours = materialize(_with_common_prefix(suffixes.select("rank", "first").join(before, "rank"), levels))
-    array = suffixes.join(neighbours.select("rank", "lcp"), "rank", "left")
-    array = array.join(neighbours.selectExpr("rank_before AS rank", "lcp AS next_lcp"), "rank", "left")
-    return ranks.select("position", "rank"), materialize(array.fillna(0, ["lcp", "next_lcp"]))
+    # A common prefix is measured like a number, digit by digit: in long strides first and in single symbols last.
+    before = suffixes.selectExpr("rank + copies AS rank", "rank AS rank_before", "first AS first_before", "0L AS lcp")
+    pairs = suffixes.select("rank", "first").join(before, "rank")
+    for span in reversed(list(levels)[::first_span_bits]):
+        pairs = _extended(pairs, levels[span].select("position", _ahead("rank", span, width)), span)
+    pairs = materialize(_extended(pairs, prefixes.drop("remaining"), 1))
+
+    array = suffixes.join(pairs.select("rank", "lcp"), "rank", "left")
+    array = array.join(pairs.selectExpr("rank_before AS rank", "lcp AS next_lcp"), "rank", "left")
+    return ranks.select("position", "rank"), array.fillna(0, ["lcp", "next_lcp"])
 
 
 def along_sequence() -> WindowSpec:
     return Window.partitionBy(F.col("position") + F.col("remaining")).orderBy("position")
 
 
-def _doubled(symbols: DataFrame) -> list[DataFrame]:
-    """Level k ranks by 2 ** k symbols. ``open`` marks the sequences that go on to the next level."""
-    total = max(symbols.count(), 1)
-    rows = symbols.select("position", "remaining", F.lit(0).cast("long").alias("rank"), F.col("symbol").alias("next"))
-    share = F.conv(F.substring("next", 1, 8), 16, 10).cast("long") / 16**8
+def _ahead(name: str, stride: int, count: int) -> Column:
+    """Up to ``count`` values of a sequence from here on, ``stride`` apart."""
+    lane = Window.partitionBy(F.col("position") + F.col("remaining"), F.col("position") % stride).orderBy("position")
+    return F.collect_list(name).over(lane.rowsBetween(0, count - 1)).alias("next")
+
+
+def _doubled(prefixes: DataFrame, span: int) -> dict[int, DataFrame]:
+    """The ranks by ever longer spans of symbols. ``open`` marks the sequences that go on to the next pass."""
     whole_sequence = along_sequence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    levels: list[DataFrame] = []
+    rows, levels = prefixes.withColumn("rank", F.lit(0).cast("long")), {}
     while not levels or not rows.isEmpty():
-        span = 2 ** len(levels)
-        ahead = {"next": F.lead("rank", span, -1).over(along_sequence()), "open": F.max("tied").over(whole_sequence)}
-        levels.append(materialize(_refined(rows, share, span).withColumns(ahead).drop("tied")))
-        rows, share = levels[-1].where("open"), F.col("next") / total
+        outlook = {"next": F.lead("rank", span, -1).over(along_sequence()), "open": F.max("tied").over(whole_sequence)}
+        levels[span] = materialize(_refined(rows, span).withColumns(outlook).drop("tied"))
+        rows, span = levels[span].where("open"), 2 * span
     return levels
 
 
-def _refined(rows: DataFrame, share: Column, span: int) -> DataFrame:
-    """Add to each ``rank`` the number of its rows with a smaller ``next``, which ``share`` scales to at most 1.
-
-    That running sum is taken within ranges of ``next`` and then across them, since one rank may hold most rows.
-    """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _refined(rows: DataFrame, span: int) -> DataFrame:
+    """Add to each ``rank`` the number of its rows with a smaller ``next``."""
     pairs = rows.groupBy("rank", "next").agg(F.count("*").alias("size"), F.max("remaining").alias("longest"))
-    pairs = pairs.withColumn("range", F.floor(share * ranges))
-
-    def earlier(*group: str, order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy(*group).orderBy(order)) - F.col("size")
-
-    totals = rows.groupBy("rank", F.floor(share * ranges).alias("range")).agg(F.count("*").alias("size"))
-    offsets = totals.select("rank", "range", earlier("rank", order="range").alias("offset"))
-    placed = pairs.withColumn("within", earlier("rank", "range", order="next")).join(offsets, ["rank", "range"])
-    names = placed.selectExpr("rank", "next", "offset + within AS gain", f"size > 1 AND longest > {span} AS tied")
-    return rows.join(names, ["rank", "next"]).selectExpr("position", "remaining", "rank + gain AS rank", "tied")
-
-
-def _with_common_prefix(pairs: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Add the ``lcp`` of the different suffixes at ``first`` and ``first_before``, from long strides to short ones."""
-    pairs = pairs.withColumn("lcp", F.lit(0).cast("long"))
-    for level in reversed(range(0, len(levels), _LEVELS_PER_DIGIT)):
-        span = 2**level
-        strides = [F.lead("rank", step * span).over(along_sequence()) for step in range(2**_LEVELS_PER_DIGIT - 1)]
-        ahead = levels[level].select("position", F.array(*strides).alias("ranks"))
-        for side in ("first", "first_before"):
-            pairs = pairs.withColumn("position", F.col(side) + F.col("lcp"))
-            pairs = pairs.join(ahead.withColumnRenamed("ranks", f"at_{side}"), "position", "left")
-        equal = F.zip_with("at_first", "at_first_before", lambda a, b: F.coalesce(a == b, F.lit(False)))
-        shared = F.coalesce(F.array_position(F.array_append(equal, False), False) - 1, F.lit(0))
-        pairs = pairs.withColumn("lcp", F.col("lcp") + shared * span).drop("position", "at_first", "at_first_before")
-    return pairs
+    pairs = with_running(pairs, ["rank"], ["next"], {"up_to": running_sum("size")})
+    names = pairs.selectExpr("rank", "next", "up_to - size AS smaller", f"size > 1 AND longest > {span} AS tied")
+    return rows.join(names, ["rank", "next"]).selectExpr("position", "remaining", "rank + smaller AS rank", "tied")
+
+
+def _extended(pairs: DataFrame, strides: DataFrame, span: int) -> DataFrame:
+    """Lengthen the ``lcp`` of the different suffixes at ``first`` and ``first_before`` by their equal strides."""
+    for side in ("first", "first_before"):
+        pairs = pairs.withColumn("position", F.col(side) + F.col("lcp"))
+        pairs = pairs.join(strides.withColumnRenamed("next", f"at_{side}"), "position", "left")
+    equal = F.zip_with("at_first", "at_first_before", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    shared = F.coalesce(F.array_position(F.array_append(equal, False), False) - 1, F.lit(0))
+    return pairs.withColumn("lcp", F.col("lcp") + shared * span).drop("position", "at_first", "at_first_before")

@@ -1,4 +1,3 @@
-import hashlib
 import random
 from itertools import pairwise
 from os.path import commonprefix
@@ -26,13 +25,12 @@ def by_brute_force(texts, min_lines, min_chars):
 
 
 def test_the_suffix_array_and_its_prefix_lengths_match_a_plain_sort(spark):
-    sequences = ["banana", "banana", "a" * 11, "abababababa" + "c", "abababababa" + "d", "n"]
+    sequences = ["banana", "banana", "a" * 19, "ab" * 10 + "c", "ab" * 10 + "d", "n"]
     suffixes = {100 * n + at: text[at:] for n, text in enumerate(sequences) for at in range(len(text))}
-    digest = {letter: hashlib.md5(letter.encode()).hexdigest() for letter in "abcdn"}
-    rows = [(position, digest[suffix[0]], len(suffix)) for position, suffix in suffixes.items()]
-    ranks, array = suffix_array(table(spark, rows, "position long, symbol string, remaining int"))
+    rows = [(position, ord(suffix[0]), len(suffix)) for position, suffix in suffixes.items()]
+    ranks, array = suffix_array(table(spark, rows, "position long, symbol long, remaining int"), first_span_bits=2)
 
-    ordered = sorted(suffixes.values(), key=lambda suffix: [digest[letter] for letter in suffix])
+    ordered = sorted(suffixes.values())
     assert values(ranks) == [(position, ordered.index(suffix)) for position, suffix in suffixes.items()]
     shared = [len(commonprefix(pair)) for pair in pairwise(["", *dict.fromkeys(ordered), ""])]
     assert [row[1:] for row in values(array, "rank", "lcp", "next_lcp")] == list(pairwise(shared))
