@@ -43,12 +43,15 @@ def _is_card(value: Column) -> Column:
     return F.length(_digits(value)).between(14, 19) & (luhn % 10 == 0)
 
 
+def _is_phone(value: Column) -> Column:
+    return F.length(_digits(value)).between(10, 15)
+
+
 @dataclass(frozen=True)
 class Kind:
-    """A kind of entity. Every match holds ``clue``, which is cheap to look for; ``identity`` makes spellings equal."""
+    """A kind of entity. ``identity`` makes the spellings of one entity equal."""
 
     name: str
-    clue: str
     pattern: str
     is_valid: Callable[[Column], Column]
     identity: Callable[[Column], Column]
@@ -58,17 +61,16 @@ class Kind:
 KINDS = (
     Kind(
         "email",
-        "@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         F.isnotnull,
         F.lower,
     ),
-    Kind("ip", r"[0-9]\.", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address, F.lower),
-    Kind("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", _is_card, _digits),
-    Kind(
-        "phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(10, 15), _digits
-    ),
+    Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address, F.lower),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card, _digits),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, _digits),
 )
+# Every entity holds one of these characters, so a text without any needs no closer look.
+_CLUE = "[0-9@]"
 
 
 def first_half(term: Column) -> Column:
@@ -78,7 +80,7 @@ def first_half(term: Column) -> Column:
 
 @dataclass(frozen=True)
 class Sanitiser:
-    """A term and an entity occur together when at most ``reach`` characters lie between their far and near ends.
+    """A term occurs together with an entity when it lies wholly within ``reach`` characters of it.
 
     ``threshold`` is the share of an entity's information that a term must not reveal. ``min_support`` is the number
     of different passages in different documents that must show the two together, so that one passage and its
@@ -100,9 +102,10 @@ def entity_spans(text: Column) -> Column:
             return _span(match, place, kind.name, entity.alias("entity"))
 
         valid = F.filter(located(text, kind.pattern), lambda match: kind.is_valid(match["value"]))
-        return F.when(text.rlike(kind.clue), F.transform(valid, described)).otherwise(F.array())
+        return F.transform(valid, described)
 
-    return F.sort_array(F.concat(*(of_kind(place, kind) for place, kind in enumerate(KINDS))))
+    spans = F.sort_array(F.concat(*(of_kind(place, kind) for place, kind in enumerate(KINDS))))
+    return F.when(text.rlike(_CLUE), spans).otherwise(F.array())
 
 
 def disclosing_terms(docs: DataFrame, sanitiser: Sanitiser = Sanitiser()) -> DataFrame:
@@ -149,9 +152,11 @@ def sanitise(docs: DataFrame, sanitiser: Sanitiser = Sanitiser()) -> DataFrame:
     slot = F.pmod(F.xxhash64("term"), F.lit(_SIEVE_SLOTS)).alias("slot")
     # The sieve has a fixed greatest size, and spares nearly all words the shuffle of the exact join.
     sieve = F.broadcast(terms.select(slot).distinct())
-    used = docs.select(document_key().alias("doc"), "text").select("doc", F.explode(_terms(F.col("text"))).alias("term"))
+    keyed = docs.select(document_key().alias("doc"), "text")
+    used = keyed.select("doc", F.explode(_terms(F.col("text"))).alias("term"))
     hits = used.select("*", slot).join(sieve, "slot", "left_semi").join(terms, "term")
-    findings = hits.groupBy("doc").agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("terms"))
+    replacements = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))
+    findings = hits.groupBy("doc").agg(replacements.alias("terms"))
 
     marked = with_findings(docs, document_key(), materialize(findings), lambda found: {"spans": found["terms"]})
     marked = computed_once(marked, "spans", _all_spans(text_or_empty(), F.col("spans")))
@@ -166,7 +171,7 @@ def _span(match: Column, place: int, kind: str, detail: Column) -> Column:
 
 def _terms(text: Column) -> Column:
     """The distinct terms in lower case."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM_PATTERN), 0), lambda term: F.lower(term)))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM_PATTERN), 0))
 
 
 def _mentions(docs: DataFrame, reach: int) -> DataFrame:
@@ -193,7 +198,8 @@ def _all_spans(text: Column, replacements: Column) -> Column:
         return span.withField("replacement", label).dropFields("entity")
 
     def hidden_term(match: Column) -> Column:
-        return _span(match, len(KINDS), TERM, F.try_element_at(replacements, F.lower(match["value"])).alias("replacement"))
+        replacement = F.try_element_at(replacements, F.lower(match["value"]))
+        return _span(match, len(KINDS), TERM, replacement.alias("replacement"))
 
     def with_terms(entities: Column) -> Column:
         def is_wanted(term: Column) -> Column:
