@@ -14,6 +14,10 @@ from opsgauge.functions.columns import ColumnOrName, column
 
 # Holds any 64-bit counter, and fractions far finer than any feed reports.
 _FIXED_POINT = "decimal(32,12)"
+# From here up a double has no decimals left to round, and a decimal sum of many such values could overflow.
+_HUGE = 1e15
+# Huge values are summed in this unit, so that not even the largest doubles overflow.
+_HUGE_UNIT = 2.0**64
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
@@ -24,16 +28,21 @@ def finite(value: ColumnOrName) -> Column:
 
 
 def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum to twelve decimals, the same in whatever order rows are added.
+    """Aggregate: the sum to twelve decimals, the same in whatever order rows are added. See also ``huge_sum``.
 
     Spark turns a double into a decimal by way of text. Most measures have at most six decimals, and go by way of a
     whole number instead, which is twice as fast.
     """
     value = column(value)
     millionths = F.rint(value * 1e6)
-    is_short = (millionths / 1e6 == value) & (F.abs(value) < 1e9)
+    is_short = (millionths / 1e6 == value) & (_magnitude(value) < 1e9)
     short = (millionths.cast("long") * Decimal("0.000001")).cast(_FIXED_POINT)
-    return F.sum(F.when(is_short, short).otherwise(value.try_cast(_FIXED_POINT)))
+    return F.sum(F.when(is_short, short).when(_magnitude(value) < _HUGE, value.cast(_FIXED_POINT)))
+
+
+def huge_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the values from 1e15 up, which ``exact_sum`` leaves to it, summed as doubles for ``mean_of_sums``."""
+    return F.sum(F.when(_magnitude(value) >= _HUGE, column(value) / _HUGE_UNIT))
 
 
 def quotient(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
@@ -41,7 +50,9 @@ def quotient(numerator: ColumnOrName, denominator: ColumnOrName, places: int) ->
 
     The division keeps a dozen decimals or more, enough to tell a tie from a near miss over billions of rows.
     """
-    return F.round(F.try_divide(column(numerator).try_cast("decimal(38,14)"), denominator), places).cast("double")
+    exact = F.round(F.try_divide(column(numerator).try_cast("decimal(38,14)"), denominator), places)
+    beyond_fixed_point = F.round(F.try_divide(column(numerator).cast("double"), denominator), places)
+    return F.coalesce(exact.cast("double"), beyond_fixed_point)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
@@ -60,7 +71,24 @@ def percent_of_doubles(part: Column, whole: Column, places: int) -> Column:
 
 def mean(value: ColumnOrName, places: int) -> Column:
     """Aggregate: the mean of the non-null values, rounded half-up."""
-    return quotient(exact_sum(value), F.count(value), places)
+    return mean_of_sums(exact_sum(value), huge_sum(value), F.count(value), places)
+
+
+def mean_of_sums(exact: Column, huge: Column, count: Column, places: int) -> Column:
+    """A mean from its ``exact_sum``, ``huge_sum`` and count, each of which may have been added up from parts."""
+    approximate = F.try_divide(huge, count) * _HUGE_UNIT + F.try_divide(F.zeroifnull(exact).cast("double"), count)
+    return F.coalesce(F.round(approximate, places), quotient(exact, count, places))
+
+
+def mean_of_ratios(value: ColumnOrName, places: int) -> Column:
+    """Aggregate: as ``mean``, for quotients such as 1/3, which twelve decimals only come close to."""
+    return mean_of_ratio_sums(exact_sum(value), huge_sum(value), F.count(value), places)
+
+
+def mean_of_ratio_sums(exact: Column, huge: Column, count: Column, places: int) -> Column:
+    """The twelfth decimal is noise here. Rounding it away first lets a true tie show as one."""
+    settled = F.round(F.round(F.try_divide(exact.try_cast("decimal(38,14)"), count), 11), places).cast("double")
+    return F.coalesce(F.when(huge.isNull(), settled), mean_of_sums(exact, huge, count, places))
 
 
 def percentiles(value: ColumnOrName, *fractions: float, accuracy: int = 20_000) -> Column:
@@ -89,3 +117,7 @@ def parse_decimal(text: ColumnOrName) -> Column:
 def parse_boolean(text: ColumnOrName) -> Column:
     """Exactly ``true`` or ``false``, in any case; anything else is null."""
     return F.when(column(text).rlike(r"(?i)^(true|false)\z"), column(text).try_cast("boolean"))
+
+
+def _magnitude(value: ColumnOrName) -> Column:
+    return F.abs(column(value).cast("double"))

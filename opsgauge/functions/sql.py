@@ -59,6 +59,11 @@ def mean(value: str, places: int) -> str:
     return ratio(f"sum({trillionths(value)})", f"count({value})::HUGEINT * 1000000000000", places)
 
 
+def mean_of_ratios(value: str, places: int) -> str:
+    to_eleven_places = f"(sum({trillionths(value)}) + 5 * count({value})) // (10 * nullif(count({value}), 0))"
+    return ratio(to_eleven_places, "100000000000", places)
+
+
 def count_where(condition: str) -> str:
     return f"count(*) FILTER (WHERE {condition})"
 

@@ -1,5 +1,7 @@
 """Strict time parsing and UTC calendar arithmetic, independent of the session's time zone and ANSI mode."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
+EVENT_DATE = "event_date"
+
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -100,3 +104,8 @@ def utc_clock_label(time: ColumnOrName) -> Column:
 def shifted(time: ColumnOrName, seconds: int | Column) -> Column:
     """The instant that many seconds later."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * MICROS)
+
+
+def event_date(time: ColumnOrName) -> Column:
+    """The day under which a timed row is stored. Clocks that were never set share the first day of the epoch."""
+    return F.least(F.greatest(utc_date(time), F.lit(date(1970, 1, 1))), F.lit(date.max)).alias(EVENT_DATE)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsgauge.functions.numbers import mean, percent, percentiles, quotient, total
+from opsgauge.functions.numbers import mean, mean_of_ratios, percent, percentiles, quotient, total
 from opsgauge.functions.times import HOUR, period_start
 from opsgauge.gold.stamps import date_stamp, time_stamp
 from opsgauge.settings import Settings
@@ -35,11 +35,11 @@ def app_health_from_transactions(transactions: DataFrame, settings: Settings) ->
     """
     apps = transactions.withColumnsRenamed({"application_name": "app_name", "application_group": "app_category"})
     measures = apps.groupBy("app_name", "app_category").agg(
-        mean("experience_score", 1).alias("experience_score"),
-        mean("avg_response_time_ms", 0).alias("avg_response_time_ms"),
+        mean_of_ratios("experience_score", 1).alias("experience_score"),
+        mean_of_ratios("avg_response_time_ms", 0).alias("avg_response_time_ms"),
         percentiles("avg_response_time_ms", 0.95, 0.99).alias("tail_times"),
-        mean("timeout_rate", 2).alias("crash_rate"),
-        mean("error_rate", 2).alias("error_rate"),
+        mean_of_ratios("timeout_rate", 2).alias("crash_rate"),
+        mean_of_ratios("error_rate", 2).alias("error_rate"),
         total("successful_transactions").alias("active_user_count"),
         F.count("*").alias("total_session_count"),
     )

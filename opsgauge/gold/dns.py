@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsgauge.functions.numbers import mean, percent
+from opsgauge.functions.numbers import mean, mean_of_ratios, percent
 from opsgauge.gold.stamps import time_stamp
 from opsgauge.settings import Settings
 
@@ -28,10 +28,11 @@ def sensor_health(throughput: DataFrame, settings: Settings) -> DataFrame:
     Each probe stands in for a server, a congested sample for a failure, and peak bytes per packet for the time.
     """
     congested, none = F.count_if("is_congested"), F.lit(0).cast("long")
+    bytes_per_packet = F.col("peak_bytes_out").cast("decimal(20,0)") / F.greatest("packets_out", F.lit(1))
     probes = throughput.groupBy(F.col("device_alias").alias("server")).agg(
         F.count("*").alias("total_queries"),
         congested.alias("failed_queries"),
-        mean(F.col("peak_bytes_out") / F.greatest("packets_out", F.lit(1)), 2).alias("avg_response_ms"),
+        mean_of_ratios(bytes_per_packet, 2).alias("avg_response_ms"),
         congested.alias("nxdomain_count"),
         none.alias("timeout_count"),
         none.alias("suspicious_queries"),

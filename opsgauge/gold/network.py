@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsgauge.functions.ladders import Ladder
-from opsgauge.functions.numbers import exact_sum, mean, percent, percentiles, quotient, total
+from opsgauge.functions.numbers import exact_sum, huge_sum, mean, mean_of_sums, percent, percentiles, quotient, total
 from opsgauge.functions.times import HOUR, period_start
 from opsgauge.gold.stamps import time_stamp
 from opsgauge.settings import Settings
 from opsgauge.silver.validity import timed
 
-_SEGMENT = ("segment_id", "segment_type", "location")
+SEGMENT = ("segment_id", "segment_type", "location")
 
 # Probes count bytes only. These factors turn their counters into stand-ins for loss, tail latency and jitter.
 _LOSS_WHEN_ALWAYS_CONGESTED = 5
@@ -20,21 +20,21 @@ _JITTER_PER_LATENCY = 0.15
 
 def segment_performance(flows: DataFrame, settings: Settings) -> DataFrame:
     """Per segment: loss, latency, jitter, utilization and availability."""
-    measures = _flow_measures(flows, *_SEGMENT)
+    measures = _flow_measures(flows, *SEGMENT)
     return measures.select("*", _health(settings), time_stamp(settings, "snapshot_hour"), time_stamp(settings))
 
 
 def network_hourly(flows: DataFrame, settings: Settings) -> DataFrame:
     """The same figures per segment and UTC hour, for the network trend."""
     hours = timed(flows).withColumn("snapshot_hour", period_start("event_timestamp", HOUR))
-    measures = _flow_measures(hours, *_SEGMENT, "snapshot_hour")
+    measures = _flow_measures(hours, *SEGMENT, "snapshot_hour")
     return measures.select("*", _health(settings), time_stamp(settings))
 
 
 def segment_root_causes(flows: DataFrame, settings: Settings) -> DataFrame:
     """Anomalous flows per segment and the cause that the probe named, with confidence, severity and advice."""
     anomalies = flows.where(F.col("anomaly_flag") & (F.col("root_cause") != "NONE"))
-    findings = anomalies.groupBy(*_SEGMENT, "root_cause").agg(
+    findings = anomalies.groupBy(*SEGMENT, "root_cause").agg(
         mean("packet_loss_pct", 3).alias("packet_loss_rate"),
         F.count("*").alias("affected_flows"),
         mean("bandwidth_util_pct", 1).alias("avg_bw_util"),
@@ -47,8 +47,7 @@ def interface_performance(throughput: DataFrame, settings: Settings) -> DataFram
     sent, received = (total(F.col(name).cast("decimal(20,0)")) for name in ("octets_out", "octets_in"))
     congested, samples = F.count_if("is_congested"), F.count("*")
     measures = throughput.groupBy("device_alias", "interface_alias").agg(
-        quotient(congested * _LOSS_WHEN_ALWAYS_CONGESTED, samples, 3).alias("packet_loss_rate"),
-        settings.peak_latency_ms(F.max("peak_bytes_out")).alias("avg_latency_ms"),
+        *interface_estimates(congested, samples, F.max("peak_bytes_out"), settings),
         percent(sent, F.greatest(sent + received, F.lit(1)), 1).alias("bandwidth_utilization"),
         samples.alias("total_flows"),
         congested.alias("anomaly_count"),
@@ -62,7 +61,7 @@ def interface_performance(throughput: DataFrame, settings: Settings) -> DataFram
         (F.col("avg_latency_ms") * _TAIL_PER_LATENCY).alias("p95_latency_ms"),
         (F.col("avg_latency_ms") * _JITTER_PER_LATENCY).alias("jitter_ms"),
         "bandwidth_utilization",
-        F.round(100 - F.col("packet_loss_rate"), 3).alias("availability_rate"),
+        "availability_rate",
         "total_flows",
         "anomaly_count",
         _health(settings),
@@ -102,16 +101,28 @@ def host_flow_summary(ip_flows: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def availability(loss_sum: Column, huge_loss_sum: Column, flows: Column) -> Column:
+    """100 less the mean loss."""
+    return mean_of_sums(flows * 100 - F.zeroifnull(loss_sum), -huge_loss_sum, flows, 2).alias("availability_rate")
+
+
+def interface_estimates(congested: Column, samples: Column, peak_bytes: Column, settings: Settings) -> list[Column]:
+    """The loss, latency and availability that an interface's counters suggest."""
+    loss = quotient(congested * _LOSS_WHEN_ALWAYS_CONGESTED, samples, 3)
+    latency = settings.peak_latency_ms(peak_bytes).alias("avg_latency_ms")
+    return [loss.alias("packet_loss_rate"), latency, F.round(100 - loss, 3).alias("availability_rate")]
+
+
 def _flow_measures(flows: DataFrame, *keys: str) -> DataFrame:
-    flow_count, loss_sum = F.count("*"), exact_sum("packet_loss_pct")
+    flow_count = F.count("*")
     # Spark sorts the input of an aggregate with many sketches, and a leading hash is cheaper to sort by than text.
     measures = flows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(
-        quotient(loss_sum, flow_count, 3).alias("packet_loss_rate"),
+        mean("packet_loss_pct", 3).alias("packet_loss_rate"),
         mean("latency_ms", 1).alias("avg_latency_ms"),
         percentiles("latency_ms", 0.95)[0].alias("p95_latency_ms"),
         mean("jitter_ms", 2).alias("jitter_ms"),
         mean("bandwidth_util_pct", 1).alias("bandwidth_utilization"),
-        quotient(flow_count * 100 - loss_sum, flow_count, 2).alias("availability_rate"),
+        availability(exact_sum("packet_loss_pct"), huge_sum("packet_loss_pct"), flow_count),
         flow_count.alias("total_flows"),
         F.count_if("anomaly_flag").alias("anomaly_count"),
     )

@@ -7,6 +7,7 @@ from opsgauge.functions.sql import (
     count_where,
     loss_health,
     mean,
+    mean_of_ratios,
     ranked,
     ratio,
     score_health,
@@ -50,10 +51,11 @@ SELECT *, {_APP_VERDICT},
         WHEN avg_response_time_ms > 1500 THEN 'High response time' END AS primary_cause
 FROM (
     SELECT application_name AS app_name, application_group AS app_category,
-        {mean("experience_score", 1)} AS experience_score, {mean("avg_response_time_ms", 0)} AS avg_response_time_ms,
+        {mean_of_ratios("experience_score", 1)} AS experience_score,
+        {mean_of_ratios("avg_response_time_ms", 0)} AS avg_response_time_ms,
         round(quantile_disc(avg_response_time_ms, 0.95)) AS p95_response_time_ms,
         round(quantile_disc(avg_response_time_ms, 0.99)) AS p99_response_time_ms,
-        {mean("timeout_rate", 2)} AS crash_rate, {mean("error_rate", 2)} AS error_rate,
+        {mean_of_ratios("timeout_rate", 2)} AS crash_rate, {mean_of_ratios("error_rate", 2)} AS error_rate,
         {total("successful_transactions")} AS active_user_count, count(*) AS total_session_count
     FROM ({silver.LOAD_APP_TRANSACTIONS}) GROUP BY 1, 2)"""
 
@@ -171,7 +173,7 @@ DNS_SERVER_METRICS = ranked(
 SENSOR_HEALTH = ranked(
     f"""
     SELECT device_alias AS server, count(*) AS total_queries, {count_where("is_congested")} AS failed_queries,
-        {mean("peak_bytes_out / greatest(coalesce(packets_out, 1), 1)", 2)} AS avg_response_ms,
+        {mean_of_ratios("peak_bytes_out / greatest(coalesce(packets_out, 1), 1)", 2)} AS avg_response_ms,
         {count_where("is_congested")} AS nxdomain_count, 0::BIGINT AS timeout_count, 0::BIGINT AS suspicious_queries,
         {share_where("is_congested", 2)} AS failure_rate
     FROM ({silver.LOAD_INTERFACE_THROUGHPUT}) GROUP BY 1""",

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsgauge.functions.numbers import exact_sum, quotient
-from opsgauge.functions.times import HOUR, MINUTE, period_start, shifted
+from opsgauge.functions.numbers import exact_sum, huge_sum, mean_of_sums
+from opsgauge.functions.times import EVENT_DATE, HOUR, MINUTE, event_date, period_start, shifted
 from opsgauge.settings import Settings
 from opsgauge.silver.endpoint import clean_segment_flows
 from opsgauge.silver.validity import timed
 from opsgauge.sources.feeds import SEGMENT_FLOWS
 from opsgauge.sources.warehouse import GOLD, SILVER
-from opsgauge.streaming.runner import EVENT_DATE, FileStream, accumulate, derive_days, event_date
+from opsgauge.streaming.runner import FileStream, accumulate, derive_days
 
 ALERTS_TABLE = "segment_loss_alerts"
 
 WINDOW, SLIDE = HOUR, 15 * MINUTE
 
-_COMBINE = {"loss_sum": F.sum, "flows": F.sum, "anomalies": F.sum, "latency": F.max}
+_COMBINE = {"loss_sum": F.sum, "huge_loss_sum": F.sum, "flows": F.sum, "anomalies": F.sum, "latency": F.max}
 
 
 def keep_segment_loss_alerts(stream: FileStream) -> StreamingQuery:
@@ -40,6 +40,7 @@ def _slide_sums(samples: DataFrame) -> DataFrame:
     """A sum is stored under each day on which one of its windows starts, so that a day can be judged alone."""
     sums = samples.groupBy("segment_id", period_start("event_timestamp", SLIDE).alias("slide")).agg(
         exact_sum("packet_loss_pct").alias("loss_sum"),
+        huge_sum("packet_loss_pct").alias("huge_loss_sum"),
         F.count("*").alias("flows"),
         F.count_if("anomaly_flag").alias("anomalies"),
         F.max("latency_ms").alias("latency"),
@@ -51,7 +52,7 @@ def _slide_sums(samples: DataFrame) -> DataFrame:
 def _unhealthy_windows(sums: DataFrame, settings: Settings) -> DataFrame:
     windowed = sums.withColumn("window", F.window("slide", f"{WINDOW} seconds", f"{SLIDE} seconds"))
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    loss = quotient(F.sum("loss_sum"), F.sum("flows"), 3)
+    loss = mean_of_sums(F.sum("loss_sum"), F.sum("huge_loss_sum"), F.sum("flows"), 3)
     return (
         windowed.where(event_date("window.start") == F.col(EVENT_DATE))
         .groupBy("segment_id", *bounds, EVENT_DATE)

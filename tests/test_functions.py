@@ -121,3 +121,17 @@ def test_settings_take_overrides_and_refuse_unknown_ones():
     assert settings.score_health.otherwise == "FINE"
     with pytest.raises(ValueError, match="scor_health"):
         Settings.from_overrides(as_of, {"scor_health": ladder})
+
+
+@pytest.mark.parametrize(
+    ("numbers_in", "expected"),
+    [([1e20, 2.0], 5e19), ([1e308, 1e308, None], 1e308), ([1e20, -1e20, 1.0], 0.3), ([9e14] * 3, 9e14)],
+)
+def test_huge_values_count_in_a_mean(spark, numbers_in, expected):
+    rows = local_rows(spark, [{"x": number} for number in numbers_in], "x double")
+    assert values(rows.agg(numbers.mean("x", 1), numbers.mean_of_ratios("x", 1))) == [(expected, expected)]
+
+
+def test_a_sum_beyond_the_fixed_point_range_still_divides(spark):
+    sums = spark.sql("SELECT cast(1e30BD AS decimal(38,0)) AS total, 4 AS count")
+    assert values(sums.select(numbers.quotient("total", "count", 1))) == [(2.5e29,)]
