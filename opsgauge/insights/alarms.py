@@ -24,15 +24,17 @@ def alarm_utilization_context(alarms: DataFrame, metrics: DataFrame, settings: S
     blocks one span long. The span before an alarm is the head of the alarm's block plus the tail of the block
     before, so running totals from both ends of each block answer every alarm with two lookups.
     """
-    polled = timed(metrics).dropna(subset=["device_name", "utilization"])
-    polls = polled.groupBy(_device("device_name"), "event_timestamp").agg(
+    serious = alarms.where(F.col("severity_num") >= settings.issue_severity)
+    serious = materialize(serious.select(*_ALARM, _device("node")))
+    polled = metrics.dropna(subset="utilization").select("*", _device("device_name"))
+    polled = timed(polled.join(serious.select("device").distinct(), "device", "left_semi"))
+    polls = polled.groupBy("device", "event_timestamp").agg(
         F.count("*").alias("polls"),
         F.count_if(F.col("health_status") == "CRITICAL").alias("critical"),
         F.max("utilization").alias("peak"),
     )
     polls = polls.select("*", F.struct("event_timestamp", "peak").alias("latest"), _block_ends(span, blocks_back=0))
-    serious = alarms.where(F.col("severity_num") >= settings.issue_severity)
-    lookups = serious.select(*_ALARM, _device("node"), _block_ends(span, blocks_back=1))
+    lookups = serious.select("*", _block_ends(span, blocks_back=1))
 
     timeline = polls.unionByName(lookups, allowMissingColumns=True).withColumn("is_alarm", F.isnull("polls"))
     sums, maxima = ("polls", "critical"), ("peak", "latest")

@@ -1,11 +1,12 @@
 """What clients did, and could have reached, after looking up a suspicious domain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsgauge.functions.numbers import total
 from opsgauge.functions.times import MINUTE, parse_syslog_time, period_number, shifted
 from opsgauge.operators.graph import nearest_origins
+from opsgauge.operators.groups import joined_in_tiles
 from opsgauge.session import materialize
 from opsgauge.sources.files import BATCH_DATE
 
@@ -19,10 +20,10 @@ def suspicious_dns_followup_flows(queries: DataFrame, ip_flows: DataFrame, span:
 
     Lookups are never paired with flows. Time is cut into cells one span long, which spreads a chatty client over
     many tasks. Lookups are reduced to the part of each cell that they cover, and flows to one row per second and
-    one per destination.
+    one per destination. A cell that is still crowded on both sides is joined in tiles.
     """
     lookups = materialize(_lookups_per_cell(queries, span))
-    asked = _with_watch(lookups, span)
+    asked = _with_watch(lookups)
     watched_cells = lookups.join(asked.select(*_PAIR, "watch"), _PAIR)
     cover = materialize(_covered_cells(watched_cells, span))
 
@@ -50,17 +51,18 @@ def _lookups_per_cell(queries: DataFrame, span: int) -> DataFrame:
     )
 
 
-def _with_watch(lookups: DataFrame, span: int) -> DataFrame:
+def _with_watch(lookups: DataFrame) -> DataFrame:
     """Each client and domain with a ``watch``, which stands for the time that its lookups cover.
 
-    Lookups within one span cover a single stretch, which their first and last time describe. Domains with the same
-    stretch share a watch, so malware that generates thousands of names a second is followed only once.
+    Domains with equal cover share a watch, so malware that generates thousands of names a second is followed once.
     """
-    asked = lookups.groupBy(*_PAIR).agg(
-        F.sum("lookups").alias("lookup_count"), F.min("first").alias("first_lookup"), F.max("last").alias("last_lookup")
-    )
-    own_domain = F.when(F.col("last_lookup") > shifted("first_lookup", span), F.col("query_domain")).alias("domain")
-    return asked.withColumn("watch", F.struct("first_lookup", "last_lookup", own_domain))
+    figures = F.sum("lookups").alias("lookup_count"), F.min("first").alias("first_lookup")
+    return lookups.groupBy(*_PAIR).agg(*figures, _timetable().alias("watch"))
+
+
+def _timetable() -> Column:
+    """Aggregate: a 128-bit digest of the ``first`` and ``last`` times of a group's cells."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "first", "last")).alias(half) for half in ("high", "low")))
 
 
 def _covered_cells(lookups: DataFrame, span: int) -> DataFrame:
@@ -73,11 +75,18 @@ def _covered_cells(lookups: DataFrame, span: int) -> DataFrame:
 
 def _volumes(cover: DataFrame, sent: DataFrame) -> DataFrame:
     seconds = sent.groupBy(*_CELL, "sent_at").agg(F.count("*").alias("flows"), total("network_bytes").alias("bytes"))
-    covered = cover.join(seconds, _CELL).where("sent_at >= covered_from OR sent_at <= covered_until")
+    covered = joined_in_tiles(cover, seconds, _CELL).where("sent_at >= covered_from OR sent_at <= covered_until")
     return covered.groupBy(*_WATCH).agg(F.sum("flows").alias("flow_count"), F.sum("bytes").alias("total_bytes"))
 
 
 def _destinations(cover: DataFrame, sent: DataFrame) -> DataFrame:
-    contacts = sent.groupBy(*_CELL, "dst_ip").agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
-    covered = cover.join(contacts, _CELL).where("last >= covered_from OR first <= covered_until")
-    return covered.groupBy(*_WATCH).agg(F.count_distinct("dst_ip").alias("destination_count"))
+    """Destinations that were contacted at the same times are covered alike, so they are counted as one, by weight."""
+    contacts = sent.dropna(subset="dst_ip").groupBy(*_CELL, "dst_ip")
+    contacts = contacts.agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
+    timetables = contacts.groupBy("client_ip", "dst_ip").agg(_timetable().alias("timetable"))
+    alike = timetables.groupBy("client_ip", "timetable")
+    alike = alike.agg(F.min("dst_ip").alias("dst_ip"), F.count("*").alias("weight"))
+    contacts = materialize(contacts.join(alike.drop("timetable"), ["client_ip", "dst_ip"]))
+    covered = joined_in_tiles(cover, contacts, _CELL).where("last >= covered_from OR first <= covered_until")
+    reached = covered.select(*_WATCH, "dst_ip", "weight").distinct()
+    return reached.groupBy(*_WATCH).agg(F.sum("weight").alias("destination_count"))

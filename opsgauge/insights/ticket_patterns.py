@@ -12,16 +12,18 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _HASHED_WORDS = 2**14
 
 
-def issue_text_clusters(tickets: DataFrame, patterns: int = 32, terms: int = 5, seed: int = 7) -> DataFrame:
+def issue_text_clusters(
+    tickets: DataFrame, patterns: int = 32, terms: int = 5, seed: int = 7, max_passes: int = 10
+) -> DataFrame:
     """Put each ticket into one of at most ``patterns`` groups, and describe each group by its typical words.
 
     The groups are k-means clusters of unit-length vectors, in which each word of the subject and the whole
-    description counts once, weighted by its rarity.
+    description counts once, weighted by its rarity. The centres move in at most ``max_passes`` over all tickets.
     """
     text = F.lower(F.concat_ws(" ", "subject", "description"))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0)).alias("words")
     worded = materialize(tickets.select("case_number", "root_cause", words))
-    assigned = materialize(_clustered(worded, patterns, seed).select(*worded.columns, "pattern_no"))
+    assigned = materialize(_clustered(worded, patterns, seed, max_passes).select(*worded.columns, "pattern_no"))
 
     sizes = assigned.groupBy("pattern_no").agg(F.count("*").alias("pattern_size"))
     described = sizes.join(_typical_words(assigned, terms), "pattern_no", "left").fillna("")
@@ -31,7 +33,7 @@ def issue_text_clusters(tickets: DataFrame, patterns: int = 32, terms: int = 5,
     )
 
 
-def _clustered(worded: DataFrame, patterns: int, seed: int) -> DataFrame:
+def _clustered(worded: DataFrame, patterns: int, seed: int, max_passes: int) -> DataFrame:
     if worded.isEmpty():
         return worded.withColumn("pattern_no", F.lit(0))
     stages = [
@@ -39,7 +41,7 @@ def _clustered(worded: DataFrame, patterns: int, seed: int) -> DataFrame:
         IDF(inputCol="present", outputCol="weighted", minDocFreq=2),
         Normalizer(inputCol="weighted", outputCol="features"),
         # The row solver suits sparse vectors and, unlike the block solver, copes with fewer texts than patterns.
-        KMeans(k=patterns, seed=seed, maxIter=10, solver="row", predictionCol="pattern_no"),
+        KMeans(k=patterns, seed=seed, maxIter=max_passes, solver="row", predictionCol="pattern_no"),
     ]
     return Pipeline(stages=stages).fit(worded).transform(worded)
 

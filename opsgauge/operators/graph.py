@@ -9,11 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsgauge.session import materialize
-
-# A frontier of up to this measured size is broadcast, which spares the edges a shuffle.
-_MAX_BROADCAST_BYTES = 32 * 2**20
-_ROW_BYTES = 64
+from opsgauge.session import materialize, scratch_folder
 
 # The longest shortcut stands for about a million hops.
 _MAX_DOUBLINGS = 20
@@ -46,32 +42,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_origins(edges: DataFrame, origins: DataFrame, plain_passes: int = 16) -> DataFrame:
     """Each ``node`` reachable from the nodes in ``origins``, its fewest ``hops``, and the least such ``origin``.
 
-    A breadth-first search from all origins at once: each pass extends only the routes that the last one improved.
+    A breadth-first search from all origins at once: each pass stores, and the next extends, only improved routes.
     A search that outlasts ``plain_passes`` is following long chains, and gets shortcuts of doubling length along
     them. A shortcut counts all the hops that it stands for, so it saves passes and never changes the answer.
     """
     edges = materialize(edges.where("source <> target").select("source", "target", F.lit(1).alias("length")).distinct())
     route = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    reached = materialize(origins.select("node", route.alias("route"), F.lit(True).alias("improved")).distinct())
+    improved = origins.select("node", route.alias("route")).distinct()
     strides = edges.groupBy("source").agg(F.min("target").alias("target"), F.lit(1).alias("length"))
+    folder, reader = scratch_folder(edges.sparkSession, "routes"), edges.sparkSession.read.schema(improved.schema)
     for passes in count():
-        frontier = reached.where("improved")
-        size = frontier.agg(F.sum(F.octet_length("node") + F.octet_length("route.origin") + _ROW_BYTES)).first()[0]
-        if not size:
-            return reached.select("node", "route.*")
+        improved.write.parquet(f"{folder}/pass={passes}")
+        frontier, known = reader.parquet(f"{folder}/pass={passes}"), reader.parquet(folder).drop("pass")
+        if frontier.isEmpty():
+            return known.groupBy("node").agg(F.min("route").alias("route")).select("node", "route.*")
         if plain_passes <= passes < plain_passes + _MAX_DOUBLINGS:
             strides = materialize(_doubled(strides))
             edges = edges.unionByName(strides)
-        reached = _extended(reached, F.broadcast(frontier) if size <= _MAX_BROADCAST_BYTES else frontier, edges)
+        improved = _improvements(known, frontier, edges)
+
 
+def _improvements(known: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """The routes, one edge beyond the frontier, that beat every known route to their node.
 
-def _extended(reached: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """The best route to each node after one more edge. A route that only equals the known one is no improvement."""
+    Frontier and offers are stored, so Spark knows when they are small and then shuffles neither edges nor routes.
+    """
     longer = F.struct((F.col("route.hops") + F.col("length")).alias("hops"), "route.origin")
-    stepped = frontier.join(edges, F.col("node") == F.col("source")).select("target", longer, "improved")
-    routes = reached.withColumn("improved", F.lit(False)).union(stepped)
-    best = routes.groupBy("node").agg(F.min(F.struct("route", "improved")).alias("best"))
-    return materialize(best.select("node", "best.*"))
+    stepped = frontier.join(edges, F.col("node") == F.col("source"))
+    offers = materialize(stepped.groupBy(F.col("target").alias("node")).agg(F.min(longer).alias("route")))
+    beaten = known.toDF("node", "known").join(offers, "node").where("known <= route")
+    return offers.join(beaten.select("node").distinct(), "node", "left_anti")
 
 
 def _doubled(strides: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Hand a group's figures back to its rows."""
+"""Joins that keep a large group off any one task."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +13,25 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, key: str) -> DataFra
     """
     renamed = figures.withColumnRenamed(key, "_group")
     return rows.join(renamed, F.col(key).eqNullSafe(F.col("_group")), "left").drop("_group")
+
+
+def joined_in_tiles(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = 256) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides. The sides share no other column names.
+
+    Adaptive execution splits a key by the size of its input, and so misses one that is small but has many pairs.
+    Here each side's rows of a key are dealt into parts of about ``tile_rows``, and each two parts meet in one task.
+    """
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
+
+    grid = parts(left, "_row").join(parts(right, "_column"), keys)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = rows.join(grid, keys).withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")))
+        copied = dealt.select(*rows.columns, own, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other))
+        return copied.repartition(tasks, *keys, "_row", "_column")
+
+    tiles = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), [*keys, "_row", "_column"])
+    return tiles.drop("_row", "_column")

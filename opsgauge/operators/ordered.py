@@ -57,7 +57,7 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     sliced = _sliced(rows, order)
     if not _is_cut(sliced):
         return sliced.select(*rows.columns, F.col(_PLACE).alias(RANK))
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("_size"))
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("_size")).coalesce(1)
     offsets = sizes.select(_SLICE, (F.sum("_size").over(Window.orderBy(_SLICE)) - F.col("_size")).alias("_before"))
     placed = sliced.join(F.broadcast(offsets), _SLICE)
     return placed.select(*rows.columns, (F.col("_before") + F.col(_PLACE)).alias(RANK))
@@ -110,9 +110,9 @@ def _is_cut(sliced: DataFrame) -> bool:
 
 def _carried_into_slices(sliced: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
     """One row per slice: the key on which the slice before it ends, and that key's aggregates up to there."""
-    last_keys = sliced.groupBy(_SLICE).agg(F.max(_KEY).alias(_KEY))
+    last_keys = sliced.groupBy(_SLICE).agg(F.max(_KEY).alias(_KEY)).coalesce(1)
     tails = sliced.join(F.broadcast(last_keys), [_SLICE, _KEY]).groupBy(_SLICE, _KEY)
-    partials = tails.agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
+    partials = tails.agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items())).coalesce(1)
     up_to_slice = Window.partitionBy(_KEY).orderBy(_SLICE)
     return partials.select(
         F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias("_next"),

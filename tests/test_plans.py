@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsgauge.dashboard import queries as dashboard
-from opsgauge.operators.groups import with_group_figures
+from opsgauge.operators.groups import joined_in_tiles, with_group_figures
 from opsgauge.plans.families import ENDPOINT, FAMILIES, NETWORK, ROOT_CAUSES
 from opsgauge.plans.layers import ArchiveLayers
-from tests.support import physical_plan
+from tests.support import physical_plan, values
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +68,10 @@ def test_a_hot_key_is_split_when_its_figures_are_too_many_to_broadcast(spark, co
     joined = with_group_figures(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 50_000
     assert "skew=true" in physical_plan(joined)
+
+
+def test_a_small_key_with_many_pairs_is_joined_by_many_tasks(spark):
+    left, right = (spark.range(1000).selectExpr("'hot' AS key", f"id AS {side}") for side in "ab")
+    pairs = joined_in_tiles(left, right, ["key"], tile_rows=100).groupBy(F.spark_partition_id()).count()
+    per_task = values(pairs, "count")
+    assert sum(per_task) == 1000**2 and max(per_task) < 1000**2 / 4
