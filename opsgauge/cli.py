@@ -11,17 +11,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from opsgauge.catalog import LAYER_PACKAGES, queries_in
+from opsgauge.dashboard.history import backfill_history
+from opsgauge.dashboard.reads import READS, WHOLE_NUMBER_ARGUMENTS, answer
 from opsgauge.dashboard.summary import domain_scorecard, publish_summary
 from opsgauge.gold.status import table_readiness
-from opsgauge.plans.families import CORE_TABLES, FAMILIES
-from opsgauge.plans.layers import ArchiveLayers, StoredLayers
+from opsgauge.plans.daily import run_daily
+from opsgauge.plans.families import CORE_TABLES, FAMILIES, Family
+from opsgauge.plans.layers import ArchiveLayers, Layers, StoredLayers
 from opsgauge.plans.refresh import StepFailed, refresh, row_counts
 from opsgauge.session import build_session, run_together
 from opsgauge.settings import Settings
-from opsgauge.silver.steps import Scope
+from opsgauge.silver.steps import SILVER_STEPS, Scope
 from opsgauge.sources.archive import Archive
+from opsgauge.sources.drift import field_profile, is_drifting, land_drifting, read_widened
+from opsgauge.sources.files import Deliveries
 from opsgauge.sources.tables import TableNotFound
-from opsgauge.sources.warehouse import GOLD, LAYERS, Warehouse
+from opsgauge.sources.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 from opsgauge.streaming.alarm_bursts import keep_alarm_bursts
 from opsgauge.streaming.app_health import keep_app_health_hourly
 from opsgauge.streaming.employee_requests import keep_employees_current
@@ -29,7 +34,6 @@ from opsgauge.streaming.endpoint_state import keep_endpoint_state
 from opsgauge.streaming.feed_lines import land_feed_lines
 from opsgauge.streaming.runner import FileStream
 from opsgauge.streaming.segment_loss import keep_segment_loss_alerts
-from opsgauge.workforce.reports import refresh_reports
 from opsgauge.workforce.store import apply_requests
 
 log = logging.getLogger("opsgauge")
@@ -56,28 +60,49 @@ class Invocation:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
+    @property
+    def family(self) -> Family:
+        family = FAMILIES[self.args.family]
+        return replace(family, feeds=[replace(f, file_keys=self.file_keys.get(f.name, {})) for f in family.feeds])
+
+    @property
+    def layers(self) -> Layers:
+        if self.args.root:
+            return StoredLayers(self.spark, self.args.root, self.settings)
+        return ArchiveLayers(self.spark, self.args.archive, self.settings)
+
     def refresh(self) -> int:
         """Carry a family's daily files through bronze and silver to gold."""
-        args, family = self.args, FAMILIES[self.args.family]
-        feeds = [replace(feed, file_keys=self.file_keys.get(feed.name, {})) for feed in family.feeds]
-        try:
-            warehouse = refresh(
-                self.spark,
-                replace(family, feeds=feeds),
-                args.raw,
-                args.warehouse,
-                self.settings,
-                batch_dates=args.dates,
-                feeds=args.feeds,
-                stages=args.stages,
-                scope=args.scope or Scope.STANDARD,
-                extra_tables=args.extra_tables,
-            )
-        except StepFailed:
-            log.exception("The refresh failed. Finished tables stay, and it is safe to run it again")
-            return 1
+        args = self.args
+        warehouse = refresh(
+            self.spark,
+            self.family,
+            args.raw,
+            args.warehouse,
+            self.settings,
+            batch_dates=args.dates,
+            feeds=args.feeds,
+            stages=args.stages,
+            scope=args.scope or Scope.STANDARD,
+            extra_tables=args.extra_tables,
+        )
         return self._show(row_counts(warehouse))
 
+    def daily(self) -> int:
+        """Load new and corrected days into a filled warehouse, and show what was rewritten."""
+        report = run_daily(self.warehouse, self.family, self.args.raw, self.settings, self.args.dates)
+        return self._show(report.where("rewritten").orderBy("layer", "table_name", "batch_date"))
+
+    def explore(self) -> int:
+        """Land a JSON feed that has no declared schema, show its fields and suggest a schema."""
+        deliveries = Deliveries.find(self.spark, self.args.raw, self.args.feed, self.args.dates)
+        table = self.warehouse.table(BRONZE, self.args.feed)
+        land_drifting(deliveries, table, self.settings.as_of)
+        if deliveries.paths:
+            lineage = deliveries.lines(self.settings.as_of).drop("line").columns
+            print(deliveries.inferred_records(self.settings.as_of).drop(*lineage).schema.toDDL())
+        return self._show(field_profile(table.read()).orderBy("field"))
+
     def replay(self) -> int:
         """Write a family's feeds from a Parquet archive as daily files."""
         archive = Archive(self.spark, self.args.archive)
@@ -100,20 +125,34 @@ class Invocation:
     def query(self) -> int:
         """Answer a dashboard question or run an analysis by name."""
         args = self.args
-        if args.root:
-            layers = StoredLayers(self.spark, args.root, self.settings)
-        else:
-            layers = ArchiveLayers(self.spark, args.archive, self.settings)
-        result = queries_in(LAYER_PACKAGES)[args.name](self.spark, layers)
+        result = queries_in(LAYER_PACKAGES)[args.name](self.spark, self.layers)
         if not args.out:
             return self._show(result)
         result.write.parquet(args.out)
         return 0
 
+    def read(self) -> int:
+        """Ask the stored tables for one trend, page, list, employee or search."""
+        pairs = (argument.split("=", 1) for argument in self.args.arguments)
+        arguments = {name: int(value) if name in WHOLE_NUMBER_ARGUMENTS else value for name, value in pairs}
+        return self._show(answer(self.warehouse, self.settings, self.args.kind, **arguments))
+
+    def history(self) -> int:
+        """Backfill the history of the dashboard's indicators for a range of days."""
+        stored = backfill_history(self.layers, self.warehouse, self.args.first, self.args.last)
+        return self._show(stored.groupBy("snapshot_date").count().orderBy("snapshot_date"))
+
     def sql(self) -> int:
         """Run a query over the stored tables, named like gold_app_health_summary."""
+        warehouse = self.warehouse
         for layer in LAYERS:
-            self.warehouse.register(layer)
+            warehouse.register(layer)
+        for name in SILVER_STEPS.keys() & warehouse.names(SILVER):
+            aged = SILVER_STEPS[name].read(warehouse.table(SILVER, name), self.settings)
+            aged.createOrReplaceTempView(f"{SILVER}_{name}")
+        for name in warehouse.names(BRONZE):
+            if is_drifting(warehouse.table(BRONZE, name)) and name in self.args.query:
+                read_widened(warehouse.table(BRONZE, name)).createOrReplaceTempView(f"{BRONZE}_{name}")
         return self._show(self.spark.sql(self.args.query))
 
     def staff(self) -> int:
@@ -125,14 +164,14 @@ class Invocation:
             keep_employees_current(stream, employees, departments).awaitTermination()
             return 0
         store = apply_requests(employees, self.spark.read.parquet(args.requests), self.warehouse, self.settings)
-        refresh_reports(self.warehouse, store.employees.read(), departments)
+        store.refresh_reports(departments)
         return self._show(store.outcomes.read().groupBy("outcome").count().orderBy("outcome"))
 
     def stream(self) -> int:
         """Run a streaming job on a folder of arriving files."""
         args = self.args
         stream = FileStream(args.inbox, self.warehouse, self.settings, args.every, args.max_files, args.raw_files)
-        FEED_STREAMS[args.job](stream).awaitTermination()
+        FEED_STREAMS[args.job](replace(stream, file_keys=self.file_keys)).awaitTermination()
         return 0
 
     def superseded(self) -> int:
@@ -164,10 +203,22 @@ def parser() -> argparse.ArgumentParser:
             options.add_argument("--warehouse", required=True, help="the root folder of the tables")
         return options
 
-    options = command("refresh")
+    def landing_command(name: str) -> argparse.ArgumentParser:
+        options = command(name)
+        options.add_argument("--raw", required=True, help="the folder that has a subfolder of daily files per feed")
+        options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="batch dates to land; default: all")
+        return options
+
+    def add_sources(options: argparse.ArgumentParser) -> None:
+        sources = options.add_mutually_exclusive_group(required=True)
+        sources.add_argument("--root", help="the folder that holds the warehouses 'endpoint' and 'network'")
+        sources.add_argument("--archive", help="a folder of Parquet tables to query in place")
+
+    landing_command("daily").add_argument("family", choices=FAMILIES)
+    landing_command("explore").add_argument("feed", help="the subfolder that holds the feed's JSON lines")
+
+    options = landing_command("refresh")
     options.add_argument("family", choices=FAMILIES)
-    options.add_argument("--raw", required=True, help="the folder that has a subfolder of daily files per feed")
-    options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="batch dates to land; default: all")
     options.add_argument("--feeds", nargs="+", help="default: all of the family")
     options.add_argument("--stages", nargs="+", choices=LAYERS, default=LAYERS)
     scopes = options.add_mutually_exclusive_group()
@@ -187,11 +238,18 @@ def parser() -> argparse.ArgumentParser:
 
     options = command("query", has_warehouse=False)
     options.add_argument("name", choices=queries_in(LAYER_PACKAGES), metavar="name", help="one of: %(choices)s")
-    sources = options.add_mutually_exclusive_group(required=True)
-    sources.add_argument("--root", help="the folder that holds the warehouses 'endpoint' and 'network'")
-    sources.add_argument("--archive", help="a folder of Parquet tables to query in place")
+    add_sources(options)
     options.add_argument("--out", help="a new folder for the whole result as Parquet; default: print it")
 
+    options = command("read")
+    options.add_argument("kind", choices=READS)
+    options.add_argument("arguments", nargs="*", metavar="NAME=VALUE", help="such as department=D01 page=2")
+
+    options = command("history")
+    options.add_argument("first", type=date.fromisoformat)
+    options.add_argument("last", type=date.fromisoformat)
+    add_sources(options)
+
     every = "keep running and look for new files this often, such as '1 minute'"
     options = command("staff")
     options.add_argument("--employees", required=True, help="Parquet: the table that a new warehouse starts from")
@@ -222,3 +280,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except TableNotFound as missing:
         log.error("%s", missing)
         return 1
+    except StepFailed:
+        log.exception("The run failed. Finished tables stay, and it is safe to run it again")
+        return 1

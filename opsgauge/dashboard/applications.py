@@ -1,11 +1,12 @@
 """Questions about application health."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsgauge.dashboard.scope import current, health_counts
+from opsgauge.dashboard.scope import current, health_counts, since
 from opsgauge.functions.numbers import mean, total
 from opsgauge.operators.ordered import RANK, top
 from opsgauge.operators.paging import where_equal
@@ -14,9 +15,9 @@ from opsgauge.settings import Settings
 _WORST_FIRST = ("experience_score", "app_name", "app_category")
 
 
-def app_kpis(app_health: DataFrame, settings: Settings) -> DataFrame:
+def app_kpis(app_health: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """One row: applications by health, unweighted mean score and response time, and users summed over apps."""
-    return current(app_health, settings).agg(
+    return current(app_health, settings).groupBy(*by).agg(
         F.count_distinct("app_name").alias("total_apps"),
         *health_counts(),
         mean("experience_score", 1).alias("avg_score"),
@@ -48,7 +49,7 @@ def list_apps(app_health: DataFrame, settings: Settings, limit: int = 100) -> Da
 
 def app_trend(hourly: DataFrame, settings: Settings, app_name: str | None = None, hours: int = 24) -> DataFrame:
     """The recent hourly points of one application, or of each, oldest first."""
-    recent = hourly.where(F.isnotnull("app_name") & (F.col("hour_start") >= settings.as_of - timedelta(hours=hours)))
+    recent = since(hourly, "hour_start", settings.as_of - timedelta(hours=hours)).where(F.isnotnull("app_name"))
     # An application has one row per hour, so the clock bounds this window.
     place = F.row_number().over(Window.partitionBy("app_name").orderBy("hour_start"))
     return where_equal(recent, app_name=app_name).select(

@@ -1,5 +1,7 @@
 """Questions about device health and compliance."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -16,9 +18,9 @@ PAGE_SIZE = 50
 _LEAST_HEALTHY_FIRST = ("health_score", "device_id", "os_version", "device_type", "compliance_state", "last_check_in")
 
 
-def device_kpis(devices: DataFrame, settings: Settings) -> DataFrame:
+def device_kpis(devices: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """One row: devices by compliance, mean health, overdue check-ins and encryption."""
-    return current(devices, settings).agg(
+    return current(devices, settings).groupBy(*by).agg(
         F.count("*").alias("total_devices"),
         _in_state("COMPLIANT").alias("compliant"),
         _in_state("NON_COMPLIANT").alias("non_compliant"),

@@ -1,5 +1,7 @@
 """Questions about issues. Here every issue with a status other than RESOLVED counts as open."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ PRIORITIES = ("P1", "P2", "P3", "P4")
 TOP_PATTERNS = 5
 
 
-def issue_kpis(issues: DataFrame, settings: Settings) -> DataFrame:
+def issue_kpis(issues: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """One row on recent issues: those open by priority, today's resolutions, repair time and SLA breaches."""
     is_open = ~_is_resolved()
-    return recent_issues(issues, settings).agg(
+    return recent_issues(issues, settings).groupBy(*by).agg(
         *(F.count_if(is_open & (F.col("severity") == p)).alias(f"{p.lower()}_open") for p in PRIORITIES),
         F.count_if(is_open).alias("total_open"),
         F.count_if(_is_resolved() & (utc_date("resolved_at") == settings.today)).alias("resolved_today"),

@@ -1,5 +1,7 @@
 """Questions about network performance, packet loss and DNS."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from opsgauge.operators.paging import where_equal
 from opsgauge.settings import Settings
 
 
-def network_kpis(segments: DataFrame, settings: Settings) -> DataFrame:
+def network_kpis(segments: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """One row: segments by health, unweighted mean loss, latency and availability, and anomalies."""
-    return within_lookback(segments, settings).agg(
+    return within_lookback(segments, settings).groupBy(*by).agg(
         F.count_distinct("segment_id").alias("total_segments"),
         *health_counts(),
         mean("packet_loss_rate", 3).alias("avg_packet_loss"),

@@ -13,6 +13,7 @@ from opsgauge.plans.families import ENDPOINT, Family
 from opsgauge.plans.layers import Source, layers_of
 from opsgauge.session import materialize, run_together
 from opsgauge.settings import Settings
+from opsgauge.sources.warehouse import Warehouse
 
 Report = Callable[[DataFrame, Settings], DataFrame]
 
@@ -23,8 +24,10 @@ def dashboard_summary(spark: SparkSession, source: Source) -> DataFrame:
     shown = {section.table for section in summary.SECTIONS.values()}
 
     def outlined(family: Family) -> DataFrame:
-        warehouse = layers.store_gold(family, sorted(shown & {*family.gold, families.INGESTION_STATUS}))
-        return summary.outline(summary.publish_summary(warehouse, layers.settings))
+        names = sorted(shown & {*family.gold, families.INGESTION_STATUS})
+        gold = dict(zip(names, run_together(spark, partial(layers.stored_gold, family), names), strict=True))
+        document = summary.platform_summary(spark, gold, layers.settings)
+        return summary.outline(Warehouse.scratch(spark).publish(summary.SUMMARY_TABLE, document))
 
     return layers.per_family(outlined)
 

@@ -1,8 +1,11 @@
 """Which gold rows a dashboard looks at."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsgauge.functions.times import EVENT_DATE
 from opsgauge.settings import Settings
 
 
@@ -13,7 +16,13 @@ def current(gold: DataFrame, settings: Settings, stamp: str = "snapshot_date") -
 
 def within_lookback(gold: DataFrame, settings: Settings, stamp: str = "snapshot_hour") -> DataFrame:
     """The rows since the start of the look-back. There is no upper bound."""
-    return gold.where(F.col(stamp) >= settings.lookback_start)
+    return since(gold, stamp, settings.lookback_start)
+
+
+def since(gold: DataFrame, stamp: str, start: datetime) -> DataFrame:
+    """The rows from a UTC instant on. Of a table that is stored by day, the earlier days are not even opened."""
+    recent = gold.where(F.col(stamp) >= start)
+    return recent.where(F.col(EVENT_DATE) >= start.date()) if EVENT_DATE in gold.columns else recent
 
 
 def health_counts() -> list[Column]:

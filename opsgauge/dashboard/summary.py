@@ -3,13 +3,13 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsgauge.dashboard import applications, devices, issues, network, versions
 from opsgauge.dashboard.scope import current
 from opsgauge.operators.documents import document, union_all
-from opsgauge.operators.ordered import RANK, numbered
+from opsgauge.operators.ordered import RANK
 from opsgauge.plans import families
 from opsgauge.session import local_rows, run_together
 from opsgauge.settings import Settings
@@ -21,8 +21,9 @@ _TREND_COLUMNS = "snapshot_hour timestamp, packet_loss_rate double, avg_latency_
 
 
 def list_source_status(status: DataFrame, settings: Settings) -> DataFrame:
-    """Today's status of every feed, by name."""
-    return numbered(current(status, settings).drop("snapshot_date"), ["source_name"])
+    """Today's status of every feed, by name. The configuration bounds this list."""
+    place = F.row_number().over(Window.orderBy("source_name")).cast("long")
+    return current(status, settings).drop("snapshot_date").withColumn(RANK, place)
 
 
 @dataclass(frozen=True)
@@ -57,17 +58,15 @@ SECTIONS = {
 }
 
 
-def platform_summary(warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """One row that holds every section, from a family's stored gold tables.
+def platform_summary(spark: SparkSession, gold: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
+    """One row that holds every section, from a family's gold tables by name.
 
     The hourly network history is optional. Without it, its section is an empty list.
     """
-    spark = warehouse.spark
+    tables = {families.NETWORK_TREND: local_rows(spark, [], _TREND_COLUMNS), **gold}
 
     def report(section: Section) -> DataFrame:
-        table = warehouse.table(GOLD, section.table)
-        missing_history = section.table == families.NETWORK_TREND and not table.exists()
-        return section.report(local_rows(spark, [], _TREND_COLUMNS) if missing_history else table.read(), settings)
+        return section.report(tables[section.table], settings)
 
     reports = dict(zip(SECTIONS, run_together(spark, report, SECTIONS.values()), strict=True))
     return document(reports).withColumn("as_of", F.lit(settings.as_of))
@@ -75,7 +74,9 @@ def platform_summary(warehouse: Warehouse, settings: Settings) -> DataFrame:
 
 def publish_summary(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Store the family's document as a gold table, for a web tier to serve, and return it."""
-    return warehouse.publish(SUMMARY_TABLE, platform_summary(warehouse, settings))
+    names = {*families.CORE_TABLES, *({families.NETWORK_TREND} & set(warehouse.names(GOLD)))}
+    gold = {name: warehouse.read(GOLD, name) for name in names}
+    return warehouse.publish(SUMMARY_TABLE, platform_summary(warehouse.spark, gold, settings))
 
 
 def outline(summary: DataFrame) -> DataFrame:

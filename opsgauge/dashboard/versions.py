@@ -1,5 +1,7 @@
 """Questions about version sprawl."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,12 @@ from opsgauge.operators.paging import where_equal
 from opsgauge.settings import Settings
 
 
-def sprawl_kpis(sprawl: DataFrame, settings: Settings) -> DataFrame:
+def sprawl_kpis(sprawl: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """One row: products with sprawl or vulnerabilities, and devices on latest or unsupported versions.
 
     ``avg_versions`` is a mean over versions, so each product weighs as much as it has versions.
     """
-    return current(sprawl, settings).agg(
+    return current(sprawl, settings).groupBy(*by).agg(
         F.count_distinct("software_name").alias("total_products"),
         _products(F.col("version_count") > settings.sprawl_versions).alias("with_sprawl"),
         mean("version_count", 1).alias("avg_versions"),

@@ -1,5 +1,7 @@
 """Small conveniences for naming columns and tidying text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it, even in a loop over an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def trimmed(name: str) -> Column:
     """The column without outer spaces, under its own name."""
     return F.trim(name).alias(name)

@@ -1,5 +1,7 @@
 """Device health, from managed-device snapshots or from the network inventory."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +41,16 @@ def endpoint_health(devices: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def network_device_health(inventory: DataFrame, metrics: DataFrame | None, settings: Settings) -> DataFrame:
+def network_device_health(
+    inventory: DataFrame, metrics: DataFrame | None, settings: Settings, by: Sequence[str] = ()
+) -> DataFrame:
     """The same table for network devices, enriched with their polled load and site.
 
     A device is compliant if it is administratively up. Protection settings do not apply and are constants.
     Without a metrics table the site is UNKNOWN; for a device that was never polled it is null.
     """
     systems = inventory.where(F.col("data_source") == settings.system_record_kind)
-    devices = systems.groupBy("device_name", "version", "node_type", "ip_address").agg(
+    devices = systems.groupBy(*by, "device_name", "version", "node_type", "ip_address").agg(
         F.max("admin_status").alias("admin_status"),
         F.max("health_score").alias("health_score"),
         F.max("last_update").alias("last_check_in"),

@@ -1,17 +1,19 @@
 """Each gold table built from all of a source's rows, written with its stamps and read back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsgauge.dashboard.issues import TOP_PATTERNS, list_issue_patterns
 from opsgauge.dashboard.network import list_dns_servers
 from opsgauge.dashboard.versions import list_versions
+from opsgauge.functions.times import EVENT_DATE
 from opsgauge.operators.ordered import RANK
 from opsgauge.plans import families
 from opsgauge.plans.families import ENDPOINT, NETWORK, Family
 from opsgauge.plans.layers import Source, layers_of
-from opsgauge.sources.archive import ARCHIVE_SETTINGS
-from opsgauge.sources.warehouse import GOLD
+from opsgauge.settings import Settings
 
 
 def app_health_from_sessions(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,7 +28,7 @@ def app_health_from_transactions(spark: SparkSession, source: Source) -> DataFra
 
 def app_health_hourly(spark: SparkSession, source: Source) -> DataFrame:
     """Score, response time and errors per application and hour."""
-    return _stored(spark, source, ENDPOINT, families.APP_TREND).drop("last_updated")
+    return _stored(spark, source, ENDPOINT, families.APP_TREND).drop("last_updated", EVENT_DATE)
 
 
 def segment_performance(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +43,7 @@ def interface_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 def network_hourly(spark: SparkSession, source: Source) -> DataFrame:
     """Performance per segment and hour."""
-    return _stored(spark, source, ENDPOINT, families.NETWORK_TREND).drop("last_updated")
+    return _stored(spark, source, ENDPOINT, families.NETWORK_TREND).drop("last_updated", EVENT_DATE)
 
 
 def segment_root_causes(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,12 +73,12 @@ def network_device_health(spark: SparkSession, source: Source) -> DataFrame:
 
 def dns_server_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Lookups and failures per DNS server, worst first."""
-    return list_dns_servers(_stored(spark, source, ENDPOINT, families.DNS_METRICS), ARCHIVE_SETTINGS)
+    return _listed(spark, source, ENDPOINT, families.DNS_METRICS, list_dns_servers)
 
 
 def sensor_health(spark: SparkSession, source: Source) -> DataFrame:
     """Samples and congestion per probe, worst first."""
-    return list_dns_servers(_stored(spark, source, NETWORK, families.DNS_METRICS), ARCHIVE_SETTINGS)
+    return _listed(spark, source, NETWORK, families.DNS_METRICS, list_dns_servers)
 
 
 def issues_from_tickets(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,20 +95,27 @@ def issue_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """Each family's recurring issues per root cause and component, with the most frequent marked."""
 
     def ranked(family: Family) -> DataFrame:
-        return list_issue_patterns(_stored(spark, source, family, families.ISSUE_TRENDS), ARCHIVE_SETTINGS)
+        return _listed(spark, source, family, families.ISSUE_TRENDS, list_issue_patterns)
 
     return layers_of(spark, source).per_family(ranked).withColumn("is_top", F.col(RANK) <= TOP_PATTERNS)
 
 
 def os_version_sprawl(spark: SparkSession, source: Source) -> DataFrame:
     """Managed devices per operating system version, most common first."""
-    return list_versions(_stored(spark, source, ENDPOINT, families.VERSION_SPRAWL), ARCHIVE_SETTINGS)
+    return _listed(spark, source, ENDPOINT, families.VERSION_SPRAWL, list_versions)
 
 
 def inventory_version_sprawl(spark: SparkSession, source: Source) -> DataFrame:
     """Firmware versions and hardware revisions in use, most common first."""
-    return list_versions(_stored(spark, source, NETWORK, families.VERSION_SPRAWL), ARCHIVE_SETTINGS)
+    return _listed(spark, source, NETWORK, families.VERSION_SPRAWL, list_versions)
 
 
 def _stored(spark: SparkSession, source: Source, family: Family, name: str) -> DataFrame:
-    return layers_of(spark, source).store_gold(family, [name]).read(GOLD, name)
+    return layers_of(spark, source).stored_gold(family, name)
+
+
+def _listed(
+    spark: SparkSession, source: Source, family: Family, name: str, listing: Callable[[DataFrame, Settings], DataFrame]
+) -> DataFrame:
+    layers = layers_of(spark, source)
+    return listing(layers.stored_gold(family, name), layers.settings)

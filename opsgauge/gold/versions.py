@@ -1,5 +1,7 @@
 """Version sprawl: how many versions of each product are in use, and on how many devices."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,12 @@ from opsgauge.operators.groups import with_group_figures
 from opsgauge.settings import Settings
 
 
-def os_version_sprawl(devices: DataFrame, settings: Settings) -> DataFrame:
+def os_version_sprawl(devices: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """Managed devices per operating system version. An unsupported version counts as vulnerable."""
     supported, latest = F.col("is_os_supported"), F.col("is_os_latest")
     named = devices.withColumnsRenamed({"os_name": "software_name", "os_version": "version"})
-    versions = named.groupBy("software_name", "version", supported, latest).agg(F.count("*").alias("device_count"))
-    return _with_version_count(versions).select(
+    versions = named.groupBy(*by, "software_name", "version", supported, latest).agg(F.count("*").alias("device_count"))
+    return _with_version_count(versions, by).select(
         "software_name",
         "version",
         F.lit("OS").alias("software_type"),
@@ -28,18 +30,20 @@ def os_version_sprawl(devices: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def inventory_versions(inventory: DataFrame, settings: Settings) -> DataFrame:
+def inventory_versions(inventory: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """Inventory records per firmware version, and per hardware model and revision, counted in one scan."""
     kind = F.col("data_source")
     is_system = kind == settings.system_record_kind
     is_hardware = (kind == settings.hardware_record_kind) & F.isnotnull("description")
     counts = inventory.where(is_system | is_hardware).groupBy(
+        *by,
         F.when(is_system, "FIRMWARE").otherwise("HARDWARE").alias("software_type"),
         F.when(is_system, "Network-OS").otherwise(F.col("description")).alias("software_name"),
         F.when(is_system, F.col("version")).otherwise(F.col("hw_rev")).alias("revision"),
     )
     hardware_version = F.concat(F.lit("HW-"), F.coalesce("revision", F.lit("X0")))
     return counts.agg(F.count("*").alias("device_count")).select(
+        *by,
         "software_name",
         F.when(F.col("software_type") == "FIRMWARE", F.col("revision")).otherwise(hardware_version).alias("version"),
         "software_type",
@@ -47,9 +51,9 @@ def inventory_versions(inventory: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def inventory_version_sprawl(inventory: DataFrame, settings: Settings) -> DataFrame:
+def inventory_version_sprawl(inventory: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """The version table for network gear. Nothing is known of vendor support, so urgency follows the sprawl."""
-    return _with_version_count(inventory_versions(inventory, settings)).select(
+    return _with_version_count(inventory_versions(inventory, settings, by), by).select(
         "*",
         F.lit(False).alias("is_latest"),
         F.lit(True).alias("is_supported"),
@@ -60,6 +64,7 @@ def inventory_version_sprawl(inventory: DataFrame, settings: Settings) -> DataFr
     )
 
 
-def _with_version_count(versions: DataFrame) -> DataFrame:
-    products = versions.groupBy("software_name").agg(F.count("version").alias("version_count"))
-    return with_group_figures(versions, products, "software_name")
+def _with_version_count(versions: DataFrame, by: Sequence[str]) -> DataFrame:
+    versions = versions.withColumn("product", F.struct(*by, "software_name"))
+    products = versions.groupBy("product").agg(F.count("version").alias("version_count"))
+    return with_group_figures(versions, products, "product").drop("product")

@@ -1,9 +1,9 @@
 """Rank the likely causes of each drop in an application's experience.
 
-Five kinds of trouble are reduced to *signals*: at most one row per cause, hour and place, where a place is a
-segment, a site or a device. A session is exposed to the signals of its own places in its hour. What a cause usually
-costs is learned from all exposed sessions, and it explains a drop by that cost times the share of the drop's
-sessions that were exposed. So trouble that is always present but harmless ranks low.
+Five kinds of trouble are reduced to *signals*: at most one row per cause, hour and place, with a severity. A session
+is exposed to the signals of its own places in its hour. What a cause costs is learned per application and severity,
+from exposed sessions against unexposed ones that met the same other trouble. It explains a drop by that cost times
+how much more of the hour's sessions were exposed than usual. What is left over is ranked too, as UNEXPLAINED.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,110 +21,118 @@ from opsgauge.sources.files import BATCH_DATE
 
 UNEXPLAINED = "UNEXPLAINED"
 
-# The session columns by which a signal's place is matched.
-SEGMENT, SITE, DEVICE = _PLACES = ("network_segment", "location", "device_id")
+# The session columns by which a signal's place is matched. Only traced sessions have the last two.
+_PLACES = ("network_segment", "location", "device_id", "client_ip", "gateway_ip")
+SEGMENT, SITE, DEVICE, CLIENT, GATEWAY = _PLACES
 
 TROUBLED_LOOKUP_SHARE = 0.25
 SERIOUS_ALERT_RANK = 2
 HOURS_AFTER_DEVICE_CHANGE = 24
 
-# A cause's cost is estimated as if this many further sessions had felt nothing, which damps scant evidence.
-_UNAFFECTED_PRIOR = 10
-
 _DROP = ["app_name", "hour"]
+_TROUBLE = ["app_name", "cause", "severity"]
 
 
 def segment_loss_signals(flows: DataFrame, settings: Settings) -> DataFrame:
     """Hours in which a segment's packet loss was not healthy."""
-    lossy = hourly_segment_loss(flows).where(settings.loss_health("loss") != settings.loss_health.otherwise)
-    return _signals(lossy, "SEGMENT_LOSS", SEGMENT, F.concat("loss", F.lit("% loss")))
+    health = settings.loss_health("loss")
+    lossy = hourly_segment_loss(flows).where(health != settings.loss_health.otherwise)
+    return _signals(lossy, "SEGMENT_LOSS", SEGMENT, health, F.concat("loss", F.lit("% loss")))
 
 
-def dns_signals(queries: DataFrame, flows: DataFrame, settings: Settings) -> DataFrame:
-    """Hours in which many lookups from a segment failed or were slow. A client belongs to its busiest segment."""
-    traffic = flows.dropna(subset=["src_ip", "segment_id"]).groupBy("src_ip", "segment_id").count()
-    busiest = F.max(F.struct("count", "segment_id"))["segment_id"].alias(SEGMENT)
-    homes = traffic.groupBy(F.col("src_ip").alias("client_ip")).agg(busiest)
+def dns_signals(queries: DataFrame, settings: Settings, flows: DataFrame | None = None) -> DataFrame:
+    """Hours in which many of a client's lookups failed or were slow.
 
-    troubled = F.col("is_failure") | (F.col("server_health") != settings.dns_health.otherwise)
-    hour = _hour(parse_syslog_time("syslog_timestamp", BATCH_DATE))
-    lookups = queries.groupBy("client_ip", "dns_server", hour).agg(
-        F.count("*").alias("lookups"), F.count_if(troubled).alias("troubled")
+    With ``flows``, for sessions that name no client, each client's lookups count for its busiest segment instead.
+    """
+    failed = F.col("is_failure")
+    troubled = failed | (F.col("server_health") != settings.dns_health.otherwise)
+    lookups = queries.groupBy(CLIENT, "dns_server", _hour(parse_syslog_time("syslog_timestamp", BATCH_DATE))).agg(
+        F.count("*").alias("lookups"), F.count_if(troubled).alias("troubled"), F.count_if(failed).alias("failed")
     )
-    segments = (
-        lookups.join(homes, "client_ip")
-        .groupBy(SEGMENT, "hour")
-        .agg(
-            (F.sum("troubled") / F.sum("lookups")).alias("share"),
-            F.max(F.struct("troubled", "dns_server"))["dns_server"].alias("server"),
-        )
+    place = CLIENT if flows is None else SEGMENT
+    if flows is not None:
+        traffic = flows.dropna(subset=["src_ip", "segment_id"]).groupBy("src_ip", "segment_id").count()
+        busiest = F.max(F.struct("count", "segment_id"))["segment_id"].alias(SEGMENT)
+        lookups = lookups.join(traffic.groupBy(F.col("src_ip").alias(CLIENT)).agg(busiest), CLIENT)
+    hours = lookups.groupBy(place, "hour").agg(
+        (F.sum("troubled") / F.sum("lookups")).alias("share"),
+        F.when(2 * F.sum("failed") >= F.sum("troubled"), "FAILING").otherwise("SLOW").alias("kind"),
+        F.max(F.struct("troubled", "dns_server"))["dns_server"].alias("server"),
     )
-    return _signals(segments.where(F.col("share") >= TROUBLED_LOOKUP_SHARE), "DNS", SEGMENT, "server")
+    return _signals(hours.where(F.col("share") >= TROUBLED_LOOKUP_SHARE), "DNS", place, "kind", "server")
 
 
-def alarm_signals(alarm_history: DataFrame, settings: Settings) -> DataFrame:
-    """Hours in which a site had a serious, active network alarm."""
+def alarm_signals(alarm_history: DataFrame, settings: Settings, place: str = SITE) -> DataFrame:
+    """Hours in which a site, or a gateway, had a serious and active network alarm."""
     serious = alarm_history.where(F.col("is_active") & (F.col("severity_num") >= settings.incident_severity))
-    worst = F.max(F.struct("severity_num", F.concat_ws(" on ", "event_id", "node").alias("what")))["what"]
-    sites = serious.groupBy(F.trim("location").alias(SITE), _hour("event_timestamp")).agg(worst.alias("worst"))
-    return _signals(sites, "NETWORK_ALARM", SITE, "worst")
+    worst = F.max(F.struct("severity_num", "severity_label", F.concat_ws(" on ", "event_id", "node").alias("what")))
+    where = F.trim("location" if place == SITE else "node_ip").alias(place)
+    hours = serious.groupBy(where, _hour("event_timestamp")).agg(worst.alias("worst"))
+    return _signals(hours, "NETWORK_ALARM", place, "worst.severity_label", "worst.what")
 
 
-def alert_signals(alert_history: DataFrame) -> DataFrame:
-    """Hours in which a site had a critical or high infrastructure alert."""
+def alert_signals(alert_history: DataFrame, place: str = SITE) -> DataFrame:
+    """Hours in which a site, or a gateway, had a critical or high infrastructure alert."""
     serious = alert_history.where(F.col("severity_rank") <= SERIOUS_ALERT_RANK)
-    worst = F.min(F.struct("severity_rank", F.concat_ws(" on ", "metric_name", "device_name").alias("what")))["what"]
-    sites = serious.groupBy(F.trim("location").alias(SITE), _hour("event_timestamp")).agg(worst.alias("worst"))
-    return _signals(sites, "INFRA_ALERT", SITE, "worst")
+    what = F.concat_ws(" on ", "metric_name", "device_name").alias("what")
+    worst = F.min(F.struct("severity_rank", "severity", what))
+    where = F.trim("location" if place == SITE else "device_ip").alias(place)
+    hours = serious.groupBy(where, _hour("event_timestamp")).agg(worst.alias("worst"))
+    return _signals(hours, "INFRA_ALERT", place, "worst.severity", "worst.what")
 
 
 def device_change_signals(snapshot_history: DataFrame) -> DataFrame:
-    """The hours after a device changed its OS version or compliance state."""
+    """The hour in which a device changed its OS version or compliance state, and the day after it."""
     changes = state_sequence(snapshot_history).where("is_new AND position > 0")
     new_state = F.concat_ws(" ", F.lit("now"), "state.os_version", "state.compliance_state").alias("what")
     hourly = changes.groupBy(DEVICE, _hour("event_timestamp")).agg(
         F.max(F.struct("event_timestamp", new_state)).alias("change")
     )
     following = hourly.withColumn("hour", F.explode(F.sequence("hour", F.col("hour") + HOURS_AFTER_DEVICE_CHANGE)))
-    latest = following.groupBy(DEVICE, "hour").agg(F.max("change")["what"].alias("latest"))
-    return _signals(latest, "DEVICE_CHANGE", DEVICE, "latest")
+    latest = following.groupBy(DEVICE, "hour").agg(F.max("change").alias("latest"))
+    age = F.when(_hour("latest.event_timestamp") == F.col("hour"), "THIS_HOUR").otherwise("EARLIER")
+    return _signals(latest, "DEVICE_CHANGE", DEVICE, age, "latest.what")
 
 
 def rank_incident_causes(
     sessions: DataFrame, signals: DataFrame, min_drop: float = 5, min_deviations: float = 3
 ) -> DataFrame:
-    """One row per drop and cause that its sessions were exposed to, the likeliest first.
+    """One row per drop for each cause that its sessions were exposed to and for UNEXPLAINED, the largest first.
 
     A drop is an hour whose mean score lies at least ``min_drop`` points, and ``min_deviations`` standard errors,
-    below the application's usual. ``suspect`` names the place where the most points were lost. A drop without any
-    signal has the single cause UNEXPLAINED.
+    below the application's usual. A ``usual_cost`` has to be as many standard errors too, or counts as 0. A drop's
+    ``explained_points`` add up to its depth. ``suspect`` names the place where the most points were lost.
     """
-    timed = sessions.select("app_name", _hour("event_timestamp"), *_PLACES, F.col("experience_score").alias("score"))
-    timed = materialize(timed.dropna(subset=_DROP))
+    places = [place for place in _PLACES if place in sessions.columns]
+    timed = sessions.select("app_name", _hour("event_timestamp"), *places, F.col("experience_score").alias("score"))
+    timed = materialize(timed.dropna(subset=_DROP).withColumn("session", F.monotonically_increasing_id()))
     hours = materialize(_hours_with_baseline(timed))
     fall = F.col("baseline_score") - F.col("experience_score")
     drops = hours.where((fall >= min_drop) & (fall * F.sqrt("session_count") >= min_deviations * F.col("deviation")))
 
-    exposures = materialize(_exposures(timed, signals, hours))
-    usual_cost = F.greatest(quotient(F.sum("points_lost"), F.sum("exposed") + _UNAFFECTED_PRIOR, 2), F.lit(0.0))
-    costs = exposures.groupBy("cause").agg(usual_cost.alias("usual_cost"))
-    # There is one cost per cause, and so at most that many rows per drop in the window below.
-    causes = drops.join(exposures.join(F.broadcast(costs), "cause"), _DROP, "left")
-    causes = causes.fillna({"cause": UNEXPLAINED, "exposed": 0, "usual_cost": 0.0})
-    explained = F.round(F.least(F.col("usual_cost") * F.col("exposed") / F.col("session_count"), fall), 2)
-    likeliest_first = Window.partitionBy(*_DROP).orderBy(explained.desc(), F.desc("points_lost"), "cause")
-    return causes.select(
+    visits = timed.unpivot([*_DROP, "session", "score"], places, "place_kind", "place")
+    exposures = materialize(visits.join(signals, ["place_kind", "place", "hour"]))
+    causes = _causes(drops, exposures, _costs(timed, exposures, hours, min_deviations))
+    nothing = drops.select(*_DROP, F.lit(UNEXPLAINED).alias("cause"), F.lit(0).alias("exposed_sessions"))
+    causes = drops.join(causes.unionByName(nothing, allowMissingColumns=True), _DROP)
+
+    # A drop has one row per cause in these windows.
+    claimed = F.zeroifnull(F.sum("claim").over(Window.partitionBy(*_DROP)))
+    share = F.coalesce(F.col("claim") * fall / F.greatest(claimed, fall), F.greatest(fall - claimed, F.lit(0.0)))
+    order = F.desc("explained_points"), F.col("cause") != UNEXPLAINED, F.desc("exposed_sessions"), "cause"
+    return causes.withColumn("explained_points", F.round(share, 2)).select(
         "app_name",
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
         "session_count",
         "experience_score",
         "baseline_score",
-        F.row_number().over(likeliest_first).cast("long").alias(RANK),
+        F.row_number().over(Window.partitionBy(*_DROP).orderBy(*order)).cast("long").alias(RANK),
         "cause",
         "suspect",
-        F.col("exposed").alias("exposed_sessions"),
+        "exposed_sessions",
         "usual_cost",
-        explained.alias("explained_points"),
+        "explained_points",
     )
 
 
@@ -132,9 +140,9 @@ def _hour(time: ColumnOrName) -> Column:
     return period_number(time, HOUR).alias("hour")
 
 
-def _signals(rows: DataFrame, cause: str, place: str, detail: ColumnOrName) -> DataFrame:
-    signals = rows.select(F.lit(cause), F.lit(place), place, "hour", column(detail))
-    return signals.toDF("cause", "place_kind", "place", "hour", "detail")
+def _signals(rows: DataFrame, cause: str, place: str, severity: ColumnOrName, detail: ColumnOrName) -> DataFrame:
+    signals = rows.select(F.lit(cause), F.lit(place), place, "hour", column(severity), column(detail))
+    return signals.toDF("cause", "place_kind", "place", "hour", "severity", "detail")
 
 
 def _hours_with_baseline(sessions: DataFrame) -> DataFrame:
@@ -158,17 +166,49 @@ def _hours_with_baseline(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _exposures(sessions: DataFrame, signals: DataFrame, hours: DataFrame) -> DataFrame:
-    """Per application, hour and cause: the sessions exposed, the points that they lost, and the prime suspect."""
-    visits = sessions.unpivot([*_DROP, "score"], list(_PLACES), "place_kind", "place")
-    places = visits.groupBy(*_DROP, "place_kind", "place").agg(
-        F.count("*").alias("exposed"), exact_sum("score").alias("score_sum")
-    )
-    troubled = places.join(signals, ["place_kind", "place", "hour"]).join(hours, _DROP)
-    lost = F.col("baseline_score").cast("decimal(4,1)") * F.col("exposed") - F.col("score_sum")
+def _costs(sessions: DataFrame, exposures: DataFrame, hours: DataFrame, min_deviations: float) -> DataFrame:
+    """Per application, cause and severity: the points that it costs a session, and the ``usual_share`` it meets.
+
+    Sessions with the same troubles form a stratum, which is compared with the stratum that lacks just this trouble.
+    A trouble without such a stratum is compared with all sessions that lack it.
+    """
+    met = exposures.groupBy("session").agg(F.sort_array(F.collect_set(F.struct("cause", "severity"))).alias("troubles"))
+    sessions = sessions.join(met, "session", "left").withColumn("troubles", F.coalesce("troubles", F.array()))
+    strata = sessions.groupBy("app_name", "troubles")
+    strata = materialize(strata.agg(F.count("*").alias("n"), exact_sum("score").cast("double").alias("points")))
+    totals = strata.groupBy("app_name").agg(F.sum("n").alias("all_n"), F.sum("points").alias("all_points"))
+    spreads = hours.groupBy("app_name").agg(F.max("deviation").alias("deviation"))
+
+    exposed = strata.withColumn("trouble", F.explode("troubles"))
+    exposed = exposed.withColumn("troubles", F.array_except("troubles", F.array("trouble"))).select("*", "trouble.*")
+    unexposed = strata.toDF("app_name", "troubles", "other_n", "other_points")
+    pairs = exposed.join(unexposed, ["app_name", "troubles"], "left")
+
+    def contrast(other_n: Column, other_points: Column) -> tuple[Column, Column]:
+        gap = F.try_divide(other_points, other_n) - F.col("points") / F.col("n")
+        return gap, other_n / (F.col("n") + other_n) * F.col("n")
+
+    gap, weight = contrast(F.col("other_n"), F.col("other_points"))
+    sums = F.sum(weight).alias("weight"), F.sum("n").alias("n"), F.sum("points").alias("points")
+    pooled = pairs.groupBy(*_TROUBLE).agg((F.sum(gap * weight) / F.sum(weight)).alias("gap"), *sums)
+    gap, weight = contrast(F.col("all_n") - F.col("n"), F.col("all_points") - F.col("points"))
+    gap, weight = F.round(F.coalesce("gap", gap), 2), F.coalesce("weight", weight)
+    cost = F.when(gap * F.sqrt(weight) >= min_deviations * F.col("deviation"), gap).otherwise(0.0).alias("cost")
+    compared = pooled.join(totals, "app_name").join(spreads, "app_name")
+    return compared.select(*_TROUBLE, cost, (F.col("n") / F.col("all_n")).alias("usual_share"))
+
+
+def _causes(drops: DataFrame, exposures: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per drop and cause: the sessions exposed, their mean cost, the prime suspect and the points that it claims."""
+    lost = F.sum(F.col("baseline_score") - F.col("score")).cast("decimal(18,4)").alias("lost")
     suspect = F.concat_ws(": ", "place", "detail").alias("suspect")
-    return troubled.groupBy(*_DROP, "cause").agg(
-        F.sum("exposed").alias("exposed"),
-        F.sum(lost).alias("points_lost"),
-        F.max(F.struct(lost, suspect))["suspect"].alias("suspect"),
+    places = exposures.join(drops, _DROP).groupBy(*_TROUBLE, "hour", "session_count", suspect)
+    troubles = places.agg(F.count("*").alias("exposed"), lost).groupBy(*_TROUBLE, "hour", "session_count")
+    troubles = troubles.agg(F.sum("exposed").alias("exposed"), F.max(F.struct("lost", "suspect")).alias("prime"))
+    unusual_share = F.greatest(F.col("exposed") / F.col("session_count") - F.col("usual_share"), F.lit(0.0))
+    return troubles.join(costs, _TROUBLE).groupBy(*_DROP, "cause").agg(
+        F.sum("exposed").alias("exposed_sessions"),
+        F.round(F.sum(F.col("cost") * F.col("exposed")) / F.sum("exposed"), 2).alias("usual_cost"),
+        F.max("prime")["suspect"].alias("suspect"),
+        F.sum(F.col("cost") * unusual_share).alias("claim"),
     )

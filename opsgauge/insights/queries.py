@@ -17,8 +17,11 @@ from opsgauge.insights import (
 )
 from opsgauge.insights.quality import feed_quality
 from opsgauge.operators.documents import union_all
+from opsgauge.operators.merge import latest_per_key
 from opsgauge.plans.layers import Source, layers_of
 from opsgauge.session import run_together
+from opsgauge.silver.bookkeeping import RECENCY
+from opsgauge.silver.endpoint import clean_app_sessions
 from opsgauge.sources.feeds import FEEDS
 
 # The cause model learns from everything but the last week, whose anomalies it then explains.
@@ -130,9 +133,24 @@ def incident_cause_ranking(spark: SparkSession, source: Source) -> DataFrame:
     flows, settings = layers.silver("segment_flows"), layers.settings
     signals = (
         incident_causes.segment_loss_signals(flows, settings),
-        incident_causes.dns_signals(layers.silver("dns_queries"), flows, settings),
+        incident_causes.dns_signals(layers.silver("dns_queries"), settings, flows),
         incident_causes.alarm_signals(layers.history("network_events"), settings),
         incident_causes.alert_signals(layers.history("infra_alerts")),
         incident_causes.device_change_signals(layers.history("endpoint_snapshots")),
     )
     return incident_causes.rank_incident_causes(layers.silver("app_sessions"), union_all(signals))
+
+
+def traced_incident_causes(spark: SparkSession, source: Source) -> DataFrame:
+    """The same ranking for traced sessions, which are tied to their own client's lookups and gateway's alarms."""
+    layers = layers_of(spark, source)
+    settings, client, gateway = layers.settings, incident_causes.CLIENT, incident_causes.GATEWAY
+    signals = (
+        incident_causes.segment_loss_signals(layers.silver("segment_flows"), settings),
+        incident_causes.dns_signals(layers.silver("dns_queries"), settings),
+        incident_causes.alarm_signals(layers.history("network_events"), settings, gateway),
+        incident_causes.alert_signals(layers.history("infra_alerts"), gateway),
+        incident_causes.device_change_signals(layers.history("endpoint_snapshots")),
+    )
+    reports = clean_app_sessions(layers.traced_sessions(), settings, client, gateway)
+    return incident_causes.rank_incident_causes(latest_per_key(reports, "session_id", RECENCY), union_all(signals))

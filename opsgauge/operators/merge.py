@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsgauge.functions.columns import ColumnOrName, column
+from opsgauge.session import materialize
 from opsgauge.sources.tables import Table
 
 
@@ -22,16 +23,16 @@ def latest_per_key(rows: DataFrame, key: str, recency: ColumnOrName, null_is_key
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def upsert(target: DataFrame | None, source: DataFrame, key: str) -> DataFrame:
-    """Source rows replace the target's rows of the same key, and all others stay. A null key matches nothing."""
+def upsert(target: DataFrame | None, source: DataFrame, key: str, null_is_key: bool = False) -> DataFrame:
+    """Source rows replace the target's rows of the same key, and all others stay."""
     if target is None:
         return source
-    return target.join(source.select(key).distinct(), key, "left_anti").select(*target.columns).unionByName(source)
+    return _matching(target, source, key, null_is_key, "left_anti").unionByName(source)
 
 
 def merge_latest(
     table: Table,
-    incoming: DataFrame,
+    history: DataFrame,
     key: str,
     recency: str,
     day_column: str,
@@ -39,22 +40,27 @@ def merge_latest(
     null_is_key: bool = False,
     progress: int | None = None,
 ) -> None:
-    """Merge all rows of some days into a table of the newest row per key, creating it if absent.
+    """Bring a table of the newest row per key up to date with ``history``, of which ``days`` are new or replaced.
 
-    Each stored row lies under the day that brought it. A scan of the key column finds the days that share a key
-    with the incoming rows, and only those are rewritten. Merging a day again changes nothing.
+    Each stored row lies under the day that brought it. Only those days are rewritten, and the days that gain or lose
+    a row. The rest of the history is read only if a replaced day held some key's newest row, to find its successor.
     """
-    affected = set(days)
-    if table.exists():
-        stored_keys = table.read().select(key, day_column)
-        incoming_keys = incoming.select(F.col(key).alias("_incoming")).distinct()
-        shared = stored_keys.join(incoming_keys, _same_key(key, "_incoming", null_is_key), "left_semi")
-        affected.update(days_in(shared, day_column))
-        stored = table.read(days=affected)
-        if not null_is_key:
-            stored = stored.where(F.isnotnull(key) | ~F.col(day_column).isin(list(days)))
-        incoming = stored.unionByName(incoming)
-    merged = latest_per_key(incoming, key, recency, null_is_key)
+    is_loaded = F.col(day_column).isin(list(days))
+    candidates = history.where(is_loaded)
+    if not table.exists():
+        rows = latest_per_key(candidates, key, recency, null_is_key)
+        table.replace_days(clustered_by_day(rows, day_column), day_column, days, progress)
+        return
+    replaced = table.read(days)
+    if replaced.inputFiles():
+        candidates = candidates.unionByName(_matching(history.where(~is_loaded), replaced, key, null_is_key))
+
+    stored = table.read().where(~is_loaded).select(key, recency, day_column).toDF("_key", "_rival", "_rival_day")
+    newest = latest_per_key(candidates, key, recency, null_is_key)
+    contest = newest.join(stored, _same_key(key, "_key", null_is_key), "left")
+    winners = materialize(contest.where(F.isnull("_rival_day") | (F.col(recency) > F.col("_rival"))))
+    affected = {*days, *days_in(winners, F.explode(F.array(day_column, "_rival_day")))}
+    merged = upsert(table.read(affected - set(days)), winners.select(*history.columns), key, null_is_key)
     table.replace_days(clustered_by_day(merged, day_column), day_column, affected, progress)
 
 
@@ -68,5 +74,9 @@ def clustered_by_day(rows: DataFrame, day_column: str) -> DataFrame:
     return rows.hint("rebalance", day_column)
 
 
+def _matching(rows: DataFrame, others: DataFrame, key: str, null_is_key: bool, how: str = "left_semi") -> DataFrame:
+    return rows.join(others.select(F.col(key).alias("_key")), _same_key(key, "_key", null_is_key), how)
+
+
 def _same_key(left: str, right: str, null_is_key: bool) -> Column:
     return F.col(left).eqNullSafe(F.col(right)) if null_is_key else F.col(left) == F.col(right)

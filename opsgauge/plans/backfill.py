@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from opsgauge.plans.families import Family
 from opsgauge.plans.refresh import Refresh, refresh
@@ -12,16 +12,16 @@ from opsgauge.session import run_together, scratch_folder
 from opsgauge.sources.archive import ARCHIVE_SETTINGS, Archive
 from opsgauge.sources.feeds import FEEDS, Feed
 from opsgauge.sources.files import Deliveries
-from opsgauge.sources.warehouse import LAYERS, SILVER, Warehouse
+from opsgauge.sources.warehouse import LAYERS, Warehouse
 
 # A backfill that merges commits this many loads, so that a stop costs only the load under way.
 LOADS = 3
 
 
-def replay_feeds(spark: SparkSession, archive_folder: str, feeds: Sequence[Feed]) -> str:
-    """Lay archived feeds out as daily files in the shared folder and return their root."""
+def replay_feeds(spark: SparkSession, archive_folder: str, feeds: Sequence[Feed], days: Column | None = None) -> str:
+    """Lay archived feeds, or some of their ``days``, out as daily files in the shared folder and return their root."""
     archive, raw_root = Archive(spark, archive_folder), scratch_folder(spark, "raw")
-    run_together(spark, lambda feed: archive.replay(feed, raw_root), feeds)
+    run_together(spark, lambda feed: archive.replay(feed, raw_root, days), feeds)
     return raw_root
 
 
@@ -41,7 +41,7 @@ def backfill_silver(spark: SparkSession, archive_folder: str, family: Family, fe
     for load in split_days(days, LOADS if family.silver[feed].key else 1):
         job.land(raw_root, load)
         job.clean()
-    return job.warehouse.read(SILVER, feed)
+    return job.silver(feed)
 
 
 def split_days(days: Sequence[date], loads: int) -> list[Sequence[date]]:

@@ -40,11 +40,15 @@ HOST_FLOWS = "host_flow_summary"
 
 @dataclass(frozen=True)
 class GoldStep:
-    """A function of a feed's silver table and the settings, perhaps with a second table that may be missing."""
+    """A function of a feed's silver table and the settings, perhaps with a second table that may be missing.
+
+    A table that grows with time is stored by the date of its column ``dated_by``, so that look-backs skip the rest.
+    """
 
     build: Callable[..., DataFrame]
     feed: str
     enriched_by: str | None = None
+    dated_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -76,8 +80,8 @@ ENDPOINT = Family(
         DNS_METRICS: GoldStep(dns.dns_server_metrics, "dns_queries"),
         ISSUES: GoldStep(issues.issues_from_tickets, "tickets"),
         VERSION_SPRAWL: GoldStep(versions.os_version_sprawl, "endpoint_snapshots"),
-        APP_TREND: GoldStep(applications.app_health_hourly, "app_sessions"),
-        NETWORK_TREND: GoldStep(network.network_hourly, "segment_flows"),
+        APP_TREND: GoldStep(applications.app_health_hourly, "app_sessions", dated_by="hour_start"),
+        NETWORK_TREND: GoldStep(network.network_hourly, "segment_flows", dated_by="snapshot_hour"),
         ISSUE_TRENDS: GoldStep(_ticket_patterns, "tickets"),
     },
 )

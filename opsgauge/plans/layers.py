@@ -12,8 +12,8 @@ from opsgauge.plans.families import FAMILIES, INGESTION_STATUS, Family
 from opsgauge.session import run_together
 from opsgauge.settings import Settings
 from opsgauge.silver.steps import SILVER_STEPS
-from opsgauge.sources.archive import ARCHIVE_SETTINGS, Archive
-from opsgauge.sources.feeds import FEEDS
+from opsgauge.sources.archive import ARCHIVE_SETTINGS, TRACED_SESSIONS, Archive, as_landed
+from opsgauge.sources.feeds import APP_SESSIONS, FEEDS
 from opsgauge.sources.tables import TableNotFound
 from opsgauge.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -30,6 +30,10 @@ class Layers(ABC):
     def landed(self, feed: str) -> DataFrame:
         """A feed's bronze rows."""
 
+    @abstractmethod
+    def traced_sessions(self) -> DataFrame:
+        """Session reports from traces, shaped like bronze, which also name their ``client_ip`` and ``gateway_ip``."""
+
     def history(self, feed: str) -> DataFrame:
         """All cleaned rows, before a merged feed keeps only the newest per key."""
         return SILVER_STEPS[feed].clean(self.landed(feed), self.settings)
@@ -43,11 +47,9 @@ class Layers(ABC):
         step = family.gold[name]
         return step.build(*(self.silver(feed) for feed in (step.feed, step.enriched_by) if feed), self.settings)
 
-    def store_gold(self, family: Family, names: Iterable[str]) -> Warehouse:
-        """Write some of a family's gold tables to a new warehouse in the shared folder."""
-        warehouse = Warehouse.scratch(self.spark)
-        run_together(self.spark, lambda name: warehouse.table(GOLD, name).overwrite(self.gold(family, name)), names)
-        return warehouse
+    def stored_gold(self, family: Family, name: str) -> DataFrame:
+        """A gold table as read back from storage, by default from a new warehouse in the shared folder."""
+        return Warehouse.scratch(self.spark).publish(name, self.gold(family, name))
 
     def per_family(self, result: Callable[[Family], DataFrame]) -> DataFrame:
         """Each family's result, told apart by a leading ``family`` column."""
@@ -68,11 +70,15 @@ class ArchiveLayers(Layers):
     def landed(self, feed: str) -> DataFrame:
         return self.archive.landed(FEEDS[feed])
 
+    def traced_sessions(self) -> DataFrame:
+        return as_landed(self.archive.table(TRACED_SESSIONS), APP_SESSIONS)
+
 
 class StoredLayers(Layers):
     """The warehouse ``<root>/endpoint``, ``<root>/network`` or both. A gold table that is not stored is computed."""
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings):
+        self._root = root
         self._by_family = {family.label: Warehouse(spark, f"{root}/{name}") for name, family in FAMILIES.items()}
         self._by_feed = {feed.name: self._by_family[f.label] for f in FAMILIES.values() for feed in f.feeds}
         refreshed = [family for family in FAMILIES.values() if self._by_family[family.label].names(SILVER)]
@@ -83,13 +89,21 @@ class StoredLayers(Layers):
     def landed(self, feed: str) -> DataFrame:
         return self._by_feed[feed].read(BRONZE, feed)
 
+    def traced_sessions(self) -> DataFrame:
+        """They belong to no feed, so they lie beside the warehouses, as ``<root>/traced_sessions.parquet``."""
+        return as_landed(Archive(self.spark, self._root).table(TRACED_SESSIONS), APP_SESSIONS)
+
     def silver(self, feed: str) -> DataFrame:
-        return self._by_feed[feed].read(SILVER, feed)
+        return SILVER_STEPS[feed].read(self._by_feed[feed].table(SILVER, feed), self.settings)
 
     def gold(self, family: Family, name: str) -> DataFrame:
         table = self._by_family[family.label].table(GOLD, name)
         return table.read() if table.exists() else super().gold(family, name)
 
+    def stored_gold(self, family: Family, name: str) -> DataFrame:
+        table = self._by_family[family.label].table(GOLD, name)
+        return table.read() if table.exists() else super().stored_gold(family, name)
+
 
 # An archive's folder, or any layers.
 Source = str | Layers

@@ -1,21 +1,30 @@
 """The file-based jobs run over a whole archive. Each replays the feeds, runs the job and reads back what it stored."""
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsgauge.functions.times import compact_date
+from opsgauge.dashboard.history import backfill_history
+from opsgauge.dashboard.reads import answer
+from opsgauge.functions.times import compact_date, utc_clock_label, utc_date
 from opsgauge.operators.documents import union_all
+from opsgauge.operators.ordered import RANK
 from opsgauge.plans.backfill import LOADS, backfill_family, replay_feeds, split_days
-from opsgauge.plans.families import ENDPOINT, NETWORK
-from opsgauge.plans.refresh import row_counts
-from opsgauge.session import run_together
-from opsgauge.sources.archive import ARCHIVE_SETTINGS
+from opsgauge.plans.daily import run_daily
+from opsgauge.plans.families import APP_TREND, DEVICE_HEALTH, ENDPOINT, NETWORK, NETWORK_PERFORMANCE, Family
+from opsgauge.plans.layers import ArchiveLayers
+from opsgauge.plans.refresh import refresh, row_counts, store_gold
+from opsgauge.session import run_together, scratch_folder
+from opsgauge.silver.steps import Scope
+from opsgauge.sources.archive import ARCHIVE_DAYS, ARCHIVE_SETTINGS
 from opsgauge.sources.drift import field_profile, land_drifting
 from opsgauge.sources.feeds import INFRA_ALERTS, IP_FLOWS
 from opsgauge.sources.files import BATCH_DATE, Deliveries
 from opsgauge.sources.warehouse import BRONZE, Warehouse
+from opsgauge.workforce.store import StaffStore
 
 # Per feed, a field whose count shows at a glance whether a day's files were understood.
 ENDPOINT_KEYS = {
@@ -35,6 +44,16 @@ NETWORK_FIELDS = {
     "ip_flows": "`source.ip`",
 }
 
+# Typical read requests: the kind, its arguments, and the label and figure by which an answered row is shown.
+SAVED_READS = (
+    ("app_trend", {"app_name": "Quorvane", "hours": 72}, "hour_start", "experience_score"),
+    ("device_pages", {"compliance": "COMPLIANT", "page": 1, "size": 10}, "device_id", "health_score"),
+    ("list_segments", {"segment_type": "LAN"}, "segment_id", "packet_loss_rate"),
+    ("lookup_employees", {"employee_id": "E000000007"}, "employee_id", "salary"),
+    ("employee_pages", {"department": "D01", "page": 2, "size": 5}, "employee_id", "salary"),
+    ("search_employees", {"keyword": "ANALYST", "salary_band": "BAND_2_MID"}, "employee_id", "salary"),
+)
+
 
 def refresh_endpoint_tables(spark: SparkSession, archive: str) -> DataFrame:
     """The endpoint family from files to gold: its twenty tables with their row counts."""
@@ -46,6 +65,51 @@ def refresh_network_tables(spark: SparkSession, archive: str) -> DataFrame:
     return row_counts(backfill_family(spark, archive, NETWORK))
 
 
+def refresh_incrementally(spark: SparkSession, archive: str) -> DataFrame:
+    """Each family's daily run on yesterday's warehouse, with today's files and the corrected ones: what it rewrote."""
+    layers, is_new = ArchiveLayers(spark, archive), F.col(BATCH_DATE) >= ARCHIVE_SETTINGS.today
+    yesterday = replace(ARCHIVE_SETTINGS, as_of=ARCHIVE_SETTINGS.as_of - timedelta(days=1))
+
+    def report(family: Family) -> DataFrame:
+        old_files, inbox = (replay_feeds(spark, archive, family.feeds, days) for days in (~is_new, is_new))
+        for feed in family.feeds:
+            layers.archive.replay_corrections(feed, inbox)
+        root = scratch_folder(spark, "warehouse")
+        filled = refresh(spark, family, old_files, root, yesterday, scope=Scope.INCREMENTAL)
+        return run_daily(filled, family, inbox, ARCHIVE_SETTINGS)
+
+    return layers.per_family(report)
+
+
+def backfill_kpi_history(spark: SparkSession, archive: str) -> DataFrame:
+    """The stored history of all dashboard indicators, for every day that the archive covers."""
+    last = ARCHIVE_SETTINGS.today
+    first = last - timedelta(days=ARCHIVE_DAYS - 1)
+    return backfill_history(ArchiveLayers(spark, archive), Warehouse.scratch(spark), first, last)
+
+
+def answer_stored_reads(spark: SparkSession, archive: str) -> DataFrame:
+    """The saved read requests, numbered from 1, answered from three stored gold tables and the employee table."""
+    layers, warehouse = ArchiveLayers(spark, archive), Warehouse.scratch(spark)
+    names = (APP_TREND, DEVICE_HEALTH, NETWORK_PERFORMANCE)
+    run_together(spark, lambda name: store_gold(warehouse, ENDPOINT, name, layers.gold(ENDPOINT, name)), names)
+    StaffStore(warehouse, layers.settings).start_from(layers.archive.table("employees"))
+
+    def shown(number: int, kind: str, arguments: Mapping, label: str, figure: str) -> DataFrame:
+        rows = answer(warehouse, layers.settings, kind, **arguments)
+        hour = F.concat_ws("", utc_date(label), F.lit(" "), utc_clock_label(label), F.lit(":00"))
+        return rows.select(
+            F.lit(number).alias("request_no"),
+            F.lit(kind).alias("kind"),
+            (F.col(RANK) if RANK in rows.columns else F.lit(1).cast("long")).alias(RANK),
+            (hour if label == "hour_start" else F.col(label)).alias("label"),
+            F.col(figure).cast("double").alias("figure"),
+            *{"total_elements"}.intersection(rows.columns),
+        )
+
+    return union_all((shown(number, *read) for number, read in enumerate(SAVED_READS, 1)), allow_missing_columns=True)
+
+
 def land_endpoint_feeds(spark: SparkSession, archive: str) -> DataFrame:
     """The endpoint family's JSON, CSV and syslog files in bronze: rows per feed and day, and how many have a key."""
     return _landing_report(backfill_family(spark, archive, ENDPOINT, [BRONZE]), ENDPOINT_KEYS, "rows_with_key")

@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsgauge.functions.times import EVENT_DATE, event_date
 from opsgauge.gold.status import ingestion_status
 from opsgauge.operators.documents import union_all
+from opsgauge.operators.merge import clustered_by_day
 from opsgauge.plans.families import CORE_TABLES, INGESTION_STATUS, Family
 from opsgauge.session import run_together
 from opsgauge.settings import Settings
@@ -110,17 +112,21 @@ class Refresh:
         ]
 
         def publish(name: str) -> None:
-            self.warehouse.table(GOLD, name).overwrite(self._gold_rows(name), replace_schema=False)
+            store_gold(self.warehouse, self.family, name, self._gold_rows(name))
 
         self._write_tables(GOLD, publish, [*names, INGESTION_STATUS])
 
+    def silver(self, feed: str) -> DataFrame:
+        """A feed's stored silver rows, with their ages on the date of this run."""
+        return self.family.silver[feed].read(self.warehouse.table(SILVER, feed), self.settings)
+
     def _gold_rows(self, name: str) -> DataFrame:
         if name == INGESTION_STATUS:
             return stored_ingestion_status(self.warehouse, self.family, self.settings)
         step = self.family.gold[name]
-        inputs = [self.warehouse.read(SILVER, step.feed)]
+        inputs = [self.silver(step.feed)]
         if step.enriched_by:
-            inputs.append(self.warehouse.read(SILVER, step.enriched_by) if self._has_silver(step.enriched_by) else None)
+            inputs.append(self.silver(step.enriched_by) if self._has_silver(step.enriched_by) else None)
         return step.build(*inputs, self.settings)
 
     def _has_silver(self, feed: str) -> bool:
@@ -138,6 +144,14 @@ class Refresh:
         run_together(self.warehouse.spark, reported, names)
 
 
+def store_gold(warehouse: Warehouse, family: Family, name: str, rows: DataFrame) -> None:
+    """Overwrite one of a family's gold tables, by day if it grows with time."""
+    dated_by = family.gold[name].dated_by if name in family.gold else None
+    if dated_by:
+        rows = clustered_by_day(rows.select("*", event_date(dated_by)), EVENT_DATE)
+    warehouse.table(GOLD, name).overwrite(rows, EVENT_DATE if dated_by else None, replace_schema=False)
+
+
 def stored_ingestion_status(warehouse: Warehouse, family: Family, settings: Settings) -> DataFrame:
     """The status of a family's feeds, from its stored bronze tables."""
     return ingestion_status(warehouse.spark, family.feeds, lambda feed: warehouse.read(BRONZE, feed.name), settings)

@@ -1,6 +1,6 @@
 """DuckDB SQL for what the file-based jobs should have stored."""
 
-from opsgauge.functions.sql import union
+from opsgauge.functions.sql import AS_OF, ranked, union
 from opsgauge.gold import sql as gold
 from opsgauge.silver import sql as silver
 from opsgauge.sources.sql import JSON_OBJECT, LANDED
@@ -98,3 +98,30 @@ SELECT feed, field,
         WHEN min(type) = max(type) AND min(type) <> 'VARCHAR' THEN lower(min(type)) ELSE 'text' END AS kind,
     min(batch_date) AS first_batch, count(*) AS filled_rows, max(lines) - count(*) AS null_rows
 FROM cells WHERE type <> 'NULL' GROUP BY feed, field"""
+
+
+def _read(number: int, kind: str, label: str, figure: str, matches: str, order: str, places: str = "true") -> str:
+    return f"""
+    SELECT {number} AS request_no, '{kind}' AS kind, rank_no, {label} AS label, {figure}::DOUBLE AS figure,
+        if('{kind}' = 'employee_pages', (SELECT count(*) FROM {matches}), NULL) AS total_elements
+    FROM ({ranked(f"SELECT * FROM {matches}", order)}) WHERE {places}"""
+
+
+_ACTIVE = "employees WHERE status = 'ACTIVE'"
+_TREND = f"({gold.APP_HEALTH_HOURLY}) WHERE app_name = 'Quorvane' AND hour_start >= {AS_OF} - INTERVAL 72 HOURS"
+_COMPLIANT = f"({gold.ENDPOINT_HEALTH}) WHERE compliance_state = 'COMPLIANT'"
+_SICKEST = "health_score, device_id"
+_LOCAL = f"({gold.SEGMENT_PERFORMANCE}) WHERE segment_type = 'LAN'"
+_LOSSIEST = "packet_loss_rate DESC, segment_id, location"
+_ANALYSTS = f"{_ACTIVE} AND salary_band = 'BAND_2_MID' AND (full_name ILIKE '%analyst%' OR job_title ILIKE '%analyst%')"
+_DEPARTMENT = f"{_ACTIVE} AND department = 'D01'"
+_PAY = "employee_id", "salary"
+
+ANSWER_STORED_READS = union(
+    _read(1, "app_trend", "hour_start::VARCHAR", "experience_score", _TREND, "hour_start"),
+    _read(2, "device_pages", "device_id", "health_score", _COMPLIANT, _SICKEST, "(rank_no - 1) // 10 = 1"),
+    _read(3, "list_segments", "segment_id", "packet_loss_rate", _LOCAL, _LOSSIEST, "rank_no <= 200"),
+    _read(4, "lookup_employees", *_PAY, "employees WHERE employee_id = 'E000000007'", "employee_id"),
+    _read(5, "employee_pages", *_PAY, _DEPARTMENT, "salary DESC, employee_id", "(rank_no - 1) // 5 = 2"),
+    _read(6, "search_employees", *_PAY, _ANALYSTS, "full_name, employee_id", "rank_no <= 500"),
+)

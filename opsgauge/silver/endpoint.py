@@ -11,10 +11,10 @@ from opsgauge.functions.times import parse_iso_time, parse_plain_time, utc_date
 from opsgauge.settings import Settings
 from opsgauge.silver.bookkeeping import recency, stamps
 from opsgauge.silver.validity import event_timestamp, is_valid
-from opsgauge.sources.files import BATCH_DATE
+from opsgauge.sources.files import BATCH_DATE, IS_RESENT
 
 
-def clean_app_sessions(landed: DataFrame, settings: Settings) -> DataFrame:
+def clean_app_sessions(landed: DataFrame, settings: Settings, *more_columns: str) -> DataFrame:
     """Session reports with a plausible score and response time, labelled by health."""
     happened = event_timestamp("app_sessions")
     return landed.where(is_valid("app_sessions")).select(
@@ -33,11 +33,12 @@ def clean_app_sessions(landed: DataFrame, settings: Settings) -> DataFrame:
         "client_os",
         trimmed("location"),
         "network_segment",
+        *more_columns,
         "data_source",
         settings.score_health("experience_score").alias("health_status"),
         F.col("crash_flag").alias("is_crash"),
         (F.col("error_code") != "NONE").alias("has_error"),
-        recency(happened, "record_no", BATCH_DATE),
+        recency(happened, "record_no", IS_RESENT, BATCH_DATE),
         *stamps(settings),
     )
 
@@ -96,7 +97,7 @@ def clean_endpoint_snapshots(landed: DataFrame, settings: Settings) -> DataFrame
         (~version.isin(*settings.unsupported_os_versions)).alias("is_os_supported"),
         version.isin(*settings.latest_os_versions).alias("is_os_latest"),
         *check_in_age(check_in, settings),
-        recency(happened, "record_no", BATCH_DATE),
+        recency(happened, "record_no", IS_RESENT, BATCH_DATE),
         *stamps(settings),
     )
 
@@ -107,6 +108,11 @@ def check_in_age(check_in: ColumnOrName, settings: Settings) -> list[Column]:
     return [days.alias("days_since_checkin"), settings.checkin_risk(days).alias("checkin_risk")]
 
 
+def snapshot_ages(settings: Settings) -> dict[str, Column]:
+    """The columns of a cleaned snapshot that change as time passes."""
+    return dict(zip(("days_since_checkin", "checkin_risk"), check_in_age("last_check_in_ts", settings), strict=True))
+
+
 def clean_dns_queries(landed: DataFrame, settings: Settings) -> DataFrame:
     """DNS lookups, flagged when they failed, were slow or asked for a suspicious domain."""
     any_suspicious_word = "|".join(map(re.escape, settings.suspicious_words)) or "(?!)"

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsgauge.functions.columns import code, trimmed
+from opsgauge.functions.columns import ColumnOrName, code, column, trimmed
 from opsgauge.functions.numbers import finite, parse_decimal
 from opsgauge.functions.times import from_epoch_millis, parse_compact_date, parse_iso_time
 from opsgauge.settings import Settings
 from opsgauge.silver.bookkeeping import recency, stamps
 from opsgauge.silver.validity import event_timestamp, is_valid, timed
-from opsgauge.sources.files import BATCH_DATE
+from opsgauge.sources.files import BATCH_DATE, IS_RESENT
 
 
 def clean_network_events(landed: DataFrame, settings: Settings) -> DataFrame:
@@ -38,7 +38,7 @@ def clean_network_events(landed: DataFrame, settings: Settings) -> DataFrame:
         from_epoch_millis("first_occurrence").alias("first_occurrence"),
         from_epoch_millis("last_occurrence").alias("last_occurrence"),
         F.col("event_action").isin("insert", "update").alias("is_active"),
-        recency(happened, "record_no", BATCH_DATE),
+        recency(happened, "record_no", IS_RESENT, BATCH_DATE),
         *stamps(settings),
     )
 
@@ -164,8 +164,7 @@ def clean_network_inventory(landed: DataFrame, settings: Settings) -> DataFrame:
     """System, port and hardware records with defaults, their age and a health score from state and age."""
     admin_status, op_status = code("admin_status"), F.coalesce(code("op_status"), F.lit("N/A"))
     updated = parse_compact_date("last_update")
-    age = F.datediff(F.lit(settings.today), updated)
-    score = F.when(admin_status != "UP", settings.inventory_down_score).otherwise(settings.inventory_age_score(age))
+    age, score = inventory_ages(settings, admin_status, updated).values()
     return landed.where(is_valid("network_inventory")).select(
         trimmed("device_name"),
         trimmed("element"),
@@ -190,5 +189,14 @@ def clean_network_inventory(landed: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def inventory_ages(
+    settings: Settings, admin_status: ColumnOrName = "admin_status", updated: ColumnOrName = "last_update"
+) -> dict[str, Column]:
+    """The columns of a cleaned inventory record that change as time passes."""
+    age, is_down = F.datediff(F.lit(settings.today), updated), column(admin_status) != "UP"
+    score = F.when(is_down, settings.inventory_down_score).otherwise(settings.inventory_age_score(age))
+    return {"days_since_update": age, "health_score": score}
+
+
 def _per(amount: Column, base: Column) -> Column:
     return F.when(base > 0, amount / base).otherwise(0.0)

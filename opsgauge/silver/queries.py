@@ -64,7 +64,10 @@ def load_interface_throughput(spark: SparkSession, archive: str) -> DataFrame:
 
 def load_network_inventory(spark: SparkSession, archive: str) -> DataFrame:
     """All system, port and hardware records, with their age and a health score."""
-    return _network_table(spark, archive, "network_inventory")
+    records = _network_table(spark, archive, "network_inventory")
+    names = records.drop("days_since_update").columns
+    names.insert(names.index("last_update") + 1, "days_since_update")
+    return records.select(*names)
 
 
 def _endpoint_table(spark: SparkSession, archive: str, feed: str) -> DataFrame:

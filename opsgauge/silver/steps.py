@@ -4,9 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from opsgauge.operators.merge import clustered_by_day, latest_per_key, merge_latest
+from opsgauge.session import temporary_scratch
 from opsgauge.settings import Settings
 from opsgauge.silver import endpoint, network
 from opsgauge.silver.bookkeeping import RECENCY
@@ -19,7 +20,7 @@ class Scope(Enum):
 
     STANDARD = "merge the newly landed days of keyed feeds, and rebuild the others"
     INCREMENTAL = "take only the newly landed days of every feed"
-    REBUILD = "rebuild every feed, after rules have changed or records were withdrawn"
+    REBUILD = "rebuild every feed, after rules have changed"
 
 
 @dataclass(frozen=True)
@@ -29,38 +30,43 @@ class SilverStep:
     clean: Callable[[DataFrame, Settings], DataFrame]
     key: str | None = None
     null_is_key: bool = False
-    # Set where cleaned rows hold an age, which goes stale in days that are not rewritten.
-    ages: bool = False
+    # Columns that change as time passes. They would go stale in a stored row, so they are derived when it is read.
+    ages: Callable[[Settings], dict[str, Column]] = lambda _settings: {}
 
     def rows(self, landed: DataFrame, settings: Settings) -> DataFrame:
         """The silver rows that these landed rows give."""
         cleaned = self.clean(landed, settings)
         return latest_per_key(cleaned, self.key, RECENCY, self.null_is_key) if self.key else cleaned
 
+    def read(self, silver: Table, settings: Settings) -> DataFrame:
+        """The stored rows with their ages on the settings' date."""
+        return silver.read().withColumns(self.ages(settings))
+
     def update(self, bronze: Table, silver: Table, settings: Settings, scope: Scope = Scope.STANDARD) -> None:
         """Bring the silver table up to date with bronze.
 
         Silver remembers the bronze version that it reflects, so the days still to do are known after any stop.
         """
-        landed, done = bronze.version(), silver.version()
+        landed, done, ages = bronze.version(), silver.version(), self.ages(settings)
         pending = landed.days_after(done.progress)
-        by_day = bool(self.key) or (scope is Scope.INCREMENTAL and not self.ages)
+        by_day = bool(self.key) or scope is Scope.INCREMENTAL
         if scope is Scope.REBUILD or not (by_day and done.day_column):
-            rows = self.rows(bronze.read(), settings)
+            rows = self.rows(bronze.read(), settings).drop(*ages)
             rows = clustered_by_day(rows, BATCH_DATE) if self.key else rows
             silver.overwrite(rows, BATCH_DATE if by_day else None, landed.number)
+        elif pending and self.key:
+            history = self.clean(bronze.read(), settings).drop(*ages)
+            with temporary_scratch(silver.spark):
+                merge_latest(silver, history, self.key, RECENCY, BATCH_DATE, pending, self.null_is_key, landed.number)
         elif pending:
-            cleaned = self.clean(bronze.read(days=pending), settings)
-            if self.key:
-                merge_latest(silver, cleaned, self.key, RECENCY, BATCH_DATE, pending, self.null_is_key, landed.number)
-            else:
-                silver.replace_days(cleaned, BATCH_DATE, pending, landed.number)
+            cleaned = self.clean(bronze.read(pending), settings).drop(*ages)
+            silver.replace_days(cleaned, BATCH_DATE, pending, landed.number)
 
 
 SILVER_STEPS = {
     "app_sessions": SilverStep(endpoint.clean_app_sessions, key="session_id"),
     "segment_flows": SilverStep(endpoint.clean_segment_flows),
-    "endpoint_snapshots": SilverStep(endpoint.clean_endpoint_snapshots, key="device_id"),
+    "endpoint_snapshots": SilverStep(endpoint.clean_endpoint_snapshots, key="device_id", ages=endpoint.snapshot_ages),
     "dns_queries": SilverStep(endpoint.clean_dns_queries),
     "tickets": SilverStep(endpoint.clean_tickets, key="case_number"),
     "infra_alerts": SilverStep(endpoint.clean_infra_alerts, key="alert_id"),
@@ -69,5 +75,5 @@ SILVER_STEPS = {
     "ip_flows": SilverStep(network.clean_ip_flows),
     "app_transactions": SilverStep(network.score_app_transactions),
     "interface_throughput": SilverStep(network.clean_interface_throughput),
-    "network_inventory": SilverStep(network.clean_network_inventory, ages=True),
+    "network_inventory": SilverStep(network.clean_network_inventory, ages=network.inventory_ages),
 }

@@ -5,20 +5,23 @@ It can be queried in place, or replayed as daily files to backfill a warehouse t
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsgauge.functions.times import compact_date
 from opsgauge.settings import Settings
 from opsgauge.sources.feeds import Feed, Format
-from opsgauge.sources.files import ARRIVAL, BATCH_DATE, CSV_DIALECT
+from opsgauge.sources.files import ARRIVAL, BATCH_DATE, CSV_DIALECT, IS_RESENT, RESENT
+from opsgauge.sources.filesystem import Folder
 from opsgauge.sources.lines import parse_feed_lines
 
 # What a query uses when it is given only an archive's folder: the end of the sample archives' last day.
 ARCHIVE_SETTINGS = Settings(as_of=datetime(2024, 1, 30, 23, 59, 59, tzinfo=UTC))
+ARCHIVE_DAYS = 35
 
 UNPARSED_LINES = "feed_lines"
+TRACED_SESSIONS = "traced_sessions"
 
 # Feeds that share a table, where column ``feed`` tells them apart. Every other feed has a table of its name.
 SHARED_TABLES = {
@@ -29,6 +32,9 @@ SHARED_TABLES = {
     "interface_throughput": "probe_counters",
 }
 
+# The tables that hold a feed's corrected days.
+CORRECTION_TABLES = {"endpoint_snapshots": "resent_snapshots"}
+
 # A line does not carry its number. Where a merge breaks ties by it, its place in the day's files has to stand in.
 _REPLAYED_IN_ORDER = ("infra_alerts",)
 
@@ -50,18 +56,20 @@ class Archive:
             return parse_feed_lines(rows.withColumnRenamed("record_no", ARRIVAL), feed)
         return as_landed(rows, feed)
 
-    def replay(self, feed: Feed, raw_root: str) -> None:
-        """Write the feed's rows, unchanged, to ``<raw_root>/<feed>/batch=<yyyyMMdd>/`` in its own format."""
-        rows = self._delivered(feed).withColumn("batch", compact_date(BATCH_DATE)).drop(BATCH_DATE)
-        folder = f"{raw_root.rstrip('/')}/{feed.name}"
-        if _is_unparsed(feed):
-            lines = rows.orderBy("batch", "record_no") if feed.name in _REPLAYED_IN_ORDER else rows
-            lines.select("batch", "line").write.partitionBy("batch").text(folder)
-        elif feed.format is Format.JSON_LINES:
-            rows.write.partitionBy("batch").json(folder)
-        else:
-            writer = rows.write.partitionBy("batch").options(**CSV_DIALECT)
-            writer.csv(folder, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    def replay(self, feed: Feed, raw_root: str, days: Column | None = None) -> None:
+        """Write the feed's rows, unchanged, to a new ``<raw_root>/<feed>/batch=<yyyyMMdd>/`` in its own format.
+
+        ``days`` may narrow them by a test of ``batch_date``.
+        """
+        if Folder(self.spark, raw_root).holds(feed.name):
+            raise FileExistsError(f"{raw_root} already holds {feed.name}")
+        rows = self._delivered(feed)
+        _write_files(rows if days is None else rows.where(days), feed, raw_root)
+
+    def replay_corrections(self, feed: Feed, raw_root: str) -> None:
+        """Add the feed's corrected days, if it has any, as ``batch=<yyyyMMdd>-resent/``."""
+        if feed.name in CORRECTION_TABLES:
+            _write_files(self.table(CORRECTION_TABLES[feed.name]), feed, raw_root, f"-{RESENT}")
 
     def _delivered(self, feed: Feed) -> DataFrame:
         rows = self.table(SHARED_TABLES.get(feed.name, feed.name))
@@ -75,7 +83,20 @@ def as_landed(records: DataFrame, feed: Feed) -> DataFrame:
     """Typed records as they would come out of the feed's files: CSV cannot tell empty text from null."""
     if feed.format.is_csv:
         records = records.replace("", None)
-    return records.withColumn(ARRIVAL, F.lit(0))
+    return records.withColumns({ARRIVAL: F.lit(0), IS_RESENT: F.lit(False)})
+
+
+def _write_files(rows: DataFrame, feed: Feed, raw_root: str, suffix: str = "") -> None:
+    rows = rows.withColumn("batch", F.concat(compact_date(BATCH_DATE), F.lit(suffix))).drop(BATCH_DATE)
+    rows = rows.orderBy("batch", "record_no") if feed.name in _REPLAYED_IN_ORDER else rows.hint("rebalance", "batch")
+    folder = f"{raw_root.rstrip('/')}/{feed.name}"
+    writer = (rows.select("batch", "line") if _is_unparsed(feed) else rows).write.mode("append").partitionBy("batch")
+    if _is_unparsed(feed):
+        writer.text(folder)
+    elif feed.format is Format.JSON_LINES:
+        writer.json(folder)
+    else:
+        writer.csv(folder, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT)
 
 
 def _is_unparsed(feed: Feed) -> bool:

@@ -2,6 +2,7 @@
 
 Each top-level key becomes a VARIANT column, which holds every value in the type it came in. A new key adds a
 column, and a changed type needs no rewrite. Readers get each column in the widest type that it has ever held.
+A value that VARIANT cannot hold is kept as text, and every row keeps its line in ``_raw_line``.
 """
 
 import hashlib
@@ -10,66 +11,72 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from opsgauge.functions.columns import computed_once, quoted
 from opsgauge.sources.files import BATCH_DATE, Deliveries
-from opsgauge.sources.lines import json_object
-from opsgauge.sources.tables import SchemaChanged, Table
+from opsgauge.sources.lines import JSON_NUMBER, JSON_TEXT, is_json_object
+from opsgauge.sources.tables import Table
 
-# A feed with more keys than this uses them as data, and needs a map rather than columns.
-MAX_COLUMNS = 2_000
+RAW_LINE = "_raw_line"
 
+# The kind of each key's value, as the line wrote it.
+_KINDS = "_kinds"
 _KEY = "json_key"
+_LONG_INTEGER = "integer of over 38 digits"
 _READ_AS = {"integer": "decimal(38,0)", "decimal": "double", "boolean": "boolean", "text": "string"}
 
 
 def land_drifting(deliveries: Deliveries, table: Table, ingested_at: datetime) -> None:
     """Find the keys of these deliveries and land their valid JSON objects, replacing the same days if present."""
-    lines = deliveries.lines(ingested_at)
+    lines = deliveries.lines(ingested_at).where(is_json_object("line")).withColumnRenamed("line", RAW_LINE)
+    keys = sorted(row[0] for row in lines.select(F.explode(F.json_object_keys(RAW_LINE))).distinct().collect())
     stored = table.read().schema if table.exists() else StructType()
-    columns = _columns_for(_keys_in(lines), stored, reserved=[*lines.columns, "write_id"])
-    as_written = StructType([StructField(f.metadata[_KEY], VariantType()) for f in columns])
-    parsed = computed_once(lines, "_record", json_object("line", as_written).cast(columns))
-    objects = parsed.where(F.isnotnull("_record"))
-    values = [_without_json_null(F.col("_record")[f.name]).alias(f.name, metadata=f.metadata) for f in columns]
-    table.replace_days(objects.select(*values, *lines.drop("line").columns), BATCH_DATE, deliveries.days)
+    columns = _columns_for(keys, stored, reserved=[*lines.columns, _KINDS, "write_id"])
+
+    as_text = StructType([StructField(key, StringType()) for key in keys])
+    numbered = StructType([StructField(f"key_{place}", StringType()) for place in range(len(keys))])
+    parsed = computed_once(lines, "_texts", F.from_json(RAW_LINE, as_text).cast(numbered))
+    parsed = computed_once(parsed, "_shapes", F.from_json(_shape_of_line(), as_text).cast(numbered))
+    parsed = computed_once(parsed, _KINDS, F.transform(F.array("_shapes.*").cast("array<string>"), _kind))
+    parsed = computed_once(parsed, "_values", F.zip_with(F.array("_texts.*").cast("array<string>"), _KINDS, _variant))
+
+    kinds = F.map_from_arrays(F.lit(keys).cast("array<string>"), _KINDS)
+    kinds = F.map_filter(kinds, lambda _, kind: kind.isNotNull()).alias(_KINDS)
+    values = [F.expr(f"_values[{place}]").alias(f.name, metadata=f.metadata) for place, f in enumerate(columns)]
+    table.replace_days(parsed.select(*values, kinds, *lines.columns), BATCH_DATE, deliveries.days)
+
+
+def is_drifting(table: Table) -> bool:
+    return _KINDS in table.read(days=()).columns
 
 
 def field_profile(landed: DataFrame) -> DataFrame:
     """Per key that ever had a value: its widest kind, the day it first came, and how many rows have and lack it."""
-    cells = [F.struct(F.lit(f.metadata[_KEY]), _type_name(f.name)) for f in _key_columns(landed.schema)]
-    typed_cells = F.array(*cells).cast("array<struct<field string, type string>>")
-    fields = landed.select(BATCH_DATE, F.inline(typed_cells)).groupBy("field", "type")
-    per_type = fields.agg(F.min(BATCH_DATE).alias("since"), F.count("*").alias("row_count"))
-    filled, seen = F.isnotnull("kind"), F.sort_array(F.collect_set("kind"))
-    only_numbers = seen == F.lit(["decimal", "integer"])
-    return (
-        per_type.withColumn("kind", _kind(F.col("type")))
-        .groupBy("field")
-        .agg(
-            F.when(F.size(seen) == 1, F.get(seen, 0)).when(only_numbers, "decimal").otherwise("text").alias("kind"),
-            F.min(F.when(filled, F.col("since"))).alias("first_batch"),
-            F.sum(F.when(filled, F.col("row_count")).otherwise(0)).alias("filled_rows"),
-            F.sum(F.when(filled, 0).otherwise(F.col("row_count"))).alias("null_rows"),
-        )
-        .where("filled_rows > 0")
-    )
+    return _profile(landed).drop("has_long_integers")
 
 
 def read_widened(table: Table) -> DataFrame:
     """The table with each scalar column in its widest type. Lists and objects stay VARIANT."""
     landed = table.read()
-    kinds = dict(field_profile(landed).select("field", "kind").collect())
-    types = {f.name: _READ_AS.get(kinds.get(f.metadata[_KEY])) for f in _key_columns(landed.schema)}
-    return landed.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items() if kind})
+    read_as = {f.field: "string" if f.has_long_integers else _READ_AS.get(f.kind) for f in _profile(landed).collect()}
+    types = {f.name: read_as.get(f.metadata[_KEY]) for f in _key_columns(landed.schema)}
+    widened = {name: F.col(quoted(name)).cast(kind) for name, kind in types.items() if kind}
+    return landed.drop(_KINDS).withColumns(widened)
 
 
-def _keys_in(lines: DataFrame) -> list[str]:
-    keys = lines.select(F.explode(F.json_object_keys("line"))).distinct().take(MAX_COLUMNS + 1)
-    if len(keys) > MAX_COLUMNS:
-        raise SchemaChanged(f"The files hold more than {MAX_COLUMNS} different top-level keys")
-    return sorted(row[0] for row in keys)
+def _profile(landed: DataFrame) -> DataFrame:
+    is_long = F.col("kind") == _LONG_INTEGER
+    seen = F.sort_array(F.collect_set(F.when(is_long, "integer").otherwise(F.col("kind"))))
+    only_numbers = seen == F.lit(["decimal", "integer"])
+    fields = landed.select(BATCH_DATE, F.explode(_KINDS).alias("field", "kind")).groupBy("field")
+    fields = fields.agg(
+        F.when(F.size(seen) == 1, F.get(seen, 0)).when(only_numbers, "decimal").otherwise("text").alias("kind"),
+        F.min(BATCH_DATE).alias("first_batch"),
+        F.count("*").alias("filled_rows"),
+        F.bool_or(is_long).alias("has_long_integers"),
+    )
+    return fields.withColumn("null_rows", landed.agg(F.count("*")).scalar() - F.col("filled_rows"))
 
 
 def _key_columns(schema: StructType) -> list[StructField]:
@@ -88,20 +95,23 @@ def _columns_for(keys: Sequence[str], stored: StructType, reserved: Sequence[str
     return StructType([StructField(names[key], VariantType(), metadata={_KEY: key}) for key in keys])
 
 
-def _without_json_null(value: Column) -> Column:
-    return F.when(~F.is_variant_null(value), value)
-
+def _shape_of_line() -> Column:
+    """The line with its texts emptied and its numbers put in quotes, so that parsing keeps how they were written."""
+    emptied = F.regexp_replace(RAW_LINE, rf'"(?:({JSON_TEXT})"(?=\s*+:)|{JSON_TEXT}")', '"$1"')
+    return F.regexp_replace(emptied, rf'\G((?:[^"\d-]++|"{JSON_TEXT}")*+)({JSON_NUMBER})', '$1"$2"')
 
-def _type_name(name: str) -> Column:
-    """A value's Spark type, without the inner types of a list or object."""
-    return F.substring_index(F.schema_of_variant(quoted(name)), "<", 1)
 
-
-def _kind(type_name: Column) -> Column:
-    """A type's JSON kind. Whole numbers are held as decimals only beyond 64 bits, so ``1.0`` is no integer."""
+def _kind(shape: Column) -> Column:
     return (
-        F.when(type_name.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"), "integer")
-        .when(type_name.rlike("^(DECIMAL|DOUBLE)"), "decimal")
-        .when(type_name == "STRING", "text")
-        .otherwise(F.lower(type_name))
+        F.when(shape == "", "text")
+        .when(shape.startswith("{"), "object")
+        .when(shape.startswith("["), "array")
+        .when(shape.isin("true", "false"), "boolean")
+        .when(shape.rlike("[.eE]"), "decimal")
+        .when(shape.rlike(r"\d{39}"), _LONG_INTEGER)
+        .when(shape.isNotNull(), "integer")
     )
+
+
+def _variant(text: Column, kind: Column) -> Column:
+    return F.coalesce(F.when(~kind.isin("text", _LONG_INTEGER), F.try_parse_json(text)), text.cast("variant"))

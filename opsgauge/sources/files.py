@@ -1,12 +1,14 @@
 """Read a feed's daily files with a declared schema and lineage.
 
 A feed's deliveries lie in ``<raw_root>/<feed>/``. Each is a file, or a folder of part files, with its batch
-date in its name, such as ``tickets_20240130.csv`` or ``batch=20240130/``.
+date in its name, such as ``tickets_20240130.csv`` or ``batch=20240130/``. Deliveries with ``resent`` in their name
+are corrections: they replace all others of their day.
 """
 
+import logging
 import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import TypeVar
 
@@ -18,11 +20,15 @@ from opsgauge.sources.feeds import Feed, Format
 from opsgauge.sources.filesystem import Folder
 from opsgauge.sources.lines import parse_feed_lines
 
+log = logging.getLogger(__name__)
+
 Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 
 BATCH_DATE = "batch_date"
 # Sorts a day's records in the order in which they were delivered.
 ARRIVAL = "_arrival"
+# Whether the record came in a correction, and the word in a delivery's name that makes it one.
+IS_RESENT, RESENT = "_is_resent", "resent"
 
 # A quote inside a quoted cell is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": "true", "escape": '"'}
@@ -47,11 +53,21 @@ class Deliveries:
         folder = f"{raw_root.rstrip('/')}/{feed_name}"
         dated = {name: _date_in_name(name) for name in Folder(spark, folder).names()}
         chosen = {name: day for name, day in dated.items() if day and (batch_dates is None or day in batch_dates)}
-        return cls(spark, feed_name, [f"{folder}/{name}" for name in chosen], sorted(set(chosen.values())))
+        corrected = {day for name, day in chosen.items() if RESENT in name}
+        paths = [f"{folder}/{name}" for name, day in chosen.items() if RESENT in name or day not in corrected]
+        return cls(spark, feed_name, paths, sorted(set(chosen.values())))
 
     def records(self, feed: Feed, ingested_at: datetime) -> DataFrame:
         """The typed records with their lineage."""
-        rows = self._with_lineage(in_feed_format(self._reader(), feed).load(list(self.paths)), ingested_at)
+
+        def read(as_feed: Feed, files: Column) -> DataFrame:
+            rows = in_feed_format(self._reader(), as_feed).load(list(self.paths))
+            return self._with_lineage(rows.where(files), ingested_at)
+
+        if feed.format is Format.CSV and (multiline := self._files_with_multiline_cells()):
+            is_multiline = F.col("_metadata.file_path").isin(multiline)
+            return read(feed, ~is_multiline).union(read(replace(feed, format=Format.MULTILINE_CSV), is_multiline))
+        rows = read(feed, F.lit(True))
         return rows if feed.format.is_csv else parse_feed_lines(rows, feed)
 
     def lines(self, ingested_at: datetime) -> DataFrame:
@@ -62,6 +78,18 @@ class Deliveries:
         """JSON lines under the schema that Spark infers in an extra pass, for a first look at a new feed."""
         return self._with_lineage(self._reader().json(list(self.paths)), ingested_at)
 
+    def _files_with_multiline_cells(self) -> list[str]:
+        """The CSV files in which quotes span lines, which cannot be split between tasks. All are reported.
+
+        A file in which a quote is never closed is not among them: read line by line, it loses only that one line.
+        """
+        lines = _as_lines(self._reader()).load(list(self.paths))
+        unbalanced = lines.where(F.col("line").contains('"') & (F.regexp_count("line", F.lit('"')) % 2 == 1))
+        counts = unbalanced.groupBy("_metadata.file_path").count().collect()
+        for file, count in counts:
+            log.warning("%s has %d lines with an unbalanced quote", file, count)
+        return [file for file, count in counts if count % 2 == 0]
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", "true")
 
@@ -74,6 +102,7 @@ class Deliveries:
             {
                 "_ingested_at": F.lit(ingested_at),
                 "_source_file": path,
+                IS_RESENT: F.substring_index(delivery, "/", 1).contains(RESENT),
                 # A retried task reads the same block in the same order, so the row counter is stable.
                 ARRIVAL: arrival(delivery, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
                 BATCH_DATE: F.lit(self.days[0]) if len(self.days) == 1 else named_date,

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store. Nothing here deletes or replaces a file."""
+    """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -44,3 +44,14 @@ class Folder:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"Another writer created {final.toString()} first")
+
+
+class ScratchFolder(Folder):
+    """A folder that is created here under a name of its own. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

@@ -1,95 +1,134 @@
 """Turn a ``line`` column of JSON or log text into typed columns, surviving whatever a collector writes."""
 
 import re
+import secrets
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, StructField, StructType
 
-from opsgauge.functions.columns import ColumnOrName, computed_once, is_blank_line, quoted
+from opsgauge.functions.columns import ColumnOrName, computed_once, is_blank_line, let, quoted
 from opsgauge.functions.numbers import parse_decimal
 from opsgauge.sources.feeds import Feed, Format
 
 MALFORMED_LINE = "_malformed_line"
 
+JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# What stands between the quotes of a string.
+JSON_TEXT = r'(?:[^"\\]++|\\.)*+'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "complaint",
 }
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# A key that no line can guess.
+_END_MARK = f"end_{secrets.token_hex(8)}"
 # What Spark puts into a text field for an object, a list or a number that it does not keep as written.
-_RENDERED_VALUE = r"\n(?:[\[{]|-?\d++\.\d++(?:E-?\d++)?\n)"
+_RENDERED_VALUE = r'\n(?:[\[{]|(?:0|"-?Infinity"|-?\d++\.\d++(?:E-?\d++)?)\n)'
 
 
 def parse_feed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The records that a feed's lines hold. Columns other than ``line`` are kept."""
+    if feed.format is not Format.SYSLOG:
+        return parse_json_lines(lines, StructType.fromDDL(feed.schema), feed.file_keys)
+    matched = computed_once(lines, "_record", feed_record(feed)).where(F.isnotnull("_record"))
+    return matched.select("_record.*", *_other_columns(lines))
+
+
+def feed_record(feed: Feed) -> Column:
+    """The ``line`` as a struct of the feed's fields, or null if it cannot be parsed."""
     schema = StructType.fromDDL(feed.schema)
     if feed.format is Format.SYSLOG:
-        return parse_log_lines(lines, feed.pattern, schema).withColumn("data_source", F.lit("SYSLOG"))
-    return parse_json_lines(lines, schema, feed.file_keys)
+        return log_record(feed.pattern, schema, F.lit("SYSLOG").alias("data_source"))
+    return json_record(schema, feed.file_keys)
 
 
-def parse_log_lines(lines: DataFrame, pattern: str, schema: StructType) -> DataFrame:
-    """One row per line that contains the pattern, with a column per group and the line as ``raw_log``.
+def log_record(pattern: str, schema: StructType, *constants: Column) -> Column:
+    """For a ``line`` that contains the pattern, a struct with a field per group and the line as ``raw_log``.
 
     The pattern runs once per line: a match is rewritten to its groups, joined by line breaks, and then split.
     """
+
+    def record(parts: Column) -> Column:
+        fields = [_typed(parts[number], f.dataType).alias(f.name) for number, f in enumerate(schema, start=1)]
+        return F.when(F.size(parts) == len(schema) + 1, F.struct(*fields, F.col("line").alias("raw_log"), *constants))
+
     groups = "".join(f"\n${number}" for number in range(1, len(schema) + 1))
-    rewritten = F.regexp_replace("line", rf"^(?s:.*?)(?:{pattern})(?s:.*)", groups)
-    parts = F.col("_parts")
-    fields = [_typed(parts[number], f.dataType).alias(f.name) for number, f in enumerate(schema, start=1)]
-    matched = computed_once(lines, "_parts", F.split(rewritten, "\n")).where(F.size(parts) == len(schema) + 1)
-    return matched.select(*fields, F.col("line").alias("raw_log"), *_other_columns(lines))
+    return let(F.split(F.regexp_replace("line", rf"^(?s:.*?)(?:{pattern})(?s:.*)", groups), "\n"), record)
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType, file_keys: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per non-blank line. One that is no JSON object has null fields and its text in ``_malformed_line``.
+    """One row per non-blank line. One that is no JSON object has null fields and its text in ``_malformed_line``."""
+    parsed = computed_once(lines.where(~is_blank_line("line")), "_record", json_record(schema, file_keys or {}))
+    malformed = F.when(F.isnull("_record"), F.col("line")).alias(MALFORMED_LINE)
+    return parsed.select("_record.*", malformed, *_other_columns(lines))
+
+
+def json_record(schema: StructType, file_keys: Mapping[str, str]) -> Column:
+    """The ``line`` as a struct, or null unless it is a JSON object.
 
-    Unknown keys are ignored. A text field takes a number or boolean as written; any other value of the wrong
-    kind makes only its own field null.
+    Unknown keys are ignored, and a repeated key's last value counts. A text field takes a number or boolean as
+    written; any other value of the wrong kind makes only its own field null.
     """
-    file_schema = _with_file_keys(schema, file_keys or {})
+    file_schema = _with_file_keys(schema, file_keys)
     paths = list(_field_paths(file_schema))
-    texts = ", ".join(".".join(map(quoted, ("_first", *path))) for path, kind in paths if kind == StringType())
-    # Nearly every line is right after one parse. Only one with a doubtful text value is repaired and parsed again.
-    doubtful = F.expr(f"concat_ws(char(10), '', {texts}, '')").rlike(_RENDERED_VALUE)
-    record = F.when(doubtful, json_object(_repair_text_values(paths), file_schema)).otherwise(F.col("_first"))
-    parsed = computed_once(lines.where(~is_blank_line("line")), "_first", json_object("line", file_schema))
-    parsed = computed_once(parsed, "_record", record.cast(schema))
-    malformed = F.when(F.isnull("_record"), F.col("line")).alias(MALFORMED_LINE)
-    return parsed.select("_record.*", malformed, *_other_columns(lines))
 
+    # Nearly every line is right after one parse. Only one with a doubtful text value is repaired and parsed again.
+    def verified(first: Column) -> Column:
+        texts = [_field(first, path) for path, kind in paths if kind == StringType()]
+        doubtful = F.concat_ws("\n", F.lit(""), *texts, F.lit("")).rlike(_RENDERED_VALUE)
+        repaired = _first_value(_envelope(_reset_keys(_repair_text_values(paths)), file_schema))
+        return F.when(doubtful, repaired).otherwise(first)
 
-def well_formed(records: DataFrame) -> DataFrame:
-    """Parsed records without the empty ones that stand for broken JSON lines."""
-    return records.where(F.isnull(MALFORMED_LINE)) if MALFORMED_LINE in records.columns else records
+    return let(json_object("line", file_schema), verified).cast(schema)
 
 
 def json_object(line: ColumnOrName, schema: StructType) -> Column:
-    """The line as a struct, or null unless it is exactly one valid JSON object.
+    """The line as a struct of at least one field, or null unless it is exactly one valid JSON object.
 
-    Spark's parser stops after the first value, so the line goes into an envelope whose closing flag it has to
-    reach. The parser also takes a syntax error inside a field for a mistyped value, so a line with any complaint
-    is checked once more without fields.
+    Spark's parser takes a syntax error inside a field for a mistyped value, and lets a mistyped value leave an
+    earlier one of its key in place. So a line with any complaint is checked without fields and then parsed again.
     """
 
     def unwrapped(envelope: Column) -> Column:
-        is_whole = envelope["complete"] & (F.size(envelope["values"]) == 1)
-        if schema.names:
-            is_whole &= envelope["complaint"].isNull() | is_json_object(line)
-        return F.when(is_whole, F.get(envelope["values"], 0))
+        again = F.when(is_json_object(line), _first_value(_envelope(_reset_keys(line), schema)))
+        value = F.when(envelope["complaint"].isNull(), _first_value(envelope)).otherwise(again)
+        return F.when(_holds_one_object(envelope), value)
 
-    wrapped = F.concat(F.lit('{"values":['), line, F.lit('],"complete":true}'))
-    layout = f"values array<struct<{schema.toDDL()}>>, complete boolean, complaint string"
-    # As a function's argument, the parse happens once however often it is looked at.
-    return F.transform(F.array(F.from_json(wrapped, layout, _STRICT_JSON)), unwrapped)[0]
+    return let(_envelope(line, schema), unwrapped)
 
 
 def is_json_object(line: ColumnOrName) -> Column:
     """Whether the line is exactly one valid JSON object."""
-    return json_object(line, StructType()).isNotNull()
+    return F.coalesce(let(_envelope(line, StructType()), _holds_one_object), F.lit(False))
+
+
+def _envelope(line: ColumnOrName, schema: StructType) -> Column:
+    """Spark's parser stops after the first value, so the line goes into a list, before a mark that it has to reach."""
+    wrapped = F.concat(F.lit('{"values":['), line, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    fields = StructType([*schema, StructField(_END_MARK, BooleanType())])
+    return F.from_json(wrapped, f"values array<struct<{fields.toDDL()}>>, complaint string", _STRICT_JSON)
+
+
+def _holds_one_object(envelope: Column) -> Column:
+    values = envelope["values"]
+    return (F.size(values) == 2) & F.get(values, 0).isNotNull() & F.get(values, 1)[_END_MARK]
+
+
+def _first_value(envelope: Column) -> Column:
+    return let(F.get(envelope["values"], 0), lambda value: value.dropFields(_END_MARK))
+
+
+def _reset_keys(line: ColumnOrName) -> Column:
+    """A valid line with each key set to null just before it gets its value."""
+    key = rf'"{JSON_TEXT}"\s*+:'
+    return F.regexp_replace(line, rf'\G((?:[^"]++|(?!{key})"{JSON_TEXT}")*+)({key})', "$1$2null,$2")
+
+
+def _field(record: Column, path: tuple[str, ...]) -> Column:
+    return _field(record[path[0]], path[1:]) if path else record
 
 
 def _other_columns(lines: DataFrame) -> list[str]:
@@ -123,5 +162,5 @@ def _repair_text_values(paths: list[tuple[tuple[str, ...], DataType]]) -> Column
     text_keys = {path[-1] for path, kind in paths if kind == StringType()}
     other_keys = {path[-1] for path, kind in paths if kind != StringType()}
     key = '("(?:' + "|".join(map(re.escape, sorted(text_keys - other_keys))) + r')"\s*:\s*)'
-    numbers_quoted = F.regexp_replace("line", f"{key}({_JSON_NUMBER})", '$1"$2"')
+    numbers_quoted = F.regexp_replace("line", f"{key}({JSON_NUMBER})", '$1"$2"')
     return F.regexp_replace(numbers_quoted, key + r"(?=[\[{])", '$1null,"":')

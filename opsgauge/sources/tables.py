@@ -77,16 +77,12 @@ class Table:
         """Whether a write with that progress, or a later one, has taken effect."""
         return self.version().progress >= progress
 
-    def read(self, days: Collection[date] | None = None, after: int = 0) -> DataFrame:
-        """The current rows, or only those of some days, or only those written after a version."""
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The current rows, or only those of some days."""
         version = self.version()
         if not version.number:
             raise TableNotFound(f"No table has been written to {self.path}")
-        folders = [
-            folder
-            for folder, written in version.folders.items()
-            if written > after and (days is None or _day_of(folder) in days)
-        ]
+        folders = [folder for folder in version.folders if days is None or day_of(folder) in days]
         if len(folders) < len(version.folders):
             return self._scan(version, folders)
         # A version never changes, so its files are listed only once.
@@ -128,7 +124,7 @@ class Table:
         if current.number and current.day_column != day_column:
             raise SchemaChanged(f"{self.path} is partitioned by {current.day_column}, not {day_column}")
         schema = _widened(StructType.fromJson(current.schema), rows.schema) if current.number else rows.schema
-        kept = {folder: written for folder, written in current.folders.items() if _day_of(folder) not in days}
+        kept = {folder: written for folder, written in current.folders.items() if day_of(folder) not in days}
         self._commit(current, rows, schema, day_column, kept, [day.isoformat() for day in days], progress)
 
     def superseded_folders(self) -> list[str]:
@@ -168,7 +164,7 @@ class Table:
         if day_column:
             rows.write.partitionBy(day_column).parquet(path)
             added = [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
-            changed_days = [*dropped_days, *(_day_of(folder).isoformat() for folder in added)]
+            changed_days = [*dropped_days, *(day_of(folder).isoformat() for folder in added)]
         else:
             rows.write.parquet(path)
             added, changed_days = [name], []
@@ -192,7 +188,7 @@ def _write_prefix(number: int) -> str:
     return f"write_id=v{number:012d}-"
 
 
-def _day_of(folder: str) -> date | None:
+def day_of(folder: str) -> date | None:
     return date.fromisoformat(folder.rpartition("=")[2]) if "/" in folder else None
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsgauge.session import scratch_folder
 from opsgauge.sources.filesystem import Folder
+from opsgauge.sources.increments import KeyedTable
 from opsgauge.sources.tables import Table
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
@@ -28,7 +29,7 @@ class Warehouse:
         return self._tables[layer, name]
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.table(layer, name).read()
+        return self._current(layer, name).read()
 
     def names(self, layer: str) -> list[str]:
         """The layer's tables that have been written."""
@@ -53,7 +54,11 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         for name in names:
             if database:
-                self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {self.table(layer, name).as_sql()}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {self._current(layer, name).as_sql()}")
             else:
                 self.read(layer, name).createOrReplaceTempView(prefix + name)
         return [prefix + name for name in names]
+
+    def _current(self, layer: str, name: str) -> Table | KeyedTable:
+        table = self.table(layer, name)
+        return KeyedTable.of(table) or table

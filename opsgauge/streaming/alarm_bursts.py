@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsgauge.functions.times import MINUTE, period_number, shifted
-from opsgauge.operators.groups import with_group_figures
+from opsgauge.functions.times import EVENT_DATE, MINUTE, event_date, period_number, shifted
 from opsgauge.operators.merge import clustered_by_day, days_in
+from opsgauge.session import materialize
 from opsgauge.silver.network import alarm_updates
 from opsgauge.sources.feeds import NETWORK_EVENTS
+from opsgauge.sources.increments import REVISION, with_revision
 from opsgauge.sources.tables import Table
 from opsgauge.sources.warehouse import GOLD, SILVER
-from opsgauge.streaming.runner import EVENT_DATE, FileStream, accumulate, event_date
+from opsgauge.streaming.runner import FileStream, accumulate
 
 BURSTS_TABLE = "alarm_bursts"
 
@@ -21,7 +22,8 @@ BURSTS_TABLE = "alarm_bursts"
 MAX_GAP = 30 * MINUTE
 
 _CELL = ["device_name", "cell"]
-_COMBINE = {"first_at": F.min, "last_at": F.max, "events": F.sum, "severity": F.max}
+_BURST = ["device_name", "burst_start"]
+_COMBINE = {"first_at": F.min, "last_at": F.max, "events": F.sum, "severity": F.max, REVISION: F.max}
 
 
 def keep_alarm_bursts(stream: FileStream) -> StreamingQuery:
@@ -32,7 +34,7 @@ def keep_alarm_bursts(stream: FileStream) -> StreamingQuery:
     cells, bursts = stream.warehouse.table(SILVER, "alarm_cells"), stream.warehouse.table(GOLD, BURSTS_TABLE)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        accumulate(cells, alarm_cells(batch), [*_CELL, "alert_key"], _COMBINE, batch_id)
+        accumulate(cells, with_revision(alarm_cells(batch), cells), [*_CELL, "alert_key"], _COMBINE, batch_id)
         _rebuild_changed_bursts(cells, bursts)
 
     updates = alarm_updates(stream.read_feed(NETWORK_EVENTS)).dropna(subset="severity")
@@ -72,16 +74,29 @@ def bursts_of(cells: DataFrame) -> DataFrame:
 
 
 def _rebuild_changed_bursts(cells: Table, bursts: Table) -> None:
-    """Rebuild the bursts that end on or after the day before the earliest changed cell. No other can be affected."""
+    """Form anew the bursts that changed cells touch, and rewrite only the days on which those ended or now end."""
     latest, stored = cells.version(), bursts.version()
-    changed = latest.days_after(stored.progress)
+    changed_days = latest.days_after(stored.progress)
     if not stored.number:
         bursts.overwrite(clustered_by_day(bursts_of(cells.read()), EVENT_DATE), EVENT_DATE, latest.number)
-    elif changed:
-        horizon, all_days = changed[0] - timedelta(days=1), latest.days_after(0)
-        open_days = [day for day in all_days if day >= horizon]
-        reach = bursts.read(open_days).groupBy("device_name").agg(F.min("burst_start").alias("since"))
-        earliest = min([horizon, *days_in(reach, event_date("since"))])
-        candidates = with_group_figures(cells.read([day for day in all_days if day >= earliest]), reach, "device_name")
-        needed = candidates.where((F.col(EVENT_DATE) >= horizon) | (F.col("first_at") >= F.col("since")))
-        bursts.replace_days(clustered_by_day(bursts_of(needed), EVENT_DATE), EVENT_DATE, open_days, latest.number)
+    elif changed_days:
+        changed = cells.read(changed_days).where(F.col(REVISION) > stored.progress)
+        recent = bursts.read().where(F.col(EVENT_DATE) >= changed_days[0] - timedelta(days=1))
+        nearby = _per_cell(recent.join(changed.select("device_name").distinct(), "device_name", "left_semi"), margin=1)
+        reach = shifted("burst_start", -MAX_GAP), shifted("burst_end", MAX_GAP)
+        touching = nearby.join(changed.drop(EVENT_DATE), _CELL)
+        touching = touching.where((F.col("last_at") >= reach[0]) & (F.col("first_at") <= reach[1]))
+        outdated = materialize(touching.select(*_BURST, "burst_end", EVENT_DATE).distinct())
+
+        needed = _per_cell(outdated, margin=0).select(*_CELL).union(changed.select(*_CELL)).distinct()
+        needed_days = days_in(needed, event_date(F.timestamp_seconds(F.col("cell") * MAX_GAP)))
+        formed = materialize(bursts_of(cells.read(needed_days).join(needed, _CELL, "left_semi")))
+        days = days_in(outdated.select(EVENT_DATE).union(formed.select(EVENT_DATE)), EVENT_DATE)
+        rows = bursts.read(days).join(outdated, _BURST, "left_anti").unionByName(formed)
+        bursts.replace_days(clustered_by_day(rows, EVENT_DATE), EVENT_DATE, days, latest.number)
+
+
+def _per_cell(bursts: DataFrame, margin: int) -> DataFrame:
+    """Each burst once per cell that it spans, and for ``margin`` cells on either side."""
+    first, last = period_number("burst_start", MAX_GAP), period_number("burst_end", MAX_GAP)
+    return bursts.withColumn("cell", F.explode(F.sequence(first - margin, last + margin)))

@@ -6,16 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opsgauge.functions.columns import trimmed
 from opsgauge.functions.numbers import exact_sum, quotient
-from opsgauge.functions.times import HOUR, period_start
+from opsgauge.functions.times import EVENT_DATE, HOUR, event_date, period_start
 from opsgauge.operators.merge import clustered_by_day, days_in
 from opsgauge.session import materialize
 from opsgauge.settings import Settings
 from opsgauge.silver.validity import event_timestamp, is_valid, timed
 from opsgauge.sources.feeds import APP_SESSIONS
-from opsgauge.sources.files import ARRIVAL, BATCH_DATE
+from opsgauge.sources.files import ARRIVAL, BATCH_DATE, IS_RESENT
+from opsgauge.sources.increments import REVISION, append_by_day, with_revision
 from opsgauge.sources.tables import Table
 from opsgauge.sources.warehouse import GOLD, SILVER
-from opsgauge.streaming.runner import EVENT_DATE, FileStream, accumulate, event_date
+from opsgauge.streaming.runner import FileStream, accumulate
 
 HOURLY_TABLE = "live_app_health"
 
@@ -30,7 +31,8 @@ def keep_app_health_hourly(stream: FileStream) -> StreamingQuery:
     def update(batch: DataFrame, batch_id: int) -> None:
         if not seen.has_reached(batch_id):
             _append_unseen(seen, batch, batch_id)
-        unreported = seen.read(after=hourly.version().progress)
+        done = hourly.version().progress
+        unreported = seen.read(seen.version().days_after(done)).where(F.col(REVISION) > done)
         accumulate(
             hourly,
             _hourly_sums(unreported),
@@ -45,7 +47,7 @@ def keep_app_health_hourly(stream: FileStream) -> StreamingQuery:
 
 def _reports(landed: DataFrame) -> DataFrame:
     """Valid, timed reports, reduced to their measures and a digest of everything that they said."""
-    said = landed.drop("record_no", BATCH_DATE, ARRIVAL).columns
+    said = landed.drop("record_no", BATCH_DATE, ARRIVAL, IS_RESENT).columns
     valid = landed.where(is_valid(APP_SESSIONS.name)).select("*", event_timestamp(APP_SESSIONS.name))
     return timed(valid).select(
         F.unhex(F.sha2(F.to_json(F.struct(*said)), 256)).alias("digest"),
@@ -64,7 +66,7 @@ def _append_unseen(seen: Table, batch: DataFrame, batch_id: int) -> None:
     reports = materialize(batch.distinct(), seen.spark)
     if seen.exists():
         reports = reports.join(seen.read(days_in(reports, EVENT_DATE)).select("digest"), "digest", "left_anti")
-    seen.append(clustered_by_day(reports, EVENT_DATE), EVENT_DATE, batch_id)
+    append_by_day(seen, clustered_by_day(with_revision(reports, seen), EVENT_DATE), EVENT_DATE, batch_id)
 
 
 def _hourly_sums(reports: DataFrame) -> DataFrame:

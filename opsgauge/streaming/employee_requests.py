@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from opsgauge.session import materialize
 from opsgauge.streaming.runner import FileStream
 from opsgauge.workforce.model import REQUEST_SCHEMA
-from opsgauge.workforce.reports import publish_report_tables
 from opsgauge.workforce.store import StaffStore
 
 
@@ -14,13 +13,16 @@ def keep_employees_current(stream: FileStream, employees: DataFrame, departments
     """Commit each batch to the stored employee table, answer every request, and then refresh the staff reports.
 
     ``employees`` is the table to start from. A batch applies after all earlier ones, in ``request_no`` order, and
-    a request that is replayed or delivered again is answered only once.
+    a request that is replayed or delivered again is answered only once. The summary document is current from the
+    start, before any request has come.
     """
-    StaffStore(stream.warehouse, stream.settings).start_from(employees)
+    initial = StaffStore(stream.warehouse, stream.settings)
+    initial.start_from(employees)
+    initial.refresh_reports(departments)
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
         store = StaffStore(stream.warehouse, stream.batch_settings())
         store.apply(materialize(batch.dropDuplicates(["request_no"]), stream.warehouse.spark))
-        publish_report_tables(stream.warehouse, store.employees.read(), departments)
+        store.refresh_reports(departments)
 
     return stream.start("employee_requests", stream.read(REQUEST_SCHEMA), commit)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsgauge.operators.merge import upsert
 from opsgauge.session import materialize
 from opsgauge.silver.bookkeeping import RECENCY
 from opsgauge.silver.endpoint import clean_endpoint_snapshots
 from opsgauge.sources.feeds import ENDPOINT_SNAPSHOTS
+from opsgauge.sources.increments import KeyedTable
 from opsgauge.sources.warehouse import GOLD
 from opsgauge.streaming.runner import FileStream
 
@@ -23,7 +23,7 @@ def keep_endpoint_state(stream: FileStream) -> StreamingQuery:
         # Even a replayed batch has to be computed, since that is what commits its state.
         changed = materialize(changed, table.spark)
         if not table.has_reached(batch_id):
-            table.overwrite(upsert(table.read() if table.exists() else None, changed, "device_id"), progress=batch_id)
+            KeyedTable(table, "device_id").upsert(changed, batch_id)
 
     snapshots = clean_endpoint_snapshots(stream.read_feed(ENDPOINT_SNAPSHOTS), stream.settings)
     return stream.start("endpoint_state", endpoint_state(snapshots), store, mode="update")

@@ -1,15 +1,17 @@
 """Land raw syslog and JSON lines continuously, setting aside what cannot be parsed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opsgauge.functions.columns import computed_once, is_blank_line
+from opsgauge.functions.columns import ColumnOrName, computed_once, is_blank_line
 from opsgauge.operators.documents import union_all
-from opsgauge.session import run_together
+from opsgauge.operators.merge import clustered_by_day
+from opsgauge.session import materialize, run_together
 from opsgauge.sources.feeds import DNS_QUERIES, INFRA_ALERTS, IP_FLOWS
 from opsgauge.sources.files import ARRIVAL, BATCH_DATE, arrival
-from opsgauge.sources.lines import is_json_object, parse_feed_lines, well_formed
+from opsgauge.sources.increments import append_by_day
+from opsgauge.sources.lines import feed_record, is_json_object
 from opsgauge.sources.warehouse import BRONZE, Warehouse
 from opsgauge.streaming.runner import FileStream
 
@@ -34,14 +36,14 @@ def land_feed_lines(stream: FileStream) -> StreamingQuery:
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        routed = _routed(batch)
+        routed = _routed(batch, stream)
 
         def append(name: str) -> None:
             table = stream.warehouse.table(BRONZE, name)
             if not table.has_reached(batch_id):
-                table.append(routed[name], BATCH_DATE, batch_id)
+                append_by_day(table, routed[name], BATCH_DATE, batch_id)
 
-        run_together(batch.sparkSession, append, routed)
+        run_together(stream.warehouse.spark, append, routed)
 
     return stream.start("land_feed_lines", lines, land)
 
@@ -59,16 +61,24 @@ def landed_line_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _routed(lines: DataFrame) -> dict[str, DataFrame]:
-    feed, is_parsed = F.col("feed"), F.col("outcome") == PARSED
-    routed = {f.name: well_formed(parse_feed_lines(lines.where(feed == f.name).drop("feed"), f)) for f in LINE_FEEDS}
-    unlisted = lines.where(feed.isNull() | ~feed.isin(list(routed)))
-    routed[OTHER_FEEDS] = unlisted.where(is_json_object("line"))
-    routed[QUARANTINE] = computed_once(lines, "outcome", _outcome()).where(~is_parsed)
-    return routed
-
-
-def _outcome() -> Column:
-    is_syslog = F.col("feed") == DNS_QUERIES.name
-    parses = F.when(is_syslog, F.col("line").rlike(DNS_QUERIES.pattern)).otherwise(is_json_object("line"))
-    return F.when(is_blank_line("line"), BLANK).when(parses, PARSED).otherwise(MALFORMED)
+def _routed(lines: DataFrame, stream: FileStream) -> dict[str, DataFrame]:
+    """Each table's share of a batch. The lines are read and parsed once, and each share is arranged by day."""
+    feed, parsed = F.col("feed"), lines
+    for known in LINE_FEEDS:
+        parsed = computed_once(parsed, known.name, F.when(feed == known.name, feed_record(stream.configured(known))))
+    names = [known.name for known in LINE_FEEDS]
+    is_other = (feed.isNull() | ~feed.isin(names)) & is_json_object("line")
+    table = F.coalesce(*(F.when(F.isnotnull(name), name) for name in names), F.when(is_other, OTHER_FEEDS))
+    parsed = computed_once(parsed, "table", F.coalesce(table, F.lit(QUARANTINE)))
+    parsed = parsed.withColumn("line", F.when(~F.col("table").isin(names), F.col("line")))
+    stored = materialize(parsed, stream.warehouse.spark)
+
+    def share(name: str, *columns: ColumnOrName) -> DataFrame:
+        return clustered_by_day(stored.where(F.col("table") == name).select(*columns), BATCH_DATE)
+
+    outcome = F.when(is_blank_line("line"), BLANK).otherwise(MALFORMED).alias("outcome")
+    return {
+        **{name: share(name, f"{name}.*", *lines.drop("feed", "line").columns) for name in names},
+        OTHER_FEEDS: share(OTHER_FEEDS, *lines.columns),
+        QUARANTINE: share(QUARANTINE, *lines.columns, outcome),
+    }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsgauge.functions.times import EVENT_DATE
 from opsgauge.session import scratch_folder
 from opsgauge.sources.archive import ARCHIVE_SETTINGS, UNPARSED_LINES, Archive
 from opsgauge.sources.files import BATCH_DATE
@@ -19,8 +20,9 @@ from opsgauge.streaming.app_health import HOURLY_TABLE, keep_app_health_hourly
 from opsgauge.streaming.employee_requests import keep_employees_current
 from opsgauge.streaming.endpoint_state import STATE_TABLE, keep_endpoint_state
 from opsgauge.streaming.feed_lines import land_feed_lines, landed_line_counts
-from opsgauge.streaming.runner import EVENT_DATE, FileStream
+from opsgauge.streaming.runner import FileStream
 from opsgauge.streaming.segment_loss import ALERTS_TABLE, keep_segment_loss_alerts
+from opsgauge.workforce.reports import SUMMARY, summary_entries
 from opsgauge.workforce.store import StaffStore
 
 DELIVERIES = 3
@@ -57,15 +59,23 @@ def stream_alarm_bursts(spark: SparkSession, archive: str) -> DataFrame:
 
 def stream_employee_requests(spark: SparkSession, archive: str) -> DataFrame:
     """The outcome of every employee request."""
+    outcomes = StaffStore(_streamed_requests(spark, archive), ARCHIVE_SETTINGS).outcomes.read()
+    return outcomes.select("request_no", "request_type", "employee_id", "outcome")
+
+
+def stream_staff_summary(spark: SparkSession, archive: str) -> DataFrame:
+    """The lists of the staff summary document after the last request, and how many requests it reflects."""
+    return summary_entries(_streamed_requests(spark, archive).read(GOLD, SUMMARY))
+
+
+def _streamed_requests(spark: SparkSession, archive: str) -> Warehouse:
     tables = Archive(spark, archive)
     employees, departments = tables.table("employees"), tables.table("departments")
-    warehouse = _streamed(
+    return _streamed(
         tables.table("employee_requests"),
         lambda stream: keep_employees_current(stream, employees, departments),
         sequence="request_no",
     )
-    outcomes = StaffStore(warehouse, ARCHIVE_SETTINGS).outcomes.read()
-    return outcomes.select("request_no", "request_type", "employee_id", "outcome")
 
 
 def _streamed(rows: DataFrame, job: Callable[[FileStream], StreamingQuery], sequence: str = BATCH_DATE) -> Warehouse:

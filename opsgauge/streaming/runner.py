@@ -6,17 +6,15 @@ table records its progress with its rows, so a batch that is replayed after a st
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from opsgauge.functions.columns import ColumnOrName
-from opsgauge.functions.times import utc_date
+from opsgauge.functions.times import EVENT_DATE, utc_date
 from opsgauge.operators.merge import clustered_by_day, days_in
-from opsgauge.session import materialize
+from opsgauge.session import materialize, temporary_scratch
 from opsgauge.settings import Settings
 from opsgauge.sources.archive import as_landed
 from opsgauge.sources.feeds import Feed
@@ -25,15 +23,13 @@ from opsgauge.sources.lines import parse_feed_lines
 from opsgauge.sources.tables import Table
 from opsgauge.sources.warehouse import Warehouse
 
-EVENT_DATE = "event_date"
-
 
 @dataclass(frozen=True)
 class FileStream:
     """Where a job reads and writes. Without an ``interval`` it handles the files that are there and stops.
 
     Files are Parquet, shaped like the archive's tables. With ``raw_files``, a job on a single feed reads that feed's
-    own JSON or CSV files instead.
+    own JSON or CSV files instead. ``file_keys`` gives, by feed, the JSON keys that a collector spells differently.
     """
 
     inbox: str
@@ -42,6 +38,10 @@ class FileStream:
     interval: str | None = None
     max_files_per_batch: int | None = None
     raw_files: bool = False
+    file_keys: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+    def configured(self, feed: Feed) -> Feed:
+        return replace(feed, file_keys=self.file_keys.get(feed.name, feed.file_keys))
 
     def batch_settings(self) -> Settings:
         """The settings for one batch. A job that keeps running takes its time from the wall clock."""
@@ -56,14 +56,19 @@ class FileStream:
             return as_landed(self.read(f"{feed.schema}, {BATCH_DATE} date"), feed)
         rows = in_feed_format(self._reader(), feed).load(self.inbox, recursiveFileLookup=True)
         rows = rows.withColumn(BATCH_DATE, utc_date("_metadata.file_modification_time"))
-        return as_landed(rows if feed.format.is_csv else parse_feed_lines(rows, feed), feed)
+        return as_landed(rows if feed.format.is_csv else parse_feed_lines(rows, self.configured(feed)), feed)
 
     def start(
         self, name: str, rows: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Start or resume a job. Its checkpoint lies in the warehouse, beside the tables whose progress it matches."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with temporary_scratch(self.warehouse.spark):
+                on_batch(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}").start()
 
     def _reader(self) -> DataStreamReader:
@@ -71,11 +76,6 @@ class FileStream:
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
 
-def event_date(time: ColumnOrName) -> Column:
-    """The day under which state is stored. Clocks that were never set share the first day of the epoch."""
-    return F.least(F.greatest(utc_date(time), F.lit(date(1970, 1, 1))), F.lit(date.max)).alias(EVENT_DATE)
-
-
 def accumulate(
     table: Table,
     partials: DataFrame,

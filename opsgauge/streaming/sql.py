@@ -4,7 +4,7 @@ from opsgauge.functions.sql import count_where, iso_time, loss_health, mean, pla
 from opsgauge.insights.sql import ALARM_UPDATES
 from opsgauge.silver import sql as silver
 from opsgauge.sources.sql import DNS_LINE, IS_BLANK, JSON_OBJECT
-from opsgauge.workforce.sql import replay
+from opsgauge.workforce.sql import STAFF_SUMMARY_ENTRIES, replay
 
 STREAM_LAND_FEED_LINES = f"""
 SELECT feed, batch_date,
@@ -52,3 +52,5 @@ FROM (SELECT *, {count_where("opens")} OVER (PARTITION BY device_name ORDER BY h
 GROUP BY device_name, burst"""
 
 STREAM_EMPLOYEE_REQUESTS = replay("SELECT request_no, request_type, employee_id, outcome FROM answers")
+
+STREAM_STAFF_SUMMARY = STAFF_SUMMARY_ENTRIES

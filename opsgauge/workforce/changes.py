@@ -82,6 +82,12 @@ def apply_resolved(employees: DataFrame, resolved: DataFrame, settings: Settings
     return everyone.join(changes, "employee_id", "left").withColumns(merged).select(*employees.columns)
 
 
+def changed_employees(employees: DataFrame, resolved: DataFrame, settings: Settings) -> DataFrame:
+    """Only those rows of ``apply_resolved`` that some request wrote."""
+    written = resolved.where(F.col("outcome").isin(*model.EFFECTIVE)).select(F.col("target_id").alias("employee_id"))
+    return apply_resolved(employees.join(written.distinct(), "employee_id", "left_semi"), resolved, settings)
+
+
 def merge_employees(employees: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
     """The employee table after requests whose updates insert unknown ids, as in a sync from another system."""
     return apply_resolved(employees, resolve_requests(employees, requests, settings, updates_insert=True), settings)

@@ -8,7 +8,7 @@ from opsgauge.operators.paging import where_equal
 from opsgauge.sources.archive import ARCHIVE_SETTINGS, Archive
 from opsgauge.sources.warehouse import Warehouse
 from opsgauge.workforce import changes, directory, model, reports
-from opsgauge.workforce.store import StaffStore, apply_requests
+from opsgauge.workforce.store import LOGGED_ON, StaffStore, apply_requests
 from opsgauge.workforce.validation import validation_report
 
 SAVED_SEARCHES = (
@@ -88,14 +88,14 @@ def apply_employee_requests(spark: SparkSession, archive: str) -> DataFrame:
 
 def refused_employee_requests(spark: SparkSession, archive: str) -> DataFrame:
     """The stored error table after the whole mixed log: every request that changed nothing, and why."""
-    return _applied(spark, archive).errors.read()
+    return _applied(spark, archive).errors.read().drop(LOGGED_ON)
 
 
 def refresh_staff_reports(spark: SparkSession, archive: str) -> DataFrame:
     """The reports and summary document rebuilt once the whole log is committed, shown as an outline."""
     store = _applied(spark, archive)
-    employees, departments = store.employees.read(), Archive(spark, archive).table("departments")
-    return reports.summary_outline(reports.refresh_reports(store.warehouse, employees, departments), employees)
+    summary = store.refresh_reports(Archive(spark, archive).table("departments"))
+    return reports.summary_outline(summary, store.employees.read())
 
 
 def dept_salary_summary(spark: SparkSession, archive: str) -> DataFrame:

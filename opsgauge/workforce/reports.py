@@ -65,10 +65,13 @@ def workforce_totals(by_department: DataFrame, by_location: DataFrame) -> DataFr
     return totals.withColumn("location_count", by_location.agg(F.count("*")).scalar())
 
 
-def workforce_summary(by_department: DataFrame, by_location: DataFrame, by_band: DataFrame) -> DataFrame:
-    """One row that holds the three reports as ordered lists, and their totals."""
-    totals = workforce_totals(by_department, by_location)
-    return document({"departments": by_department, "locations": by_location, "bands": by_band, "totals": totals})
+def workforce_summary(
+    by_department: DataFrame, by_location: DataFrame, by_band: DataFrame, answered: DataFrame
+) -> DataFrame:
+    """One row that holds the three reports as ordered lists, their totals, and how far the requests have got."""
+    lists = {"departments": by_department, "locations": by_location, "bands": by_band}
+    progress = answered.agg(F.count("*").alias("requests_seen"), F.max("request_no").alias("last_request"))
+    return document(lists | {"totals": workforce_totals(by_department, by_location), "progress": progress})
 
 
 def publish_report_tables(warehouse: Warehouse, employees: DataFrame, departments: DataFrame) -> list[DataFrame]:
@@ -81,9 +84,17 @@ def publish_report_tables(warehouse: Warehouse, employees: DataFrame, department
     return run_together(warehouse.spark, lambda name: warehouse.publish(name, reports[name]()), reports)
 
 
-def refresh_reports(warehouse: Warehouse, employees: DataFrame, departments: DataFrame) -> DataFrame:
-    """Overwrite the three report tables and the summary document, and return the document."""
-    return warehouse.publish(SUMMARY, workforce_summary(*publish_report_tables(warehouse, employees, departments)))
+def summary_entries(summary: DataFrame) -> DataFrame:
+    """The entries of the document's three lists under common column names, each with the document's progress."""
+
+    def entries(section: str, label: str) -> DataFrame:
+        rows = summary.select(F.lit(section).alias("section"), "progress", F.inline(f"{section}s"))
+        return rows.withColumnsRenamed({label: "label", "employee_count": "headcount"})
+
+    lists = entries("department", "department"), entries("location", "location"), entries("band", "salary_band")
+    figures = "headcount", "avg_salary", "median_salary", "total_payroll", "dept_count"
+    stacked = union_all(lists, allow_missing_columns=True)
+    return stacked.select("section", RANK, "label", "dept_name", "division", *figures, "progress.*")
 
 
 def summary_outline(summary: DataFrame, employees: DataFrame) -> DataFrame:

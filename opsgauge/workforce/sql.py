@@ -144,9 +144,9 @@ SALARY_BAND_DISTRIBUTION = ranked(
 )
 
 
-def _section(name: str, label: str, order: str) -> str:
+def _section(name: str, label: str, order: str, extra: str = "") -> str:
     lines = f"""
-    SELECT '{name}' AS section, {label} AS label, count(*) AS headcount, {_PAYROLL}, {_AVERAGE}
+    SELECT '{name}' AS section, {label} AS label, count(*) AS headcount, {_PAYROLL}, {_AVERAGE}, {extra}
     FROM staff WHERE status = 'ACTIVE' GROUP BY {label}"""
     return ranked(lines, order)
 
@@ -164,6 +164,20 @@ REFRESH_STAFF_REPORTS = replay(
     )
 )
 
+_MEDIAN = _money("quantile_disc(salary, 0.5) - quantile_disc(-salary, 0.5)", "2") + " AS median_salary"
+
+STAFF_SUMMARY_ENTRIES = replay(
+    f"""
+    SELECT entries.* REPLACE (if(section = 'location', NULL, total_payroll) AS total_payroll), dept_name, division,
+        (SELECT count(*) FROM employee_requests) AS requests_seen,
+        (SELECT max(request_no) FROM employee_requests) AS last_request
+    FROM ({union(
+        _section("department", "department", "total_payroll DESC, label", _MEDIAN),
+        _section("location", "location", "headcount DESC, label", "count(DISTINCT department) AS dept_count"),
+        _section("band", "salary_band", "label"),
+    )}) AS entries LEFT JOIN departments ON section = 'department' AND label = department"""
+)
+
 LOOKUP_EMPLOYEES = f"SELECT {_COLUMNS} FROM employees WHERE employee_id IN (SELECT employee_id FROM employee_requests)"
 
 

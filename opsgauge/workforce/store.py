@@ -5,64 +5,86 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsgauge.session import run_together
+from opsgauge.session import run_together, temporary_scratch
 from opsgauge.settings import Settings
+from opsgauge.sources.increments import REVISION, KeyedTable, append_by_day, with_revision
 from opsgauge.sources.tables import Table
-from opsgauge.sources.warehouse import SILVER, Warehouse
-from opsgauge.workforce import changes
+from opsgauge.sources.warehouse import GOLD, SILVER, Warehouse
+from opsgauge.workforce import changes, reports
+
+# The logs are stored by the date of the run that wrote them.
+LOGGED_ON = "logged_on"
 
 
 class StaffStore:
     """Applies each request exactly once, wherever a run stops.
 
     A run first commits its requests with their outcomes to ``request_outcomes``. The employee table, the transfer
-    audit and the error table then follow that log, and each remembers how far it has come.
+    audit, the error table and the reports then follow that log, and each remembers how far it has come.
     """
 
     def __init__(self, warehouse: Warehouse, settings: Settings):
         self.warehouse = warehouse
         self.settings = settings
-        self.employees = warehouse.table(SILVER, "employees")
+        self.employees = KeyedTable(warehouse.table(SILVER, "employees"), "employee_id")
         self.outcomes = warehouse.table(SILVER, "request_outcomes")
         self.transfers = warehouse.table(SILVER, "department_transfers")
         self.errors = warehouse.table(SILVER, "request_errors")
 
     def start_from(self, employees: DataFrame) -> None:
         """Store the initial employee table, unless there is one already."""
-        if not self.employees.exists():
-            self.employees.overwrite(changes.with_provenance(employees))
+        if not self.employees.table.exists():
+            self.employees.upsert(changes.with_provenance(employees))
 
     def apply(self, requests: DataFrame) -> None:
         """Apply, in ``request_no`` order, the requests that no earlier run has answered."""
-        if self.outcomes.exists():
+        with temporary_scratch(self.warehouse.spark):
+            if self.outcomes.exists():
+                self._follow_outcomes()
+                # Numbers mostly rise, so this bound lets the scan skip nearly all of the log.
+                least = requests.agg(F.min("request_no")).scalar()
+                answered = self.outcomes.read().where(F.col("request_no") >= least)
+                requests = requests.join(answered.select("request_no"), "request_no", "left_anti")
+            resolved = changes.resolve_requests(self.employees.read(), requests, self.settings)
+            self._log(self.outcomes, with_revision(resolved, self.outcomes))
             self._follow_outcomes()
-            # Numbers mostly rise, so this bound lets the scan skip nearly all of the log.
-            answered = self.outcomes.read().where(F.col("request_no") >= requests.agg(F.min("request_no")).scalar())
-            requests = requests.join(answered.select("request_no"), "request_no", "left_anti")
-        self.outcomes.append(changes.resolve_requests(self.employees.read(), requests, self.settings))
-        self._follow_outcomes()
+
+    def refresh_reports(self, departments: DataFrame) -> DataFrame:
+        """Bring the three report tables and the summary document up to the last commit, and return the document."""
+        spark, summary = self.warehouse.spark, self.warehouse.table(GOLD, reports.SUMMARY)
+        commit = self.outcomes.version().number
+        if not summary.has_reached(commit):
+            with temporary_scratch(spark):
+                if commit:
+                    self._follow_outcomes()
+                answered = self.outcomes.read() if commit else spark.range(0).toDF("request_no")
+                tables = reports.publish_report_tables(self.warehouse, self.employees.read(), departments)
+                summary.overwrite(reports.workforce_summary(*tables, answered), progress=commit)
+        return summary.read()
+
+    def _log(self, table: Table, rows: DataFrame, progress: int | None = None) -> None:
+        append_by_day(table, rows.withColumn(LOGGED_ON, F.lit(self.settings.today)), LOGGED_ON, progress)
 
     def _follow_outcomes(self) -> None:
-        latest = self.outcomes.version().number
+        log = self.outcomes.version()
 
         def change_employees(resolved: DataFrame) -> None:
-            changed = changes.apply_resolved(self.employees.read(), resolved, self.settings)
-            self.employees.overwrite(changed, progress=latest, replace_schema=False)
+            self.employees.upsert(changes.changed_employees(self.employees.read(), resolved, self.settings), log.number)
 
         def audit_transfers(resolved: DataFrame) -> None:
-            self.transfers.append(changes.transfer_audit(resolved, self.settings), progress=latest)
+            self._log(self.transfers, changes.transfer_audit(resolved, self.settings), log.number)
 
         def report_errors(resolved: DataFrame) -> None:
-            self.errors.append(changes.refused_requests(resolved), progress=latest)
+            self._log(self.errors, changes.refused_requests(resolved), log.number)
 
         def follow(follower: tuple[Table, Callable[[DataFrame], None]]) -> None:
             table, write = follower
             done = table.version().progress
-            if done < latest:
-                write(self.outcomes.read(after=done))
+            if done < log.number:
+                write(self.outcomes.read(log.days_after(done)).where(F.col(REVISION) > done))
 
-        followers = (self.employees, change_employees), (self.transfers, audit_transfers), (self.errors, report_errors)
-        run_together(self.warehouse.spark, follow, followers)
+        logs = (self.transfers, audit_transfers), (self.errors, report_errors)
+        run_together(self.warehouse.spark, follow, [(self.employees.table, change_employees), *logs])
 
 
 def apply_requests(employees: DataFrame, requests: DataFrame, warehouse: Warehouse, settings: Settings) -> StaffStore:

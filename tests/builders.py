@@ -25,6 +25,8 @@ TODAY = SETTINGS.today
 
 SCHEMAS = {
     **{name: f"{feed.schema}, batch_date date" for name, feed in FEEDS.items()},
+    "resent_snapshots": f"{FEEDS['endpoint_snapshots'].schema}, batch_date date",
+    "traced_sessions": f"{FEEDS['app_sessions'].schema}, client_ip string, gateway_ip string, batch_date date",
     "feed_lines": LINE_SCHEMA,
     "probe_counters": f"""feed string, {APP_TRANSACTIONS.schema}, octets_in bigint, octets_out bigint,
         packets_in bigint, packets_out bigint, peak_bytes_out bigint, batch_date date""",

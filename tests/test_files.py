@@ -11,7 +11,6 @@ from opsgauge.sources import drift
 from opsgauge.sources.archive import Archive
 from opsgauge.sources.feeds import APP_SESSIONS, SEGMENT_FLOWS, TICKETS
 from opsgauge.sources.files import Deliveries
-from opsgauge.sources.tables import SchemaChanged
 from tests.builders import SETTINGS, iso, january, write_archive
 from tests.support import only_row, values
 
@@ -107,7 +106,33 @@ def test_drifting_feeds_widen_in_any_order_without_losing_values(spark, tmp_path
     ]
 
 
-def test_a_feed_that_uses_keys_as_data_is_refused(spark, tmp_path, warehouse):
-    deliver(tmp_path, "f", "f_20240101.jsonl", json.dumps({f"k{n}": n for n in range(drift.MAX_COLUMNS + 1)}))
-    with pytest.raises(SchemaChanged):
-        drift.land_drifting(Deliveries.find(spark, str(tmp_path), "f"), warehouse.table("bronze", "f"), SETTINGS.as_of)
+def land(spark, root, table, *days):
+    drift.land_drifting(Deliveries.find(spark, str(root), "f", [january(day) for day in days]), table, SETTINGS.as_of)
+
+
+def test_thousands_of_keys_land_alike_in_one_load_or_two(spark, tmp_path, warehouse):
+    for day in (1, 2):
+        deliver(tmp_path, "f", f"f_2024010{day}.jsonl", json.dumps({f"k{day}_{n}": n for n in range(1001)}))
+        land(spark, tmp_path, warehouse.table("bronze", "apart"), day)
+    land(spark, tmp_path, warehouse.table("bronze", "together"), 1, 2)
+    apart, together = (values(drift.field_profile(warehouse.read("bronze", name))) for name in ("apart", "together"))
+    assert apart == together and len(together) == 2002
+
+
+def test_kinds_follow_the_written_form_and_no_value_vanishes(spark, tmp_path, warehouse):
+    line = f'{{"dup": {{"a": 1, "a": 2}}, "long": {"9" * 40}, "round": {10**19}.0, "fake": "[1]", "k:2": -0}}'
+    deliver(tmp_path, "f", "f_20240101.jsonl", line)
+    land(spark, tmp_path, table := warehouse.table("bronze", "f"), 1)
+    kinds = dict(values(drift.field_profile(table.read()), "field", "kind"))
+    assert kinds == {"dup": "object", "long": "integer", "round": "decimal", "fake": "text", "k:2": "integer"}
+    widened = drift.read_widened(table).selectExpr("string(dup)", "long", "round", drift.RAW_LINE)
+    assert values(widened) == [('{"a":1,"a":2}', "9" * 40, 1e19, line)]
+
+
+def test_quoted_line_breaks_are_honoured_and_an_open_quote_costs_one_line(spark, tmp_path, caplog):
+    deliver(tmp_path, "segment_flows", "a 20240101.csv", 'header\nt,"S\n1",WAN\nt,S2\n')
+    deliver(tmp_path, "segment_flows", "b_20240101.csv", 'header\nt,S3,"WAN\nt,S4\n')
+    deliver(tmp_path, "segment_flows", "c_20240101.csv", 'header\nt,"S5"\n')
+    flows = Deliveries.find(spark, str(tmp_path), "segment_flows").records(SEGMENT_FLOWS, SETTINGS.as_of)
+    assert values(flows, "segment_id") == ["S\n1", "S2", "S3", "S4", "S5"]
+    assert "b_20240101.csv" in caplog.text and "c_20240101.csv" not in caplog.text

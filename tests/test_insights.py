@@ -190,7 +190,8 @@ def test_a_planted_outage_is_blamed_on_its_segment_rather_than_on_constant_alarm
     )
     assert values(queries.incident_cause_ranking(spark, archive), "hour_start", "rank_no", "cause") == [
         (moment(lossy_hour * HOUR), 1, "SEGMENT_LOSS"),
-        (moment(lossy_hour * HOUR), 2, "NETWORK_ALARM"),
+        (moment(lossy_hour * HOUR), 2, "UNEXPLAINED"),
+        (moment(lossy_hour * HOUR), 3, "NETWORK_ALARM"),
         (moment(mysterious_hour * HOUR), 1, "UNEXPLAINED"),
     ]
 
@@ -217,8 +218,47 @@ def test_dns_trouble_alerts_and_device_changes_are_each_found_among_odd_rows(spa
             for hour, version in ((0, "1"), (2, "1 "), (change_hour, "2"), (change_hour, "2"))
         ],
     )
-    assert values(queries.incident_cause_ranking(spark, archive), "hour_start", "cause", "exposed_sessions") == [
+    leading = queries.incident_cause_ranking(spark, archive).where("rank_no = 1 OR cause <> 'UNEXPLAINED'")
+    assert values(leading, "hour_start", "cause", "exposed_sessions") == [
         (moment(dns_hour * HOUR), "DNS", 5),
         (moment(alert_hour * HOUR), "INFRA_ALERT", 5),
         (moment(change_hour * HOUR), "DEVICE_CHANGE", 5),
     ]
+
+
+def test_two_competing_causes_are_ranked_by_what_each_cost(spark, tmp_path):
+    # In hour 3, loss costs 40 points and meets half of the sessions. An alarm costs 20 and meets a crossing half.
+    def traced(hour, lossy, alarmed):
+        score = 90 - (40 * lossy + 20 * alarmed) * (hour == 3)
+        return session(hour * HOUR, score, app_name="Mail", network_segment=f"S{lossy}", gateway_ip=f"G{alarmed}")
+
+    alarm = {"event_time": iso(3 * HOUR), "severity": 5, "event_action": "insert", "node_alias": "G1"}
+    archive = write_archive(
+        tmp_path,
+        traced_sessions=[traced(hour, n % 2, n // 2 % 2) for hour in range(20) for n in range(8)],
+        segment_flows=[{"event_time": iso(3 * HOUR), "segment_id": "S1", "latency_ms": 1, "packet_loss_pct": 4}],
+        network_events=[alarm | {"event_id": "DOWN"}],
+    )
+    ranking = queries.traced_incident_causes(spark, archive)
+    assert values(ranking, "rank_no", "cause", "suspect", "usual_cost", "explained_points") == [
+        (1, "SEGMENT_LOSS", "S1: 4.0% loss", 40.0, 19.0),
+        (2, "NETWORK_ALARM", "G1: DOWN", 20.0, 9.5),
+        (3, "UNEXPLAINED", None, None, 0.0),
+    ]
+
+
+def test_a_client_with_thousands_of_domains_and_destinations_in_one_cell(spark, tmp_path):
+    def times(number):
+        return number % 50, 305 + number // 50
+
+    def clock(seconds):
+        return f"Jan 10 00:{seconds // 60:02d}:{seconds % 60:02d}"
+
+    lookups = [dns_line(clock(t), "c", f"malware{n}.example") for n in range(1500) for t in times(n)]
+    flows = [flow_line(t, "c", **{"destination.ip": f"d{n}"}) for n in range(1500) for t in (n % 50, 600 + n % 31)]
+    archive = write_archive(tmp_path, feed_lines=[{"feed": "dns_queries", "line": line} for line in lookups] + flows)
+    found = dict(values(queries.suspicious_dns_followup_flows(spark, archive), "query_domain", "destination_count"))
+    assert found == {
+        f"malware{n}.example": sum(d % 50 >= times(n)[0] or 300 + d % 31 <= times(n)[1] for d in range(1500))
+        for n in range(1500)
+    }

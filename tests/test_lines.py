@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from opsgauge.session import local_rows
 from opsgauge.sources.feeds import DNS_QUERIES
-from opsgauge.sources.lines import parse_feed_lines, parse_json_lines, well_formed
+from opsgauge.sources.lines import parse_feed_lines, parse_json_lines
 from tests.builders import dns_line
 from tests.support import in_order, only_row, values
 
@@ -20,6 +20,10 @@ def parse(spark, *texts, schema="text string, whole bigint, real double", file_k
     return parse_json_lines(lines(spark, *texts), StructType.fromDDL(schema), file_keys)
 
 
+def well_formed(parsed):
+    return parsed.where("_malformed_line IS NULL")
+
+
 def test_a_value_of_the_wrong_kind_nulls_only_its_field(spark):
     expected = {
         '{"text": "caf\\u00e9", "whole": "n/a", "real": 2}': ("café", None, 2.0),
@@ -27,6 +31,8 @@ def test_a_value_of_the_wrong_kind_nulls_only_its_field(spark):
         '{"text": "a", "whole": 99999999999999999999, "real": [1]}': ("a", None, None),
         '{"text": {"inner": 1}, "whole": 1}': (None, 1, None),
         '{"text": ["a"], "whole": 1}': (None, 1, None),
+        '{"text": "\\"real\\":", "real": 5, "r\\u0065al" : "n/a", "whole": "x", "whole": 2}': ('"real":', 2, None),
+        '{"text": 1.50, "whole": 1, "whole": [2]}': ("1.50", None, None),
         '{"TEXT": "a", "unknown": {"text": "b"}, "whole": 1}': (None, 1, None),
     }
     assert {row.original: row[:3] for row in parse(spark, *expected).collect()} == expected
@@ -37,6 +43,10 @@ def test_text_fields_take_numbers_and_booleans_as_written(spark):
         '{"text": 1.50}': "1.50",
         '{"text": 1e3}': "1e3",
         '{"text": 7}': "7",
+        '{"text": -0}': "-0",
+        '{"text": "0"}': "0",
+        '{"text": 1e999}': "1e999",
+        '{"text": -1E999}': "-1E999",
         '{"text": true}': "true",
         '{"text": "[urgent] {\\"text\\": 1.0}"}': '[urgent] {"text": 1.0}',
         '{"text": "first", "text": "last"}': "last",
@@ -51,6 +61,8 @@ def test_only_whole_json_objects_count_and_blank_lines_vanish(spark):
         '{"text": "a"}{"text": "b"}',
         '{"text": "a"},{"text": "b"}',
         '{"text": "a"}}',
+        '{"text": "b"}],"y":[1',
+        '{"text": "b"},{}],"y":[1',
         '[{"text": "a"}]',
         "{'text': 'a'}",
         '{"text": "a", "real": NaN}',

@@ -1,5 +1,6 @@
 """Late data, redeliveries and restarts. The lines and people here are made up for the tests."""
 
+from dataclasses import replace
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from opsgauge.plans.families import ENDPOINT
 from opsgauge.plans.refresh import Refresh
+from opsgauge.session import shared_folder
 from opsgauge.sources.tables import Table
 from opsgauge.sources.warehouse import BRONZE, GOLD, SILVER
 from opsgauge.streaming.alarm_bursts import BURSTS_TABLE, keep_alarm_bursts
@@ -18,7 +20,7 @@ from opsgauge.streaming.endpoint_state import STATE_TABLE, keep_endpoint_state
 from opsgauge.streaming.feed_lines import QUARANTINE, land_feed_lines, landed_line_counts
 from opsgauge.streaming.runner import FileStream
 from opsgauge.streaming.segment_loss import ALERTS_TABLE, keep_segment_loss_alerts
-from opsgauge.workforce.reports import DEPARTMENTS
+from opsgauge.workforce.reports import DEPARTMENTS, SUMMARY, summary_entries
 from tests.builders import SETTINGS, dns_line, iso, moment, table, write_table
 from tests.support import values
 
@@ -109,6 +111,17 @@ def test_a_late_older_snapshot_never_replaces_the_state(deliver, warehouse):
         ("d", moment(10), moment(50), None, moment(10), 3),
         ("untimed", None, None, None, None, 1),
     ]
+    assert warehouse.table(GOLD, STATE_TABLE).read().count() == 2 + 1 + 1
+
+
+def test_a_stream_honours_a_collectors_keys_and_leaves_no_scratch(spark, stream, warehouse):
+    Path(stream.inbox).mkdir()
+    (Path(stream.inbox) / "snapshots.jsonl").write_text('{"ID": "d", "os_version": "14"}')
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    configured = replace(stream, raw_files=True, file_keys={"endpoint_snapshots": {"device_id": "ID"}})
+    keep_endpoint_state(configured).awaitTermination()
+    assert values(warehouse.read(GOLD, STATE_TABLE), "device_id", "os_version") == [("d", "14")]
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
 
 
 def test_a_late_update_unites_bursts_even_if_one_began_days_earlier(deliver, warehouse):
@@ -124,6 +137,10 @@ def test_a_late_update_unites_bursts_even_if_one_began_days_earlier(deliver, war
     deliver(keep_alarm_bursts, "network_events", updates(end + gap), stop_after="alarm_cells")
     assert bursts() == [(moment(-gap - 1), moment(-gap - 1), 1, 1), (moment(0), moment(end + 2 * gap), 195, 5)]
 
+    files = set(warehouse.read(GOLD, BURSTS_TABLE).inputFiles())
+    deliver(keep_alarm_bursts, "network_events", updates(-900 * DAY))
+    assert len(bursts()) == 3 and files < set(warehouse.read(GOLD, BURSTS_TABLE).inputFiles())
+
 
 def test_requests_build_on_earlier_batches_and_reports_follow(spark, deliver, warehouse):
     def job(stream):
@@ -136,3 +153,6 @@ def test_requests_build_on_earlier_batches_and_reports_follow(spark, deliver, wa
     deliver(job, "employee_requests", [upload, transfer], stop_after="employees")
     assert values(warehouse.read(SILVER, "request_outcomes"), "outcome") == ["INSERTED", "TRANSFERRED"]
     assert values(warehouse.read(GOLD, DEPARTMENTS), "department", "headcount") == [("D2", 1)]
+    summary = summary_entries(warehouse.read(GOLD, SUMMARY))
+    entries = values(summary, "section", "label", "requests_seen", "last_request")
+    assert entries == [("band", "BAND_1_ENTRY", 2, 2), ("department", "D2", 2, 2), ("location", None, 2, 2)]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from opsgauge.operators.merge import latest_per_key, merge_latest, upsert
 from opsgauge.session import local_rows
+from opsgauge.sources import increments
 from opsgauge.sources.tables import SchemaChanged, Table, TableNotFound
 from tests.builders import january
 from tests.support import values
@@ -61,7 +62,6 @@ def test_appending_widens_the_table_but_never_retypes_it(spark, table):
     table.append(spark.sql("SELECT 1 AS `a.b`, named_struct('x', 1) AS s"))
     table.append(spark.sql("SELECT 2 AS `a.b`, named_struct('x', 2, 'y', 3) AS s, 'new' AS c"))
     assert values(table.read(), "`a.b`", "s.y", "c") == [(1, None, None), (2, 3, "new")]
-    assert values(table.read(after=1), "`a.b`") == [2]
     with pytest.raises(SchemaChanged):
         table.append(spark.sql("SELECT 'text' AS `a.b`"))
 
@@ -107,8 +107,8 @@ def test_upsert_replaces_matches_whole(spark):
     assert upsert(None, source, "key") is source
 
 
-def test_a_merge_keeps_the_newest_and_rewrites_only_days_that_share_a_key(spark, table):
-    merge(table, reports(spark, ("quiet", 1, 1), ("renewed", 1, 2), ("fresh", 9, 2), (None, 1, 2)), 1, 2)
+def test_a_merge_keeps_the_newest_and_rewrites_only_days_that_change(spark, table):
+    merge(table, reports(spark, ("quiet", 1, 1), ("renewed", 1, 2), ("fresh", 9, 1), (None, 1, 2)), 1, 2)
     untouched = table.read([january(1)]).inputFiles()
     late = reports(spark, ("renewed", 5, 3), ("fresh", 2, 3), (None, 2, 3))
     for _ in range(2):
@@ -116,3 +116,34 @@ def test_a_merge_keeps_the_newest_and_rewrites_only_days_that_share_a_key(spark,
         assert values(table.read(), "key", "seen") == [(None, 1), (None, 2), ("fresh", 9), ("quiet", 1), ("renewed", 5)]
     assert table.read([january(1)]).inputFiles() == untouched
     assert all(Path(file.removeprefix("file://")).exists() for file in untouched)
+
+
+def test_a_replaced_day_gives_way_to_its_correction_and_to_predecessors(spark, table):
+    earlier = [("withdrawn", 1, 1), ("backdated", 5, 1), (None, 1, 1)]
+    first = reports(spark, *earlier, ("withdrawn", 9, 2), ("backdated", 9, 2), ("corrected", 9, 2), (None, 9, 2))
+    merge(table, first, 1, 2, null_is_key=True)
+    merge(table, reports(spark, *earlier, ("backdated", 2, 2), ("corrected", 3, 2)), 2, null_is_key=True)
+    assert values(table.read(), "key", "seen") == [(None, 1), ("backdated", 5), ("corrected", 3), ("withdrawn", 1)]
+
+
+def test_an_upsert_writes_only_its_rows_until_the_changes_are_folded_in(spark, warehouse, table, monkeypatch):
+    monkeypatch.setattr(increments, "MAX_FOLDERS", 3)
+    keyed, stored_rows = increments.KeyedTable(table, "key"), []
+    for changes in ({"a": 1, "b": 1}, {"a": 3}, {"a": 2, "c": 1}, {"b": 2}, {"c": 2}):
+        keyed.upsert(reports(spark, *((key, seen, 1) for key, seen in changes.items())))
+        stored_rows.append(table.read().count())
+    assert stored_rows == [2, 3, 5, 3, 4]
+    warehouse.register("silver", "keyed.")
+    for current in (warehouse.read("silver", "things"), spark.table("keyed.things")):
+        assert values(current) == [(key, 2, january(1)) for key in "abc"]
+
+
+def test_appending_keeps_the_number_of_folders_bounded(spark, table, monkeypatch):
+    monkeypatch.setattr(increments, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(increments, "QUIET_WRITES", 2)
+    folders = []
+    for number, day in enumerate([1, 1, 2, 2, 2]):
+        increments.append_by_day(table, reports(spark, ("a", number, day)), "day", number)
+        folders.append(len(table.version().folders))
+    assert folders == [1, 2, 3, 3, 2]
+    assert values(table.read(), "seen") == [0, 1, 2, 3, 4] and table.has_reached(4)
