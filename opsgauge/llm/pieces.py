@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from opsgauge.llm.batches import bounds_of, dense_ranks, flat_bytes, run_starts, slices_by_size, spread, strings_at
+from opsgauge.llm.documents import with_fields
 from opsgauge.llm.piece_model import BYTE, CONTROL, SPACE, UNKNOWN, PieceModel, parse_piece_model
 
 UNKNOWN_SURFACE = " ⁇ "
 
+_FIELDS = ("n_tokens", "token_ids", "round_trip")
 _BATCH_BYTES = 6 * 2**20
 _LATTICE_BYTES = 2**19
 _MEMO_BITS = 21
@@ -40,58 +42,59 @@ def load_piece_model(spark: SparkSession, name: str, folder: str | None = None)
         return parse_piece_model(file.read())
 
 
-def encode(text: Column | str, model: PieceModel) -> Column:
-    """The ids of a whole text, without begin and end marks. Null gives null, and an empty text no ids."""
+def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Set each whole text's ``token_ids``, without begin and end marks, ``n_tokens`` and ``round_trip``.
+
+    ``round_trip`` says that the ids decode to the very text. They do not where the model normalises it, or where it
+    holds "▁", which is how pieces spell a space. A null text has null ids and an empty one none; both round-trip.
+    Each row is handled on its own, without a shuffle, so repeated rows stay and an empty table stays empty. Other
+    columns pass through, except that these three are replaced.
+    """
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(model)
-        for texts in batches:
-            yield from (encoder.encode(texts[rows]) for rows in slices_by_size(texts, _BATCH_BYTES))
+        encoder, decoder = _Encoder(model), _Decoder(model)
+        for texts in (batch[rows] for batch in batches for rows in slices_by_size(batch, _BATCH_BYTES)):
+            ids = encoder.encode(texts)
+            same = pc.equal(decoder.decode(ids), texts).fill_null(True)
+            yield pa.StructArray.from_arrays([ids.value_lengths().fill_null(0).cast(pa.int64()), ids, same], _FIELDS)
 
-    return F.arrow_udf(encode_batches, "array<int>")(text)
+    encoded = F.arrow_udf(encode_batches, "n_tokens long, token_ids array<int>, round_trip boolean")("text")
+    return with_fields(docs, encoded, _FIELDS)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
     """The text of some ids. Null gives null, and control ids give nothing.
 
-    Ids that are null or out of range read like the unknown piece, and bytes that are not UTF-8 as U+FFFD. The
-    character "▁" is how pieces spell a space, so it does not survive a round trip.
+    Ids that are null or out of range read like the unknown piece, and bytes that are not UTF-8 as U+FFFD.
     """
-    surfaces = [_surface(piece, kind) for piece, kind in zip(model.pieces, model.kinds.tolist(), strict=True)]
-    vocabulary, unknown = pa.array(surfaces, pa.binary()), int(np.argmax(model.kinds == UNKNOWN))
-    silent = model.kinds == CONTROL
-    prefixed = np.array([model.adds_prefix and piece.startswith(SPACE) for piece in model.pieces])
-
-    def decode_batch(lists: pa.Array) -> pa.Array:
-        texts = []
-        for row in lists:
-            if not row.is_valid:
-                texts.append(None)
-                continue
-            numbers = row.values.fill_null(unknown).to_numpy()
-            numbers = np.where((numbers >= 0) & (numbers < len(vocabulary)), numbers, unknown)
-            numbers = numbers[~silent[numbers]]
-            data = flat_bytes(vocabulary.take(numbers))[0][prefixed[numbers[:1]].sum() :]
-            texts.append(data.tobytes().decode(errors="replace"))
-        return pa.array(texts, pa.string())
-
-    return F.arrow_udf(decode_batch, "string")(ids)
 
+    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_Decoder(model).decode, batches)
 
-def tokenize(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Set ``token_ids`` from each whole ``text``, and their number ``n_tokens``. A null text has null ids and 0.
+    return F.arrow_udf(decode_batches, "string")(ids)
 
-    Each row is handled on its own, without a shuffle, so repeated rows stay and an empty table stays empty. Other
-    columns pass through, except that these two are replaced.
-    """
-    encoded = docs.withColumn("token_ids", encode("text", model))
-    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
+
+class _Decoder:
+    """One task's tables for decoding batches of ids."""
+
+    def __init__(self, model: PieceModel):
+        self._surfaces = pa.array(map(_surface, model.pieces, model.kinds.tolist()), pa.binary())
+        self._unknown = int(np.argmax(model.kinds == UNKNOWN))
+        self._adds_prefix = model.adds_prefix
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        surfaces = self._surfaces.take(np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown))
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(bounds, surfaces), pa.scalar(b""))
+        texts = [data.removeprefix(b" " * self._adds_prefix).decode(errors="replace") for data in joined.to_pylist()]
+        return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
 
 
 def _surface(piece: str, kind: int) -> bytes:
     if kind == BYTE:
         return bytes.fromhex(piece[3:-1])
-    return (UNKNOWN_SURFACE if kind == UNKNOWN else piece.replace(SPACE, " ")).encode()
+    return {UNKNOWN: UNKNOWN_SURFACE, CONTROL: ""}.get(kind, piece.replace(SPACE, " ")).encode()
 
 
 class _Encoder:
@@ -106,6 +109,7 @@ class _Encoder:
         pieces = [model.pieces[number] for number in self._ids.tolist()]
         self._depth = len(pieces[-1])
         self._spelled = np.array(pieces).view(np.uint32).reshape(len(pieces), self._depth)
+        self._within = np.arange(self._depth) < self._sizes[self._ids, None]
         self._splits_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self._unknown = int(np.argmax(model.kinds == UNKNOWN))
         self._sizes[self._unknown] = 1
@@ -117,7 +121,8 @@ class _Encoder:
         cuts = self._word_cuts(data, bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        parts = [self._encode_words(words.dictionary[rows]) for rows in slices_by_size(words.dictionary, _LATTICE_BYTES)]
+        distinct = words.dictionary
+        parts = [self._encode_words(distinct[rows]) for rows in slices_by_size(distinct, _LATTICE_BYTES)]
         per_word = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(words.indices)
         offsets = bounds_of(per_word.value_lengths().to_numpy())[np.searchsorted(cuts, bounds)]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), per_word.flatten(), mask=texts.is_null())
@@ -158,15 +163,15 @@ class _Encoder:
         alphabet = np.zeros(max(characters.max(), self._spelled.max()) + 1, np.uint32)
         alphabet[characters] = 1
         alphabet *= np.cumsum(alphabet, dtype=np.uint32)
-        within = np.arange(self._depth) < self._sizes[self._ids, None]
-        spelled = alphabet[self._spelled] * within
-        possible = ((spelled > 0) == within).all(axis=1)
-        spelled, within = spelled[possible], within[possible]
+        alphabet = alphabet.astype(np.min_scalar_type(alphabet.max()))
+        spelled = alphabet[self._spelled] * self._within
+        possible = ((spelled > 0) == self._within).all(axis=1)
+        spelled, within = spelled[possible], self._within[possible]
 
         symbols = alphabet[characters]
         suffixes, prefixes = _suffix_array(symbols, self._depth), strings_at(symbols, self._depth)
         firsts = _bisect(prefixes, suffixes, spelled, np.less)
-        lasts = _bisect(prefixes, suffixes, np.where(within, spelled, 2**32 - 1), np.less_equal)
+        lasts = _bisect(prefixes, suffixes, np.where(within, spelled, alphabet.max()), np.less_equal)
         starts, ids = suffixes[spread(firsts, lasts - firsts)], np.repeat(self._ids[possible], lasts - firsts)
         fits = starts + self._sizes[ids] <= np.repeat(bounds[1:], np.diff(bounds))[starts]
         strange = np.ones(len(symbols), bool)
@@ -239,7 +244,7 @@ def _suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
 
 def _bisect(prefixes: np.ndarray, suffixes: np.ndarray, patterns: np.ndarray, precedes: np.ufunc) -> np.ndarray:
     """For each row of symbols, how many suffixes precede it."""
-    wanted = patterns.astype(">u4").view(prefixes.dtype).ravel()
+    wanted = patterns.astype(patterns.dtype.newbyteorder(">")).view(prefixes.dtype).ravel()
     counts = np.zeros(len(wanted), np.int64)
     for bit in reversed(range(len(suffixes).bit_length())):
         tried = np.minimum(counts + (1 << bit), len(suffixes))

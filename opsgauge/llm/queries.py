@@ -27,8 +27,7 @@ def standard_mixture() -> mixing.Mixture:
 def piece_round_trip(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``token_ids``, and in ``round_trip`` whether they decode to its text."""
     model = pieces.load_piece_model(docs.sparkSession, PIECE_MODEL)
-    same = pieces.decode("token_ids", model).eqNullSafe(F.col("text")).alias("round_trip")
-    return pieces.tokenize(docs.select("doc_id", "text"), model).select("doc_id", "n_tokens", "token_ids", same)
+    return pieces.tokenize(docs.select("doc_id", "text"), model).drop("text")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from opsgauge.llm.queries import PIECE_MODEL, document_tokens, piece_round_trip
 from tests.llm.corpus import prose, table
 from tests.support import physical_plan, values
 
-ODD_TEXTS = ["", " ", " " * 53, "a  b   c ", "\n\t\x00", "梦😀𝒳 ﬁ", "<s> <0x41>", "a" * 5000, "ab" * 999, prose(1, 40_000)]
+ODD_TEXTS = ["", " ", " " * 53, "a  b   c ", "\n\t\x00", "梦😀𝒳 ﬁ", "<s> <0x41>", "a" * 5000, "ab" * 999]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,7 @@ def model_file(scores: dict[str, float], algorithm: int, extra_kind: int = CONTR
 
     entries = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, extra_kind)]
     entries += [(piece, score, NORMAL) for piece, score in scores.items()]
-    packed = (field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in entries)
+    packed = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries)
     return b"".join(field(1, entry) for entry in packed) + field(2, bytes([0x18, algorithm])) + field(3, b"")
 
 
@@ -42,7 +42,7 @@ def test_odd_and_random_texts_get_the_librarys_ids(spark, model):
     draw = random.Random(0)
     glued = ["".join(draw.choices(model.pieces[259:], k=8)) for _ in range(3000)]
     dense = ["".join(draw.choices("ae  nt.-=", k=40)) for _ in range(2000)]
-    assert_encodes_like_the_library(spark, model, [*ODD_TEXTS, *glued, *dense])
+    assert_encodes_like_the_library(spark, model, [*ODD_TEXTS, prose(1, 40_000), *glued, *dense])
 
 
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
@@ -65,13 +65,14 @@ def test_the_sample_documents_round_trip_without_a_shuffle(spark, model, sample_
     library = SentencePieceProcessor(model_proto=model.serialized)
     expected = [(doc_id, library.encode(text), True) for doc_id, text in values(sample_documents, "doc_id", "text")]
     assert values(result, "doc_id", "token_ids", "round_trip") == expected
-    assert "Exchange" not in physical_plan(result)
+    plan = physical_plan(result)
+    assert "Exchange" not in plan and plan.count("encode_batches(") == 1
 
 
 def test_nulls_repeats_clashing_columns_and_no_rows(spark, model):
     rows = [(None, None, "x"), (1, "", "x"), (2, "a", None), (2, "a", None), (3, "a▁b", "x")]
     docs = table(spark, rows, "doc_id long, text string, n_tokens string")
-    assert tokenize(docs, model).columns == ["doc_id", "text", "n_tokens", "token_ids"]
+    assert tokenize(docs, model).columns == ["doc_id", "text", "n_tokens", "token_ids", "round_trip"]
     assert values(piece_round_trip(docs)) == [
         (None, 0, None, True), (1, 0, [], True), (2, 1, [264], True), (2, 1, [264], True), (3, 2, [264, 287], False),
     ]
