@@ -18,11 +18,6 @@ def document_key(identifier: str = "doc_id", content: Iterable[str] = ("text",))
     return F.struct(F.col(identifier).alias("id"), F.xxhash64(*content).alias("digest"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even where the body uses it inside a loop over an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def spare_name(rows: DataFrame) -> str:
     """A column name that the rows do not use."""
     taken, name = {column.lower() for column in rows.columns}, "_spare"
@@ -51,9 +46,10 @@ def with_findings(
 
 def repeat_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One of the rows with each key ``doc`` of ``wanted``, ``copies`` times over. Other rows are left out."""
-    name = spare_name(rows)
-    packed = wanted.where("copies > 0").select(F.struct("doc", "copies").alias(name)).hint("shuffle_hash")
-    matched = rows.join(packed, key == F.col(name)["doc"])
-    nth = F.row_number().over(Window.partitionBy(F.col(name)["doc"]).orderBy(F.col(name)["copies"]))
-    counted = matched.withColumn(name, F.when(nth == 1, F.col(name)["copies"]).otherwise(0).cast("int"))
-    return counted.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)))).drop(name)
+    doc = spare_name(rows)
+    keyed = rows.withColumn(doc, key)
+    copies = spare_name(keyed)
+    matched = keyed.join(wanted.where("copies > 0").select("doc", "copies").toDF(doc, copies).hint("shuffle_hash"), doc)
+    nth = F.row_number().over(Window.partitionBy(doc).orderBy(copies))
+    counted = matched.withColumn(copies, F.when(nth == 1, F.col(copies)).otherwise(0).cast("int"))
+    return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(doc, copies)

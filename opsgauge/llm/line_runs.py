@@ -9,8 +9,10 @@ part of a repeat, so it merely ends a sequence and is left out of the array.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsgauge.llm.documents import WORD, document_key, let, with_findings
-from opsgauge.llm.suffix_array import along_sequence, suffix_array
+from opsgauge.functions.columns import let
+from opsgauge.llm.documents import WORD, document_key, with_findings
+from opsgauge.llm.suffix_array import along_sequence, leading_symbols, suffix_array
+from opsgauge.operators.groups import with_group_figures
 from opsgauge.operators.ordered import running_max, with_running
 from opsgauge.session import materialize
 
@@ -28,7 +30,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 30
     """
     lines = _repeated_lines(docs)
     ranks, array = suffix_array(lines)
-    placed = lines.join(ranks, "position").join(_with_earlier_match(array, min_lines), "rank")
+    placed = with_group_figures(lines.join(ranks, "position"), _with_earlier_match(array, min_lines), "rank")
 
     # A longer run is covered by its runs of min_lines, so no deeper interval is needed to find all its lines.
     matched = F.when(F.col("position") > F.col("first"), F.col("length")).otherwise(F.col("earlier_match"))
@@ -54,7 +56,7 @@ def repeated_line_runs(docs: DataFrame) -> DataFrame:
     """
     lines = _repeated_lines(docs)
     ranks, array = suffix_array(lines)
-    runs = lines.join(ranks, "position").join(array, "rank").withColumn("n_lines", _repeat())
+    runs = with_group_figures(lines.join(ranks, "position"), array, "rank").withColumn("n_lines", _repeat())
     runs = runs.withColumn("inside", F.lag("n_lines", 1, 0).over(along_sequence()) > F.col("n_lines"))
     return runs.where("n_lines > 0 AND NOT inside").select(F.col("doc.id").alias("doc_id"), "line_no", "n_lines")
 
@@ -72,9 +74,11 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
     in_order = lines.join(ids, "digest").drop("digest").repartitionByRange("doc").distinct()
     gaps = F.col("nth") - F.row_number().over(Window.partitionBy("doc").orderBy("nth"))
-    remaining = F.max("nth").over(Window.partitionBy("doc", "gaps")) - F.col("nth") + 1
-    in_order = in_order.withColumn("gaps", gaps).withColumn("remaining", remaining).sortWithinPartitions("doc", "nth")
-    return materialize(in_order.withColumn("position", F.monotonically_increasing_id()).drop("gaps", "nth"))
+    sequence = Window.partitionBy("doc", "gaps")
+    remaining = (F.max("nth").over(sequence) - F.col("nth") + 1).alias("remaining")
+    suffixes = in_order.withColumn("gaps", gaps).select("*", remaining, leading_symbols(sequence.orderBy("nth")))
+    placed = suffixes.sortWithinPartitions("doc", "nth").withColumn("position", F.monotonically_increasing_id())
+    return materialize(placed.drop("gaps", "nth", "symbol"))
 
 
 def _with_earlier_match(array: DataFrame, max_depth: int) -> DataFrame:
@@ -82,10 +86,11 @@ def _with_earlier_match(array: DataFrame, max_depth: int) -> DataFrame:
     depths = range(1, max_depth + 1)
     openings = {f"opening_{depth}": running_max(F.when(F.col("lcp") < depth, F.col("rank"))) for depth in depths}
     array = materialize(with_running(array.withColumn("all", F.lit(0)), ["all"], ["rank"], openings))
-    members = array.select("rank", "first", F.posexplode(F.array(*openings)).alias("level", "interval"))
-    originals = members.groupBy("level", "interval").agg(F.min("first").alias("original"))
-    later = members.join(originals, ["level", "interval"]).where("first > original")
-    matches = later.groupBy("rank").agg((F.max("level") + 1).alias("earlier_match"))
+    intervals = (F.struct(F.lit(depth).alias("depth"), F.col(f"opening_{depth}").alias("opening")) for depth in depths)
+    members = array.select("rank", "first", F.explode(F.array(*intervals)).alias("interval"))
+    originals = members.groupBy("interval").agg(F.min("first").alias("original"))
+    later = with_group_figures(members, originals, "interval").where("first > original")
+    matches = later.groupBy("rank").agg(F.max("interval.depth").alias("earlier_match"))
     return array.join(matches, "rank", "left").fillna(0, ["earlier_match"])
 
 

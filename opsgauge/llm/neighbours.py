@@ -72,7 +72,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 4096, shard_rows: int = 2
 def nearest_neighbours(
     index: VectorIndex, queries: DataFrame, k: int = 20, margin: float = 1.5, block_rows: int = 2**13
 ) -> DataFrame:
-    """For each query, the ``k`` rows found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` rows found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     A query's radius grows until a vector as near as its k-th best would lie within it, with ``margin`` standard
     deviations to spare. Scores are exact in double precision, and ties go to the smaller id. A query never finds

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsgauge.functions.columns import computed_once
-from opsgauge.llm.documents import document_key, let, text_or_empty, with_findings
+from opsgauge.functions.columns import computed_once, let
+from opsgauge.llm.documents import document_key, text_or_empty, with_findings
 from opsgauge.llm.spans import located, replaced, with_excerpts
 from opsgauge.operators.groups import with_group_figures
 from opsgauge.session import materialize

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from opsgauge.llm.batches import bounds_of, changes, flat_bytes, split_words, spread, text_udf, whole_groups
 from opsgauge.llm.documents import document_key, repeat_rows
 from opsgauge.operators.graph import connected_components
+from opsgauge.operators.groups import with_group_figures
 from opsgauge.session import local_rows, materialize
 
 SEED = 42
@@ -46,16 +47,15 @@ def near_duplicate_groups(
     Repeated rows are all returned. A null id joins its group but names it only if the group has no other id.
     Other columns are ignored, and an empty table gives no rows.
     """
-    members, groups = _grouped(docs, shingle_words, max_distance, max_bucket)
-    return members.join(groups, "fingerprint").select(F.col("doc.id").alias("doc_id"), "fingerprint", "component_id")
+    members = _grouped(docs, shingle_words, max_distance, max_bucket)
+    return members.select(F.col("doc.id").alias("doc_id"), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = 1024
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, one with the least id, with its columns unchanged."""
-    members, groups = _grouped(docs, shingle_words, max_distance, max_bucket)
-    leaders = members.join(groups, "fingerprint").where(F.col("doc.id").eqNullSafe(F.col("component_id")))
+    leaders = _grouped(docs, shingle_words, max_distance, max_bucket).where("doc.id <=> component_id")
     kept = leaders.groupBy("component").agg(F.min("doc").alias("doc"), F.lit(1).alias("copies"))
     return repeat_rows(docs, document_key(), kept)
 
@@ -74,7 +74,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
 
 
 def hamming_links(fingerprints: DataFrame, radius: int, max_bucket: int = 1024) -> DataFrame:
-    """Edges (``source``, ``target``) that connect distinct ``fingerprint`` values just as all pairs in the radius do."""
+    """Edges (``source``, ``target``) that connect distinct ``fingerprint`` values as all pairs in the radius do."""
     if max_bucket < 2**radius:
         raise ValueError(f"max_bucket must be at least {2**radius} at this radius")
     crowded, masks, links = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
@@ -83,8 +83,11 @@ def hamming_links(fingerprints: DataFrame, radius: int, max_bucket: int = 1024)
         # The number of masks depends on the radius and the depth, not on the data.
         tables = F.broadcast(local_rows(fingerprints.sparkSession, families, "mask long, finer array<long>"))
         entries = crowded.join(tables, "mask").select("fingerprint", F.explode("finer").alias("mask"))
-        entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        entries = materialize(entries.join(entries.groupBy("mask", "key").count().where("count > 1"), ["mask", "key"]))
+        key = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
+        entries = entries.select("fingerprint", F.struct("mask", key).alias("bucket"))
+        sizes = entries.groupBy("bucket").count().where("count > 1")
+        entries = with_group_figures(entries, sizes, "bucket").dropna(subset="count")
+        entries = materialize(entries.select("fingerprint", "bucket.*", "count"))
 
         small = entries.where(F.col("count") <= max_bucket).drop("count")
         small = small.repartition("key", "mask").sortWithinPartitions("key", "mask")
@@ -94,16 +97,17 @@ def hamming_links(fingerprints: DataFrame, radius: int, max_bucket: int = 1024)
     return reduce(DataFrame.union, links)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc`` and ``fingerprint``, and each distinct fingerprint's ``component`` and ``component_id``."""
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
+    """Each row's ``doc`` and ``fingerprint``, a ``component`` that is never null, and the ``component_id``."""
     marked = docs.select(document_key().alias("doc"), fingerprint("text", shingle_words).alias("fingerprint"))
     members = materialize(marked)
     distinct = materialize(members.groupBy("fingerprint").agg(F.min("doc.id").alias("least_id")))
     components = connected_components(hamming_links(distinct, max_distance, max_bucket))
     linked = materialize(components.toDF("fingerprint", "component").join(distinct, "fingerprint"))
     names = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    groups = distinct.join(linked.drop("least_id").join(names, "component"), "fingerprint", "left")
-    return members, groups.select(
+    groups = distinct.join(with_group_figures(linked.drop("least_id"), names, "component"), "fingerprint", "left")
+    return with_group_figures(members, groups, "fingerprint").select(
+        "doc",
         "fingerprint",
         F.coalesce("component", "fingerprint").alias("component"),
         F.coalesce("component_id", "least_id").alias("component_id"),

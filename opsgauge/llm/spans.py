@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from opsgauge.llm.documents import let
+from opsgauge.functions.columns import let
 
 _BLOCK_ITEMS = 128
 _PAGE_CHARS = 1024
@@ -14,13 +14,13 @@ _PAGE_CHARS = 1024
 def located(text: Column, pattern: str) -> Column:
     """The leftmost matches that do not overlap, as structs of ``start``, ``end`` and ``value``."""
 
+    def span(value: Column, end: Column) -> Column:
+        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+
     def with_offsets(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
         ends = running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
-        spans = F.zip_with(
-            values, ends, lambda value, end: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
-        )
-        return F.when(F.size(values) > 0, spans).otherwise(F.array())
+        return F.when(F.size(values) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_offsets)
 
@@ -28,8 +28,11 @@ def located(text: Column, pattern: str) -> Column:
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of whole numbers from 0 up. Appending copies an array, so this works in blocks."""
 
+    def appended(done: Column, value: Column) -> Column:
+        return F.concat(done, F.array(combine(F.element_at(done, -1), value)))
+
     def scan(values: Column, start: Column) -> Column:
-        return F.aggregate(values, F.array(start), lambda done, value: F.concat(done, F.array(combine(F.element_at(done, -1), value))))
+        return F.aggregate(values, F.array(start), appended)
 
     def in_blocks(values: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_BLOCK_ITEMS))
@@ -44,7 +47,7 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
-    """``body(excerpt)``, where ``excerpt(start, end)`` cuts a range from the text without walking all that precedes it."""
+    """``body(excerpt)``, where ``excerpt(start, end)`` cuts out a range without walking the text before it."""
 
     def from_pages(pages: Column) -> Column:
         def excerpt(start: Column, end: Column) -> Column:
@@ -58,7 +61,7 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
 
 
 def replaced(text: Column, spans: Column) -> Column:
-    """The text with each span's ``replacement`` in its place. Spans are in order; of overlapping ones, the first speaks."""
+    """The text with each of the sorted spans' ``replacement`` in its place. Of overlapping ones, the first speaks."""
 
     def rewritten(excerpt: Callable[[Column, Column], Column]) -> Column:
         def piece(done: Column, span: Column) -> Column:

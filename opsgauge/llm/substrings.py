@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsgauge.functions.columns import let
 from opsgauge.llm.batches import changes, flat_bytes, run_starts, slices_by_size, spread, whole_groups
 from opsgauge.llm.difference_cover import SuffixSorter
-from opsgauge.llm.documents import document_key, let, text_or_empty, with_findings
+from opsgauge.llm.documents import document_key, text_or_empty, with_findings
 from opsgauge.session import materialize
 
 _FRAGMENT_FIELDS = "start int, size int, anchor long, fingerprint long, copies long, nth int"

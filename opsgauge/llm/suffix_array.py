@@ -1,9 +1,9 @@
 """A distributed suffix array with its longest-common-prefix array, in DataFrame operations only.
 
-The input has one row per symbol: its ``position``, the ``symbol`` as a number, and how many symbols are
-``remaining`` in its sequence, itself included. Positions are consecutive within a sequence.
+The input has one row per suffix: its ``position``, its ``leading_symbols``, and how many symbols are ``remaining``
+in its sequence, its own included. Positions are consecutive within a sequence.
 
-Prefix doubling (Manber and Myers, 1993) sorts the suffixes by a few leading symbols, and then by twice as many with
+Prefix doubling (Manber and Myers, 1993) sorts the suffixes by their leading symbols, and then by twice as many with
 each pass. A rank is the number of smaller suffixes. So it stays valid once its ties are settled, and a sequence
 without open ties leaves the computation. Equal prefixes are counted before they are sorted, which keeps large groups
 of copies off any one task.
@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 from opsgauge.operators.ordered import running_sum, with_running
 from opsgauge.session import materialize
 
+# How many symbols the first pass sorts by. It is a power of two.
+FIRST_SPAN = 16
 
-def suffix_array(symbols: DataFrame, first_span_bits: int = 4) -> tuple[DataFrame, DataFrame]:
+
+def leading_symbols(in_sequence: WindowSpec, width: int = FIRST_SPAN) -> Column:
+    """The ``prefix`` of each suffix: the first numbers of the column ``symbol`` from its row on."""
+    return F.collect_list("symbol").over(in_sequence.rowsBetween(0, width - 1)).alias("prefix")
+
+
+def suffix_array(prefixes: DataFrame, width: int = FIRST_SPAN) -> tuple[DataFrame, DataFrame]:
     """The ``rank`` of the suffix at each ``position``, and the array itself with one row per distinct suffix.
 
     A row of the array has its ``rank``, the number of ``copies``, the ``first`` position among them, its ``length``,
-    and the symbols that it shares with the row before (``lcp``) and with the row after (``next_lcp``). The first
-    pass sorts by ``2 ** first_span_bits`` symbols.
+    and the symbols that it shares with the row before (``lcp``) and with the row after (``next_lcp``).
     """
-    width = 2**first_span_bits
-    prefixes = symbols.select("position", "remaining", _ahead("symbol", 1, width))
-    levels = _doubled(prefixes, width)
+    levels = _doubled(prefixes.selectExpr("position", "remaining", "0L AS rank", "prefix AS next"), width)
     ranks = reduce(DataFrame.union, (level.where("NOT open") for level in levels.values()))
     figures = F.count("*").alias("copies"), F.min("position").alias("first"), F.max("remaining").alias("length")
     suffixes = materialize(ranks.groupBy("rank").agg(*figures))
@@ -35,9 +40,9 @@ def suffix_array(symbols: DataFrame, first_span_bits: int = 4) -> tuple[DataFram
     # A common prefix is measured like a number, digit by digit: in long strides first and in single symbols last.
     before = suffixes.selectExpr("rank + copies AS rank", "rank AS rank_before", "first AS first_before", "0L AS lcp")
     pairs = suffixes.select("rank", "first").join(before, "rank")
-    for span in reversed(list(levels)[::first_span_bits]):
-        pairs = _extended(pairs, levels[span].select("position", _ahead("rank", span, width)), span)
-    pairs = materialize(_extended(pairs, prefixes.drop("remaining"), 1))
+    for span in reversed(list(levels)[:: width.bit_length() - 1]):
+        pairs = _extended(pairs, _strides(levels[span], span, width), span)
+    pairs = materialize(_extended(pairs, prefixes.select("position", "prefix"), 1))
 
     array = suffixes.join(pairs.select("rank", "lcp"), "rank", "left")
     array = array.join(pairs.selectExpr("rank_before AS rank", "lcp AS next_lcp"), "rank", "left")
@@ -48,16 +53,10 @@ def along_sequence() -> WindowSpec:
     return Window.partitionBy(F.col("position") + F.col("remaining")).orderBy("position")
 
 
-def _ahead(name: str, stride: int, count: int) -> Column:
-    """Up to ``count`` values of a sequence from here on, ``stride`` apart."""
-    lane = Window.partitionBy(F.col("position") + F.col("remaining"), F.col("position") % stride).orderBy("position")
-    return F.collect_list(name).over(lane.rowsBetween(0, count - 1)).alias("next")
-
-
-def _doubled(prefixes: DataFrame, span: int) -> dict[int, DataFrame]:
+def _doubled(rows: DataFrame, span: int) -> dict[int, DataFrame]:
     """The ranks by ever longer spans of symbols. ``open`` marks the sequences that go on to the next pass."""
     whole_sequence = along_sequence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows, levels = prefixes.withColumn("rank", F.lit(0).cast("long")), {}
+    levels: dict[int, DataFrame] = {}
     while not levels or not rows.isEmpty():
         outlook = {"next": F.lead("rank", span, -1).over(along_sequence()), "open": F.max("tied").over(whole_sequence)}
         levels[span] = materialize(_refined(rows, span).withColumns(outlook).drop("tied"))
@@ -73,11 +72,18 @@ def _refined(rows: DataFrame, span: int) -> DataFrame:
     return rows.join(names, ["rank", "next"]).selectExpr("position", "remaining", "rank + smaller AS rank", "tied")
 
 
-def _extended(pairs: DataFrame, strides: DataFrame, span: int) -> DataFrame:
+def _strides(level: DataFrame, span: int, width: int) -> DataFrame:
+    """Each suffix's prefix when every whole ``span`` of symbols is read as one symbol, its rank."""
+    lane = Window.partitionBy(F.col("position") + F.col("remaining"), F.col("position") % span).orderBy("position")
+    whole = level.where(F.col("remaining") >= span).withColumnRenamed("rank", "symbol")
+    return whole.select("position", leading_symbols(lane, width))
+
+
+def _extended(pairs: DataFrame, prefixes: DataFrame, span: int) -> DataFrame:
     """Lengthen the ``lcp`` of the different suffixes at ``first`` and ``first_before`` by their equal strides."""
     for side in ("first", "first_before"):
         pairs = pairs.withColumn("position", F.col(side) + F.col("lcp"))
-        pairs = pairs.join(strides.withColumnRenamed("next", f"at_{side}"), "position", "left")
+        pairs = pairs.join(prefixes.withColumnRenamed("prefix", f"at_{side}"), "position", "left")
     equal = F.zip_with("at_first", "at_first_before", lambda a, b: F.coalesce(a == b, F.lit(False)))
     shared = F.coalesce(F.array_position(F.array_append(equal, False), False) - 1, F.lit(0))
     return pairs.withColumn("lcp", F.col("lcp") + shared * span).drop("position", "at_first", "at_first_before")

@@ -27,8 +27,8 @@ def by_brute_force(texts, min_lines, min_chars):
 def test_the_suffix_array_and_its_prefix_lengths_match_a_plain_sort(spark):
     sequences = ["banana", "banana", "a" * 19, "ab" * 10 + "c", "ab" * 10 + "d", "n"]
     suffixes = {100 * n + at: text[at:] for n, text in enumerate(sequences) for at in range(len(text))}
-    rows = [(position, ord(suffix[0]), len(suffix)) for position, suffix in suffixes.items()]
-    ranks, array = suffix_array(table(spark, rows, "position long, symbol long, remaining int"), first_span_bits=2)
+    rows = [(position, list(suffix[:4].encode()), len(suffix)) for position, suffix in suffixes.items()]
+    ranks, array = suffix_array(table(spark, rows, "position long, prefix array<long>, remaining int"), width=4)
 
     ordered = sorted(suffixes.values())
     assert values(ranks) == [(position, ordered.index(suffix)) for position, suffix in suffixes.items()]
@@ -42,7 +42,8 @@ def test_later_copies_go_as_brute_force_says_among_odd_rows(spark, many_slices):
     texts = ["\n".join(draw.choice([*stock, f"own {d} {n}"]) for n in range(draw.randint(1, 9))) for d in range(60)]
     texts += ["", texts[5], "\n".join(prose(n, 8) for n in range(300)) + "\n" + stock[-1]]
     rows = [(number or None, text, "mine", 7) for number, text in enumerate(texts)]
-    docs = table(spark, [*rows, rows[9], (99, None, None, 7)], "doc_id long, text string, doc string, n_removed_lines int")
+    schema = "doc_id long, text string, doc string, n_removed_lines int"
+    docs = table(spark, [*rows, rows[9], (99, None, None, 7)], schema)
     result = drop_repeated_lines(docs.repartition(3), min_lines=3, min_chars=21)
 
     expected = [(number or None, *row) for number, row in enumerate(by_brute_force(texts, 3, 21))]

@@ -17,10 +17,12 @@ def test_what_a_capped_source_cannot_give_is_shared_again(spark):
     rows = [(1000 * place + n, "w", source) for place, (source, size) in enumerate(sizes.items()) for n in range(size)]
     plan = mixing_plan(table(spark, [*rows, (-1, None, "b")], SCHEMA), standard_mixture())
     totals = values(plan.groupBy("source", "source_size", "target").sum("copies"))
-    assert totals == [(None, 100, 180.0, 180), ("B", 10, 20.0, 20), ("a", 80, 160.0, 160), ("aa", 110, 90.0, 90), ("b", 0, 0.0, 0)]
+    assert totals == [
+        (None, 100, 180.0, 180), ("B", 10, 20.0, 20), ("a", 80, 160.0, 160), ("aa", 110, 90.0, 90), ("b", 0, 0.0, 0),
+    ]
 
 
-def test_sample_sources_miss_their_targets_by_less_than_a_document(spark, sample_archive, sample_documents, many_slices):
+def test_sources_miss_their_targets_by_less_than_a_document(spark, sample_archive, sample_documents, many_slices):
     rows = source_mixture(spark, sample_archive).collect()
     by_source = defaultdict(list)
     for row in rows:

@@ -1,7 +1,14 @@
 import numpy as np
 import pytest
 
-from opsgauge.llm.neighbours import CODE_BITS, SUBSTRING_BITS, SUBSTRINGS, SubstringTables, build_index, nearest_neighbours
+from opsgauge.llm.neighbours import (
+    CODE_BITS,
+    SUBSTRING_BITS,
+    SUBSTRINGS,
+    SubstringTables,
+    build_index,
+    nearest_neighbours,
+)
 from opsgauge.llm.queries import nearest_embeddings
 from tests.llm.corpus import table
 from tests.support import values

@@ -38,7 +38,8 @@ def is_valid(kind, value):
 
 def plain_spans(text):
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def test_entities_are_those_of_the_plain_patterns(spark):
@@ -53,15 +54,16 @@ def test_entities_are_those_of_the_plain_patterns(spark):
 def test_disclosure_worked_out_by_hand(spark):
     # "ada" is in 4 of 16 documents, and in both that hold the address: log(2 * 16 / (2 * 4)) / log(16 / 2) = 2 / 3.
     texts = ["ada a@b.cd one", "two A@B.CD Ada", "ada", "ada", *["one two"] * 12]
-    terms = disclosing_terms(table(spark, list(enumerate(texts))), Sanitiser(0.6, generalise=lambda term: F.lit("word")))
+    sanitiser = Sanitiser(threshold=0.6, generalise=lambda term: F.lit("word"))
+    terms = disclosing_terms(table(spark, list(enumerate(texts))), sanitiser)
     assert values(terms.withColumn("disclosure", F.round("disclosure", 4))) == [("ada", 0.6667, "word")]
 
 
 def test_revealing_terms_are_generalised_or_removed_among_odd_rows(spark):
     long_runs = "x" * 200_000 + " @ " + "1 " * 50_000 + "+ " + "2" * 100_000 + "."
     many = "".join(f"é 10.1.{n % 200}.{n // 200} " for n in range(1000))
-    odd = [(None, None), (30, ""), (31, long_runs), (32, many), (33, "+1 555 010 0199@a.bc"), (33, "+1 555 010 0199@a.bc")]
-    docs = table(spark, [(*row, "mine") for row in [*enumerate(CORPUS), *odd]], "doc_id long, text string, spans string")
+    odd = [(None, None), (30, ""), (31, long_runs), (32, many), *[(33, "+1 555 010 0199@a.bc")] * 2]
+    docs = table(spark, [*enumerate(CORPUS), *odd]).withColumn("spans", F.lit("mine"))
     rows = sanitise(docs).orderBy("doc_id").collect()
     assert [row.clean_text for row in rows] == [
         None,

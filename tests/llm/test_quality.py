@@ -55,7 +55,8 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
 
 def test_filtering_keeps_all_columns_and_measures_once(spark):
     good = (None, prose(0, 30), -1, "x", None)
-    docs = table(spark, [good, good, (2, None, 99, "y", 0)], "doc_id long, text string, n_words int, _spare string, measured int")
+    schema = "doc_id long, text string, n_words int, _spare string, measured int"
+    docs = table(spark, [good, good, (2, None, 99, "y", 0)], schema)
     kept = keep_passing(docs)
     assert kept.columns == docs.columns and values(kept) == [good, good]
     assert physical_plan(kept).count(") ArrowEvalPython") == 1

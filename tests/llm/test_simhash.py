@@ -33,7 +33,8 @@ def distance(a, b):
 def test_any_bits_within_the_radius_miss_some_mask(radius):
     masks = covering_masks(radius)
     assert len(masks) == 2 ** (radius + 1) - 1
-    assert all(any(not mask & sum(1 << bit for bit in bits) for mask in masks) for bits in combinations(range(64), radius))
+    for bits in combinations(range(64), radius):
+        assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
 
 
 def test_crowded_buckets_are_split_without_losing_a_link(spark):

@@ -67,7 +67,8 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark):
     def noise():
         return "".join(draw.choices("ab", k=draw.randint(0, 40)))
 
-    texts = [noise() + draw.choice(["the common phrase", "another one, longer than twenty"]) + noise() for _ in range(300)]
+    phrases = "the common phrase", "another one, longer than twenty"
+    texts = [noise() + draw.choice(phrases) + noise() for _ in range(300)]
     assert_matches_brute_force(table(spark, list(enumerate(texts))).repartition(3), 20, max_variants=3)
 
 

@@ -19,7 +19,8 @@ CAPTURED = datetime(2024, 1, 30)
 def record(number, payload=None, length=None):
     payload = payload or prose(number, 3000).encode()
     headers = (
-        f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:test:{number}>\r\nWARC-Date:\r\n 2024-01-30T00:00:00Z\r\n"
+        f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:test:{number}>\r\n"
+        "WARC-Date:\r\n 2024-01-30T00:00:00Z\r\n"
         f"WARC-Block-Digest: sha256:{hashlib.sha256(payload).hexdigest()}\r\nContent-Length: {length or len(payload)}"
     )
     return headers.encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
@@ -68,12 +69,14 @@ def test_gzip_members_are_recovered_after_each_kind_of_damage(spark, tmp_path):
 def test_odd_pages_round_trip_with_revisits(spark, tmp_path):
     large, small, nested = "é" * 500, "x" * 999, record(1).decode() + prose(2, 50_000)
     htmls = [(None, large), (1, large), (1, large), (2, large), (3, small), (4, small), (5, None), (6, ""), (7, nested)]
-    pages = table(spark, [(n, "http://a.example/ b\r\n" if n == 3 else None, html, "mine") for n, html in htmls], SCHEMA)
+    urls = {3: "http://a.example/ b\r\n"}
+    pages = table(spark, [(number, urls.get(number), html, "mine") for number, html in htmls], SCHEMA)
     folder = str(tmp_path / "new archives")
     assert sum(values(write_archives(pages.repartition(2), folder, CAPTURED), "records")) == len(htmls)
 
     scan = scan_archives(spark, folder)
-    found = values(scan.select(page_id_of("record_id"), "record_type", page_id_of("refers_to"), scan.payload.cast("string")))
+    text = scan.payload.cast("string")
+    found = values(scan.select(page_id_of("record_id"), "record_type", page_id_of("refers_to"), text))
     responses = [(number, "response", None, html or "") for number, html in htmls[3:]]
     assert found == [(number, "revisit", 2, "") for number, _ in htmls[:3]] + responses
     assert set(values(scan, "url")) == {"about:blank", "http://a.example/%20b%0D%0A"}
