@@ -66,7 +66,7 @@ def deactivate_employees(spark: SparkSession, archive: str) -> DataFrame:
 def transfer_employees(spark: SparkSession, archive: str) -> DataFrame:
     """The stored audit log of the transfer requests, with the department in which each employee ended up."""
     store = _applied(spark, archive, model.TRANSFER)
-    audit = store.transfers.read().drop("processed_at")
+    audit = store.transfers.read().drop("processed_at", LOGGED_ON)
     final = store.employees.read().select("employee_id", F.col("department").alias("final_department"))
     return audit.join(final, "employee_id", "left").select(*audit.columns, "final_department")
 
