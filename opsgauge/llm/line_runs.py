@@ -9,7 +9,7 @@ part of a repeat, so it merely ends a sequence and is left out of the array.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsgauge.functions.columns import let
+from opsgauge.functions.columns import computed_once, let
 from opsgauge.llm.documents import WORD, document_key, with_findings
 from opsgauge.llm.suffix_array import along_sequence, leading_symbols, suffix_array
 from opsgauge.operators.groups import with_group_figures
@@ -65,7 +65,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines that occur more than once, as sequences for the suffix array. Positions follow the corpus order."""
     numbered = F.transform(F.split("text", "\n"), lambda line, no: F.struct(no.alias("line_no"), line.alias("line")))
     worded = F.filter(numbered, lambda item: item["line"].rlike(WORD))
-    keyed = docs.select(document_key().alias("doc"), "text")
+    keyed = computed_once(docs.select("doc_id", "text"), "doc", document_key())
     lines = keyed.select("doc", F.posexplode(worded).alias("nth", "item"))
     digest, chars = F.unhex(F.md5("item.line")).alias("digest"), F.length("item.line").alias("chars")
     lines = materialize(lines.select("doc", "nth", "item.line_no", digest, chars))

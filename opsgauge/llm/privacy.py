@@ -152,7 +152,7 @@ def sanitise(docs: DataFrame, sanitiser: Sanitiser = Sanitiser()) -> DataFrame:
     slot = F.pmod(F.xxhash64("term"), F.lit(_SIEVE_SLOTS)).alias("slot")
     # The sieve has a fixed greatest size, and spares nearly all words the shuffle of the exact join.
     sieve = F.broadcast(terms.select(slot).distinct())
-    keyed = docs.select(document_key().alias("doc"), "text")
+    keyed = computed_once(docs.select("doc_id", "text"), "doc", document_key())
     used = keyed.select("doc", F.explode(_terms(F.col("text"))).alias("term"))
     hits = used.select("*", slot).join(sieve, "slot", "left_semi").join(terms, "term")
     replacements = F.map_from_entries(F.collect_set(F.struct("term", "replacement")))

@@ -84,9 +84,18 @@ def _variants(fragments: DataFrame, texts: DataFrame, max_variants: int | None)
     sizes = fragments.groupBy("anchor").agg(F.count_distinct("fingerprint").alias("variants"))
     crowds = sizes.where(F.col("variants") > F.lit(max_variants))
     wanted = distinct.join(crowds, "anchor", "left").select("*", F.col("variants").isNotNull().alias("crowded"))
-    fetched = texts.drop("copies").join(wanted.hint("shuffle_hash"), F.col("doc") == F.col("example.doc"))
-    content = F.substring("content", F.col("example.start") + 1, F.col("example.size")).alias("content")
-    return materialize(fetched.select("anchor", "fingerprint", "copies", "crowded", content))
+    request = F.struct("anchor", "fingerprint", "copies", "crowded", "example.start", "example.size")
+    per_text = wanted.groupBy("example.doc").agg(F.collect_list(request).alias("requests"))
+
+    def cut_from(content: Column) -> Column:
+        def filled(request: Column) -> Column:
+            excerpt = F.substring(content, request["start"] + 1, request["size"])
+            return request.withField("content", excerpt).dropFields("start", "size")
+
+        return F.transform("requests", filled)
+
+    fetched = texts.join(per_text.hint("shuffle_hash"), "doc")
+    return materialize(fetched.select(F.inline(let(F.col("content"), cut_from))))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
