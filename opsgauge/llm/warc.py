@@ -53,6 +53,7 @@ _GZIP_FORMAT = 31
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _BLANK_LINE = b"\r\n\r\n"
+_REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 _MAX_HEADER_BYTES = 2**20
 _READ_BYTES = 2**13
@@ -235,9 +236,7 @@ def _inflated(stream: BinaryIO, limit: int) -> BinaryIO:
 def _parsed(stream: BinaryIO, limit: int) -> dict[str, Any]:
     """The plain record that starts here. The stream is left at its end."""
     headers = _headers(stream)
-    if not {"warc-type", "warc-record-id", "warc-date"} <= headers.keys():
-        raise Damage("missing header")
-    if not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")) or int(headers["content-length"]) > limit:
+    if not re.fullmatch("[0-9]{1,18}", headers["content-length"]) or int(headers["content-length"]) > limit:
         raise Damage("bad content length")
     block = stream.read(int(headers["content-length"]))
     if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
@@ -273,12 +272,16 @@ def _headers(stream: BinaryIO) -> dict[str, str]:
         room -= len(line)
         if line.startswith((b" ", b"\t")) and fields:
             line = fields.pop().rstrip() + b" " + line.lstrip(b" \t")
-        if not line.endswith(b"\r\n") or b":" not in line or _VERSION_LINE.search(line) and b"://" not in line:
+        if not line.endswith(b"\r\n") or b":" not in line:
             raise Damage("malformed header")
         fields.append(line)
     pairs = [field.decode(errors="replace").split(":", 1) for field in fields]
-    if sum(name.lower() == "warc-record-id" for name, _ in pairs) > 1:
+    names = [name.lower() for name, _ in pairs]
+    # Headers that were cut short run on into those of the next record.
+    if any(names.count(name) > 1 for name in _REQUIRED_HEADERS):
         raise Damage("malformed header")
+    if any(name not in names for name in _REQUIRED_HEADERS):
+        raise Damage("missing header")
     return {name.lower(): value.strip() for name, value in pairs}
 
 
