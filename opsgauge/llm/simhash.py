@@ -21,7 +21,7 @@ from opsgauge.llm.batches import bounds_of, changes, flat_bytes, split_words, sp
 from opsgauge.llm.documents import document_key, repeat_rows
 from opsgauge.operators.graph import connected_components
 from opsgauge.operators.groups import with_group_figures
-from opsgauge.session import local_rows, materialize
+from opsgauge.session import materialize
 
 SEED = 42
 
@@ -79,10 +79,10 @@ def hamming_links(fingerprints: DataFrame, radius: int, max_bucket: int = 1024)
         raise ValueError(f"max_bucket must be at least {2**radius} at this radius")
     crowded, masks, links = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
     while masks:
-        families = [{"mask": mask, "finer": covering_masks(radius, mask)} for mask in masks]
-        # The number of masks depends on the radius and the depth, not on the data.
-        tables = F.broadcast(local_rows(fingerprints.sparkSession, families, "mask long, finer array<long>"))
-        entries = crowded.join(tables, "mask").select("fingerprint", F.explode("finer").alias("mask"))
+        # The number of masks is bounded by the radius, whatever the data.
+        families = F.lit([covering_masks(radius, mask) for mask in masks]).cast("array<array<long>>")
+        finer = F.map_from_arrays(F.lit(masks).cast("array<long>"), families)[F.col("mask")]
+        entries = crowded.select("fingerprint", F.explode(finer).alias("mask"))
         key = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
         entries = entries.select("fingerprint", F.struct("mask", key).alias("bucket"))
         sizes = entries.groupBy("bucket").count().where("count > 1")
