@@ -9,7 +9,7 @@ from opsgauge.operators.groups import with_group_figures
 from opsgauge.operators.medians import exact_medians
 from opsgauge.operators.ordered import RANK, numbered
 from opsgauge.session import run_together
-from opsgauge.sources.warehouse import Warehouse
+from opsgauge.sources.warehouse import GOLD, Warehouse
 from opsgauge.workforce.model import active_staff
 
 DEPARTMENTS, LOCATIONS, BANDS = "dept_salary_summary", "location_headcount", "salary_band_distribution"
@@ -84,6 +84,20 @@ def publish_report_tables(warehouse: Warehouse, employees: DataFrame, department
     return run_together(warehouse.spark, lambda name: warehouse.publish(name, reports[name]()), reports)
 
 
+def refresh_reports(
+    warehouse: Warehouse,
+    employees: DataFrame,
+    departments: DataFrame,
+    answered: DataFrame | None = None,
+    progress: int | None = None,
+) -> DataFrame:
+    """Overwrite the three report tables and then the summary document, which also counts the ``answered`` requests."""
+    answered = warehouse.spark.range(0).toDF("request_no") if answered is None else answered
+    tables, summary = publish_report_tables(warehouse, employees, departments), warehouse.table(GOLD, SUMMARY)
+    summary.overwrite(workforce_summary(*tables, answered), progress=progress)
+    return summary.read()
+
+
 def summary_entries(summary: DataFrame) -> DataFrame:
     """The entries of the document's three lists under common column names, each with the document's progress."""
 

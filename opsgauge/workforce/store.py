@@ -57,9 +57,8 @@ class StaffStore:
             with temporary_scratch(spark):
                 if commit:
                     self._follow_outcomes()
-                answered = self.outcomes.read() if commit else spark.range(0).toDF("request_no")
-                tables = reports.publish_report_tables(self.warehouse, self.employees.read(), departments)
-                summary.overwrite(reports.workforce_summary(*tables, answered), progress=commit)
+                answered = self.outcomes.read() if commit else None
+                reports.refresh_reports(self.warehouse, self.employees.read(), departments, answered, commit)
         return summary.read()
 
     def _log(self, table: Table, rows: DataFrame, progress: int | None = None) -> None:
