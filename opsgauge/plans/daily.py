@@ -21,7 +21,7 @@ from opsgauge.sources.warehouse import GOLD, SILVER, Warehouse
 def run_daily(
     warehouse: Warehouse, family: Family, raw_root: str, settings: Settings, batch_dates: Collection[date] | None = None
 ) -> DataFrame:
-    """Load new and corrected days, bring silver up to date day by day, and refresh gold.
+    """Load new and corrected days, bring silver up to date day by day, and refresh the gold tables it has.
 
     The report has a row per silver table and day, and per gold table: its rows before and after, and whether this run
     wrote it. For device snapshots it also gives the non-compliant devices and the sum of their check-in ages.
@@ -34,7 +34,7 @@ def run_daily(
 
     job.land(raw_root, batch_dates)
     job.clean(Scope.INCREMENTAL)
-    job.aggregate()
+    job.aggregate(extra_tables=any(name in family.gold and name not in CORE_TABLES for name in warehouse.names(GOLD)))
 
     def stored_rows(place: tuple[str, str]) -> DataFrame:
         layer, name = place

@@ -1,8 +1,8 @@
 """Read a feed's daily files with a declared schema and lineage.
 
 A feed's deliveries lie in ``<raw_root>/<feed>/``. Each is a file, or a folder of part files, with its batch
-date in its name, such as ``tickets_20240130.csv`` or ``batch=20240130/``. Deliveries with ``resent`` in their name
-are corrections: they replace all others of their day.
+date in its name, such as ``tickets_20240130.csv`` or ``batch=20240130/``. Deliveries with the word ``resent`` in
+their name are corrections: they replace all others of their day.
 """
 
 import logging
@@ -34,6 +34,7 @@ IS_RESENT, RESENT = "_is_resent", "resent"
 CSV_DIALECT = {"header": "true", "escape": '"'}
 
 _DATE_IN_NAME = r"^.*?(?<![0-9])([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9]).*"
+_RESENT_IN_NAME = rf"(?<![A-Za-z]){RESENT}(?![A-Za-z])"
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,9 @@ class Deliveries:
         folder = f"{raw_root.rstrip('/')}/{feed_name}"
         dated = {name: _date_in_name(name) for name in Folder(spark, folder).names()}
         chosen = {name: day for name, day in dated.items() if day and (batch_dates is None or day in batch_dates)}
-        corrected = {day for name, day in chosen.items() if RESENT in name}
-        paths = [f"{folder}/{name}" for name, day in chosen.items() if RESENT in name or day not in corrected]
+        resent = {name: day for name, day in chosen.items() if re.search(_RESENT_IN_NAME, name)}
+        corrected_days = set(resent.values())
+        paths = [f"{folder}/{name}" for name, day in chosen.items() if name in resent or day not in corrected_days]
         return cls(spark, feed_name, paths, sorted(set(chosen.values())))
 
     def records(self, feed: Feed, ingested_at: datetime) -> DataFrame:
@@ -102,7 +104,7 @@ class Deliveries:
             {
                 "_ingested_at": F.lit(ingested_at),
                 "_source_file": path,
-                IS_RESENT: F.substring_index(delivery, "/", 1).contains(RESENT),
+                IS_RESENT: F.substring_index(delivery, "/", 1).rlike(_RESENT_IN_NAME),
                 # A retried task reads the same block in the same order, so the row counter is stable.
                 ARRIVAL: arrival(delivery, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
                 BATCH_DATE: F.lit(self.days[0]) if len(self.days) == 1 else named_date,

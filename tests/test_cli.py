@@ -60,6 +60,15 @@ def test_a_config_file_adapts_to_a_collectors_own_spelling(warehouse, tmp_path,
     assert "bronze/network_inventory" in folder and Path(folder).is_dir()
 
 
+def test_a_feed_without_a_schema_is_landed_and_queried_in_its_widest_types(warehouse, tmp_path, capsys):
+    (tmp_path / "fans").mkdir()
+    (tmp_path / "fans" / "fans_20240129.jsonl").write_text('{"speed": 2}\n{"speed": 0.5}')
+    assert run("explore", "fans", "--raw", tmp_path, "--warehouse", warehouse.root) == 0
+    assert "speed DOUBLE" in capsys.readouterr().out
+    assert run("sql", "--warehouse", warehouse.root, "SELECT sum(speed) FROM bronze_fans") == 0
+    assert "2.5" in capsys.readouterr().out
+
+
 def test_staff_requests_are_applied_and_reported(tiny_archive, warehouse, capsys):
     names = {"--employees": "employees", "--departments": "departments", "--requests": "employee_requests"}
     inputs = [part for option, name in names.items() for part in (option, f"{tiny_archive}/{name}.parquet")]

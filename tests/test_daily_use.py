@@ -15,7 +15,7 @@ import pytest
 from opsgauge.cli import main
 from opsgauge.dashboard import queries as dashboard
 from opsgauge.dashboard import sql as dashboard_sql
-from opsgauge.dashboard.history import HISTORY_TABLE, backfill_history
+from opsgauge.dashboard.history import HISTORY_TABLE
 from opsgauge.dashboard.reads import answer
 from opsgauge.gold import queries as gold
 from opsgauge.plans import queries as plans
@@ -52,7 +52,7 @@ def second_run(spark, tmp_path_factory):
     deliver(raw, feed, "20240126.jsonl", snapshot("silent", 26, "COMPLIANT"))
     deliver(raw, feed, "20240127.jsonl", snapshot("withdrawn", 27, "COMPLIANT"))
     deliver(raw, feed, "20240128.jsonl", *(snapshot(n, 28, "UNKNOWN") for n in ("withdrawn", "gone", "corrected")))
-    run_daily(warehouse, ENDPOINT, str(raw), SETTINGS)
+    assert main(["--as-of", "2024-01-30", "daily", "endpoint", "--raw", str(raw), "--warehouse", warehouse.root]) == 0
 
     deliver(raw, feed, "20240128-resent.jsonl", snapshot("corrected", 28, "NON_COMPLIANT"))
     deliver(raw, feed, "20240131.jsonl", snapshot("new", 31, "COMPLIANT"), snapshot("silent", 11, "UNKNOWN"))
@@ -120,7 +120,8 @@ def edited_copy(archive, folder, edit):
 def test_history_shows_each_day_as_its_own_run_would_have(spark, tiny_archive, warehouse, tmp_path):
     stale = spark.sql("SELECT explode(array(DATE '2024-01-01', DATE '2024-01-20')) AS snapshot_date, 'old' AS family")
     warehouse.table(GOLD, HISTORY_TABLE).overwrite(stale, "snapshot_date")
-    history = backfill_history(ArchiveLayers(spark, tiny_archive), warehouse, january(12), january(30))
+    assert main(["history", "--archive", tiny_archive, "--warehouse", warehouse.root, "2024-01-12", "2024-01-30"]) == 0
+    history = warehouse.read(GOLD, HISTORY_TABLE)
     assert values(history.where("family = 'old'"), "snapshot_date") == [january(1)]
     for day in (january(12), january(20), january(30)):
         delivered = edited_copy(tiny_archive, tmp_path, lambda _, rows: rows.filter(pc.field("batch_date") <= day))

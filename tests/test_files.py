@@ -32,6 +32,13 @@ def test_files_are_picked_by_the_date_in_their_name(spark, tmp_path):
     assert row["_source_file"].endswith("1.jsonl") and row["_ingested_at"] == SETTINGS.as_of.replace(tzinfo=None)
 
 
+def test_a_resent_file_replaces_only_its_own_day(spark, tmp_path):
+    names = ["a_20240101.csv", "a_20240101_resent.csv", "a_20240102.csv", "present_20240102.csv"]
+    for name in names:
+        deliver(tmp_path, "tickets", name, "")
+    assert Deliveries.find(spark, str(tmp_path), "tickets").paths == [f"{tmp_path}/tickets/{n}" for n in names[1:]]
+
+
 def test_csv_binds_by_position_and_bad_cells_are_null(spark, tmp_path):
     text = "any,header\r\nt, S1 ,WAN,,a,b,TCP,many,5,0.5,x,1,2,True,N,tap\r\n"
     deliver(tmp_path, "segment_flows", "f_20240101.csv", text)
