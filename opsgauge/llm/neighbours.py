@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsgauge.llm.batches import bounds_of, flat_bytes, run_starts, spread
+from opsgauge.llm.batches import flat_bytes, run_starts, spread
 from opsgauge.operators.ordered import RANK, numbered
 
 SUBSTRINGS = 8
@@ -26,7 +26,9 @@ SUBSTRING_BITS = 14
 CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
 
 _ROTATION_STEPS = 30
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 64
+_SHARD_VALUES = 2**22
+_LEAST_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,14 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def build_index(vectors: DataFrame, sample_rows: int = 4096, shard_rows: int = 2**14, seed: int = 0) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, sample_rows: int = 4096, shard_rows: int | None = None, seed: int = 0
+) -> VectorIndex:
     """Index all ``usable_vectors``. The rotations are fitted on at most ``sample_rows``, picked by a hash of the id.
 
-    Shards follow the vectors' lengths, which keeps the bound on a shard's inner products tight. A vector with fewer
-    components than the longest counts as padded with zeros. Other columns are ignored; the table may be empty.
+    By default a shard holds 32 MB of doubles. Shards follow the vectors' lengths, which keeps the bound on a shard's
+    inner products tight. A vector with fewer components than the longest counts as padded with zeros. Other columns
+    are ignored, and the table may be empty.
     """
     usable = usable_vectors(vectors)
     length = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
@@ -64,13 +69,14 @@ def build_index(vectors: DataFrame, sample_rows: int = 4096, shard_rows: int = 2
     def encode(embeddings: pa.Array) -> pa.Array:
         return pa.array([code.tobytes() for code in _codes(_matrix(embeddings, len(projection)), projection)])
 
+    shard_rows = shard_rows or max(_SHARD_VALUES // max(len(projection), 64), 1)
     shard = F.floor((F.col(RANK) - 1) / shard_rows).alias("shard")
     rows = ordered.select(shard, "vec_id", "embedding", F.arrow_udf(encode, "binary")("embedding").alias("code"))
     return VectorIndex(rows, projection, -(-count // shard_rows))
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 20, margin: float = 1.5, block_rows: int = 2**13
+    index: VectorIndex, queries: DataFrame, k: int = 20, margin: float = 1.5, block_rows: int = 2**14
 ) -> DataFrame:
     """Each query's ``k`` rows found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -80,16 +86,18 @@ def nearest_neighbours(
     Where an id repeats, its best score counts once.
     """
     queries = numbered(usable_vectors(queries), ["vec_id"])
-    blocks = -(-queries.count() // block_rows)
-    queries = queries.select(F.floor((F.col(RANK) - 1) / block_rows).alias("block"), "vec_id", "embedding")
+    count, projection = queries.count(), index.projection
+    # Every block costs a copy of the index, so there are extra ones only where cores would otherwise idle.
+    cores_per_shard = queries.sparkSession.sparkContext.defaultParallelism // max(index.shards, 1)
+    blocks = max(-(-count // block_rows), min(cores_per_shard, count // _LEAST_BLOCK_ROWS), 1)
+    queries = queries.select((F.col(RANK) % blocks).alias("block"), "vec_id", "embedding")
 
-    def for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(count - 1, 0)))))
+    def for_each(rows: DataFrame, name: str, copies: int) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(copies - 1, 0)))))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, index_projection, k, margin)
+        return _search_shard(shard, block, projection, k, margin)
 
-    index_projection = index.projection
     shards = for_each(index.rows, "block", blocks).groupBy("shard", "block")
     found = shards.cogroup(for_each(queries, "shard", index.shards).groupBy("shard", "block"))
     found = found.applyInArrow(search, "query_id long, vec_id long, score double").repartition("query_id")
@@ -103,18 +111,43 @@ class SubstringTables:
 
     def __init__(self, codes: np.ndarray):
         self._rows = np.argsort(codes.T, axis=1, kind="stable")
-        self._bounds = [bounds_of(np.bincount(column, minlength=2**SUBSTRING_BITS)) for column in codes.T]
+        self._sizes = np.array([np.bincount(column, minlength=2**SUBSTRING_BITS) for column in codes.T])
+        self._starts = np.cumsum(self._sizes, axis=1) - self._sizes
+        # Each table holds the whole codes in its own order, so that a bucket's codes lie together.
+        self._words = [np.ascontiguousarray(codes[rows].view(np.uint64).T) for rows in self._rows]
         values = np.arange(2**SUBSTRING_BITS)
         self._flips = [values[np.bitwise_count(values) == bits] for bits in range(SUBSTRING_BITS + 1)]
 
-    def probe(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of query and row. With those of all smaller radii, they include every pair within this radius."""
+    def shells(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of query and row at distance 0, 1, 2 and so on, up to ``radii``, which may shrink meanwhile."""
+        size = self._rows.shape[1]
+        seen = np.zeros(len(queries) * size, bool)
+        waiting = [[np.empty(0, np.int64)] for _ in range(CODE_BITS + 1)]
+        for radius in range(CODE_BITS + 1):
+            active = np.flatnonzero(radii >= radius)
+            if not len(active):
+                return
+            owners, rows, distances = self._probe(queries[active], radius, radii[active])
+            pairs = active[owners] * size + rows
+            fresh = np.flatnonzero(~seen[pairs])
+            fresh = fresh[np.argsort(distances[fresh], kind="stable")]
+            seen[pairs] = True
+            cuts = run_starts(distances[fresh])
+            for distance, part in zip(distances[fresh[cuts]], np.split(pairs[fresh], cuts)[1:], strict=True):
+                waiting[distance].append(part)
+            owners, rows = np.divmod(np.concatenate(waiting[radius]), size)
+            yield owners[radii[owners] >= radius], rows[radii[owners] >= radius]
+
+    def _probe(self, queries: np.ndarray, radius: int, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Query, row and distance of what one more ring of buckets holds. With all earlier rings, none is missed."""
         bits, table = divmod(radius, SUBSTRINGS)
         keys = queries[:, table, None] ^ self._flips[bits]
-        starts = self._bounds[table][keys]
-        sizes = self._bounds[table][keys + 1] - starts
-        owners = np.repeat(np.arange(len(queries)), sizes.sum(axis=1))
-        return owners, self._rows[table][spread(starts[sizes > 0], sizes[sizes > 0])]
+        sizes = self._sizes[table].take(keys)
+        slots, counts = spread(self._starts[table].take(keys).ravel(), sizes.ravel()), sizes.sum(axis=1)
+        words = zip(self._words[table], queries.view(np.uint64).T, strict=True)
+        distances = sum(np.bitwise_count(stored.take(slots) ^ np.repeat(wanted, counts)) for stored, wanted in words)
+        near = np.flatnonzero(distances <= np.repeat(limits, counts))
+        return np.searchsorted(np.cumsum(counts), near, side="right"), self._rows[table][slots[near]], distances[near]
 
 
 def _matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
@@ -152,7 +185,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, projection: np.ndarray, k: i
     if len(shard) and len(block):
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"].combine_chunks(), len(projection))
         codes = flat_bytes(shard["code"].combine_chunks())[0].view("<u2").reshape(-1, SUBSTRINGS)
-        search = partial(_search, SubstringTables(codes), ids, vectors, codes, k=k, margin=margin)
+        search = partial(_search, SubstringTables(codes), ids, vectors, k=k, margin=margin)
         for queries in block.to_batches(_QUERIES_AT_ONCE):
             wanted = _matrix(queries["embedding"], len(projection))
             found.append(search(queries["vec_id"].to_numpy(), wanted, _codes(wanted, projection)))
@@ -163,7 +196,6 @@ def _search(
     tables: SubstringTables,
     ids: np.ndarray,
     vectors: np.ndarray,
-    codes: np.ndarray,
     query_ids: np.ndarray,
     queries: np.ndarray,
     query_codes: np.ndarray,
@@ -172,46 +204,23 @@ def _search(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, row ids and scores of each query's best rows in one shard."""
     ceilings = np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    radii = np.full(len(queries), float(CODE_BITS))
+    radii, floors = np.full(len(queries), CODE_BITS, np.uint8), np.full(len(queries), -np.inf)
     best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    for owners, rows in _shells(tables, codes, query_codes, radii):
-        other = ids[rows] != query_ids[owners]
-        owners, rows = owners[other], rows[other]
-        shell = owners, ids[rows], (queries[owners] * vectors[rows]).sum(axis=1)
+    for owners, rows in tables.shells(query_codes, radii):
+        scores = (queries[owners] * vectors[rows]).sum(axis=1)
+        better = (scores >= floors[owners]) & (ids[rows] != query_ids[owners])
+        if not better.any():
+            continue
+        shell = owners[better], ids[rows[better]], scores[better]
         *best, places = _leading(*map(np.concatenate, zip(best, shell, strict=True)), k)
         served, scores = best[0][places == k - 1], best[2][places == k - 1]
+        floors[served] = scores
         # Each bit differs with a probability of the angle over pi.
         share = np.arccos(np.clip(np.nan_to_num(scores / ceilings[served], nan=-1), -1, 1)) / np.pi
         radii[served] = np.ceil(CODE_BITS * share + margin * np.sqrt(CODE_BITS * share * (1 - share)))
     return query_ids[best[0]], best[1], best[2]
 
 
-def _shells(
-    tables: SubstringTables, codes: np.ndarray, queries: np.ndarray, radii: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of query and row at distance 0, 1, 2 and so on, up to ``radii``, which may shrink meanwhile."""
-    words, query_words = (np.ascontiguousarray(each.view(np.uint64).T) for each in (codes, queries))
-    seen = np.zeros(len(queries) * len(codes), bool)
-    waiting: list[list[np.ndarray]] = [[] for _ in range(CODE_BITS + 1)]
-    for radius in range(CODE_BITS + 1):
-        active = np.flatnonzero(radii >= radius)
-        if not len(active):
-            return
-        owners, rows = tables.probe(queries[active], radius)
-        owners = active[owners]
-        distances = sum(np.bitwise_count(a[rows] ^ b[owners]) for a, b in zip(words, query_words, strict=True))
-        pairs = owners * len(codes) + rows
-        fresh = np.flatnonzero((distances <= radii[owners]) & ~seen[pairs])
-        fresh = fresh[np.argsort(distances[fresh], kind="stable")]
-        seen[pairs[fresh]] = True
-        cuts = run_starts(distances[fresh])
-        for distance, part in zip(distances[fresh[cuts]], np.split(pairs[fresh], cuts)[1:], strict=True):
-            waiting[distance].append(part)
-        if waiting[radius]:
-            owners, rows = np.divmod(np.concatenate(waiting[radius]), len(codes))
-            yield owners[radii[owners] >= radius], rows[radii[owners] >= radius]
-
-
 def _leading(owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Each owner's first ``k`` different ids by falling score and rising id, and their places from 0."""
     order = np.lexsort((-scores, ids, owners))

@@ -36,11 +36,9 @@ def test_probing_finds_every_code_within_each_radius():
     random = np.random.default_rng(0)
     flips = random.random((400, SUBSTRINGS, SUBSTRING_BITS)) < np.linspace(0, 1, 400)[:, None, None]
     query = random.integers(2**SUBSTRING_BITS, size=(1, SUBSTRINGS))
-    tables, found = SubstringTables(query ^ flips @ (1 << np.arange(SUBSTRING_BITS))), set()
-    for radius in range(CODE_BITS + 1):
-        found |= set(tables.probe(query, radius)[1])
-        assert found >= set(np.flatnonzero(flips.sum(axis=(1, 2)) <= radius))
-        assert radius > 20 or len(found) < 250
+    tables = SubstringTables((query ^ flips @ (1 << np.arange(SUBSTRING_BITS))).astype(np.uint16))
+    shells = [sorted(rows) for _, rows in tables.shells(query.astype(np.uint16), np.array([CODE_BITS]))]
+    assert shells == [list(np.flatnonzero(flips.sum(axis=(1, 2)) == radius)) for radius in range(CODE_BITS + 1)]
 
 
 def test_recall_on_the_sample_embeddings(spark, sample_archive):
