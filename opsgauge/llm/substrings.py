@@ -25,6 +25,7 @@ from opsgauge.functions.columns import let
 from opsgauge.llm.batches import changes, flat_bytes, run_starts, slices_by_size, spread, whole_groups
 from opsgauge.llm.difference_cover import SuffixSorter
 from opsgauge.llm.documents import document_key, text_or_empty, with_findings
+from opsgauge.operators.groups import with_group_figures
 from opsgauge.session import materialize
 
 _FRAGMENT_FIELDS = "start int, size int, anchor long, fingerprint long, copies long, nth int"
@@ -83,7 +84,7 @@ def _variants(fragments: DataFrame, texts: DataFrame, max_variants: int | None)
     distinct = fragments.groupBy("anchor", "fingerprint").agg(F.sum("copies").alias("copies"), example)
     sizes = fragments.groupBy("anchor").agg(F.count_distinct("fingerprint").alias("variants"))
     crowds = sizes.where(F.col("variants") > F.lit(max_variants))
-    wanted = distinct.join(crowds, "anchor", "left").select("*", F.col("variants").isNotNull().alias("crowded"))
+    wanted = with_group_figures(distinct, crowds, "anchor").withColumn("crowded", F.col("variants").isNotNull())
     request = F.struct("anchor", "fingerprint", "copies", "crowded", "example.start", "example.size")
     per_text = wanted.groupBy("example.doc").agg(F.collect_list(request).alias("requests"))
 
