@@ -46,10 +46,12 @@ def with_findings(
 
 def repeat_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One of the rows with each key ``doc`` of ``wanted``, ``copies`` times over. Other rows are left out."""
-    doc = spare_name(rows)
-    keyed = rows.withColumn(doc, key)
+    # With keys of exactly one type the join adds no cast, and so the window can reuse its shuffle.
+    doc, kind = spare_name(rows), wanted.schema["doc"].dataType.simpleString()
+    keyed = rows.withColumn(doc, key.cast(kind))
     copies = spare_name(keyed)
-    matched = keyed.join(wanted.where("copies > 0").select("doc", "copies").toDF(doc, copies).hint("shuffle_hash"), doc)
+    wanted = wanted.where("copies > 0").select(F.col("doc").cast(kind), "copies").toDF(doc, copies)
+    matched = keyed.join(wanted.hint("shuffle_hash"), doc)
     nth = F.row_number().over(Window.partitionBy(doc).orderBy(copies))
     counted = matched.withColumn(copies, F.when(nth == 1, F.col(copies)).otherwise(0).cast("int"))
     return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(doc, copies)

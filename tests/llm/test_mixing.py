@@ -6,7 +6,7 @@ import pytest
 from opsgauge.llm.mixing import Mixture, mix_sources, mixing_plan, named_weights
 from opsgauge.llm.queries import source_mixture, standard_mixture
 from tests.llm.corpus import table
-from tests.support import values
+from tests.support import physical_plan, values
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -42,6 +42,7 @@ def test_odd_rows_are_emitted_with_all_their_columns(spark):
     rows = [(None, "a b", None, "mine"), (None, "a b", None, "mine"), (2, None, None, None), (3, "", None, "x")]
     rows += [(4, long_text, "kept", "y"), (5, "a b c", "unlisted", "z")]
     mixed = mix_sources(table(spark, rows, SCHEMA + ", copies string"), Mixture(named_weights({None: 1, "kept": 1}), 3))
+    assert physical_plan(mixed).count(") Exchange") == 2
     assert Counter(values(mixed)) == Counter(rows[:5] * 2)
 
 
