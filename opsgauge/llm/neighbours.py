@@ -6,7 +6,9 @@ it to within r / m bits in some substring, so probing the tables that far finds
 and Fleet, "Fast search in Hamming space with multi-index hashing", 2012). What is found is reranked exactly.
 
 The index is cut into shards of equal size, and the queries into blocks. A task searches one shard for one block, so
-its memory is bounded whatever the data, and copies of one vector are spread over shards like any others.
+its memory is bounded whatever the data, and copies of one vector are spread over shards like any others. Shards are
+searched in waves of growing size, longest vectors first. A query brings the k-th best score so far to the next wave,
+so its radius shrinks as the index grows, and it retires once the remaining vectors are too short to beat that score.
 """
 
 from collections.abc import Iterator
@@ -15,11 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from opsgauge.llm.batches import flat_bytes, run_starts, spread
 from opsgauge.operators.ordered import RANK, numbered
+from opsgauge.session import materialize
 
 SUBSTRINGS = 8
 SUBSTRING_BITS = 14
@@ -29,11 +32,14 @@ _ROTATION_STEPS = 30
 _QUERIES_AT_ONCE = 64
 _SHARD_VALUES = 2**22
 _LEAST_BLOCK_ROWS = 512
+_WAVE_GROWTH = 4
+# Lengths are rounded up by this factor, so that the product of two is never below their vectors' computed score.
+_LENGTH_SLACK = 1 + 1e-9
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` holds every indexed ``vec_id`` and ``embedding`` with its ``code`` and ``shard``."""
+    """``rows`` holds every indexed ``vec_id`` and ``embedding`` with its ``length``, ``code`` and ``shard``."""
 
     rows: DataFrame
     projection: np.ndarray
@@ -56,9 +62,7 @@ def build_index(
     inner products tight. A vector with fewer components than the longest counts as padded with zeros. Other columns
     are ignored, and the table may be empty.
     """
-    usable = usable_vectors(vectors)
-    length = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    ordered = numbered(usable.withColumn("length", length), ["length", "vec_id"])
+    ordered = numbered(_with_lengths(vectors), [F.desc("length"), "vec_id"])
     count, dimensions = ordered.agg(F.count("*"), F.max(F.size("embedding"))).first()
 
     draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(max(count, 1)))
@@ -71,7 +75,8 @@ def build_index(
 
     shard_rows = shard_rows or max(_SHARD_VALUES // max(len(projection), 64), 1)
     shard = F.floor((F.col(RANK) - 1) / shard_rows).alias("shard")
-    rows = ordered.select(shard, "vec_id", "embedding", F.arrow_udf(encode, "binary")("embedding").alias("code"))
+    code = F.arrow_udf(encode, "binary")("embedding").alias("code")
+    rows = ordered.select(shard, "vec_id", "embedding", "length", code)
     return VectorIndex(rows, projection, -(-count // shard_rows))
 
 
@@ -85,25 +90,17 @@ def nearest_neighbours(
     its own id, and finds all other rows if there are fewer than ``k``. Only ``usable_vectors`` are searched for.
     Where an id repeats, its best score counts once.
     """
-    queries = numbered(usable_vectors(queries), ["vec_id"])
-    count, projection = queries.count(), index.projection
-    # Every block costs a copy of the index, so there are extra ones only where cores would otherwise idle.
-    cores_per_shard = queries.sparkSession.sparkContext.defaultParallelism // max(index.shards, 1)
-    blocks = max(-(-count // block_rows), min(cores_per_shard, count // _LEAST_BLOCK_ROWS), 1)
-    queries = queries.select((F.col(RANK) % blocks).alias("block"), "vec_id", "embedding")
-
-    def for_each(rows: DataFrame, name: str, copies: int) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(copies - 1, 0)))))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, projection, k, margin)
-
-    shards = for_each(index.rows, "block", blocks).groupBy("shard", "block")
-    found = shards.cogroup(for_each(queries, "shard", index.shards).groupBy("shard", "block"))
-    found = found.applyInArrow(search, "query_id long, vec_id long, score double").repartition("query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    search = partial(_search_wave, index, k=k, margin=margin, block_rows=block_rows)
+    queries, wave = _with_lengths(queries), range(1)
+    best = _ranked(search(wave, queries.withColumn("floor", F.lit(-np.inf))), k)
+    while wave := range(wave.stop, min(wave.stop * _WAVE_GROWTH, index.shards)):
+        best = materialize(best)
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        floored = queries.join(floors, "vec_id", "left").fillna(-np.inf, ["floor"])
+        longest = index.rows.where(F.col("shard") == wave.start).agg(F.max("length")).first()[0]
+        found = search(wave, floored.where(F.col("length") * longest >= F.col("floor")))
+        best = _ranked(found.unionByName(best.drop("rank")), k)
+    return best
 
 
 class SubstringTables:
@@ -150,6 +147,40 @@ class SubstringTables:
         return np.searchsorted(np.cumsum(counts), near, side="right"), self._rows[table][slots[near]], distances[near]
 
 
+def _with_lengths(vectors: DataFrame) -> DataFrame:
+    length = F.aggregate("embedding", F.lit(0.0), lambda total, value: F.hypot(total, value))
+    return usable_vectors(vectors).withColumn("length", length * _LENGTH_SLACK)
+
+
+def _search_wave(
+    index: VectorIndex, wave: range, queries: DataFrame, k: int, margin: float, block_rows: int
+) -> DataFrame:
+    """Each query's best rows in each shard of the wave, as far as they reach its ``floor``."""
+    queries = numbered(queries, ["vec_id"])
+    count, projection = queries.count(), index.projection
+    # Every block costs a copy of the shards, so there are extra ones only where cores would otherwise idle.
+    cores_per_shard = queries.sparkSession.sparkContext.defaultParallelism // len(wave)
+    blocks = range(max(-(-count // block_rows), min(cores_per_shard, count // _LEAST_BLOCK_ROWS), 1))
+    queries = queries.withColumn("block", F.col(RANK) % len(blocks)).drop(RANK)
+
+    def for_each(rows: DataFrame, name: str, numbers: range) -> GroupedData:
+        copies = F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
+        return rows.withColumn(name, copies).groupBy("shard", "block")
+
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_shard(shard, block, projection, k, margin)
+
+    shards = index.rows.where(F.col("shard").between(wave[0], wave[-1]))
+    meetings = for_each(shards, "block", blocks).cogroup(for_each(queries, "shard", wave))
+    return meetings.applyInArrow(search, "query_id long, vec_id long, score double")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
     sizes = embeddings.value_lengths().to_numpy()
     matrix = np.zeros((len(sizes), sizes.max(initial=dimensions)))
@@ -185,10 +216,9 @@ def _search_shard(shard: pa.Table, block: pa.Table, projection: np.ndarray, k: i
     if len(shard) and len(block):
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"].combine_chunks(), len(projection))
         codes = flat_bytes(shard["code"].combine_chunks())[0].view("<u2").reshape(-1, SUBSTRINGS)
-        search = partial(_search, SubstringTables(codes), ids, vectors, k=k, margin=margin)
-        for queries in block.to_batches(_QUERIES_AT_ONCE):
-            wanted = _matrix(queries["embedding"], len(projection))
-            found.append(search(queries["vec_id"].to_numpy(), wanted, _codes(wanted, projection)))
+        longest = shard["length"].to_numpy().max()
+        search = partial(_search, SubstringTables(codes), ids, vectors, longest, projection, k=k, margin=margin)
+        found += map(search, block.to_batches(_QUERIES_AT_ONCE))
     return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
 
@@ -196,31 +226,37 @@ def _search(
     tables: SubstringTables,
     ids: np.ndarray,
     vectors: np.ndarray,
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    query_codes: np.ndarray,
+    longest: float,
+    projection: np.ndarray,
+    block: pa.RecordBatch,
     k: int,
     margin: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, row ids and scores of each query's best rows in one shard."""
-    ceilings = np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    radii, floors = np.full(len(queries), CODE_BITS, np.uint8), np.full(len(queries), -np.inf)
+    query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["embedding"], len(projection))
+    floors, ceilings = block["floor"].to_numpy().copy(), block["length"].to_numpy() * longest
+    radii = _radii(floors / ceilings, margin)
     best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    for owners, rows in tables.shells(query_codes, radii):
+    for owners, rows in tables.shells(_codes(queries, projection), radii):
         scores = (queries[owners] * vectors[rows]).sum(axis=1)
         better = (scores >= floors[owners]) & (ids[rows] != query_ids[owners])
         if not better.any():
             continue
         shell = owners[better], ids[rows[better]], scores[better]
         *best, places = _leading(*map(np.concatenate, zip(best, shell, strict=True)), k)
-        served, scores = best[0][places == k - 1], best[2][places == k - 1]
-        floors[served] = scores
-        # Each bit differs with a probability of the angle over pi.
-        share = np.arccos(np.clip(np.nan_to_num(scores / ceilings[served], nan=-1), -1, 1)) / np.pi
-        radii[served] = np.ceil(CODE_BITS * share + margin * np.sqrt(CODE_BITS * share * (1 - share)))
+        served = best[0][places == k - 1]
+        floors[served] = best[2][places == k - 1]
+        radii[served] = _radii(floors[served] / ceilings[served], margin)
     return query_ids[best[0]], best[1], best[2]
 
 
+def _radii(cosines: np.ndarray, margin: float) -> np.ndarray:
+    """How far the codes of vectors at these angles may lie. Each bit differs with a chance of the angle over pi."""
+    share = np.arccos(np.clip(np.nan_to_num(cosines, nan=-1), -1, 1)) / np.pi
+    radii = np.ceil(CODE_BITS * share + margin * np.sqrt(CODE_BITS * share * (1 - share)))
+    return np.minimum(radii, CODE_BITS).astype(np.uint8)
+
+
 def _leading(owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Each owner's first ``k`` different ids by falling score and rising id, and their places from 0."""
     order = np.lexsort((-scores, ids, owners))

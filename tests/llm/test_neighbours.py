@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from opsgauge.llm import neighbours
 from opsgauge.llm.neighbours import (
     CODE_BITS,
     SUBSTRING_BITS,
@@ -57,12 +58,30 @@ def test_recall_over_many_shards_with_uneven_lengths_and_a_crowd_of_copies(spark
     assert checked_recall(result, vectors, 10) >= 0.95
 
 
-def test_odd_vectors_ties_and_fewer_candidates_than_wanted(spark):
+def test_later_waves_take_only_open_queries_and_return_only_improvements(spark, monkeypatch):
+    waves, search_wave = [], neighbours._search_wave
+
+    def watched(index, wave, queries, **settings):
+        found = search_wave(index, wave, queries, **settings)
+        waves.append((list(wave), values(queries, "vec_id"), values(found)))
+        return found
+
+    monkeypatch.setattr(neighbours, "_search_wave", watched)
+    rows = [(6, [9.0, 1.0]), (5, [8.0, 2.0]), (4, [0.0, -3.0]), (3, [0.0, 2.0]), (2, [0.0, 1.0])]
+    index = build_index(table(spark, rows, SCHEMA), shard_rows=2)
+    result = nearest_neighbours(index, table(spark, [(10, [1.0, 0.0]), (11, [0.0, 1.0])], SCHEMA), k=1)
+    assert waves == [([0], [10, 11], [(10, 6, 9.0), (11, 5, 2.0)]), ([1, 2], [11], [(11, 3, 2.0)])]
+    assert values(result) == [(10, 1, 6, 9.0), (11, 1, 3, 2.0)]
+
+
+@pytest.mark.parametrize("shard_rows", [None, 1])
+def test_odd_vectors_ties_and_fewer_candidates_than_wanted(spark, shard_rows):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0]), (3, [2.0]), (4, [-1.0, 0.0]), (None, [9.0, 9.0])]
     rows = [(*row, "mine") for row in [*usable, *enumerate(unusable, 10)]]
     vectors = table(spark, rows, SCHEMA + ", shard string")
-    result = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 1 OR vec_id >= 10"))
+    index = build_index(vectors, shard_rows=shard_rows)
+    result = nearest_neighbours(index, vectors.where("vec_id = 1 OR vec_id >= 10"))
     assert values(result) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
 
