@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsgauge.session import materialize
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -45,13 +47,18 @@ def with_findings(
 
 
 def repeat_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One of the rows with each key ``doc`` of ``wanted``, ``copies`` times over. Other rows are left out."""
-    # With keys of exactly one type the join adds no cast, and so the window can reuse its shuffle.
+    """One of the rows with each key ``doc`` of ``wanted``, ``copies`` times over. Other rows are left out.
+
+    ``ambiguous`` must be true where several rows have the key. Only then are the texts sorted, and each task passes
+    on just one row per key, so a row that is repeated any number of times crowds no task.
+    """
+    # With keys of exactly one type the join adds no cast, and so it can reuse the window's shuffle.
     doc, kind = spare_name(rows), wanted.schema["doc"].dataType.simpleString()
-    keyed = rows.withColumn(doc, key.cast(kind))
+    keyed, wanted = rows.withColumn(doc, key.cast(kind)), materialize(wanted.where("copies > 0"))
     copies = spare_name(keyed)
-    wanted = wanted.where("copies > 0").select(F.col("doc").cast(kind), "copies").toDF(doc, copies)
+    if not wanted.where("ambiguous").isEmpty():
+        nth = F.row_number().over(Window.partitionBy(doc).orderBy(doc))
+        keyed = keyed.withColumn(copies, nth).where(F.col(copies) == 1).drop(copies)
+    wanted = wanted.select(F.col("doc").cast(kind).alias(doc), F.col("copies").cast("int").alias(copies))
     matched = keyed.join(wanted.hint("shuffle_hash"), doc)
-    nth = F.row_number().over(Window.partitionBy(doc).orderBy(copies))
-    counted = matched.withColumn(copies, F.when(nth == 1, F.col(copies)).otherwise(0).cast("int"))
-    return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(doc, copies)
+    return matched.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(doc, copies)

@@ -58,8 +58,8 @@ def mixing_plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row as often as ``mixing_plan`` says, with all its columns unchanged. Copies keep their ``doc_id``."""
-    wanted = _plan(docs, mixture).groupBy("doc").agg(F.sum("copies").alias("copies"))
-    return repeat_rows(docs, _key(), wanted)
+    figures = F.sum("copies").alias("copies"), (F.count("*") > 1).alias("ambiguous")
+    return repeat_rows(docs, _key(), _plan(docs, mixture).groupBy("doc").agg(*figures))
 
 
 def _key() -> Column:

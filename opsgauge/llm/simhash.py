@@ -56,8 +56,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, one with the least id, with its columns unchanged."""
     leaders = _grouped(docs, shingle_words, max_distance, max_bucket).where("doc.id <=> component_id")
-    kept = leaders.groupBy("component").agg(F.min("doc").alias("doc"), F.lit(1).alias("copies"))
-    return repeat_rows(docs, document_key(), kept)
+    kept = leaders.groupBy("component").agg(F.min("doc").alias("doc"), (F.count("*") > 1).alias("ambiguous"))
+    return repeat_rows(docs, document_key(), kept.withColumn("copies", F.lit(1)))
 
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
