@@ -17,13 +17,16 @@ from opsgauge.operators.ordered import running_max, with_running
 from opsgauge.session import materialize
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 30, report: bool = True) -> DataFrame:
-    """Delete from ``text`` every run of lines that also starts earlier and has ``min_lines`` or ``min_chars``.
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 30, report: bool = True) -> DataFrame:
+    """Delete from ``text`` every run of lines that also starts earlier, down to a single line of any length.
 
     Earlier means a smaller ``doc_id`` (null first), or an earlier line of the same text. Lines end at ``\\n`` and
-    must be exactly equal. So a short line such as "Yes." goes only as part of a longer repeat. Lines without a word
-    stay, and neither count nor interrupt a run. With ``report``, ``n_removed_lines`` and ``longest_repeat`` (the most
-    lines in a row that also occur elsewhere) are set too, replacing any columns of those names.
+    must be exactly equal. Lines without a word stay, and neither count nor interrupt a run. With ``report``,
+    ``n_removed_lines`` and ``longest_repeat`` (the most lines in a row that also occur elsewhere) are set too,
+    replacing any columns of those names.
+
+    To spare short repeats such as "Yes.", raise ``min_lines``. Only then does ``min_chars`` matter: a run with
+    fewer lines stays unless it has that many characters.
 
     Every input row is returned, with its other columns. Null and empty texts stay as they are. Rows with the same
     id and text are one document and get the same result; different texts under one id are ordered by their hash.

@@ -27,6 +27,12 @@ def test_each_stage_takes_effect_among_odd_rows(spark):
     assert values(tokens, "doc_id", "round_trip") == [(doc_id, True) for doc_id in values(mixed, "doc_id")]
 
 
+def test_a_short_footer_stays_only_in_its_first_document(spark):
+    texts = [f"{prose(n, 8)}\nAll rights reserved." for n in range(5)]
+    result = corpus_pipeline.deduplicate_lines(spark, table(spark, list(enumerate(texts))), "")
+    assert values(result, "doc_id", "text") == [(0, texts[0]), *((n, prose(n, 8)) for n in range(1, 5))]
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -52,6 +52,13 @@ def test_later_copies_go_as_brute_force_says_among_odd_rows(spark, many_slices):
     assert result.columns == [*docs.columns, "longest_repeat"]
 
 
+def test_every_later_copy_goes_however_short_or_rare(spark, many_slices):
+    texts = [f"{prose(n, 8)}\nAll rights reserved." for n in range(40)] + ["Yes.\nx\n\nx", "own\n\nYes."]
+    result = drop_repeated_lines(table(spark, list(enumerate(texts))))
+    expected = [texts[0], *(prose(n, 8) for n in range(1, 40)), "Yes.\nx\n", "own\n"]
+    assert values(result, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_maximal_runs_are_listed_once_per_place(spark):
     docs = table(spark, [(1, "x\na\nb\n\nc\ny"), (2, "a\nb\nc\nd"), (3, "c\nd")])
     assert values(repeated_line_runs(docs)) == [(1, 1, 3), (2, 0, 3), (2, 2, 2), (3, 0, 2)]
