@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from opsgauge.functions.columns import computed_once, let
 from opsgauge.llm.documents import document_key, text_or_empty, with_findings
 from opsgauge.llm.spans import located, replaced, with_excerpts
-from opsgauge.operators.groups import with_group_figures
+from opsgauge.operators.groups import joined_in_tiles, with_group_figures
 from opsgauge.session import materialize
 
 TERM = "term"
 REMOVED = "[REDACTED]"
 
 _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
+# No term holds this character, so it tells a wider class from a term that is spelt the same.
+_CLASS_MARK = ":"
 _SIEVE_SLOTS = 2**22
 
 
@@ -80,16 +82,15 @@ def first_half(term: Column) -> Column:
 
 @dataclass(frozen=True)
 class Sanitiser:
-    """A term occurs together with an entity when it lies wholly within ``reach`` characters of it.
+    """A term occurs together with an entity when one document holds both, however far apart.
 
     ``threshold`` is the share of an entity's information that a term must not reveal. ``min_support`` is the number
-    of different passages in different documents that must show the two together, so that one passage and its
-    copies prove nothing. ``generalise`` maps a term in lower case to a wider class, such as its parent in a taxonomy.
+    of differently worded texts that must show the term outside the entity, so that one text and its copies prove
+    nothing. ``generalise`` maps a term in lower case to a wider class, such as its parent in a taxonomy.
     """
 
     threshold: float = 0.95
     min_support: int = 2
-    reach: int = 120
     generalise: Callable[[Column], Column] = first_half
 
 
@@ -115,26 +116,24 @@ def disclosing_terms(docs: DataFrame, sanitiser: Sanitiser = Sanitiser()) -> Dat
     when they are independent. Copies of a passage count once for the pair, so sanitise after deduplication.
     """
     total = docs.count()
-    mentions = materialize(_mentions(docs, sanitiser.reach))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc").alias("entity_docs"))
-    nearby = mentions.select("entity", "doc", F.xxhash64("terms").alias("passage"), F.explode("terms").alias("term"))
-    passages = nearby.groupBy("entity", "term", "doc").agg(F.min("passage").alias("passage"))
-    pairs = passages.groupBy("entity", "term").agg(F.count_distinct("passage").alias("together"))
-    pairs = materialize(with_group_figures(pairs, entities, "entity"))
-    vocabulary = materialize(docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count())
-
-    def over_threshold(group: Column) -> DataFrame:
-        joint = pairs.groupBy("entity", "entity_docs", group.alias("term")).agg(F.sum("together").alias("together"))
-        uses = vocabulary.groupBy(group.alias("term")).agg(F.sum("count").alias("term_docs"))
-        supported = with_group_figures(joint.where(F.col("together") >= sanitiser.min_support), uses, "term")
-        information = F.log(total / F.col("entity_docs"))
-        mutual = information + F.log(F.col("together") / F.col("term_docs"))
-        worst = supported.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
-        return worst.where(F.col("disclosure") >= sanitiser.threshold)
+    holders = materialize(_holders(docs))
+    mentions = materialize(_supported_mentions(holders, total, sanitiser))
+    labels = materialize(_rare_labels(docs, holders, mentions, sanitiser))
+
+    pairs = joined_in_tiles(mentions, labels, ["row"]).where("label_docs <= max_label_docs")
+    evidence = F.when(F.col("is_outside") | ~F.array_contains("own", F.col("label")), F.col("wording"))
+    counts = F.count_distinct("wording").alias("together"), F.count_distinct(evidence).alias("support")
+    joint = pairs.groupBy("entity", "entity_docs", "label", "label_docs").agg(*counts)
+    supported = joint.where(F.col("support") >= sanitiser.min_support)
+    information = F.log(total / F.col("entity_docs"))
+    mutual = information + F.log(F.col("together") / F.col("label_docs"))
+    worst = supported.groupBy("label").agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
+    revealing = materialize(worst.where(F.col("disclosure") >= sanitiser.threshold))
 
     wider = sanitiser.generalise(F.col("term"))
-    unsafe = over_threshold(wider).select(F.col("term").alias("unsafe"))
-    terms = over_threshold(F.col("term")).join(unsafe, wider == F.col("unsafe"), "left")
+    unsafe = revealing.select(F.col("label").alias("unsafe"))
+    terms = revealing.where(~F.col("label").startswith(_CLASS_MARK)).withColumnRenamed("label", "term")
+    terms = terms.join(unsafe, _class_label(wider) == F.col("unsafe"), "left")
     replacement = F.coalesce(F.when(F.col("unsafe").isNull(), wider), F.lit(REMOVED))
     return materialize(terms.select("term", "disclosure", replacement.alias("replacement")))
 
@@ -169,27 +168,76 @@ def _span(match: Column, place: int, kind: str, detail: Column) -> Column:
     return F.struct(start, F.lit(place).alias("place"), end, F.lit(kind).alias("kind"), detail)
 
 
+def _wording(text: Column) -> Column:
+    """All terms in lower case, in their order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM_PATTERN), 0)
+
+
 def _terms(text: Column) -> Column:
     """The distinct terms in lower case."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM_PATTERN), 0))
+    return F.array_distinct(_wording(text))
+
+
+def _class_label(wider: Column) -> Column:
+    return F.concat_ws("", F.lit(_CLASS_MARK), wider)
+
+
+def _labels(terms: Column, sanitiser: Sanitiser) -> Column:
+    """The terms and their wider classes, each once. Both are counted and judged alike."""
 
+    def with_classes(narrow: Column) -> Column:
+        return F.array_union(narrow, F.transform(narrow, lambda term: _class_label(sanitiser.generalise(term))))
 
-def _mentions(docs: DataFrame, reach: int) -> DataFrame:
-    """One row per entity in a text: the ``doc``, the ``entity`` and the whole ``terms`` within reach of it."""
+    return let(terms, with_classes)
 
-    def with_surroundings(excerpt: Callable[[Column, Column], Column]) -> Column:
+
+def _holders(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with ``mentions`` of entities: its ``wording`` hashed, and terms ``outside`` or only ``inside``."""
+
+    def mentions(excerpt: Callable[[Column, Column], Column]) -> Column:
         def mention(span: Column) -> Column:
-            # One more character on each side shows whether the outermost term is cut. The padding makes room for it.
-            before = excerpt(F.greatest(span["start"] - reach, F.lit(0)), span["start"] + 1)
-            after = excerpt(span["end"] + 1, span["end"] + reach + 2)
-            whole = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM_PATTERN}|{_TERM_PATTERN}\z", "")
-            return F.struct(span["entity"].alias("entity"), _terms(whole).alias("terms"))
+            return F.struct(span["entity"].alias("entity"), excerpt(span["start"], span["end"]).alias("spelling"))
 
         return F.transform("spans", mention)
 
-    found = computed_once(docs.select(document_key().alias("doc"), "text"), "spans", entity_spans(F.col("text")))
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    return found.where(F.size("spans") > 0).select("doc", F.inline(with_excerpts(padded, with_surroundings)))
+    found = computed_once(docs.select("text"), "spans", entity_spans(F.col("text"))).where(F.size("spans") > 0)
+    blanked = replaced(F.col("text"), F.transform("spans", lambda span: span.withField("replacement", F.lit(" "))))
+    found = computed_once(found, "terms", _wording(F.col("text")))
+    found = computed_once(found, "outside", F.array_intersect("terms", _wording(blanked)))
+    return found.select(
+        F.monotonically_increasing_id().alias("row"),
+        with_excerpts(F.col("text"), mentions).alias("mentions"),
+        F.xxhash64("terms").alias("wording"),
+        "outside",
+        F.array_except("terms", "outside").alias("inside"),
+    )
+
+
+def _supported_mentions(holders: DataFrame, total: int, sanitiser: Sanitiser) -> DataFrame:
+    """Each ``row`` and ``entity``, with the entity's ``own`` labels, if enough different texts hold the entity.
+
+    A label in more than ``max_label_docs`` documents misses the threshold even if all ``entity_docs`` hold it.
+    """
+    own = _labels(_terms(F.concat_ws(" ", F.collect_set("spelling"))), sanitiser).alias("own")
+    mentions = holders.select("row", "wording", F.inline("mentions")).groupBy("row", "wording", "entity").agg(own)
+    counts = F.count("*").alias("entity_docs"), F.count_distinct("wording").alias("wordings")
+    counted = with_group_figures(mentions, mentions.groupBy("entity").agg(*counts), "entity")
+    bound = F.ceil(F.col("entity_docs") * F.pow(total / F.col("entity_docs"), 1 - sanitiser.threshold))
+    return counted.where(F.col("wordings") >= sanitiser.min_support).withColumn("max_label_docs", bound)
+
+
+def _rare_labels(docs: DataFrame, holders: DataFrame, mentions: DataFrame, sanitiser: Sanitiser) -> DataFrame:
+    """Each ``row`` and ``label`` whose ``label_docs`` allow it to reveal one of the row's entities."""
+    used = docs.select(F.explode(_labels(_terms(F.col("text")), sanitiser)).alias("label"))
+    vocabulary = used.groupBy("label").agg(F.count("*").alias("label_docs"))
+    vocabulary = materialize(vocabulary.where(F.col("label_docs") >= sanitiser.min_support))
+
+    bounds = mentions.groupBy("row").agg(F.max("max_label_docs").alias("bound"))
+    rows = computed_once(holders.join(bounds, "row"), "outside", _labels(F.col("outside"), sanitiser))
+    inside = F.array_except(_labels(F.col("inside"), sanitiser), "outside")
+    sides = F.explode(F.create_map(F.lit(True), "outside", F.lit(False), inside)).alias("is_outside", "labels")
+    labels = rows.select("row", "bound", sides).select("row", "bound", "is_outside", F.explode("labels").alias("label"))
+    return with_group_figures(labels, vocabulary, "label").where("label_docs <= bound").drop("bound")
 
 
 def _all_spans(text: Column, replacements: Column) -> Column:

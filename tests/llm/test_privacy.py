@@ -59,6 +59,20 @@ def test_disclosure_worked_out_by_hand(spark):
     assert values(terms.withColumn("disclosure", F.round("disclosure", 4))) == [("ada", 0.6667, "word")]
 
 
+def test_a_name_far_from_its_address_is_hidden(spark):
+    filler = "the usual words " * 200
+    letters = [f"Dear Zyxwell, {filler}{topic} {filler}zw@post.example" for topic in ("rent", "tax", "roof")]
+    docs = table(spark, list(enumerate([*letters, *["Dear all, the usual words"] * 20])))
+    expected = [letter.replace("Zyxwell", "[REDACTED]").replace("zw@post.example", "[EMAIL]") for letter in letters]
+    assert values(sanitise(docs).where("size(spans) > 0"), "doc_id", "clean_text") == list(enumerate(expected))
+
+
+def test_a_name_counts_with_its_address_when_near_far_or_inside_it(spark):
+    address = "zyxwell@post.example"
+    texts = [f"Zyxwell {address}", f"the Zyxwell {address}", f"Zyxwell {'the ' * 99}{address}", address, *["the"] * 20]
+    assert values(disclosing_terms(table(spark, list(enumerate(texts))))) == [("zyxwell", 1.0, "[REDACTED]")]
+
+
 def test_revealing_terms_are_generalised_or_removed_among_odd_rows(spark):
     long_runs = "x" * 200_000 + " @ " + "1 " * 50_000 + "+ " + "2" * 100_000 + "."
     many = "".join(f"é 10.1.{n % 200}.{n // 200} " for n in range(1000))
