@@ -113,7 +113,8 @@ def disclosing_terms(docs: DataFrame, sanitiser: Sanitiser = Sanitiser()) -> Dat
     """Each ``term`` that reveals an entity, with its greatest ``disclosure`` and its ``replacement``.
 
     All probabilities are shares of all documents. Disclosure is 1 when the term never occurs without the entity, 0
-    when they are independent. Copies of a passage count once for the pair, so sanitise after deduplication.
+    when they are independent. Every row counts, for the term, the entity and the pair alike. Only for ``min_support``
+    do copies count once.
     """
     total = docs.count()
     holders = materialize(_holders(docs))
@@ -122,7 +123,7 @@ def disclosing_terms(docs: DataFrame, sanitiser: Sanitiser = Sanitiser()) -> Dat
 
     pairs = joined_in_tiles(mentions, labels, ["row"]).where("label_docs <= max_label_docs")
     evidence = F.when(F.col("is_outside") | ~F.array_contains("own", F.col("label")), F.col("wording"))
-    counts = F.count_distinct("wording").alias("together"), F.count_distinct(evidence).alias("support")
+    counts = F.count("*").alias("together"), F.count_distinct(evidence).alias("support")
     joint = pairs.groupBy("entity", "entity_docs", "label", "label_docs").agg(*counts)
     supported = joint.where(F.col("support") >= sanitiser.min_support)
     information = F.log(total / F.col("entity_docs"))

@@ -73,6 +73,18 @@ def test_a_name_counts_with_its_address_when_near_far_or_inside_it(spark):
     assert values(disclosing_terms(table(spark, list(enumerate(texts))))) == [("zyxwell", 1.0, "[REDACTED]")]
 
 
+def test_copies_neither_hide_a_disclosure_nor_make_one(spark):
+    texts = [f"Zyxwell {topic} zw@post.example" for topic in ("rent", "tax", "roof")]
+    texts += [texts[0]] * 100 + ["Oneoff 10.0.0.1"] * 100 + ["plain words"] * 200
+    assert values(disclosing_terms(table(spark, list(enumerate(texts))))) == [("zyxwell", 1.0, "[REDACTED]")]
+
+
+def test_repeating_every_row_changes_no_disclosure(spark):
+    rows = list(enumerate(["ada a@b.cd one", "two A@B.CD Ada", "ada", "ada", *["one two"] * 12]))
+    terms = disclosing_terms(table(spark, rows * 3), Sanitiser(threshold=0.6))
+    assert values(terms.select("term", F.round("disclosure", 4).alias("disclosure"))) == [("ada", 0.6667)]
+
+
 def test_revealing_terms_are_generalised_or_removed_among_odd_rows(spark):
     long_runs = "x" * 200_000 + " @ " + "1 " * 50_000 + "+ " + "2" * 100_000 + "."
     many = "".join(f"é 10.1.{n % 200}.{n // 200} " for n in range(1000))
