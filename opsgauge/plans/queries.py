@@ -73,7 +73,7 @@ def refresh_incrementally(spark: SparkSession, archive: str) -> DataFrame:
     def report(family: Family) -> DataFrame:
         old_files, inbox = (replay_feeds(spark, archive, family.feeds, days) for days in (~is_new, is_new))
         for feed in family.feeds:
-            layers.archive.replay_corrections(feed, inbox)
+            layers.archive.replay_corrections(feed, inbox, compressed=True)
         root = scratch_folder(spark, "warehouse")
         filled = refresh(spark, family, old_files, root, yesterday, scope=Scope.INCREMENTAL)
         return run_daily(filled, family, inbox, ARCHIVE_SETTINGS)

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
@@ -23,6 +24,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+# A task that writes to more partitions than this sorts the rest of its rows.
+MAX_OPEN_FILES = 64
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -40,6 +45,8 @@ _SESSION_DEFAULTS = {
 _LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 _folder_lock = threading.Lock()
+_writers_lock = threading.Lock()
+_unsorted_writers: Counter[SparkSession] = Counter()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -85,6 +92,29 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task of a partitioned write keep a file open per partition, so that it need not sort and spill its rows.
+
+    Spark has this only as a session setting. It is taken back when the last such write ends, and a value that the
+    caller has set is left alone.
+    """
+    with _writers_lock:
+        is_ours = spark in _unsorted_writers or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
+            _unsorted_writers[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _writers_lock:
+                _unsorted_writers[spark] -= 1
+                if not _unsorted_writers[spark]:
+                    del _unsorted_writers[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 

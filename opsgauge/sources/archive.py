@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsgauge.functions.times import compact_date
+from opsgauge.session import unsorted_writes
 from opsgauge.settings import Settings
 from opsgauge.sources.feeds import Feed, Format
 from opsgauge.sources.files import ARRIVAL, BATCH_DATE, CSV_DIALECT, IS_RESENT, RESENT
@@ -38,6 +39,12 @@ CORRECTION_TABLES = {"endpoint_snapshots": "resent_snapshots"}
 # A line does not carry its number. Where a merge breaks ties by it, its place in the day's files has to stand in.
 _REPLAYED_IN_ORDER = ("infra_alerts",)
 
+# One task reads a whole gzip or multi-line file, so a large day goes on in a new file after this many records.
+RECORDS_PER_FILE = 250_000
+
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_CELLS_AS_GIVEN = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class Archive:
     """A folder with one ``<table>.parquet`` file or folder per table."""
@@ -56,20 +63,20 @@ class Archive:
             return parse_feed_lines(rows.withColumnRenamed("record_no", ARRIVAL), feed)
         return as_landed(rows, feed)
 
-    def replay(self, feed: Feed, raw_root: str, days: Column | None = None) -> None:
+    def replay(self, feed: Feed, raw_root: str, days: Column | None = None, compressed: bool = False) -> None:
         """Write the feed's rows, unchanged, to a new ``<raw_root>/<feed>/batch=<yyyyMMdd>/`` in its own format.
 
-        ``days`` may narrow them by a test of ``batch_date``.
+        ``days`` may narrow them by a test of ``batch_date``, and ``compressed`` gives gzip files.
         """
         if Folder(self.spark, raw_root).holds(feed.name):
             raise FileExistsError(f"{raw_root} already holds {feed.name}")
         rows = self._delivered(feed)
-        _write_files(rows if days is None else rows.where(days), feed, raw_root)
+        _write_files(rows if days is None else rows.where(days), feed, raw_root, compressed)
 
-    def replay_corrections(self, feed: Feed, raw_root: str) -> None:
+    def replay_corrections(self, feed: Feed, raw_root: str, compressed: bool = False) -> None:
         """Add the feed's corrected days, if it has any, as ``batch=<yyyyMMdd>-resent/``."""
         if feed.name in CORRECTION_TABLES:
-            _write_files(self.table(CORRECTION_TABLES[feed.name]), feed, raw_root, f"-{RESENT}")
+            _write_files(self.table(CORRECTION_TABLES[feed.name]), feed, raw_root, compressed, f"-{RESENT}")
 
     def _delivered(self, feed: Feed) -> DataFrame:
         rows = self.table(SHARED_TABLES.get(feed.name, feed.name))
@@ -86,17 +93,21 @@ def as_landed(records: DataFrame, feed: Feed) -> DataFrame:
     return records.withColumns({ARRIVAL: F.lit(0), IS_RESENT: F.lit(False)})
 
 
-def _write_files(rows: DataFrame, feed: Feed, raw_root: str, suffix: str = "") -> None:
+def _write_files(rows: DataFrame, feed: Feed, raw_root: str, compressed: bool, suffix: str = "") -> None:
+    """Unless their order matters, each task writes the rows that it reads straight to part files of their days."""
     rows = rows.withColumn("batch", F.concat(compact_date(BATCH_DATE), F.lit(suffix))).drop(BATCH_DATE)
-    rows = rows.orderBy("batch", "record_no") if feed.name in _REPLAYED_IN_ORDER else rows.hint("rebalance", "batch")
+    if feed.name in _REPLAYED_IN_ORDER:
+        rows = rows.orderBy("batch", "record_no")
     folder = f"{raw_root.rstrip('/')}/{feed.name}"
     writer = (rows.select("batch", "line") if _is_unparsed(feed) else rows).write.mode("append").partitionBy("batch")
-    if _is_unparsed(feed):
-        writer.text(folder)
-    elif feed.format is Format.JSON_LINES:
-        writer.json(folder)
-    else:
-        writer.csv(folder, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT)
+    writer = writer.options(maxRecordsPerFile=RECORDS_PER_FILE, **(_FAST_GZIP if compressed else {}))
+    with unsorted_writes(rows.sparkSession):
+        if _is_unparsed(feed):
+            writer.text(folder)
+        elif feed.format is Format.JSON_LINES:
+            writer.json(folder)
+        else:
+            writer.csv(folder, **_CELLS_AS_GIVEN, **CSV_DIALECT)
 
 
 def _is_unparsed(feed: Feed) -> bool:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from opsgauge.functions.columns import quoted
+from opsgauge.session import unsorted_writes
 from opsgauge.sources.filesystem import Folder
 
 
@@ -162,7 +163,8 @@ class Table:
         name = _write_prefix(number) + uuid.uuid4().hex[:12]
         path = f"{self.path}/{name}"
         if day_column:
-            rows.write.partitionBy(day_column).parquet(path)
+            with unsorted_writes(rows.sparkSession):
+                rows.write.partitionBy(day_column).parquet(path)
             added = [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
             changed_days = [*dropped_days, *(day_of(folder).isoformat() for folder in added)]
         else:
