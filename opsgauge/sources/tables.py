@@ -20,6 +20,8 @@ from opsgauge.functions.columns import quoted
 from opsgauge.session import unsorted_writes
 from opsgauge.sources.filesystem import Folder
 
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class TableNotFound(LookupError):
     """The table has never been written."""
@@ -161,14 +163,14 @@ class Table:
     ) -> None:
         number = current.number + 1
         name = _write_prefix(number) + uuid.uuid4().hex[:12]
-        path = f"{self.path}/{name}"
+        path, writer = f"{self.path}/{name}", rows.write.options(**_PARQUET_OPTIONS)
         if day_column:
             with unsorted_writes(rows.sparkSession):
-                rows.write.partitionBy(day_column).parquet(path)
+                writer.partitionBy(day_column).parquet(path)
             added = [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
             changed_days = [*dropped_days, *(day_of(folder).isoformat() for folder in added)]
         else:
-            rows.write.parquet(path)
+            writer.parquet(path)
             added, changed_days = [name], []
         version = Version(
             number,

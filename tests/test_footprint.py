@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from opsgauge.plans.backfill import replay_feeds
@@ -65,3 +66,12 @@ def test_unsorted_writes_leave_the_session_as_they_found_it(spark):
     with unsorted_writes(session):
         assert session.conf.get(OPEN_FILES) == "2"
     assert session.conf.get(OPEN_FILES) == "2"
+
+
+@pytest.mark.parametrize("day_column", [None, "day"])
+def test_tables_are_stored_with_zstandard(spark, warehouse, day_column):
+    table = warehouse.table("bronze", "things")
+    table.overwrite(spark.range(3, numPartitions=1).selectExpr("id", "date'2024-01-01' AS day"), day_column)
+    (file,) = part_files(table.path)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+    assert values(table.read(), "id") == [0, 1, 2]
