@@ -19,7 +19,7 @@ LOADS = 3
 
 
 def replay_feeds(spark: SparkSession, archive_folder: str, feeds: Sequence[Feed], days: Column | None = None) -> str:
-    """Lay archived feeds, or some of their ``days``, out as daily gzip files in the shared folder; return the root."""
+    """Lay archived feeds, or some of their ``days``, out as daily LZ4 files in the shared folder; return the root."""
     archive, raw_root = Archive(spark, archive_folder), scratch_folder(spark, "raw")
     run_together(spark, lambda feed: archive.replay(feed, raw_root, days, compressed=True), feeds)
     return raw_root

@@ -39,10 +39,9 @@ CORRECTION_TABLES = {"endpoint_snapshots": "resent_snapshots"}
 # A line does not carry its number. Where a merge breaks ties by it, its place in the day's files has to stand in.
 _REPLAYED_IN_ORDER = ("infra_alerts",)
 
-# One task reads a whole gzip or multi-line file, so a large day goes on in a new file after this many records.
+# One task reads a whole compressed or multi-line file, so a day goes on in a new file after this many records.
 RECORDS_PER_FILE = 250_000
 
-_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _CELLS_AS_GIVEN = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -66,7 +65,7 @@ class Archive:
     def replay(self, feed: Feed, raw_root: str, days: Column | None = None, compressed: bool = False) -> None:
         """Write the feed's rows, unchanged, to a new ``<raw_root>/<feed>/batch=<yyyyMMdd>/`` in its own format.
 
-        ``days`` may narrow them by a test of ``batch_date``, and ``compressed`` gives gzip files.
+        ``days`` may narrow them by a test of ``batch_date``. ``compressed`` gives LZ4 files for Spark to read back.
         """
         if Folder(self.spark, raw_root).holds(feed.name):
             raise FileExistsError(f"{raw_root} already holds {feed.name}")
@@ -100,7 +99,7 @@ def _write_files(rows: DataFrame, feed: Feed, raw_root: str, compressed: bool, s
         rows = rows.orderBy("batch", "record_no")
     folder = f"{raw_root.rstrip('/')}/{feed.name}"
     writer = (rows.select("batch", "line") if _is_unparsed(feed) else rows).write.mode("append").partitionBy("batch")
-    writer = writer.options(maxRecordsPerFile=RECORDS_PER_FILE, **(_FAST_GZIP if compressed else {}))
+    writer = writer.options(maxRecordsPerFile=RECORDS_PER_FILE, compression="lz4" if compressed else "none")
     with unsorted_writes(rows.sparkSession):
         if _is_unparsed(feed):
             writer.text(folder)

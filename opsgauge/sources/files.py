@@ -100,11 +100,12 @@ class Deliveries:
         delivery = F.substring_index(path, f"/{self.feed_name}/", -1)
         name = F.url_decode(F.substring_index(delivery, "/", 1))
         named_date = F.regexp_replace(name, _DATE_IN_NAME, "$1-$2-$3").cast("date")
+        any_resent = any(RESENT in found for found in self.paths)
         return rows.withColumns(
             {
                 "_ingested_at": F.lit(ingested_at),
                 "_source_file": path,
-                IS_RESENT: F.substring_index(delivery, "/", 1).rlike(_RESENT_IN_NAME),
+                IS_RESENT: F.lit(any_resent) & F.substring_index(delivery, "/", 1).rlike(_RESENT_IN_NAME),
                 # A retried task reads the same block in the same order, so the row counter is stable.
                 ARRIVAL: arrival(delivery, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
                 BATCH_DATE: F.lit(self.days[0]) if len(self.days) == 1 else named_date,

@@ -76,11 +76,13 @@ def json_record(schema: StructType, file_keys: Mapping[str, str]) -> Column:
     paths = list(_field_paths(file_schema))
 
     # Nearly every line is right after one parse. Only one with a doubtful text value is repaired and parsed again.
+    # A value such as the version "17.4" only looks doubtful, so the line must also hold one without quotes.
     def verified(first: Column) -> Column:
         texts = [_field(first, path) for path, kind in paths if kind == StringType()]
         doubtful = F.concat_ws("\n", F.lit(""), *texts, F.lit("")).rlike(_RENDERED_VALUE)
+        unquoted = F.col("line").rlike(_text_key(paths) + r"[-\d\[{]")
         repaired = _first_value(_envelope(_reset_keys(_repair_text_values(paths)), file_schema))
-        return F.when(doubtful, repaired).otherwise(first)
+        return F.when(doubtful & unquoted, repaired).otherwise(first)
 
     return let(json_object("line", file_schema), verified).cast(schema)
 
@@ -157,10 +159,15 @@ def _with_file_keys(schema: StructType, file_keys: Mapping[str, str], prefix: st
     return renamed
 
 
-def _repair_text_values(paths: list[tuple[tuple[str, ...], DataType]]) -> Column:
-    """The line with numbers under text keys put in quotes, and objects and lists there moved to an unread key."""
+def _text_key(paths: list[tuple[tuple[str, ...], DataType]]) -> str:
+    """A pattern whose one group is the key of a text field, up to where its value starts."""
     text_keys = {path[-1] for path, kind in paths if kind == StringType()}
     other_keys = {path[-1] for path, kind in paths if kind != StringType()}
-    key = '("(?:' + "|".join(map(re.escape, sorted(text_keys - other_keys))) + r')"\s*:\s*)'
+    return '("(?:' + "|".join(map(re.escape, sorted(text_keys - other_keys))) + r')"\s*:\s*)'
+
+
+def _repair_text_values(paths: list[tuple[tuple[str, ...], DataType]]) -> Column:
+    """The line with numbers under text keys put in quotes, and objects and lists there moved to an unread key."""
+    key = _text_key(paths)
     numbers_quoted = F.regexp_replace("line", f"{key}({JSON_NUMBER})", '$1"$2"')
     return F.regexp_replace(numbers_quoted, key + r"(?=[\[{])", '$1null,"":')

@@ -20,7 +20,12 @@ from opsgauge.functions.columns import quoted
 from opsgauge.session import unsorted_writes
 from opsgauge.sources.filesystem import Folder
 
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Enough for codes and labels. Dictionaries of ids and measures outgrow the processor's cache and slow the write.
+    "parquet.dictionary.page.size": "16384",
+}
 
 
 class TableNotFound(LookupError):

@@ -1,6 +1,5 @@
 """What the file-based jobs shuffle, sort and put on disk. All records here are made up for the tests."""
 
-import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,10 +24,12 @@ def part_files(folder):
 def test_a_backfill_stages_compressed_files_of_bounded_length(spark, tmp_path, monkeypatch, feed):
     monkeypatch.setattr(archives, "RECORDS_PER_FILE", 100)
     rows = [{"data_source": f"collector {n:04}", "batch_date": january(1 + n % 2)} for n in range(600)]
-    raw_root = replay_feeds(spark, write_archive(tmp_path, **{feed.name: rows}), [feed])
+    archive, plain_root = write_archive(tmp_path, **{feed.name: rows}), str(tmp_path / "plain")
+    raw_root = replay_feeds(spark, archive, [feed])
+    archives.Archive(spark, archive).replay(feed, plain_root)
 
-    files = [file.read_bytes() for file in part_files(raw_root)]
-    assert len(files) == 6 and all(3 * len(file) < len(gzip.decompress(file)) for file in files)
+    staged, plain = ([file.stat().st_size for file in part_files(root)] for root in (raw_root, plain_root))
+    assert len(staged) == len(plain) == 6 and 3 * max(staged) < min(plain)
     landed = Deliveries.find(spark, raw_root, feed.name).records(feed, SETTINGS.as_of)
     assert values(landed, "data_source", "batch_date") == [tuple(row.values()) for row in rows]
 
@@ -75,3 +76,12 @@ def test_tables_are_stored_with_zstandard(spark, warehouse, day_column):
     (file,) = part_files(table.path)
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
     assert values(table.read(), "id") == [0, 1, 2]
+
+
+def test_labels_get_a_dictionary_and_recurring_ids_do_not(spark, warehouse):
+    table = warehouse.table("bronze", "things")
+    rows = spark.range(40_000, numPartitions=1)
+    table.overwrite(rows.selectExpr("'label ' || id % 20 AS label", "'device ' || id % 5000 AS device"))
+    (file,) = part_files(table.path)
+    group = pq.read_metadata(file).row_group(0)
+    assert [group.column(place).has_dictionary_page for place in (0, 1)] == [True, False]

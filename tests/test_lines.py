@@ -3,6 +3,7 @@
 import json
 import random
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsgauge.session import local_rows
@@ -54,6 +55,12 @@ def test_text_fields_take_numbers_and_booleans_as_written(spark):
     assert dict(values(parse(spark, *expected), "original", "text")) == expected
 
 
+def test_quoted_text_that_looks_like_a_number_needs_no_repair(spark, monkeypatch):
+    monkeypatch.setattr("opsgauge.sources.lines._repair_text_values", lambda _: F.raise_error("line").cast("string"))
+    texts = ["0", "17.4", "[urgent] disk"]
+    assert values(parse(spark, *(json.dumps({"text": text, "real": 1.5}) for text in texts)), "text") == texts
+
+
 def test_only_whole_json_objects_count_and_blank_lines_vanish(spark):
     broken = [
         '{"text": "a", "whole":',
