@@ -5,12 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from opsgauge.gold.status import table_readiness
 from opsgauge.plans.backfill import replay_feeds
+from opsgauge.plans.families import DEVICE_HEALTH, ENDPOINT
+from opsgauge.plans.refresh import refresh
 from opsgauge.session import MAX_OPEN_FILES, unsorted_writes
 from opsgauge.sources import archive as archives
-from opsgauge.sources.feeds import APP_SESSIONS, SEGMENT_FLOWS, TICKETS
+from opsgauge.sources.feeds import APP_SESSIONS, ENDPOINT_SNAPSHOTS, SEGMENT_FLOWS, TICKETS
 from opsgauge.sources.files import Deliveries
-from tests.builders import SETTINGS, january, write_archive
+from tests.builders import SETTINGS, iso, january, write_archive
 from tests.support import values
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -85,3 +88,17 @@ def test_labels_get_a_dictionary_and_recurring_ids_do_not(spark, warehouse):
     (file,) = part_files(table.path)
     group = pq.read_metadata(file).row_group(0)
     assert [group.column(place).has_dictionary_page for place in (0, 1)] == [True, False]
+
+
+def test_files_and_all_layers_together_are_smaller_than_the_plain_feed(spark, tmp_path, warehouse):
+    feed, plain_root = ENDPOINT_SNAPSHOTS, str(tmp_path / "plain")
+    state = {"event_time": iso(0), "last_check_in": iso(0), "compliance_state": "COMPLIANT", "device_type": "LAPTOP"}
+    archive = write_archive(tmp_path, endpoint_snapshots=[{"device_id": f"D{n}", **state} for n in range(5000)])
+    archives.Archive(spark, archive).replay(feed, plain_root)
+    raw_root = replay_feeds(spark, archive, [feed])
+    refresh(spark, ENDPOINT, raw_root, warehouse.root, SETTINGS, feeds=[feed.name]).register("gold", "compact_")
+
+    roots = (raw_root, warehouse.root, plain_root)
+    staged, stored, plain = (sum(file.stat().st_size for file in part_files(root)) for root in roots)
+    assert staged + stored < plain
+    assert values(table_readiness(spark, [DEVICE_HEALTH], "compact_"), "row_count") == [5000]
