@@ -10,6 +10,9 @@ from opsgauge.functions.columns import ColumnOrName, column
 from opsgauge.session import materialize
 from opsgauge.sources.tables import Table
 
+# The 64-bit words of the Bloom filter of repeated keys. A crowded filter costs a larger shuffle, never a row.
+FILTER_WORDS = 2**18
+
 
 def latest_per_key(rows: DataFrame, key: str, recency: ColumnOrName, null_is_key: bool = False) -> DataFrame:
     """The row with the greatest ``recency`` per key. Rows without a key all stay, unless null is a key too.
@@ -23,6 +26,16 @@ def latest_per_key(rows: DataFrame, key: str, recency: ColumnOrName, null_is_key
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def latest_by_day(rows: DataFrame, key: str, recency: str, day_column: str, null_is_key: bool = False) -> DataFrame:
+    """``latest_per_key`` of rows that are stored by day, arranged for a write by day. The rows are read three times.
+
+    A row whose key occurs once has no rival and already lies with its day, so it is neither sorted nor shuffled.
+    """
+    flagged = _flag_repeated(rows, key)
+    alone, contested = (flagged.where(F.col("_repeated") == flag).drop("_repeated") for flag in (False, True))
+    return alone.unionByName(clustered_by_day(latest_per_key(contested, key, recency, null_is_key), day_column))
+
+
 def upsert(target: DataFrame | None, source: DataFrame, key: str, null_is_key: bool = False) -> DataFrame:
     """Source rows replace the target's rows of the same key, and all others stay."""
     if target is None:
@@ -48,8 +61,7 @@ def merge_latest(
     is_loaded = F.col(day_column).isin(list(days))
     candidates = history.where(is_loaded)
     if not table.exists():
-        rows = latest_per_key(candidates, key, recency, null_is_key)
-        table.replace_days(clustered_by_day(rows, day_column), day_column, days, progress)
+        table.replace_days(latest_by_day(candidates, key, recency, day_column, null_is_key), day_column, days, progress)
         return
     replaced = table.read(days)
     if replaced.inputFiles():
@@ -74,6 +86,22 @@ def clustered_by_day(rows: DataFrame, day_column: str) -> DataFrame:
     return rows.hint("rebalance", day_column)
 
 
+def _flag_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``_repeated``: true for every row whose key, null included, occurs again, and by chance for a few others.
+
+    Only hashes are shuffled. Those that repeat make a Bloom filter, whose size is bounded however many they are.
+    """
+    hashed = F.col("_hash")
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(FILTER_WORDS))
+    bits = F.expr("shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))")
+    rows = rows.withColumn("_hash", F.xxhash64(key))
+    repeated = rows.groupBy("_hash").count().where("count > 1")
+    bloom = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    is_repeated = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return probed.withColumn("_repeated", is_repeated).drop("_hash", "_word", "_bits")
+
+
 def _matching(rows: DataFrame, others: DataFrame, key: str, null_is_key: bool, how: str = "left_semi") -> DataFrame:
     return rows.join(others.select(F.col(key).alias("_key")), _same_key(key, "_key", null_is_key), how)
 

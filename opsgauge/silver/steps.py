@@ -6,7 +6,7 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 
-from opsgauge.operators.merge import clustered_by_day, latest_per_key, merge_latest
+from opsgauge.operators.merge import latest_by_day, latest_per_key, merge_latest
 from opsgauge.session import temporary_scratch
 from opsgauge.settings import Settings
 from opsgauge.silver import endpoint, network
@@ -51,8 +51,8 @@ class SilverStep:
         pending = landed.days_after(done.progress)
         by_day = bool(self.key) or scope is Scope.INCREMENTAL
         if scope is Scope.REBUILD or not (by_day and done.day_column):
-            rows = self.rows(bronze.read(), settings).drop(*ages)
-            rows = clustered_by_day(rows, BATCH_DATE) if self.key else rows
+            rows = self.clean(bronze.read(), settings).drop(*ages)
+            rows = latest_by_day(rows, self.key, RECENCY, BATCH_DATE, self.null_is_key) if self.key else rows
             silver.overwrite(rows, BATCH_DATE if by_day else None, landed.number)
         elif pending and self.key:
             history = self.clean(bronze.read(), settings).drop(*ages)

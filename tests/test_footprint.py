@@ -1,5 +1,6 @@
 """What the file-based jobs shuffle, sort and put on disk. All records here are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +11,12 @@ from opsgauge.plans.backfill import replay_feeds
 from opsgauge.plans.families import DEVICE_HEALTH, ENDPOINT
 from opsgauge.plans.refresh import refresh
 from opsgauge.session import MAX_OPEN_FILES, unsorted_writes
+from opsgauge.silver.steps import SILVER_STEPS
 from opsgauge.sources import archive as archives
 from opsgauge.sources.feeds import APP_SESSIONS, ENDPOINT_SNAPSHOTS, SEGMENT_FLOWS, TICKETS
 from opsgauge.sources.files import Deliveries
 from tests.builders import SETTINGS, iso, january, write_archive
-from tests.support import values
+from tests.support import physical_plan, values
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -102,3 +104,20 @@ def test_files_and_all_layers_together_are_smaller_than_the_plain_feed(spark, tm
     staged, stored, plain = (sum(file.stat().st_size for file in part_files(root)) for root in roots)
     assert staged + stored < plain
     assert values(table_readiness(spark, [DEVICE_HEALTH], "compact_"), "row_count") == [5000]
+
+
+def test_a_first_load_shuffles_only_the_rows_whose_key_repeats(spark, tmp_path, warehouse, monkeypatch):
+    report = {"event_time": iso(0), "experience_score": 90.0, "response_time_ms": 80, "device_name": "d" * 2000}
+    reports = [{"session_id": f"S{n % 980}", **report} for n in range(1000)]
+    archive = archives.Archive(spark, write_archive(tmp_path, app_sessions=reports))
+    bronze, silver = (warehouse.table(layer, APP_SESSIONS.name) for layer in ("bronze", "silver"))
+    bronze.overwrite(archive.landed(APP_SESSIONS), "batch_date")
+    written = []
+    monkeypatch.setattr(silver, "overwrite", lambda rows, *_: written.append(rows))
+    SILVER_STEPS[APP_SESSIONS.name].update(bronze, silver, SETTINGS)
+
+    (rows,) = written
+    assert sorted(row.record_no for row in rows.collect()) == list(range(21, 1001))
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", physical_plan(rows))
+    shuffled = sum(float(size) * {"B": 1, "KiB": 2**10, "MiB": 2**20}[unit] for size, unit in sizes)
+    assert 0 < shuffled < len(reports) * len(report["device_name"]) / 5

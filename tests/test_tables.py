@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from opsgauge.operators.merge import latest_per_key, merge_latest, upsert
+from opsgauge.operators.merge import FILTER_WORDS, latest_by_day, latest_per_key, merge_latest, upsert
 from opsgauge.session import local_rows
 from opsgauge.sources import increments
 from opsgauge.sources.tables import SchemaChanged, Table, TableNotFound
@@ -101,6 +101,17 @@ def test_keyless_rows_all_stay_unless_null_is_a_key(spark):
     assert values(latest_per_key(rows, "key", "seen", null_is_key=True), "seen") == [2, 4]
 
 
+@pytest.mark.parametrize("null_is_key", [False, True])
+@pytest.mark.parametrize("words", [1, 16, FILTER_WORDS])
+def test_the_newest_rows_stay_however_crowded_the_filter_of_repeated_keys(spark, monkeypatch, words, null_is_key):
+    monkeypatch.setattr("opsgauge.operators.merge.FILTER_WORDS", words)
+    keys = [*(f"k{n % 700}" for n in range(1000)), *["hot"] * 300, None, None]
+    history = [(key, seen, 1 + seen % 3) for seen, key in enumerate(keys)]
+    newest = {key if key or null_is_key else seen: (key, seen, day) for key, seen, day in history}
+    rows = reports(spark, *history, *history[400:410]).repartition(4)
+    assert values(latest_by_day(rows, "key", "seen", "day", null_is_key)) == values(reports(spark, *newest.values()))
+
+
 def test_upsert_replaces_matches_whole(spark):
     target, source = reports(spark, ("a", 9, 1), ("b", 1, 1), (None, 1, 1)), reports(spark, ("a", 2, 2), (None, 2, 2))
     assert values(upsert(target, source, "key"), "key", "seen") == [(None, 1), (None, 2), ("a", 2), ("b", 1)]
